@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.graphs import kernels
@@ -32,19 +32,19 @@ def renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame, blocks: int, block_edges: int) -> DataFrame:
     """`edges` run from the higher to the lower vertex, so every level leaves fewer vertices."""
-    root, lowest = F.col("root"), F.col("lowest")
     roots = block_roots(edges, blocks, kernels.lowest_connected)
     if blocks == 1:
         return materialize(roots).toDF("vertex", "component")
-    # A vertex has at most one row per block, and ties together the roots that it has there.
-    roots, found = materialize_measured(
-        roots.withColumn("lowest", F.min(root).over(Window.partitionBy("vertex"))),
-        ties=F.count_if(root != lowest),
+    # A vertex has at most one root per block, and ties all of its roots together.
+    vertices, found = materialize_measured(
+        roots.groupBy("vertex").agg(F.collect_set("root").alias("roots")),
+        ties=F.sum(F.size("roots") - 1),
     )
-    members = roots.where(root == lowest).select("vertex", root.alias("component"))
+    lowest = F.array_min("roots")
+    members = vertices.select("vertex", lowest.alias("component"))
     if not found["ties"]:
         return members
-    ties = roots.where(root != lowest).select(root.alias("src"), lowest.alias("dst"))
+    ties = vertices.select(F.explode(F.array_remove("roots", lowest)), lowest).toDF("src", "dst")
     merged = _contract(ties.distinct(), math.ceil(found["ties"] / block_edges), block_edges)
     return renamed(members, "component", merged)
 

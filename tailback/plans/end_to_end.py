@@ -7,9 +7,7 @@ from tailback.ingest.cleaning import to_readings
 from tailback.ingest.responses import publish, read_responses
 from tailback.models import delay
 from tailback.schemas import FEATURES, WINDOW_KEY
-from tailback.session import work_folder
 from tailback.settings import Settings
-from tailback.sources import dataset
 from tailback.sources.partitioned import PartitionedTable, replacing
 from tailback.sources.tables import read_table
 
@@ -20,15 +18,10 @@ def run_chain(spark: SparkSession, settings: Settings) -> DataFrame:
     With a folder as the flow topic, a rerun after a stop at any point doubles nothing: publishing
     skips known responses, and windows and the model replace their older versions.
     """
-    publish(read_responses(spark, settings.responses), settings.flow(), f"{settings.quarantine}/responses")
-    windows = ten_minute_features(to_readings(settings.flow().read(spark)))
+    topic, quarantine = settings.flow(), f"{settings.quarantine}/flow_responses"
+    publish(read_responses(spark, settings.responses), topic, quarantine)
+    windows = ten_minute_features(to_readings(topic.read(spark)))
     PartitionedTable.by_date(settings.features).merge(windows, replacing(WINDOW_KEY))
     delay.train(spark, settings.features, settings.model)
     features = read_table(spark, settings.features, FEATURES).where(delay.is_scorable())
     return delay.DelayModel.load(spark, settings.model).score(features)
-
-
-def responses_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From a data folder's raw responses all the way to scored 10-minute windows."""
-    settings = Settings(work_folder(spark, "chain"), responses=dataset.responses_path(data_dir))
-    return run_chain(spark, settings).drop(delay.VERSION)

@@ -13,8 +13,8 @@ from tailback.streaming.runner import Run
 class Settings:
     """Where the jobs read and write. A location that is left empty is a folder under `home`.
 
-    A topic is `kafka://host:port/name` or a folder. `kafka` holds options for the Kafka connector,
-    and `spark` settings for the session.
+    A topic is `kafka://host:port/name` or a folder. `outputs` gives single streams another output,
+    `kafka` holds options for the Kafka connector, and `spark` settings for the session.
     """
 
     home: str
@@ -22,10 +22,13 @@ class Settings:
     flow_topic: str = ""
     geometry_topic: str = ""
     features: str = ""
+    archive: str = ""
     model: str = ""
     quarantine: str = ""
     checkpoints: str = ""
     trigger: str | None = None
+    clean_from_earliest: bool = False
+    outputs: Mapping[str, str] = field(default_factory=dict)
     kafka: Mapping[str, str] = field(default_factory=dict)
     spark: Mapping[str, str] = field(default_factory=dict)
 
@@ -48,6 +51,9 @@ class Settings:
     def folder(self, name: str) -> str:
         return f"{self.home.rstrip('/')}/{name}"
 
+    def output(self, stream_name: str) -> str:
+        return self.outputs.get(stream_name) or self.folder(f"outputs/{stream_name}")
+
     def flow(self) -> Topic:
         return topic_at(self.flow_topic, self.kafka)
 

@@ -1,6 +1,6 @@
 """Starting streams: checkpoint, trigger and sinks."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -70,3 +70,14 @@ class Run:
         per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         with default_settings(spark, per_core | dict(self.settings)):
             return writer.start()
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Block until all streams have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
+    finally:
+        for stream in running:
+            stream.stop()
