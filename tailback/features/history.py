@@ -111,13 +111,13 @@ def episodes(windows: DataFrame) -> DataFrame:
     )
     congested, start = F.col("congested"), F.col("window_start")
     end = times.shifted(start, TEN_MINUTES)
-    begins = congested & ~start.eqNullSafe(F.col("congested_until"))
+    begins = ~start.eqNullSafe(F.col("congested_until"))
     return (
         Ordered.by(marked, ["point"], ["window_start"])
         .scan(congested_until=previous(F.when(congested, end)))
+        .narrowed(congested)
         .scan(episode_start=last_known(F.when(begins, start)))
-        .rows.where(congested)
-        .groupBy("point", "episode_start")
+        .rows.groupBy("point", "episode_start")
         .agg(
             F.max(end).alias("episode_end"),
             F.count("*").alias("windows"),

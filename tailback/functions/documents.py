@@ -20,7 +20,7 @@ def parse_object(text: Column, schema: DataType) -> Column:
     A mistyped field is null and leaves the others intact. No field has a value if the text is cut
     off, is no object or does not end in one.
     """
-    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    closed = text.endswith("}") | text.rlike(r"\}\s+\z")
     return F.from_json(F.when(closed, text), schema, MESSAGE_JSON)
 
 

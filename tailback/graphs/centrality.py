@@ -2,6 +2,7 @@
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tailback.operators.groups import with_group_totals
 from tailback.operators.lineage import materialize, materialize_measured
 
 _GOLDEN_RATIO = (1 + 5**0.5) / 2
+_DEMAND = pa.schema({"origin": "int64", "vertex": "int64", "demand": "double"})
 
 
 def pagerank(edges: DataFrame, size: int, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -59,40 +61,39 @@ def _sampled_origins(edges: DataFrame, samples: int) -> DataFrame:
     return chosen.select(F.col("vertex").alias("origin"), (1 / chance).alias("weight"))
 
 
-def betweenness(graph: BlockGraph, samples: int) -> DataFrame:
-    """The estimated `share` of all least-cost trips that pass through a `vertex`, if any does.
-
-    Trips run from sampled origins to all that these reach, split evenly over routes of equal cost.
-    A graph of at most `samples` vertices gets the exact value. It must count parallel routes.
-    """
-    origins = materialize(_sampled_origins(graph.edges, samples))
-    entries = graph.entries(origins.select("origin", F.col("origin").alias("vertex"), F.lit(0).alias("cost")))
+def _demand(graph: BlockGraph, origins: DataFrame) -> DataFrame:
+    """All that `kernels.spread_demand` reports while trips are traced back from block to block."""
+    entries = graph.entries(origins.selectExpr("origin", "origin vertex", "0 cost"))
     ways_in = materialize(
         graph.cross(graph.spread(entries, "exits"))
         .join(entries, ["origin", "vertex", "cost"], "left_semi")
         .select("origin", "vertex", "src", "parallel")
     )
-    columns = "origin long, vertex long, demand double"
-    labels, part, waves = entries.join(origins, "origin").withColumn("demand", F.lit(0.0)), graph, []
+    labels, active, waves = entries.join(origins, "origin").selectExpr("*", "0D demand"), (), []
     while True:
-        waves.append(materialize(part.per_block(labels, kernels.spread_demand, columns)))
+        waves.append(materialize(graph.per_block(labels, kernels.spread_demand, _DEMAND, active)))
+        at_exits = waves[-1].join(ways_in, ["origin", "vertex"]).groupBy("origin", "src")
         handed_back, found = materialize_measured(
-            waves[-1]
-            .join(ways_in, ["origin", "vertex"])
-            .groupBy("origin", F.col("src").alias("vertex"))
-            .agg(F.sum(F.col("demand") * F.col("parallel")).alias("demand")),
-            active=F.collect_set(graph.block_of("vertex")),
+            at_exits.agg(F.expr("sum(demand * parallel) demand")),
+            active=F.collect_set(graph.block_of("src")),
         )
-        if not found["active"]:
-            break
-        part = graph.within(found["active"])
+        if not (active := found["active"]):
+            return reduce(DataFrame.union, waves)
         labels = (
-            entries.where(graph.block_of("vertex").isin(found["active"]))
-            .unionByName(handed_back, allowMissingColumns=True)
-            .fillna({"cost": float("inf"), "routes": 0.0, "demand": 0.0})
-            .withColumn("weight", F.lit(0.0))
+            entries.where(graph.block_of("vertex").isin(active))
+            .selectExpr("*", "0D weight", "0D demand")
+            .union(handed_back.selectExpr("origin", "src", "double('inf')", "0D", "0D", "demand"))
         )
-    demand = reduce(DataFrame.union, waves)
+
+
+def betweenness(graph: BlockGraph, samples: int) -> DataFrame:
+    """The estimated `share` of all least-cost trips that pass through a `vertex`, if any does.
+
+    Trips run from sampled origins to all that these reach, split evenly over routes of equal cost.
+    A graph of at most `samples` vertices gets the exact value. It must count parallel routes.
+    """
+    origins = materialize(_sampled_origins(graph.edges, samples))
+    demand = _demand(graph, origins)
     # All demand comes back to its origin, the trip from there to itself included.
     returned = demand.where(F.col("origin") == F.col("vertex")).select("demand")
     trips = returned.union(origins.select(-F.col("weight"))).agg(F.sum("demand")).first()[0]

@@ -6,23 +6,27 @@ steps only the labels at which routes enter a block are kept, which is a small p
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tailback.graphs import kernels
 from tailback.graphs.components import FEWEST_BLOCKS
-from tailback.operators.groups import first_per_key
 from tailback.operators.lineage import materialize, materialize_measured
 
 BLOCK_VERTICES = 50_000
 
-_LABEL = "origin long, vertex long, cost double, routes double"
+_CELL = ["origin", "vertex"]
+_LABEL = pa.schema({"origin": "int64", "vertex": "int64", "cost": "double", "routes": "double"})
+
+# When an edge is left that is entered at the time `cost`; the same as `kernels.Block.arrival`.
+_KNOT = f"(cost * size(costs) / {kernels.SECONDS_PER_DAY})"
+_BEFORE, _AFTER = (f"costs[int({_KNOT} + {step}) % size(costs)]" for step in (0, 1))
+_ARRIVAL = f"cost + {_BEFORE} + ({_AFTER} - {_BEFORE}) * ({_KNOT} % 1)"
 
 
 def cheapest_edges(edges: DataFrame, cost: Column, count_routes: bool = False) -> DataFrame:
@@ -34,13 +38,6 @@ def cheapest_edges(edges: DataFrame, cost: Column, count_routes: bool = False) -
     )
 
 
-def _arrival(time: Column) -> Column:
-    costs, knots = F.col("costs"), F.size("costs")
-    at = time * knots / kernels.SECONDS_PER_DAY
-    before, after = (costs[((F.floor(at) + step) % knots).cast("int")] for step in (0, 1))
-    return time + before + (after - before) * (at - F.floor(at))
-
-
 @dataclass(frozen=True)
 class BlockGraph:
     """A directed graph whose vertices are numbered from 0, with neighbours close in number.
@@ -68,92 +65,91 @@ class BlockGraph:
         return cls(materialize(edges), max(1, math.ceil(size / blocks)), blocks, **options)
 
     def costs_from(self, starts: DataFrame) -> DataFrame:
-        """The least `cost` per `origin` and reachable `vertex`, given `starts` in the same columns."""
+        """The least `cost` per `origin` and reachable `vertex`, from `starts` in those columns."""
         return materialize(self.spread(self.entries(starts), "all").drop("routes"))
 
     def costs_to(self, starts: DataFrame, targets: DataFrame) -> DataFrame:
         """`targets`, which name an `origin` and a `vertex`, with the least `cost` or null."""
-        key = ["origin", "vertex"]
-        asked = targets.select(*key, F.lit(math.inf).alias("cost"), F.lit(0.0).alias("routes"))
-        answers = self.spread(self.entries(starts).unionByName(asked.distinct()), "labelled")
-        return targets.join(answers.drop("routes"), key, "left")
+        asked = targets.select(*_CELL, F.lit(math.inf), F.lit(0.0)).distinct()
+        answers = self.spread(self.entries(starts).union(asked), "labelled")
+        return targets.join(answers.drop("routes"), _CELL, "left")
 
     def entries(self, starts: DataFrame) -> DataFrame:
         """The final labels of the starts, and of the vertices at which routes enter a block."""
-        one = F.lit(1.0)
-        labels = starts.select(
-            *(F.col(name).cast("long") for name in ("origin", "vertex")),
-            F.col("cost").cast("double"),
-            one.alias("routes"),
-            one.alias("unsent"),
-            F.lit(True).alias("changed"),
+        labels = starts.selectExpr(
+            "long(origin)", "long(vertex)", "double(cost)", "1D routes", "1D unsent"
         )
+        # `unsent` is null in a label whose news has been passed on.
+        active = F.collect_set(F.when(F.isnotnull("unsent"), self.block_of("vertex")))
         while True:
-            active = F.collect_set(F.when(F.col("changed"), self.block_of("vertex")))
             labels, found = materialize_measured(labels, active=active)
             if not found["active"]:
-                return labels.drop("unsent", "changed")
-            news = labels.where("changed").withColumn("routes", F.col("unsent"))
-            part = self.within(found["active"])
-            labels = _improved(labels, part.cross(part.spread(news, "exits")))
+                return labels.drop("unsent")
+            news = labels.where("unsent IS NOT NULL").selectExpr(*_CELL, "cost", "unsent routes")
+            labels = _improved(labels, self.cross(self.spread(news, "exits", found["active"])))
 
     def block_of(self, vertex: str) -> Column:
-        return F.floor(F.col(vertex) / self.width)
+        return F.expr(f"{vertex} div {self.width}")
 
-    def within(self, blocks: Sequence[int]) -> "BlockGraph":
-        """Only the edges that start in these blocks, so that the idle ones are not shuffled."""
-        return replace(self, edges=self.edges.where(self.block_of("src").isin(blocks)))
-
-    def spread(self, labels: DataFrame, report: str) -> DataFrame:
+    def spread(self, labels: DataFrame, report: str, active: Sequence[int] = ()) -> DataFrame:
         """Extend the labels within their blocks; see `kernels.spread_labels`."""
         routine = partial(kernels.spread_labels, report=report, limit=self.limit)
-        return self.per_block(labels, routine, _LABEL)
+        return self.per_block(labels, routine, _LABEL, active)
 
     def cross(self, exits: DataFrame) -> DataFrame:
-        """Extend the labels over the edges between blocks, keeping each one's `src` and `parallel`."""
-        crossing = self.edges.where(self.block_of("src") != self.block_of("dst"))
-        return (
-            exits.withColumnRenamed("vertex", "src")
-            .join(crossing, "src")
-            .withColumnRenamed("dst", "vertex")
-            .withColumns({"cost": _arrival(F.col("cost")), "routes": F.col("routes") * F.col("parallel")})
-            .where(F.col("cost") <= self.limit)
+        """Extend labels over the edges between blocks, keeping the edge's `src` and `parallel`."""
+        joined = exits.withColumnRenamed("vertex", "src").join(self._crossing, "src")
+        offers = joined.selectExpr(
+            "origin", "dst vertex", f"{_ARRIVAL} cost", "routes * parallel routes", "src", "parallel"
         )
+        return offers if self.limit == math.inf else offers.where(F.col("cost") <= self.limit)
 
     def per_block(
-        self, labels: DataFrame, routine: Callable[..., Iterator[pa.Table]], columns: str
+        self,
+        labels: DataFrame,
+        routine: Callable[..., Iterator[pa.Table]],
+        schema: pa.Schema,
+        active: Sequence[int] = (),
     ) -> DataFrame:
-        """Call `routine(block, labels)` for every block and lane that has labels."""
+        """Call `routine(block, labels)` for every block and lane that has labels.
+
+        Naming those blocks as `active` spares the others the shuffle.
+        """
         width, lanes = self.width, self.lanes
-        nothing = to_arrow_schema(StructType.fromDDL(columns)).empty_table()
 
         def apply(key: tuple, labels: pa.Table, edges: pa.Table) -> pa.Table:
-            if not labels.num_rows:
-                return nothing
             block = kernels.Block(edges, key[0].as_py() // lanes, width)
-            return pa.concat_tables([nothing, *routine(block, labels)])
+            return pa.concat_tables([schema.empty_table(), *routine(block, labels)])
+
+        def grouped(rows: DataFrame):
+            return rows.repartitionById(self.blocks * lanes, "task").groupBy("task")
 
-        inner = self.block_of("src") == self.block_of("dst")
-        exits = self.edges.where(~inner).select("src").distinct()
-        edges = self.edges.where(inner).unionByName(exits, allowMissingColumns=True)
-        edges = edges.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
-        labels = labels.withColumn("lane", F.pmod("origin", F.lit(lanes)))
+        labels = labels.selectExpr("*", f"int(vertex div {width} * {lanes} + origin % {lanes}) task")
+        edges = self._inner.where(self.block_of("src").isin(active)) if active else self._inner
+        return grouped(labels).cogroup(grouped(edges)).applyInArrow(apply, from_arrow_schema(schema))
 
-        def grouped(rows: DataFrame, vertex: str):
-            task = (self.block_of(vertex) * lanes + F.col("lane")).cast("int")
-            return rows.withColumn("task", task).repartitionById(self.blocks * lanes, "task").groupBy("task")
+    @cached_property
+    def _crossing(self) -> DataFrame:
+        return self.edges.where(self.block_of("src") != self.block_of("dst"))
 
-        return grouped(labels, "vertex").cogroup(grouped(edges, "src")).applyInArrow(apply, columns)
+    @cached_property
+    def _inner(self) -> DataFrame:
+        """The edges within blocks and the marks of the exits, once for each lane."""
+        inside = self.edges.where(self.block_of("src") == self.block_of("dst"))
+        exits = materialize(self._crossing.select("src").distinct())
+        first = (self.block_of("src") * self.lanes).cast("int")
+        tasks = F.explode(F.sequence(first, first + self.lanes - 1))
+        return inside.unionByName(exits, allowMissingColumns=True).withColumn("task", tasks)
 
 
 def _improved(labels: DataFrame, offers: DataFrame) -> DataFrame:
-    """The best label per origin and vertex; it has `changed` if it is new or has gained routes."""
-    label = ["origin", "vertex", "cost", "routes"]
-    rows = labels.select(*label, F.lit(False).alias("offered")).union(offers.select(*label, F.lit(True)))
-    unsent = F.sum(F.when(F.col("offered"), F.col("routes")).otherwise(0.0))
-    per_cost = rows.groupBy("origin", "vertex", "cost").agg(
-        F.sum("routes").alias("routes"),
-        unsent.alias("unsent"),
-        (F.bool_and("offered") | (unsent > 0)).alias("changed"),
+    """The best label per origin and vertex. It has news if it is new or has gained routes."""
+    label = [*_CELL, "cost", "routes"]
+    rows = labels.selectExpr(*label, "false offered").union(offers.selectExpr(*label, "true"))
+    gained = "sum(if(offered, routes, 0))"
+    per_cost = rows.groupBy(*_CELL, "cost").agg(
+        F.expr("sum(routes) routes"),
+        F.expr(f"if(every(offered) OR {gained} > 0, {gained}, NULL) unsent"),
     )
-    return first_per_key(per_cost, ["origin", "vertex"], ["cost"])
+    best = (F.expr(f"min_by({name}, cost) {name}") for name in ("cost", "routes", "unsent"))
+    return per_cost.groupBy(*_CELL).agg(*best)

@@ -21,25 +21,29 @@ def by_feed(audits: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def field_usage(records: DataFrame, schema: StructType) -> DataFrame:
-    """Every top-level field name in the messages, and how often a declared one has no usable value."""
+    """Every top-level field name in the messages, and how often a declared one is unusable."""
     text = F.col("msg_value").cast("string")
-    any_list = {f.name: ArrayType(StringType()) for f in schema if isinstance(f.dataType, ArrayType)}
-    names = F.map_keys(parse_object(text, MapType(StringType(), StringType())))
-    missing = F.array(*(F.when(F.isnull(name), name).otherwise("") for name in schema.names))
-    occurrences = (
-        records.select("*", evaluated_once(parse_object(text, struct_of(schema, **any_list))))
-        .select("msg_time", missing.alias("missing"), F.array_distinct(names).alias("names"))
-        .select("msg_time", "missing", F.explode_outer("names").alias("field_name"))
-        .where(F.col("field_name").isNotNull())
+    lists = {f.name: ArrayType(StringType()) for f in schema if isinstance(f.dataType, ArrayType)}
+    # Listing the keys is cheaper than reading a map, but fails on a bare NaN.
+    as_map = parse_object(text, MapType(StringType(), StringType()))
+    names = F.coalesce(F.json_object_keys(F.when(F.isnotnull("point"), text)), F.map_keys(as_map))
+    missing = F.array(*(F.isnull(name) for name in schema.names))
+    layouts = (
+        records.select("*", evaluated_once(parse_object(text, struct_of(schema, **lists))))
+        .groupBy(names.alias("names"), missing.alias("missing"))
+        .agg(F.count("*").alias("n"), F.min("msg_time").alias("from"), F.max("msg_time").alias("to"))
     )
-    declared = F.col("field_name").isin(schema.names)
-    unusable = F.count_if(F.array_contains("missing", F.col("field_name")))
-    return occurrences.groupBy("field_name").agg(
-        declared.alias("declared"),
-        F.count("*").alias("messages"),
-        F.when(declared, unusable).alias("unusable"),
-        F.min("msg_time").alias("first_seen"),
-        F.max("msg_time").alias("last_seen"),
+    name = F.col("field_name")
+    is_missing = F.map_from_arrays(F.lit(schema.names), "missing")[name]
+    return (
+        layouts.withColumn("field_name", F.explode(F.array_distinct("names")))
+        .groupBy(name, name.isin(schema.names).alias("declared"))
+        .agg(
+            F.sum("n").alias("messages"),
+            F.sum(F.col("n") * is_missing.cast("int")).alias("unusable"),
+            F.min("from").alias("first_seen"),
+            F.max("to").alias("last_seen"),
+        )
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tailback.models.delay import PREDICTION, VERSION, Boosting, DelayModel, weighted_cases
 from tailback.models.fitting import assembler, in_test_period
 from tailback.schemas import DELAY_INPUTS, DELAY_LABEL
+from tailback.sources.tables import small_table
 
 BASELINE = "baseline_delay_seconds"
 
@@ -86,7 +87,8 @@ def tune(
     best = min(trials)
     DelayModel.fit(rows, Boosting(best.trees, best.max_depth)).save(spark, model_folder)
     shared = training_count, test_count, baseline
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         [(t.max_depth, t.trees, *shared, t.training_rmse, t.test_rmse, t == best) for t in trials],
         "max_depth int, trees int, training_rows long, test_rows long, "
         "baseline_rmse double, training_rmse double, test_rmse double, chosen boolean",

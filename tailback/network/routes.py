@@ -11,6 +11,7 @@ from tailback.graphs.search import BlockGraph, cheapest_edges
 from tailback.network.junctions import RoadNetwork
 from tailback.operators.lineage import materialize
 from tailback.roads.geometry import with_flat_ends
+from tailback.sources.tables import small_table
 
 HUBS = 10
 HOURS = range(24)
@@ -45,7 +46,7 @@ def _hub_trips(network: RoadNetwork, hubs: Sequence[Row], variants: int) -> Data
     ]
     columns = f"hub long, start long, src {_PLACE}, vertex long, dst {_PLACE}"
     return (
-        network.roads.sparkSession.createDataFrame(pairs, columns)
+        small_table(network.roads.sparkSession, pairs, columns)
         .withColumn("variant", F.explode(F.lit(list(range(variants)))))
         .withColumn("origin", F.col("hub") * variants + F.col("variant"))
     )
@@ -53,7 +54,6 @@ def _hub_trips(network: RoadNetwork, hubs: Sequence[Row], variants: int) -> Data
 
 def _timed(graph: BlockGraph, trips: DataFrame) -> DataFrame:
     """The trips with their `seconds` from `start`, left at `departure`, to `vertex`."""
-    trips = materialize(trips)
     starts = trips.select("origin", "start", "departure").distinct().toDF("origin", "vertex", "cost")
     return graph.costs_to(starts, trips).withColumn("seconds", F.col("cost") - F.col("departure"))
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tailback.operators.lineage import materialize
+from tailback.operators.lineage import materialize, materialize_measured
 
 _SLICE = "_slice"
 
@@ -86,13 +86,22 @@ def running_max(value: Column) -> Scan:
     )
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranges.withColumn(_SLICE, F.spark_partition_id())
+
+
 @dataclass(frozen=True)
 class Ordered:
-    """Rows in a total order within each key, cut into slices. Keys must not be null."""
+    """Rows in a total order within each key, cut into slices. Keys must not be null.
+
+    `ranges` is the number of slices if they are ranges of the whole table, and not of single keys.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    ranges: int | None = None
 
     @classmethod
     def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
@@ -100,11 +109,13 @@ class Ordered:
 
         Spark picks the cuts from a sample, so they are pinned by materializing the rows.
         """
-        ranges = rows.repartitionByRange(*keys, *order)
-        return cls(materialize(ranges.withColumn(_SLICE, F.spark_partition_id())), keys, order)
+        sliced, found = materialize_measured(_in_ranges(rows, [*keys, *order]), last=F.max(_SLICE))
+        return cls(sliced, keys, order, (found["last"] or 0) + 1)
 
     @classmethod
-    def by_serial(cls, rows: DataFrame, keys: Sequence[str], serial: str, bits: int = 14) -> "Ordered":
+    def by_serial(
+        cls, rows: DataFrame, keys: Sequence[str], serial: str, bits: int = 14
+    ) -> "Ordered":
         """Order by an integer that is unique within a key; a slice has at most 2**bits rows."""
         return cls(rows.withColumn(_SLICE, F.shiftright(serial, bits)), keys, [serial])
 
@@ -112,13 +123,21 @@ class Ordered:
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
 
+    def narrowed(self, condition: Column) -> "Ordered":
+        """Store the rows that meet `condition`, so that a further scan need not redo earlier ones."""
+        return replace(self, sliced=materialize(self.sliced.where(condition)))
+
     def scan(self, **scans: Scan) -> "Ordered":
         """Add one column per scan. A later call may build on these columns."""
         group = [*self.keys, _SLICE]
+        rows, carries = self.sliced, self._carries(scans)
+        if self.ranges:
+            # Each range gets a task, and only the one key that a cut divides needs a carry over it.
+            rows, carries = rows.repartitionById(self.ranges, _SLICE), F.broadcast(carries)
         in_slice = Window.partitionBy(*group).orderBy(*self.order)
-        local = self.sliced.withColumns({name: s.within(in_slice) for name, s in scans.items()})
+        local = rows.withColumns({name: s.within(in_slice) for name, s in scans.items()})
         whole = {name: s.combine(F.col(name), F.col("_carry")[name]) for name, s in scans.items()}
-        joined = local.join(self._carries(scans), group, "left").withColumns(whole)
+        joined = local.join(carries, group, "left").withColumns(whole)
         return replace(self, sliced=joined.select(*local.columns))
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
@@ -139,10 +158,7 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFram
 
     Each sorted range counts its own rows; only one total per range leaves the executors.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    counted = materialize(
-        ranges.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    counted = materialize(_in_ranges(rows, order).withColumn(name, F.monotonically_increasing_id()))
     sizes = counted.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect()
     shifts = [0] * (max((row[_SLICE] for row in sizes), default=0) + 1)
     total = 0

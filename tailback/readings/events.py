@@ -14,14 +14,14 @@ from tailback.schemas import EVENT_ORDER, RECORD_ID
 
 def closures(readings: DataFrame) -> DataFrame:
     """Each unbroken run of closed readings, and the time of the open reading that ended it."""
-    closed = F.col("roadClosure")
-    begins = closed & ~F.col("was_closed").eqNullSafe(True)
-    # The open readings after a closure share its number, so one aggregate finds the reopening too.
+    closed, was_closed = F.col("roadClosure"), F.col("before").eqNullSafe(True)
+    # The open reading after a closure shares its number, so one aggregate finds the reopening too.
     numbered = (
         Ordered.by(each_once(readings, "point", "roadClosure"), ["point"], EVENT_ORDER)
-        .scan(was_closed=previous(closed))
-        .scan(closures=running_count(begins))
-        .rows.where(F.col("closures") > 0)
+        .scan(before=previous(closed))
+        .narrowed(closed | was_closed)
+        .scan(closures=running_count(~was_closed))
+        .rows
     )
     return numbered.groupBy("point", F.col("closures").cast("int").alias("period_number")).agg(
         F.min("msg_time").alias("closed_at"),
@@ -37,7 +37,8 @@ def _looking_back(instants: DataFrame, span: timedelta) -> DataFrame:
     A sliding frame would be scanned anew for every row, which is quadratic for a busy point. Time
     is cut into periods of `span` instead, so a look-back is the start of its own period plus the end
     of the period before. Each instant is echoed one period later: the real rows before an instant
-    and the echoes from it on are then exactly its look-back, and both are running aggregates.
+    and the echoes from it on are then exactly its look-back, and both are running aggregates. A
+    group is bounded by the clock's ticks in two periods, however many readings share them.
     """
     is_echo = F.col("is_echo")
     at = F.when(is_echo, shifted("msg_time", span)).otherwise(F.col("msg_time"))

@@ -1,9 +1,12 @@
 """Parquet tables with declared schemas, read as batches or streams."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tailback.sources.files import StoredPath
@@ -30,7 +33,7 @@ def spread_small(rows: DataFrame, by: Sequence[str], like: DataFrame | None = No
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if like is None else like).rdd.getNumPartitions()
-    return rows.repartition(cores, *by) if 0 < 2 * splits <= cores else rows
+    return rows.repartition(cores, F.xxhash64(*by)) if 0 < 2 * splits <= cores else rows
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
@@ -40,3 +43,10 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
         stored = read_table(spark, path, rows.schema)
         rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
     rows.write.mode("append").parquet(path)
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow spares Spark the start of Python workers."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
