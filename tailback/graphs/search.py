@@ -77,7 +77,7 @@ class BlockGraph:
     def entries(self, starts: DataFrame) -> DataFrame:
         """The final labels of the starts, and of the vertices at which routes enter a block."""
         labels = starts.selectExpr(
-            "long(origin)", "long(vertex)", "double(cost)", "1D routes", "1D unsent"
+            "bigint(origin) origin", "bigint(vertex) vertex", "double(cost) cost", "1D routes", "1D unsent"
         )
         # `unsent` is null in a label whose news has been passed on.
         active = F.collect_set(F.when(F.isnotnull("unsent"), self.block_of("vertex")))
