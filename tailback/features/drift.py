@@ -5,38 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.features.history import COMPARED_DECIMALS
-from tailback.operators.ordered import Ordered, running_sum
-
-SIDES = ("training", "live")
-
-
-def _value_counts(rows: DataFrame, columns: Sequence[str], side: str) -> DataFrame:
-    numbers = rows.select(*(F.col(name).cast("double") for name in columns))
-    values = numbers.unpivot([], list(columns), "column_name", "value")
-    return values.groupBy(F.lit(side).alias("side"), "column_name", "value").count()
+from tailback.functions.metrics import comparable
+from tailback.operators.groups import stacked
+from tailback.operators.ordered import Ordered, running_sum, total
+from tailback.sources.tables import small_table
+
+
+def _histogram(training: DataFrame, live: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For every column and rounded value, the count and the sum of the values on both sides."""
+    numbers = [F.col(name).cast("double") for name in columns]
+    sides = {"training": training.select(*numbers), "live": live.select(*numbers)}
+    on_side = {side: F.when(F.col("side") == side, F.col("value")) for side in sides}
+    return (
+        stacked("side", sides)
+        .unpivot("side", list(columns), "column_name", "value")
+        .groupBy("column_name", comparable("value").alias("rounded"))
+        .agg(
+            *(F.count(value).alias(f"{side}_count") for side, value in on_side.items()),
+            *(F.sum(value).alias(f"{side}_sum") for side, value in on_side.items()),
+        )
+    )
 
 
 def distribution_drift(training: DataFrame, live: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: size and mean of both sides, and their exact Kolmogorov-Smirnov distance."""
-    counts = _value_counts(training, columns, "training").union(_value_counts(live, columns, "live"))
-    share = {side: F.when(F.col("side") == side, F.col("count")) for side in SIDES}
-    histogram = counts.groupBy("column_name", F.round("value", COMPARED_DECIMALS).alias("x")).agg(
-        *(F.sum(share[side]).alias(side) for side in SIDES),
-        *(F.sum(share[side] * F.col("value")).alias(f"{side}_total") for side in SIDES),
-    )
-    in_order = Ordered.by(histogram, ["column_name"], ["x"])
-    sizes = in_order.rows.groupBy("column_name").agg(
-        *(F.sum(side).alias(f"{side}_rows") for side in SIDES),
-        *((F.sum(f"{side}_total") / F.sum(side)).alias(f"{side}_mean") for side in SIDES),
+    cumulative = Ordered.by(_histogram(training, live, columns), ["column_name"], ["rounded"]).scan(
+        training_so_far=running_sum(F.col("training_count")),
+        training_rows=total(F.col("training_count")),
+        live_so_far=running_sum(F.col("live_count")),
+        live_rows=total(F.col("live_count")),
     )
-    cumulative = in_order.scan(**{f"{side}_so_far": running_sum(F.col(side)) for side in SIDES})
-    training_cdf, live_cdf = (F.col(f"{side}_so_far") / F.col(f"{side}_rows") for side in SIDES)
-    # `sizes` has one row per compared column.
-    distances = (
-        cumulative.rows.join(F.broadcast(sizes), "column_name")
-        .groupBy(*sizes.columns)
-        .agg(F.max(F.abs(training_cdf - live_cdf)).alias("ks_distance"))
+    training_fraction = F.try_divide("training_so_far", "training_rows")
+    live_fraction = F.try_divide("live_so_far", "live_rows")
+    distances = cumulative.rows.groupBy("column_name", "training_rows", "live_rows").agg(
+        F.try_divide(F.sum("training_sum"), "training_rows").alias("training_mean"),
+        F.try_divide(F.sum("live_sum"), "live_rows").alias("live_mean"),
+        F.max(F.abs(training_fraction - live_fraction)).alias("ks_distance"),
     )
-    names = training.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    return names.join(distances, "column_name", "left").fillna(0, [f"{s}_rows" for s in SIDES])
+    # A column is listed even if both sides are empty.
+    names = small_table(live.sparkSession, [(name,) for name in columns], "column_name string")
+    return names.join(distances, "column_name", "left").fillna(0, ["training_rows", "live_rows"])

@@ -6,23 +6,20 @@ messages it sent. That bounds the groups in which exact medians are taken by the
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.features.table import with_next
 from tailback.features.windows import MEANS
 from tailback.functions import times
 from tailback.functions.conditions import window_condition, window_is_closed, window_is_jammed
-from tailback.functions.metrics import weighted_mean
+from tailback.functions.metrics import comparable, weighted_mean
 from tailback.functions.times import DAY, HOUR, TEN_MINUTES
 from tailback.ingest.cleaning import UNKNOWN
-from tailback.operators.ordered import Ordered, last_known, position, previous
+from tailback.operators.ordered import Ordered, following, last_known, position, previous
 
 WEIGHT = "traffic_events_10min"
 
-# Means are compared at this many decimals, so that the order of summation cannot change a result.
-COMPARED_DECIMALS = 6
-
 
 def rollup(windows: DataFrame) -> DataFrame:
     """Hourly, daily and weekly figures per point, with each window weighted by its messages."""
@@ -31,12 +28,8 @@ def rollup(windows: DataFrame) -> DataFrame:
         "day": times.period_start("window_start", DAY),
         "week": times.week_start("window_start"),
     }
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
-        for grain, start in starts.items()
-    ]
     return (
-        windows.select("*", F.inline(F.array(*periods)))
+        windows.select("*", times.once_per_grain(starts))
         .groupBy("grain", "point", "period_start")
         .agg(
             F.count("*").alias("windows"),
@@ -78,7 +71,10 @@ def speed_baselines(windows: DataFrame, min_windows: int = 6) -> DataFrame:
     """The median speed of each point at each hour of day for which there are enough windows."""
     return (
         windows.groupBy("point", times.hour_of_day("window_start").alias("hour_of_day"))
-        .agg(F.median("avg_speed_10min").alias("usual_speed"), F.count("*").alias("baseline_windows"))
+        .agg(
+            F.median("avg_speed_10min").alias("usual_speed"),
+            F.count("*").alias("baseline_windows"),
+        )
         .where(F.col("baseline_windows") >= min_windows)
     )
 
@@ -94,7 +90,7 @@ def anomalies(windows: DataFrame, min_windows: int = 10, threshold: float = 4.0)
         .where(F.col("peers") >= min_windows)
         .withColumn("speed_spread", F.greatest(F.median(F.abs(shortfall)).over(slot), F.lit(1.0)))
         .withColumn("score", shortfall / F.col("speed_spread"))
-        .where(F.round("score", COMPARED_DECIMALS) > threshold)
+        .where(comparable("score") > threshold)
         .select("point", "window_start", speed, "usual_speed", "speed_spread", "score")
     )
 
@@ -148,7 +144,7 @@ def daily_ranking(windows: DataFrame, top: int = 10) -> DataFrame:
             F.sum(WEIGHT).alias("traffic_events"),
         )
         .where(F.col("traffic_events") > 0)
-        .withColumn("worst_first", -F.round("mean_delay", COMPARED_DECIMALS))
+        .withColumn("worst_first", -comparable("mean_delay"))
     )
     in_order = Ordered.by(daily, ["window_date"], ["worst_first", "point"])
     ranked = in_order.scan(rank=position()).rows.withColumn("position", F.col("rank").cast("int"))
@@ -157,36 +153,32 @@ def daily_ranking(windows: DataFrame, top: int = 10) -> DataFrame:
         "point",
         F.col("position").alias("previous_position"),
     )
-    return (
-        ranked.where(F.col("position") <= top)
-        .join(day_before, ["window_date", "point"], "left")
-        .select("window_date", "position", "point", "mean_delay", "traffic_events", "previous_position")
+    worst = ranked.where(F.col("position") <= top)
+    return worst.join(day_before, ["window_date", "point"], "left").select(
+        "window_date", "position", "point", "mean_delay", "traffic_events", "previous_position"
     )
 
 
 def fill_gaps(windows: DataFrame, longest: timedelta = HOUR) -> DataFrame:
     """The windows, plus interpolated ones between neighbours that start at most `longest` apart."""
-    step = times.micros(TEN_MINUTES)
     measured = windows.select("point", "window_start", *MEANS, WEIGHT)
     paired = Ordered.by(measured, ["point"], ["window_start"]).scan(
-        before=previous(F.struct("window_start", *MEANS))
+        after=following(F.struct("window_start", *MEANS))
     )
-    before = F.col("before")
-    origin = F.unix_micros(before["window_start"])
-    gap = F.unix_micros("window_start") - origin
-    holes = F.when(
-        (gap > step) & (gap <= times.micros(longest)), F.sequence(F.lit(step), gap - 1, F.lit(step))
-    )
-    # Each window yields the holes before it, and then itself under a null `elapsed`.
-    elapsed = F.explode(F.array_append(F.coalesce(holes, F.array()), F.lit(None).cast("long")))
-    added, fraction = F.col("elapsed").isNotNull(), F.col("elapsed") / gap
-    filling = {
-        "window_start": F.timestamp_micros(origin + F.col("elapsed")),
-        **{name: before[name] + (F.col(name) - before[name]) * fraction for name in MEANS},
-        WEIGHT: F.lit(0),
-    }
-    return paired.rows.withColumn("elapsed", elapsed).select(
+    start, after, elapsed = F.unix_micros("window_start"), F.col("after"), F.col("elapsed")
+    gap = F.unix_micros(after["window_start"]) - start
+    last_step = F.when(gap <= times.micros(longest), gap - 1).otherwise(0)
+    steps = F.sequence(F.lit(0), last_step, F.lit(times.micros(TEN_MINUTES)))
+    added = elapsed > 0
+
+    def interpolated(name: str) -> Column:
+        own = F.col(name)
+        return F.when(added, own + (after[name] - own) * (elapsed / gap)).otherwise(own).alias(name)
+
+    return paired.rows.withColumn("elapsed", F.explode(steps)).select(
         "point",
-        *(F.when(added, value).otherwise(F.col(n)).alias(n) for n, value in filling.items()),
+        F.timestamp_micros(start + elapsed).alias("window_start"),
+        *(interpolated(name) for name in MEANS),
+        F.when(added, 0).otherwise(F.col(WEIGHT)).alias(WEIGHT),
         added.alias("interpolated"),
     )

@@ -80,6 +80,5 @@ def feature_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far live features have moved from the delay model's training data."""
-    return drift.distribution_drift(
-        training_set(spark, data_dir), window_features(spark, data_dir), [DELAY_LABEL, *DELAY_INPUTS]
-    )
+    training, live = training_set(spark, data_dir), window_features(spark, data_dir)
+    return drift.distribution_drift(training, live, [DELAY_LABEL, *DELAY_INPUTS])

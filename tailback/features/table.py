@@ -41,7 +41,7 @@ def complete_rows(features: DataFrame) -> DataFrame:
 
 
 def training_rows(features: DataFrame) -> DataFrame:
-    """What the delay model learns from: complete rows, repeats included, without the closure flag."""
+    """What the delay model learns from: the complete rows, repeats included."""
     return complete_rows(features).select(*TRAINING_COLUMNS)
 
 
@@ -52,7 +52,7 @@ def settled_windows(features: DataFrame) -> DataFrame:
 
 
 def neighbours(windows: DataFrame, steps: int, **values: Column) -> DataFrame:
-    """`values` of each settled window, keyed by the window that starts `steps` windows before it."""
+    """`values` of each settled window, keyed by the window that starts `steps` windows earlier."""
     return windows.select(
         "point",
         shifted("window_start", -steps * TEN_MINUTES).alias("window_start"),
@@ -109,11 +109,12 @@ def backfill(path: str, recomputed: DataFrame) -> DataFrame:
     """
     updates = recomputed.withColumn("merge_action", F.lit("inserted"))
     PartitionedTable.by_date(path).merge(updates, _replace_and_label)
-    return read_table(recomputed.sparkSession, path, updates.schema).fillna({"merge_action": "kept"})
+    merged = read_table(recomputed.sparkSession, path, updates.schema)
+    return merged.fillna({"merge_action": "kept"})
 
 
 def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Rewrite `source` as `target`, in few files per date and without exact repeats.
+    """Write every date of `source` anew to `target`, in few files and without exact repeats.
 
     Returns the rows before and after for each date.
     """

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+COMPARED_DECIMALS = 6
+
 
 def congestion_ratio() -> Column:
     """Speed as a fraction of the free-flow speed; null if that is 0 or either is missing."""
@@ -34,3 +36,8 @@ def has_sound_metrics() -> Column:
 def weighted_mean(value: str, weight: str) -> Column:
     """Aggregate: the mean of `value` weighted by `weight`; null if the weights add up to 0."""
     return F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(weight))
+
+
+def comparable(mean: Column | str) -> Column:
+    """A mean rounded for comparison, so that the order of summation cannot change the outcome."""
+    return F.round(mean, COMPARED_DECIMALS)

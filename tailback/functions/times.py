@@ -1,5 +1,6 @@
 """UTC calendar arithmetic on instants, independent of the session's time zone."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -9,6 +10,7 @@ TEN_MINUTES = timedelta(minutes=10)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
+HOURS_OF_DAY = range(24)
 
 _EPOCH_TO_MONDAY = timedelta(days=4)
 
@@ -28,6 +30,7 @@ def micros_into(time: Column | str, period: timedelta, origin: timedelta = timed
 
 
 def period_start(time: Column | str, period: timedelta, origin: timedelta = timedelta()) -> Column:
+    """The beginning of the period in which `time` lies."""
     return F.timestamp_micros(F.unix_micros(time) - micros_into(time, period, origin))
 
 
@@ -36,6 +39,15 @@ def week_start(time: Column | str) -> Column:
     return period_start(time, WEEK, _EPOCH_TO_MONDAY)
 
 
+def once_per_grain(starts: Mapping[str, Column]) -> Column:
+    """Generator: a row of `grain` and `period_start` for each named start of a period."""
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
+        for grain, start in starts.items()
+    ]
+    return F.inline(F.array(*periods))
+
+
 def shifted(time: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 

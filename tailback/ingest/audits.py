@@ -1,10 +1,8 @@
 """Health checks of the topics themselves: schema drift, lost records, lateness and flooding."""
 
-from collections.abc import Mapping
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -14,24 +12,32 @@ from tailback.operators.ordered import Ordered, previous, running_max
 from tailback.schemas import RECORD_ID, struct_of
 
 
-def by_feed(audits: Mapping[str, DataFrame]) -> DataFrame:
-    """The same audit of several feeds in one table, with the feed's name in front."""
-    named = (audit.select(F.lit(feed).alias("feed"), "*") for feed, audit in audits.items())
-    return reduce(DataFrame.unionByName, named)
+def _field_names(text: Column, is_known_object: Column) -> Column:
+    """The top-level names of the JSON object in `text`; null if it is none.
+
+    Listing the keys is much cheaper than reading a map. But it is lenient about syntax and fails on
+    a bare NaN, so it is only tried on texts that are known to be objects.
+    """
+    as_map = parse_object(text, MapType(StringType(), StringType()))
+    return F.coalesce(F.json_object_keys(F.when(is_known_object, text)), F.map_keys(as_map))
 
 
 def field_usage(records: DataFrame, schema: StructType) -> DataFrame:
-    """Every top-level field name in the messages, and how often a declared one is unusable."""
+    """Every top-level field name in the messages, and how often a declared one is unusable.
+
+    Nearly all messages share a few layouts, so these are counted before they are split into names.
+    """
     text = F.col("msg_value").cast("string")
+    # A list is usable whatever its entries are.
     lists = {f.name: ArrayType(StringType()) for f in schema if isinstance(f.dataType, ArrayType)}
-    # Listing the keys is cheaper than reading a map, but fails on a bare NaN.
-    as_map = parse_object(text, MapType(StringType(), StringType()))
-    names = F.coalesce(F.json_object_keys(F.when(F.isnotnull("point"), text)), F.map_keys(as_map))
-    missing = F.array(*(F.isnull(name) for name in schema.names))
-    layouts = (
-        records.select("*", evaluated_once(parse_object(text, struct_of(schema, **lists))))
-        .groupBy(names.alias("names"), missing.alias("missing"))
-        .agg(F.count("*").alias("n"), F.min("msg_time").alias("from"), F.max("msg_time").alias("to"))
+    messages = records.select("*", evaluated_once(parse_object(text, struct_of(schema, **lists))))
+    layouts = messages.groupBy(
+        _field_names(text, F.col("point").isNotNull()).alias("names"),
+        F.array(*(F.isnull(name) for name in schema.names)).alias("missing"),
+    ).agg(
+        F.count("*").alias("count"),
+        F.min("msg_time").alias("earliest"),
+        F.max("msg_time").alias("latest"),
     )
     name = F.col("field_name")
     is_missing = F.map_from_arrays(F.lit(schema.names), "missing")[name]
@@ -39,10 +45,10 @@ def field_usage(records: DataFrame, schema: StructType) -> DataFrame:
         layouts.withColumn("field_name", F.explode(F.array_distinct("names")))
         .groupBy(name, name.isin(schema.names).alias("declared"))
         .agg(
-            F.sum("n").alias("messages"),
-            F.sum(F.col("n") * is_missing.cast("int")).alias("unusable"),
-            F.min("from").alias("first_seen"),
-            F.max("to").alias("last_seen"),
+            F.sum("count").alias("messages"),
+            F.sum(F.col("count") * is_missing.cast("int")).alias("unusable"),
+            F.min("earliest").alias("first_seen"),
+            F.max("latest").alias("last_seen"),
         )
     )
 

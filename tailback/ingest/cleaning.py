@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tailback.functions.conditions import FEATURE_SCALE, INGEST_SCALE, Scale, reading_condition
 from tailback.functions.metrics import congestion_ratio, delay_seconds
 from tailback.ingest.messages import parse_messages, with_message_fields
+from tailback.operators.copies import drop_copies
 from tailback.schemas import FLOW_MESSAGE, RECORD, RECORD_ID
 
 UNKNOWN = "UNKNOWN"
@@ -44,6 +45,7 @@ def _rules() -> dict[str, Column]:
 
 
 def passes(rule_names: Sequence[str]) -> Column:
+    """True if a filled message satisfies all of the named rules."""
     rules = _rules()
     return reduce(operator.and_, (rules[name] for name in rule_names))
 
@@ -78,11 +80,11 @@ def to_clean_messages(records: DataFrame) -> DataFrame:
     On a stream every key is remembered for good, so a repeat is caught however late it comes.
     """
     valid = fill_missing(parse_messages(records)).where(passes(INGEST_RULES))
-    return with_traffic_state(valid.dropDuplicates(list(DELIVERY_KEY)), INGEST_SCALE)
+    return with_traffic_state(drop_copies(valid, DELIVERY_KEY), INGEST_SCALE)
 
 
 def to_rejects(records: DataFrame) -> DataFrame:
-    """The records that either set of rules drops, once each, with the first rule that they break."""
+    """The records that either set of rules drops, once each, with the first rule they break."""
     no_fields = reduce(operator.and_, (F.col(name).isNull() for name in FLOW_MESSAGE.names))
     messages = fill_missing(with_message_fields(records).withColumn("no_fields", no_fields))
     reasons = [F.when(~holds, name) for name, holds in _rules().items()]

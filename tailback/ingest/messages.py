@@ -11,7 +11,7 @@ LINEAGE = ("topic", "msg_partition", "msg_offset", "msg_time")
 
 
 def with_message_fields(records: DataFrame, schema: StructType = FLOW_MESSAGE) -> DataFrame:
-    """The records, followed by the fields of their JSON values. Missing or mistyped ones are null."""
+    """The records and the fields of their JSON values. Missing or mistyped fields are null."""
     message = parse_object(F.col("msg_value").cast("string"), schema)
     return records.select("*", evaluated_once(message))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tailback.functions.documents import utf8_text
 from tailback.ingest import audits, cleaning, responses
 from tailback.ingest.messages import with_message_fields
+from tailback.operators.groups import stacked
 from tailback.schemas import FLOW_MESSAGE, GEOMETRY_MESSAGE, RECORD_ID
 from tailback.session import work_folder
 from tailback.sources import dataset
@@ -68,14 +69,14 @@ def message_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names that senders use on both topics, to catch schema drift."""
     flow = audits.field_usage(dataset.flow_topic(data_dir).read(spark), FLOW_MESSAGE)
     graph = audits.field_usage(dataset.geometry_topic(data_dir).read(spark), GEOMETRY_MESSAGE)
-    return audits.by_feed({"flow": flow, "graph": graph})
+    return stacked("feed", {"flow": flow, "graph": graph})
 
 
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost and redelivered records in every partition of both topics."""
     flow = audits.offset_continuity(dataset.flow_topic(data_dir).read(spark))
     graph = audits.offset_continuity(dataset.geometry_topic(data_dir).read(spark))
-    return audits.by_feed({"flow": flow, "graph": graph})
+    return stacked("feed", {"flow": flow, "graph": graph})
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

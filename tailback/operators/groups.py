@@ -1,13 +1,14 @@
 """Per-group operations that never gather a whole group in one task."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailback.operators.ordered import Ordered, running_sum
+from tailback.operators.ordered import Ordered, running_sum, total
 
-SALTS = 256
+SALTS = 1024
 
 
 def _one_per_key(
@@ -50,36 +51,35 @@ def with_group_totals(
     return salted.join(whole, [*keys, "_salt"]).select(*rows.columns, *totals)
 
 
-def exact_quantiles(
-    histogram: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    count: str,
-    fractions: Mapping[str, float],
-    *others: Column,
-) -> DataFrame:
-    """Linearly interpolated quantiles per key, from one row per distinct value with its count.
+def ranked_histogram(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Prepare for `exact_quantile` a table with one row per key and value, and its `count`."""
+    count = F.col("count")
+    in_order = Ordered.by(histogram, keys, [value])
+    return in_order.scan(_through=running_sum(count), _size=total(count)).rows
+
+
+def exact_quantile(value: str, fraction: float) -> Column:
+    """Aggregate over a `ranked_histogram`: a linearly interpolated quantile of `value`.
 
     Unlike Spark's `percentile`, this holds no group's values in memory: running counts tell which
-    rows hold the wanted ranks. `others` are further aggregates over the histogram's rows.
+    rows hold the wanted ranks.
     """
-    ordered = Ordered.by(histogram, keys, [value])
-    ranked = ordered.scan(_through=running_sum(F.col(count))).rows
-    sized = with_group_totals(ranked, keys, [value], _size=(F.sum, F.col(count)))
 
     def value_at(rank: Column) -> Column:
         return F.min(F.when(F.col("_through") > rank, F.col(value).cast("double")))
 
-    def quantile(fraction: float) -> Column:
-        rank = (F.col("_size") - 1) * fraction
-        lower, upper = value_at(F.floor(rank)), value_at(F.ceil(rank))
-        return lower + (upper - lower) * F.max(rank - F.floor(rank))
-
-    quantiles = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
-    return sized.groupBy(*keys).agg(*quantiles, *others)
+    rank = (F.col("_size") - 1) * fraction
+    lower, upper = value_at(F.floor(rank)), value_at(F.ceil(rank))
+    return lower + (upper - lower) * F.max(rank - F.floor(rank))
 
 
 def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first `count` rows with their `position` from 1. Every task keeps only its own best."""
     best = rows.orderBy(*order).limit(count)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+
+
+def stacked(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all tables, each under its table's name in a first column called `label`."""
+    named = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)

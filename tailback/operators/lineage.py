@@ -23,5 +23,6 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize `rows`, and count them in the same pass."""
     stored, measures = materialize_measured(rows, count=F.count("*"))
     return stored, measures["count"]

@@ -4,6 +4,8 @@
 slices that follow the sort order, so a busy key spans many slices. The window function runs inside
 each slice, and one summary row per key and slice carries the state across the cuts. The result is
 the same as that of the plain window, wherever the cuts fall.
+
+    Ordered.by(readings, ["point"], ["msg_time"]).scan(last_speed=previous(speed)).rows
 """
 
 from collections.abc import Callable, Sequence
@@ -19,39 +21,57 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Scan:
-    """A value computed from a row and the rows before it, in four parts that allow slicing."""
+    """A window function, in four parts that let it be computed slice by slice."""
 
     within: Callable[[WindowSpec], Column]
-    """The value, as far as the row's own slice determines it."""
+    """The value as far as the row's own slice determines it, given the window over that slice."""
     summary: Callable[[Column], Column]
-    """Aggregate: what a slice passes on, given the sort position of its rows."""
-    carry: Callable[[Column], Column]
-    """Aggregate over the summaries of the earlier slices."""
+    """Aggregate: what a slice tells the others, given the sort position of its rows."""
+    carry: Callable[[Column, WindowSpec], Column]
+    """What a slice learns from the summaries, given the window over the slices of its key."""
     combine: Callable[[Column, Column], Column]
-    """The final value, from `within` and the carry. The carry is null in a key's first slice."""
+    """The final value, from `within` and the carry, which is null if there is nothing to learn."""
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def previous(value: Column) -> Scan:
-    """`value` in the row before; null in a key's first row."""
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _adjacent(value: Column, shift: Callable[..., Column], edge: Callable[..., Column]) -> Scan:
+    # The struct tells a neighbour whose value is null from no neighbour.
     boxed = F.struct(value.alias("value"))
     return Scan(
-        within=lambda window: F.lag(boxed).over(window),
-        summary=lambda position: F.max_by(boxed, position),
-        carry=F.last,
+        within=lambda rows: shift(boxed).over(rows),
+        summary=lambda order: edge(boxed, order),
+        carry=lambda summary, slices: shift(summary).over(slices),
         combine=lambda own, carried: F.coalesce(own, carried)["value"],
     )
 
 
+def previous(value: Column) -> Scan:
+    """`value` in the row before; null in a key's first row."""
+    return _adjacent(value, F.lag, F.max_by)
+
+
+def following(value: Column) -> Scan:
+    """`value` in the row after; null in a key's last row."""
+    return _adjacent(value, F.lead, F.min_by)
+
+
 def last_known(value: Column) -> Scan:
     """The most recent `value` that is not null, the row's own included."""
     return Scan(
-        within=lambda window: F.last(value, ignorenulls=True).over(_so_far(window)),
-        summary=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
-        carry=lambda summary: F.last(summary, ignorenulls=True),
+        within=lambda rows: F.last(value, ignorenulls=True).over(_so_far(rows)),
+        summary=lambda order: F.max_by(value, F.when(value.isNotNull(), order)),
+        carry=lambda summary, slices: F.last(summary, ignorenulls=True).over(_before(slices)),
         combine=F.coalesce,
     )
 
@@ -60,9 +80,9 @@ def running_sum(value: Column) -> Scan:
     """The sum of `value` up to and including the row; nulls count as 0."""
     amount = F.coalesce(value, F.lit(0))
     return Scan(
-        within=lambda window: F.sum(amount).over(_so_far(window)),
+        within=lambda rows: F.sum(amount).over(_so_far(rows)),
         summary=lambda _: F.sum(amount),
-        carry=F.sum,
+        carry=lambda summary, slices: F.sum(summary).over(_before(slices)),
         combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
     )
 
@@ -78,14 +98,25 @@ def position() -> Scan:
 
 
 def running_max(value: Column) -> Scan:
+    """The highest `value` up to and including the row."""
     return Scan(
-        within=lambda window: F.max(value).over(_so_far(window)),
+        within=lambda rows: F.max(value).over(_so_far(rows)),
         summary=lambda _: F.max(value),
-        carry=F.max,
+        carry=lambda summary, slices: F.max(summary).over(_before(slices)),
         combine=F.greatest,
     )
 
 
+def total(value: Column) -> Scan:
+    """The sum of `value` over all rows of the key."""
+    return Scan(
+        within=lambda rows: F.sum(value).over(_whole(rows)),
+        summary=lambda _: F.sum(value),
+        carry=lambda summary, slices: F.sum(summary).over(_whole(slices)),
+        combine=lambda own, carried: F.coalesce(carried, own),
+    )
+
+
 def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return ranges.withColumn(_SLICE, F.spark_partition_id())
@@ -110,21 +141,22 @@ class Ordered:
         Spark picks the cuts from a sample, so they are pinned by materializing the rows.
         """
         sliced, found = materialize_measured(_in_ranges(rows, [*keys, *order]), last=F.max(_SLICE))
-        return cls(sliced, keys, order, (found["last"] or 0) + 1)
+        return cls(sliced, keys, order, ranges=(found["last"] or 0) + 1)
 
     @classmethod
     def by_serial(
-        cls, rows: DataFrame, keys: Sequence[str], serial: str, bits: int = 14
+        cls, rows: DataFrame, keys: Sequence[str], serial: str, bits: int = 16
     ) -> "Ordered":
         """Order by an integer that is unique within a key; a slice has at most 2**bits rows."""
         return cls(rows.withColumn(_SLICE, F.shiftright(serial, bits)), keys, [serial])
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with all columns that scans have added."""
         return self.sliced.drop(_SLICE)
 
     def narrowed(self, condition: Column) -> "Ordered":
-        """Store the rows that meet `condition`, so that a further scan need not redo earlier ones."""
+        """Store the rows that meet `condition`, so that further scans do not redo earlier ones."""
         return replace(self, sliced=materialize(self.sliced.where(condition)))
 
     def scan(self, **scans: Scan) -> "Ordered":
@@ -132,25 +164,26 @@ class Ordered:
         group = [*self.keys, _SLICE]
         rows, carries = self.sliced, self._carries(scans)
         if self.ranges:
-            # Each range gets a task, and only the one key that a cut divides needs a carry over it.
+            # A cut divides at most one key, so there are at most two carries per range.
             rows, carries = rows.repartitionById(self.ranges, _SLICE), F.broadcast(carries)
         in_slice = Window.partitionBy(*group).orderBy(*self.order)
-        local = rows.withColumns({name: s.within(in_slice) for name, s in scans.items()})
-        whole = {name: s.combine(F.col(name), F.col("_carry")[name]) for name, s in scans.items()}
-        joined = local.join(carries, group, "left").withColumns(whole)
-        return replace(self, sliced=joined.select(*local.columns))
+        local = rows.withColumns({name: scan.within(in_slice) for name, scan in scans.items()})
+        combined = local.join(carries, group, "left").withColumns(
+            {name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()}
+        )
+        return replace(self, sliced=combined.select(*local.columns))
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
-        """What each slice inherits from earlier ones; a key's first slice has no row."""
+        """What each slice learns from the others, for the keys that span more than one."""
         group = [*self.keys, _SLICE]
         summaries = self.sliced.groupBy(*group).agg(
-            *(s.summary(F.struct(*self.order)).alias(name) for name, s in scans.items())
+            *(scan.summary(F.struct(*self.order)).alias(name) for name, scan in scans.items())
         )
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-        carry = F.struct(*(s.carry(F.col(n)).over(earlier).alias(n) for n, s in scans.items()))
-        continued = F.when(F.row_number().over(slices) > 1, carry).alias("_carry")
-        return summaries.select(*group, continued).where(F.col("_carry").isNotNull())
+        carries = [scan.carry(F.col(name), slices).alias(name) for name, scan in scans.items()]
+        is_divided = F.count("*").over(_whole(slices)) > 1
+        carry = F.when(is_divided, F.struct(*carries)).alias("_carry")
+        return summaries.select(*group, carry).where(F.col("_carry").isNotNull())
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
@@ -161,9 +194,9 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFram
     counted = materialize(_in_ranges(rows, order).withColumn(name, F.monotonically_increasing_id()))
     sizes = counted.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect()
     shifts = [0] * (max((row[_SLICE] for row in sizes), default=0) + 1)
-    total = 0
-    for index, first, count in sorted(sizes):
-        shifts[index] = total - first
-        total += count
+    rows_before = 0
+    for index, first_id, count in sorted(sizes):
+        shifts[index] = rows_before - first_id
+        rows_before += count
     number = F.col(name) + F.lit(shifts)[F.col(_SLICE)]
-    return counted.withColumn(name, number).drop(_SLICE), total
+    return counted.withColumn(name, number).drop(_SLICE), rows_before

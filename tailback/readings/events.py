@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tailback.functions.times import TEN_MINUTES, period_start, seconds_between, shifted
 from tailback.ingest.cleaning import each_once
 from tailback.operators.lineage import materialize
-from tailback.operators.ordered import Ordered, previous, running_count
+from tailback.operators.ordered import Ordered, following, previous, running_count
 from tailback.schemas import EVENT_ORDER, RECORD_ID
 
 
@@ -35,31 +35,28 @@ def _looking_back(instants: DataFrame, span: timedelta) -> DataFrame:
     """For each point and instant, the top speed and the number of readings in the `span` before.
 
     A sliding frame would be scanned anew for every row, which is quadratic for a busy point. Time
-    is cut into periods of `span` instead, so a look-back is the start of its own period plus the end
-    of the period before. Each instant is echoed one period later: the real rows before an instant
-    and the echoes from it on are then exactly its look-back, and both are running aggregates. A
-    group is bounded by the clock's ticks in two periods, however many readings share them.
+    is cut into periods of `span` instead, so a look-back is the start of its own period plus the
+    end of the period before. Each instant is echoed one period later: the real rows before an
+    instant and the echoes from it on are then exactly its look-back, and both are running
+    aggregates. A group is bounded by the clock's ticks in two periods, however many readings
+    share them.
     """
-    is_echo = F.col("is_echo")
-    at = F.when(is_echo, shifted("msg_time", span)).otherwise(F.col("msg_time"))
+    is_echo, speed, count = F.col("is_echo"), F.col("top_speed"), F.col("count")
     doubled = (
         instants.withColumn("is_echo", F.explode(F.lit([False, True])))
-        .withColumn("at", at)
+        .withColumn("at", F.when(is_echo, shifted("msg_time", span)).otherwise(F.col("msg_time")))
         .withColumn("period", period_start("at", span))
     )
-    period = Window.partitionBy("point", "period")
-    before = period.orderBy("at", "is_echo").rowsBetween(Window.unboundedPreceding, -1)
-    after = period.orderBy(F.desc("at"), F.desc("is_echo")).rowsBetween(Window.unboundedPreceding, -1)
-
-    def both_parts(aggregate, name):
-        own_period = aggregate(F.when(~is_echo, F.col(name))).over(before)
-        return own_period, aggregate(F.when(is_echo, F.col(name))).over(after)
-
+    others = Window.partitionBy("point", "period").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = others.orderBy("at", "is_echo")
+    later = others.orderBy(F.desc("at"), F.desc("is_echo"))
+    top_speed = F.greatest(
+        F.max(F.when(~is_echo, speed)).over(earlier), F.max(F.when(is_echo, speed)).over(later)
+    )
+    in_own_period = F.zeroifnull(F.sum(F.when(~is_echo, count)).over(earlier))
+    in_period_before = F.zeroifnull(F.sum(F.when(is_echo, count)).over(later))
     return doubled.withColumns(
-        {
-            "recent_max_speed": F.greatest(*both_parts(F.max, "top_speed")),
-            "recent_readings": sum(F.zeroifnull(part) for part in both_parts(F.sum, "count")),
-        }
+        {"recent_max_speed": top_speed, "recent_readings": in_own_period + in_period_before}
     ).where(~is_echo)
 
 
@@ -68,7 +65,9 @@ def slowdowns(readings: DataFrame, span: timedelta = TEN_MINUTES, drop: float =
     speed = F.col("currentSpeed")
     moving = materialize(each_once(readings.where(speed > 0), "point", "currentSpeed"))
     instants = moving.groupBy("point", "msg_time").agg(
-        F.count("*").alias("count"), F.max(speed).alias("top_speed"), F.min(speed).alias("low_speed")
+        F.count("*").alias("count"),
+        F.max(speed).alias("top_speed"),
+        F.min(speed).alias("low_speed"),
     )
     limit = F.col("recent_max_speed") * drop
     suspects = _looking_back(instants, span).where(F.col("low_speed") < limit)
@@ -85,23 +84,16 @@ def outages(readings: DataFrame, tolerance: timedelta = TEN_MINUTES) -> DataFram
     No such pause fits into a period of that length, so only a period's first and last time matter.
     """
     periods = readings.groupBy("point", period_start("msg_time", tolerance).alias("period")).agg(
-        F.min("msg_time").alias("first"), F.max("msg_time").alias("last")
+        F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen")
     )
     in_order = Ordered.by(periods, ["point"], ["period"])
-    ended = in_order.scan(last_seen=previous(F.col("last"))).rows.select(
-        "point",
-        "last_seen",
-        F.col("first").alias("resumed_at"),
-        seconds_between("last_seen", "first").alias("gap_seconds"),
-    )
-    now = in_order.rows.agg(F.max("last")).scalar()
-    ongoing = (
-        in_order.rows.groupBy("point")
-        .agg(F.max("last").alias("last_seen"))
-        .withColumn("gap_seconds", seconds_between("last_seen", now))
+    now = in_order.rows.agg(F.max("last_seen")).scalar()
+    gap = seconds_between("last_seen", F.coalesce("resumed_at", now))
+    return (
+        in_order.scan(resumed_at=following(F.col("first_seen")))
+        .rows.select("point", "last_seen", "resumed_at", gap.alias("gap_seconds"))
+        .where(F.col("gap_seconds") > tolerance.total_seconds())
     )
-    pauses = ended.unionByName(ongoing, allowMissingColumns=True)
-    return pauses.where(F.col("gap_seconds") > tolerance.total_seconds())
 
 
 def condition_changes(conditions: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tailback.functions import geo
 from tailback.functions.metrics import congestion_ratio, has_sound_metrics
 from tailback.ingest.messages import with_message_fields
 from tailback.operators.groups import last_per_key
-from tailback.operators.ordered import Ordered, previous, running_count
+from tailback.operators.ordered import Ordered, following, position, previous, total
 from tailback.schemas import EVENT_ORDER, GEOMETRY_MESSAGE, RECORD_ID
 
 
@@ -58,29 +58,25 @@ def versions(messages: DataFrame) -> DataFrame:
     path = F.col("coordinates")
     # Shapes are told apart by size, length and hash, which keeps the lists out of the shuffles.
     outline = F.struct(
-        F.size(path).alias("size"), geo.length_m(path).alias("length"), F.xxhash64(path)
+        F.size(path).alias("num_coordinates"),
+        geo.length_m(path).alias("length_m"),
+        F.xxhash64(path).alias("hash"),
     )
     outlines = shapes(messages).select("point", *EVENT_ORDER, outline.alias("outline")).distinct()
-    changed = ~F.col("outline").eqNullSafe(F.col("before"))
-    numbered = (
+    first_shapes = (
         Ordered.by(outlines, ["point"], EVENT_ORDER)
-        .scan(before=previous(F.col("outline")))
-        .scan(own=running_count(changed))
+        .scan(before=previous(F.col("outline")), shape=position(), shapes=total(F.lit(1)))
+        .narrowed(~F.col("outline").eqNullSafe(F.col("before")))
+        .scan(version=position(), next=following(F.struct("msg_time", "shape")))
     )
-    # The first shape of a version also reports to the version that it ends.
-    own = F.col("own").cast("int")
-    concerns = F.explode(F.sequence(F.greatest(own - changed.cast("int"), F.lit(1)), own))
-    member = F.col("version_number") == own
-    return (
-        numbered.rows.withColumn("version_number", concerns)
-        .groupBy("point", "version_number")
-        .agg(
-            F.min("msg_time").alias("valid_from"),
-            F.min(F.when(~member, F.col("msg_time"))).alias("valid_to"),
-            F.count_if(member).alias("messages"),
-            F.min(F.when(member, F.col("outline.size"))).alias("num_coordinates"),
-            F.min(F.when(member, F.col("outline.length"))).alias("length_m"),
-        )
+    return first_shapes.rows.select(
+        "point",
+        F.col("version").cast("int").alias("version_number"),
+        F.col("msg_time").alias("valid_from"),
+        F.col("next.msg_time").alias("valid_to"),
+        (F.coalesce("next.shape", F.col("shapes") + 1) - F.col("shape")).alias("messages"),
+        "outline.num_coordinates",
+        "outline.length_m",
     )
 
 

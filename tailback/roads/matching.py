@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions import geo
 from tailback.operators.groups import first_per_key, with_group_totals
 from tailback.operators.lineage import materialize
-from tailback.operators.ordered import Ordered, position
+from tailback.operators.ordered import Ordered, position, total
 from tailback.roads.geometry import segments
 
 SNAP_RADII_M = (25.0, 250.0)
@@ -23,24 +23,27 @@ def _nearest_within(places: DataFrame, vertices: DataFrame, radius_m: float) ->
 
     Space is cut into cubes as wide as the search ball, so the ball touches at most eight of them.
     """
+    place, vertex = F.col("place"), F.col("vertex")
     width = 2 * (radius_m + 0.01)
     in_cells = vertices.withColumns(
-        {name: F.floor(axis / width) for name, axis in zip(_CELL, geo.earth_centred(F.col("vertex")))}
+        {name: F.floor(axis / width) for name, axis in zip(_CELL, geo.earth_centred(vertex))}
     )
     probes = places
-    for name, axis in zip(_CELL, geo.earth_centred(F.col("place"))):
+    for name, axis in zip(_CELL, geo.earth_centred(place)):
         lower = F.floor(axis / width - 0.5)
         probes = probes.withColumn(name, F.explode(F.array(lower, lower + 1)))
     near = (
         probes.join(in_cells, list(_CELL))
-        .select("point", "vertex", geo.distance_m(F.col("place"), F.col("vertex")).alias("distance_m"))
+        .select("point", "vertex", geo.distance_m(place, vertex).alias("distance_m"))
         .withColumn("millimetres", F.floor(F.col("distance_m") * 1000 + 0.5))
         .where(F.col("millimetres") <= radius_m * 1000)
     )
     return first_per_key(near, ["point"], ["millimetres", "vertex"])
 
 
-def snap(points: DataFrame, messages: DataFrame, radii_m: Sequence[float] = SNAP_RADII_M) -> DataFrame:
+def snap(
+    points: DataFrame, messages: DataFrame, radii_m: Sequence[float] = SNAP_RADII_M
+) -> DataFrame:
     """The nearest coordinate of any message for each point that names a place; null if too far.
 
     The last of the growing `radii_m` is the limit. The smaller ones do not change the result: they
@@ -65,11 +68,14 @@ def _shared_segments(messages: DataFrame) -> DataFrame:
     """
     named = messages.dropna(subset=["point"])
     held = materialize(segments(named, F.trim("point").alias("point")).distinct())
-    sized = with_group_totals(held, ["point"], _SEGMENT, size=(F.sum, F.lit(1)))
-    counted = with_group_totals(sized, _SEGMENT, ["point"], holders=(F.sum, F.lit(1)))
-    shared = counted.where(F.col("holders") > 1).withColumn("common_first", -F.col("holders"))
-    ranked = Ordered.by(shared, ["point"], ["common_first", *_SEGMENT]).scan(rank=position())
-    return materialize(ranked.rows.select(*_SEGMENT, "point", "size", "rank"))
+    counted = with_group_totals(held, _SEGMENT, ["point"], holders=(F.sum, F.lit(1)))
+    by_holders = counted.withColumn("common_first", -F.col("holders"))
+    return (
+        Ordered.by(by_holders, ["point"], ["common_first", *_SEGMENT])
+        .scan(rank=position(), size=total(F.lit(1)))
+        .narrowed(F.col("holders") > 1)
+        .rows.select(*_SEGMENT, "point", "size", "rank")
+    )
 
 
 def overlaps(messages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -79,22 +85,24 @@ def overlaps(messages: DataFrame, threshold: float = 0.5) -> DataFrame:
     rarest of those has a rank of at least n in both. Only such segments propose pairs, so a stretch
     of trunk road that countless points touch does not pair them all up, and no pair is lost.
     """
+
+    def enough(common: Column, sizes: Column) -> Column:
+        """True if so many common segments give the overlap to two sets of that combined size."""
+        return common * (1 + threshold) >= sizes * threshold - 1e-9
+
     shared = _shared_segments(messages)
     small = shared.toDF(*_SEGMENT, "small", "small_size", "small_rank")
     large = shared.toDF(*_SEGMENT, "large", "large_size", "large_rank")
     small_size, large_size = F.col("small_size"), F.col("large_size")
-
-    def enough(common, sizes):
-        return common * (1 + threshold) >= sizes * threshold - 1e-9
-
+    in_order = F.col("small") < F.col("large")
     pair = ["small", "large", "small_size", "large_size"]
-    smaller = (small_size < large_size) | (
-        (small_size == large_size) & (F.col("small") < F.col("large"))
-    )
+
+    small_prefixes = small.where(enough(F.col("small_rank"), 2 * small_size))
+    large_prefixes = large.where(enough(F.col("large_rank"), (1 + threshold) * large_size))
     candidates = (
-        small.where(enough(F.col("small_rank"), 2 * small_size))
-        .join(large.where(enough(F.col("large_rank"), (1 + threshold) * large_size)), list(_SEGMENT))
-        .where(smaller & enough(F.least("small_rank", "large_rank"), small_size + large_size))
+        small_prefixes.join(large_prefixes, list(_SEGMENT))
+        .where((small_size < large_size) | ((small_size == large_size) & in_order))
+        .where(enough(F.least("small_rank", "large_rank"), small_size + large_size))
         .select(*pair)
         .distinct()
     )
@@ -104,7 +112,7 @@ def overlaps(messages: DataFrame, threshold: float = 0.5) -> DataFrame:
         .groupBy(*pair)
         .agg(F.count("*").alias("shared_segments"))
     )
-    in_order, common = F.col("small") < F.col("large"), F.col("shared_segments")
+    common = F.col("shared_segments")
     return counted.select(
         F.least("small", "large").alias("point_a"),
         F.greatest("small", "large").alias("point_b"),

@@ -1,12 +1,9 @@
 """Reports on the observation graph: its size, its hubs and its bottlenecks."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.operators.groups import first_per_key, top
+from tailback.operators.groups import first_per_key, stacked, top
 from tailback.operators.lineage import materialize
 from tailback.roads import graph
 from tailback.roads.geometry import parse_geometry
@@ -37,7 +34,12 @@ def _vertex_text(columns: tuple[str, str]) -> Column:
 
 def _edge_line() -> Column:
     ends = _vertex_text(SOURCE), _vertex_text(TARGET)
-    return F.format_string(EDGE_LINE, "point", *ends, F.round("congestion_ratio", 3), "delay_seconds")
+    ratio = F.round("congestion_ratio", 3)
+    return F.format_string(EDGE_LINE, "point", *ends, ratio, "delay_seconds")
+
+
+def _hub_line() -> Column:
+    return F.format_string(HUB_LINE, _vertex_text(SOURCE), "amount")
 
 
 def _severities() -> dict[str, Column]:
@@ -48,11 +50,6 @@ def _severities() -> dict[str, Column]:
     }
 
 
-def _stacked(sections: Mapping[str, DataFrame]) -> DataFrame:
-    named = (rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
-
-
 def preview(observed: DataFrame, count: int = PREVIEW_MESSAGES) -> DataFrame:
     """The earliest observations, with their speeds and their number of coordinates."""
     earliest = top(graph.without_coordinates(observed), count, *EVENT_ORDER)
@@ -69,14 +66,14 @@ def summary(vertices: DataFrame, edges: DataFrame, length: int = LIST_LENGTH) ->
         "top_connected": top(degrees, length, F.desc("amount"), *SOURCE),
         **{name: top(edges, length, severity, *EDGE) for name, severity in _severities().items()},
     }
-    return _stacked(sections).select("section", "position", "amount", *EDGE)
+    return stacked("section", sections).select("section", "position", "amount", *EDGE)
 
 
 def summary_lines(report: DataFrame) -> list[str]:
-    """A `summary` as text, section by section."""
+    """A `summary` as text. It has two counts and three short lists, whatever the graph's size."""
     text = (
         F.when(F.col("point").isNotNull(), _edge_line())
-        .when(F.col(SOURCE[0]).isNotNull(), F.format_string(HUB_LINE, _vertex_text(SOURCE), "amount"))
+        .when(F.col("src_latitude").isNotNull(), _hub_line())
         .otherwise(F.col("amount").cast("string"))
     )
     rows = sorted(report.select("position", "section", text.alias("text")).collect())
@@ -101,7 +98,7 @@ def analyse(spark: SparkSession, topic: Topic) -> DataFrame:
 
 
 def worst_roads(edges: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """The slowest and the most delayed moving roads, each by its worst edge, with a line of text."""
+    """The slowest and the most delayed moving roads, each by its worst edge and as a text line."""
     moving = edges.where(F.col("congestion_ratio") > 0)
 
     def ranked(severity: Column) -> DataFrame:
@@ -110,4 +107,4 @@ def worst_roads(edges: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
         return top(worst, length, *order).drop("severity")
 
     lists = {name: ranked(severity) for name, severity in _severities().items()}
-    return _stacked(lists).withColumn("report_line", _edge_line())
+    return stacked("section", lists).withColumn("report_line", _edge_line())

@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailback.features.history import COMPARED_DECIMALS
 from tailback.features.table import with_next
 from tailback.functions import geo
 from tailback.functions.conditions import WINDOW_JAM_RATIO, window_is_closed, window_is_jammed
-from tailback.functions.metrics import weighted_mean
+from tailback.functions.metrics import comparable, weighted_mean
 from tailback.ingest.cleaning import each_once
 from tailback.operators.lineage import materialize
 from tailback.operators.ordered import Ordered, last_known
-from tailback.schemas import RECORD_ID
+from tailback.schemas import RECORD_ID, WINDOW_KEY
 
 
 def with_road_length(readings: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -21,7 +20,8 @@ def with_road_length(readings: DataFrame, shapes: DataFrame) -> DataFrame:
     it never pairs a reading with more than the one shape that it gets.
     """
     shape = F.struct(
-        F.col("msg_time").alias("geometry_time"), geo.length_m(F.col("coordinates")).alias("length_m")
+        F.col("msg_time").alias("geometry_time"),
+        geo.length_m(F.col("coordinates")).alias("length_m"),
     )
     timeline = each_once(shapes, "point", shape.alias("shape")).unionByName(
         each_once(readings, "point", "delay_seconds"), allowMissingColumns=True
@@ -41,9 +41,9 @@ def with_road_length(readings: DataFrame, shapes: DataFrame) -> DataFrame:
 
 
 def congestion_index(features: DataFrame, roads: DataFrame) -> DataFrame:
-    """Per window: the observed, congested and closed metres of road, and length-weighted congestion."""
+    """Per window: observed, congested and closed metres of road, and length-weighted congestion."""
     length = F.col("length_m")
-    jammed = F.round("avg_congestion_10min", COMPARED_DECIMALS) < WINDOW_JAM_RATIO
+    jammed = comparable("avg_congestion_10min") < WINDOW_JAM_RATIO
 
     def metres(counts: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(counts, length)))
@@ -67,7 +67,7 @@ def spillback(windows: DataFrame, roads: DataFrame) -> DataFrame:
 
     Jams meet their feeders by junction and time, so only windows that matter are ever paired.
     """
-    states = materialize(windows.select("point", "window_start", window_is_jammed().alias("jammed")))
+    states = materialize(windows.select(*WINDOW_KEY, window_is_jammed().alias("jammed")))
     observed = materialize(
         roads.select("point", "src", "dst").join(states.select("point").distinct(), "point")
     )
@@ -78,8 +78,12 @@ def spillback(windows: DataFrame, roads: DataFrame) -> DataFrame:
     feeders = upstream.join(downstream, "junction").where(F.col("start") != F.col("end"))
 
     flowing = with_next(states, jams_next=F.col("jammed")).where(~F.col("jammed"))
-    exposed = flowing.withColumnRenamed("point", pair[0]).join(upstream, pair[0])
-    jams = states.where("jammed").withColumnRenamed("point", pair[1]).join(downstream, pair[1])
+    exposed = flowing.withColumnRenamed("point", "upstream_point").join(upstream, "upstream_point")
+    jams = (
+        states.where("jammed")
+        .withColumnRenamed("point", "downstream_point")
+        .join(downstream, "downstream_point")
+    )
     counts = (
         exposed.join(jams, ["junction", "window_start"])
         .groupBy(*pair)

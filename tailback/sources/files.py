@@ -1,7 +1,7 @@
-"""Small files and folders on any file system that Spark can reach."""
+"""Marker files and folder listings on any file system that Spark can reach."""
 
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,8 +26,8 @@ class StoredPath:
 
     def overlaps(self, other: "StoredPath") -> bool:
         """True if the two paths are the same or one lies inside the other."""
-        a, b = (f"{p._system.makeQualified(p._path)}".rstrip("/") + "/" for p in (self, other))
-        return a.startswith(b) or b.startswith(a)
+        mine, theirs = self._as_prefix(), other._as_prefix()
+        return mine.startswith(theirs) or theirs.startswith(mine)
 
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
@@ -35,19 +35,17 @@ class StoredPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def read_text(self) -> str:
-        with closing(self._system.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
-    def create(self, text: str = "") -> None:
-        """Write a new file; it is an error if one exists."""
-        with closing(self._system.create(self._path, False)) as stream:
-            stream.write(bytearray(text.encode()))
+    def touch(self) -> None:
+        """Create an empty file; it is an error if one exists."""
+        self._system.create(self._path, False).close()
 
     @contextmanager
-    def kept_on_failure(self) -> Iterator["StoredPath"]:
-        """Claim a path that does not exist yet, and remove it again if the block succeeds."""
+    def claimed(self) -> Iterator["StoredPath"]:
+        """Take a path that does not exist yet. What the block puts there is removed on success."""
         if self.exists():
             raise FileExistsError(self.address)
         yield self
         self._system.delete(self._path, True)
+
+    def _as_prefix(self) -> str:
+        return str(self._system.makeQualified(self._path)).rstrip("/") + "/"

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.functions.times import utc_date
@@ -25,8 +25,8 @@ def replacing(keys: Sequence[str]) -> Merge:
 class PartitionedTable:
     """A table with one folder per value of `partition`, written by one job at a time.
 
-    Replacing a partition is not atomic. A merge therefore writes the new contents of the touched
-    partitions to `_staged` first. If it is stopped after that, the next write completes it.
+    Spark's overwrite of a partition is not atomic. A merge therefore writes the new contents of the
+    touched partitions to `_staged` first. If it is stopped after that, the next write completes it.
     """
 
     path: str
@@ -39,57 +39,62 @@ class PartitionedTable:
         return cls(path, "window_date", utc_date("window_start"))
 
     @classmethod
-    def by_hash(cls, path: str, keys: Sequence[Column | str], buckets: int) -> "PartitionedTable":
+    def by_hash(cls, path: str, keys: Sequence[str], buckets: int = 8) -> "PartitionedTable":
+        """A table that does not grow with time, with a fixed number of folders."""
         return cls(path, "bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
     def write(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._writer(self._placed(rows), "static").parquet(self.path)
+        """Make `rows` the contents of the partitions that they fall into."""
+        self._prepare(rows.sparkSession)
+        self._overwrite(self._placed(rows))
 
     def merge(self, updates: DataFrame, merge: Merge) -> None:
         """Merge `updates` in. Only the partitions that they fall into are read and rewritten."""
         spark = updates.sparkSession
-        self.recover(spark)
-        partition = F.col(self.partition_name)
-        updates, found = materialize_measured(
-            self._placed(updates),
-            values=F.collect_set(partition),
-            nulls=F.count_if(partition.isNull()),
+        if not self._prepare(spark):
+            self._overwrite(self._placed(merge(updates.limit(0), updates)))
+            return
+        updates, touched = materialize_measured(
+            updates, values=F.collect_set(self.partition), nulls=F.count_if(self.partition.isNull())
         )
+        folder = F.col(self.partition_name)
+        is_touched = folder.isin(touched["values"]) | (folder.isNull() & (touched["nulls"] > 0))
+        stored = read_table(spark, self.path, self._placed(updates).schema).where(is_touched)
+        self._overwrite_from_copy(self._placed(merge(stored.drop(self.partition_name), updates)))
+
+    def _prepare(self, spark: SparkSession) -> bool:
+        """Check the layout and complete an interrupted merge. True if there are stored rows."""
         root = StoredPath(spark, self.path)
-        if not any(name.startswith(f"{self.partition_name}=") for name in root.names()):
-            self._replace_partitions(self._merged(updates.limit(0), updates, merge))
-        elif found["values"] or found["nulls"]:
-            touched = partition.isin(found["values"]) | (partition.isNull() & (found["nulls"] > 0))
-            stored = read_table(spark, self.path, updates.schema).where(touched)
-            self._stage_and_replace(root, self._merged(stored, updates, merge))
-
-    def recover(self, spark: SparkSession) -> None:
-        """Complete a merge that was stopped while it replaced partitions."""
-        staging = StoredPath(spark, self.path) / "_staged"
-        for staged in (staging / name for name in staging.names()):
+        if not all(name.startswith(f"{self.partition_name}=") for name in _visible_names(root)):
+            raise ValueError(f"{self.path} is not a table partitioned by {self.partition_name}.")
+        for name in (root / "_staged").names():
+            staged = root / "_staged" / name
             if (staged / "_READY").exists() and not (staged / "_APPLIED").exists():
-                self._replace_partitions(spark.read.parquet(staged.address))
-                (staged / "_APPLIED").create()
+                self._overwrite(spark.read.parquet(staged.address))
+                (staged / "_APPLIED").touch()
+        return bool(_visible_names(root))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition_name, self.partition)
 
-    def _merged(self, stored: DataFrame, updates: DataFrame, merge: Merge) -> DataFrame:
-        name = self.partition_name
-        return self._placed(merge(stored.drop(name), updates.drop(name)))
-
-    def _stage_and_replace(self, root: StoredPath, rows: DataFrame) -> None:
-        with (root / "_staged" / uuid.uuid4().hex).kept_on_failure() as staged:
+    def _overwrite_from_copy(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        with StoredPath(spark, f"{self.path}/_staged/{uuid.uuid4().hex}").claimed() as staged:
             rows.write.parquet(staged.address)
-            with (staged / "_READY").kept_on_failure() as ready:
-                ready.create()
-                self._replace_partitions(read_table(rows.sparkSession, staged.address, rows.schema))
-
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows, "dynamic").parquet(self.path)
+            # The marker goes first, so that a half-removed copy is never taken for a whole one.
+            with (staged / "_READY").claimed() as ready:
+                ready.touch()
+                self._overwrite(read_table(spark, staged.address, rows.schema))
 
-    def _writer(self, rows: DataFrame, overwrite: str) -> DataFrameWriter:
+    def _overwrite(self, rows: DataFrame) -> None:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
-        writer = rows.hint("rebalance", self.partition_name).write.partitionBy(self.partition_name)
-        return writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
+        (
+            rows.hint("rebalance", self.partition_name)
+            .write.partitionBy(self.partition_name)
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, mode="overwrite")
+        )
+
+
+def _visible_names(folder: StoredPath) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]

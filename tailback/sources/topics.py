@@ -101,7 +101,7 @@ class FolderTopic:
         )
         if not (noted / "_NOTED").exists():
             append_new(ends, noted.address, ["msg_partition"])
-            (noted / "_NOTED").create()
+            (noted / "_NOTED").touch()
         backlog = read_table(spark, noted.address, ends.schema)
         is_new = F.col("backlog_end").isNull() | (F.col("msg_offset") > F.col("backlog_end"))
         joined = self.stream(spark).join(backlog, "msg_partition", "left")
