@@ -1,19 +1,20 @@
-"""Array routines that a task applies to one block of a graph."""
+"""Least-cost searches within one block of a graph. This runs inside a task.
 
-import sys
-from collections.abc import Iterable, Iterator
+Searches from several origins run at once, over flat arrays with one *cell* per origin and vertex.
+"""
+
+from collections.abc import Iterator
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# Tasks receive this module's code with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SECONDS_PER_DAY = 86_400
 ALL_ORIGINS = -1
 
-_MOST_CELLS = 2**21
+Report = Literal["all", "exits", "labelled"]
+
+_MOST_CELLS = 2**20
 
 
 class _Fanout:
@@ -32,80 +33,23 @@ class _Fanout:
         return owner, self._by_tail[np.arange(len(owner)) + shift[owner]]
 
 
-def _ranks(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct value first occurs, in sort order, and every value's rank among them."""
-    ranks = np.zeros(len(values), dtype=np.int64)
-    for field in values.flatten() if pa.types.is_struct(values.type) else [values]:
-        distinct, field_ranks = np.unique(field.to_numpy(), return_inverse=True)
-        combined = ranks * len(distinct) + field_ranks
-        _, firsts, ranks = np.unique(combined, return_index=True, return_inverse=True)
-    return firsts, ranks
-
-
-def lowest_connected(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
-    """The lowest vertex in the connected component of every vertex."""
-    root = np.arange(size)
-    while (apart := root[src] != root[dst]).any():
-        src, dst = root[src[apart]], root[dst[apart]]
-        np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
-        while (root[root] != root).any():
-            root = root[root]
-    return root
-
-
-def strongly_connected(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
-    """One vertex out of the strong component of every vertex, by Gabow's path-based search."""
-    unexplored: list[list[int]] = [[] for _ in range(size)]
-    for tail, head in zip(src.tolist(), dst.tolist()):
-        unexplored[tail].append(head)
-    unexplored.append(list(range(size)))  # an extra vertex to start from, which leads to all
-    root, height = [-1] * (size + 1), [-1] * size + [0]
-    path, unassigned, cycle_starts = [size], [size], [0]
-    while path:
-        if unexplored[path[-1]]:
-            head = unexplored[path[-1]].pop()
-            if height[head] < 0:
-                height[head] = len(unassigned)
-                cycle_starts.append(len(unassigned))
-                unassigned.append(head)
-                path.append(head)
-            while root[head] < 0 and height[head] < cycle_starts[-1]:
-                cycle_starts.pop()
-        elif height[done := path.pop()] == cycle_starts[-1]:
-            for _ in range(len(unassigned) - cycle_starts.pop()):
-                root[unassigned.pop()] = done
-    return np.array(root[:size])
-
-
-def label_partition(batches: Iterable[pa.RecordBatch], find_roots) -> Iterator[pa.RecordBatch]:
-    """Every `vertex` of a partition's edges, with its `root` according to `find_roots`."""
-    batches = [batch for batch in batches if batch.num_rows]
-    if batches:
-        ends = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in batches])
-        firsts, ranks = _ranks(ends)
-        vertices = ends.take(firsts)
-        roots = find_roots(*np.split(ranks, 2), len(vertices))
-        yield pa.record_batch({"vertex": vertices, "root": vertices.take(roots)})
-
-
 class Block:
-    """The edges among `width` consecutive vertices. A row without `dst` marks a way out.
-
-    Searches from several origins run at once, over one cell per origin and vertex.
-    """
+    """The edges among `width` consecutive vertices. A row without `dst` marks a way out."""
 
     def __init__(self, edges: pa.Table, index: int, width: int):
         self.first, self.width = index * width, width
         self.is_exit = np.zeros(width, dtype=bool)
         self.is_exit[edges["src"].filter(edges["dst"].is_null()).to_numpy() - self.first] = True
         inner = edges.filter(edges["dst"].is_valid())
-        self.src, self.dst = (inner[end].to_numpy() - self.first for end in ("src", "dst"))
+        self.src = inner["src"].to_numpy() - self.first
+        self.dst = inner["dst"].to_numpy() - self.first
         self.parallel = inner["parallel"].to_numpy()
         costs = inner["costs"].combine_chunks().flatten().to_numpy()
         self.costs = costs.reshape(len(inner), -1) if len(inner) else np.zeros((0, 1))
         self.fanout = _Fanout(self.src, width)
 
     def arrival(self, edge: np.ndarray, time: np.ndarray) -> np.ndarray:
+        """When edges are left that are entered at `time`."""
         knots = self.costs.shape[1]
         if knots == 1:
             return time + self.costs[edge, 0]
@@ -116,28 +60,37 @@ class Block:
     def chunks(self, labels: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Table]]:
         """The labels, a bounded number of origins at a time: origins, the labels' cells, labels."""
         origins, row = np.unique(labels["origin"].to_numpy(), return_inverse=True)
-        vertex, step = labels["vertex"].to_numpy() - self.first, max(1, _MOST_CELLS // self.width)
+        vertex = labels["vertex"].to_numpy() - self.first
+        step = max(1, _MOST_CELLS // self.width)
         for start in range(0, len(origins), step):
             chosen = np.flatnonzero((row >= start) & (row < start + step))
             cells = (row[chosen] - start) * self.width + vertex[chosen]
             yield origins[start : start + step], cells, labels.take(chosen)
 
-    def search(self, origins: int, cell: np.ndarray, labels: pa.Table, limit: float):
+    def search(
+        self, origins: int, cell: np.ndarray, labels: pa.Table, limit: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The least cost of every cell from the labelled ones, and the routes that achieve it."""
         best, total = np.full(origins * self.width, np.inf), np.zeros(origins * self.width)
         cost, routes = labels["cost"].to_numpy(), labels["routes"].to_numpy()
         while len(cell):
+            # An offer matters if it is cheaper than what is known, or adds routes of equal cost.
             known = best[cell]
-            news = (cost <= limit) & ((cost < known) | ((cost == known) & (routes > 0)))
-            total[cell[news & (cost < known)]] = 0
-            cell, cost, routes = cell[news], cost[news], routes[news]
+            matters = (cost <= limit) & ((cost < known) | ((cost == known) & (routes > 0)))
+            total[cell[matters & (cost < known)]] = 0
+            cell, cost, routes = cell[matters], cost[matters], routes[matters]
+
+            # Each cell takes its cheapest offers.
             np.minimum.at(best, cell, cost)
-            routes = routes * (cost == best[cell])
-            cell, same = np.unique(cell, return_inverse=True)
-            routes = np.bincount(same, routes)
-            total[cell] += routes
+            cheapest = routes * (cost == best[cell])
+            cell, same_cell = np.unique(cell, return_inverse=True)
+            gained = np.bincount(same_cell, cheapest)
+            total[cell] += gained
+
+            # It then makes offers along its edges.
             owner, edge = self.fanout(cell % self.width)
-            cost, routes = self.arrival(edge, best[cell][owner]), routes[owner] * self.parallel[edge]
+            cost = self.arrival(edge, best[cell][owner])
+            routes = gained[owner] * self.parallel[edge]
             cell = cell[owner] + self.dst[edge] - self.src[edge]
         return best, total
 
@@ -156,12 +109,15 @@ class Block:
             ready = np.unique(tails[step][waiting[tails[step]] == 0])
 
     def rows(self, origins: np.ndarray, cell: np.ndarray, **values: np.ndarray) -> pa.Table:
+        """The given cells as a table of `origin`, `vertex` and their entries in `values`."""
         place = {"origin": origins[cell // self.width], "vertex": cell % self.width + self.first}
         return pa.table(place | {name: value[cell] for name, value in values.items()})
 
 
-def spread_labels(block: Block, labels: pa.Table, report: str, limit: float) -> Iterator[pa.Table]:
-    """Extend labels through the block; report them at `all` vertices, `exits` or `labelled` ones."""
+def spread_labels(
+    block: Block, labels: pa.Table, report: Report, limit: float
+) -> Iterator[pa.Table]:
+    """Extend labels through the block. Report them at all vertices, exits or labelled vertices."""
     for origins, cells, chunk in block.chunks(labels):
         best, routes = block.search(len(origins), cells, chunk, limit)
         reached = np.flatnonzero(np.isfinite(best))
@@ -187,7 +143,9 @@ def spread_demand(block: Block, labels: pa.Table) -> Iterator[pa.Table]:
         np.add.at(onward, cells, chunk["demand"].to_numpy())
         own = weight.repeat(block.width) / np.maximum(routes, 1)
         block.pull_back(best, own, onward)
+
+        demand = own + onward
         entries = cells[chunk["cost"].to_numpy() == best[cells]]
-        yield block.rows(origins, entries[(own + onward)[entries] > 0], demand=own + onward)
+        yield block.rows(origins, entries[demand[entries] > 0], demand=demand)
         through = (routes * onward * (best > 0)).reshape(-1, block.width).sum(axis=0)
         yield block.rows(np.array([ALL_ORIGINS]), np.flatnonzero(through), demand=through)

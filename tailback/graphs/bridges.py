@@ -3,30 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.graphs.components import connected_components
-from tailback.graphs.search import BlockGraph, cheapest_edges
+from tailback.graphs.components import connected_components, lower_end_first, reversed_edges
+from tailback.graphs.search import BlockGraph, cheapest_edges, single_origin
+from tailback.operators.groups import with_group_totals
 from tailback.operators.lineage import materialize, materialize_measured
 
 
+def _parents(edges: DataFrame, roots: DataFrame, size: int) -> DataFrame:
+    """A spanning forest: for every `vertex` but the roots, the one `above` it, a hop nearer."""
+    both_ways = edges.union(reversed_edges(edges))
+    graph = BlockGraph.of(cheapest_edges(both_ways, F.lit(1)), size)
+    depths = graph.costs_from(single_origin(roots)).select("vertex", "cost")
+    return materialize(
+        both_ways.join(depths.toDF("src", "src_depth"), "src")
+        .join(depths.toDF("dst", "dst_depth"), "dst")
+        .where(F.col("src_depth") < F.col("dst_depth"))
+        .groupBy(F.col("dst").alias("vertex"))
+        .agg(F.min("src").alias("above"))
+    )
+
+
 def _subtree_totals(forest: DataFrame) -> DataFrame:
-    """For every `vertex`, the sum of `size` and the XOR of `mark` over its subtree.
+    """For every `vertex`, the sum of `size` and the XOR of `mark` over the rows of its subtree.
 
     `above` starts as the parent and reaches twice as far with each step, so the number of steps is
     the logarithm of the depth.
     """
     while True:
-        forest, found = materialize_measured(forest, climbing=F.count("above"))
+        totals = forest.groupBy("vertex").agg(
+            F.sum("size").alias("size"),
+            F.bit_xor("mark").alias("mark"),
+            F.max("above").alias("above"),
+        )
+        totals, found = materialize_measured(totals, climbing=F.count("above"))
         if not found["climbing"]:
-            return forest.drop("above")
-        climbing = forest.dropna(subset=["above"])
+            return totals.drop("above")
+        climbing = totals.dropna(subset=["above"])
         pointers = climbing.select("vertex", "above")
         farther = pointers.toDF("vertex", "via").join(pointers.toDF("via", "above"), "via")
         forest = (
-            forest.select("vertex", "size", "mark")
+            totals.drop("above")
             .union(climbing.select("above", "size", "mark"))
             .unionByName(farther.drop("via"), allowMissingColumns=True)
-            .groupBy("vertex")
-            .agg(F.max("above").alias("above"), F.sum("size").alias("size"), F.bit_xor("mark").alias("mark"))
         )
 
 
@@ -37,35 +55,18 @@ def bridges(edges: DataFrame, size: int) -> DataFrame:
     subtree cancel out exactly if no such edge leaves it, which makes the edge above it a bridge
     (Pritchard and Thurimella, 2011). The chance that they cancel by accident is 2**-64.
     """
-    both_ways = edges.select("src", "dst").union(edges.select("dst", "src"))
+    edges = edges.select("src", "dst")
     components = materialize(connected_components(edges))
-    roots = components.where(F.col("vertex") == F.col("component"))
-    graph = BlockGraph.of(cheapest_edges(both_ways, F.lit(1)), size)
-    starts = roots.select("vertex", F.lit(0).alias("origin"), F.lit(0).alias("cost"))
-    depths = graph.costs_from(starts).select("vertex", "cost")
-    parents = materialize(
-        both_ways.join(depths.toDF("src", "src_depth"), "src")
-        .join(depths.toDF("dst", "dst_depth"), "dst")
-        .where(F.col("src_depth") < F.col("dst_depth"))
-        .groupBy(F.col("dst").alias("vertex"))
-        .agg(F.min("src").alias("above"))
-    )
-    ends = F.least("vertex", "above").alias("src"), F.greatest("vertex", "above").alias("dst")
-    tree = parents.select("vertex", *ends)
-    marks = (
-        edges.join(tree, ["src", "dst"], "left_anti")
-        .select(F.explode(F.array("src", "dst")).alias("vertex"), F.xxhash64("src", "dst").alias("mark"))
-        .groupBy("vertex")
-        .agg(F.bit_xor("mark").alias("mark"))
-    )
-    forest = components.select("vertex", F.lit(1).cast("long").alias("size"))
-    totals = _subtree_totals(
-        forest.join(parents, "vertex", "left").join(marks, "vertex", "left").fillna({"mark": 0})
+    parents = _parents(edges, components.where(F.col("vertex") == F.col("component")), size)
+    tree = parents.select("vertex", *lower_end_first("vertex", "above"))
+    marks = edges.join(tree, ["src", "dst"], "left_anti").select(
+        F.explode(F.array("src", "dst")), F.lit(0), F.xxhash64("src", "dst")
     )
-    whole = totals.select(F.col("vertex").alias("component"), F.col("size").alias("whole"))
+    vertices = components.select("vertex", F.lit(1).alias("size"), F.lit(0).alias("mark"))
+    subtrees = _subtree_totals(vertices.union(marks).unionByName(parents, allowMissingColumns=True))
+    sized = with_group_totals(components, ["component"], ["vertex"], whole=(F.sum, F.lit(1)))
     return (
-        tree.join(totals.where(F.col("mark") == 0), "vertex")
-        .join(components, "vertex")
-        .join(whole, "component")
+        tree.join(subtrees.where(F.col("mark") == 0), "vertex")
+        .join(sized, "vertex")
         .select("src", "dst", F.least("size", F.col("whole") - F.col("size")).alias("smaller_side"))
     )

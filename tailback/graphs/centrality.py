@@ -1,47 +1,68 @@
 """How central vertices are: PageRank and betweenness. Vertices are numbered from 0."""
 
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.graphs import kernels
+from tailback.graphs.block_search import ALL_ORIGINS, spread_demand
 from tailback.graphs.components import connected_components
-from tailback.graphs.search import BlockGraph
+from tailback.graphs.search import BlockGraph, separate_origins, unreached
 from tailback.operators.groups import with_group_totals
 from tailback.operators.lineage import materialize, materialize_measured
 
+_STEPS_PER_CHECKPOINT = 5
 _GOLDEN_RATIO = (1 + 5**0.5) / 2
 _DEMAND = pa.schema({"origin": "int64", "vertex": "int64", "demand": "double"})
 
 
+def _walks(vertices: DataFrame, links: DataFrame, steps: int) -> DataFrame:
+    """The `mass` at each `vertex` after each `step`, when every vertex starts with a mass of 1.
+
+    A step passes the `share` of each link on. It ends partitioned as the next one needs, and steps
+    between two checkpoints share one shuffle of the links, so a step shuffles only what it sends.
+    """
+    walk = vertices.withColumns({"mass": F.lit(1.0), "step": F.lit(0)})
+    stored, recent = [walk], []
+    for step in range(1, steps + 1):
+        walk = (
+            links.join(walk.withColumnRenamed("vertex", "src"), "src")
+            .groupBy(F.col("dst").alias("vertex"))
+            .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"), F.lit(step).alias("step"))
+        )
+        recent.append(walk)
+        if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+            stored.append(materialize(reduce(DataFrame.union, recent)))
+            walk, recent = stored[-1].where(F.col("step") == step), []
+    return reduce(DataFrame.union, stored)
+
+
 def pagerank(edges: DataFrame, size: int, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Every `vertex` with its `score` and `out_degree`. A dead end passes its score to all alike."""
-    if size == 0:
-        return edges.sparkSession.createDataFrame([], "vertex long, score double, out_degree long")
-    # A loop that carries nothing keeps every vertex in the result, and its degree with it.
-    loops = edges.sparkSession.range(size).selectExpr("id AS src", "id AS dst", "0 AS count")
-    counted = loops.union(edges.select("src", "dst", F.lit(1)))
-    degrees = materialize(counted.groupBy("src").agg(F.sum("count").alias("out_degree")))
-    links = materialize(
-        counted.groupBy("src", "dst").agg(F.sum("count").alias("count")).join(degrees, "src")
-    )
-    inflow, is_dead_end = F.col("inflow"), F.col("out_degree") == 0
-    share = F.try_divide("count", "out_degree")
-    dead_ends = degrees.where(is_dead_end).count()
-    # A score is `base`, the part that all vertices have in common, plus the vertex's own inflow.
-    state, base, stranded = degrees.withColumn("inflow", F.lit(0.0)), 1 / size, 0.0
+    """Every `vertex` with its `out_degree` and `score`. A dead end passes its score to all alike.
+
+    Each iteration hands all vertices the same amount, which then walks along the edges. A score is
+    thus a sum of walks, each weighted by the amount that set out on it. The walks do not depend on
+    those amounts, so no iteration has to wait for a total over the whole graph.
+    """
+    vertices = edges.sparkSession.range(size).toDF("vertex")
+    degrees = materialize(edges.groupBy("src").count().toDF("vertex", "out_degree"))
+    parallel = edges.groupBy("src", "dst").count().join(degrees.toDF("src", "out_degree"), "src")
+    share = (damping * F.col("count") / F.col("out_degree")).alias("share")
+    walks = _walks(vertices, materialize(parallel.select("src", "dst", share)), iterations)
+
+    at_dead_ends = walks.join(degrees, "vertex", "left_anti").groupBy("step").sum("mass")
+    stranded = dict(at_dead_ends.collect())
+    # What all vertices were handed together, latest first, so that an index is a number of steps.
+    handed = [1.0]
     for _ in range(iterations):
-        sent = links.join(state.select("src", (base + inflow).alias("score")), "src")
-        received = sent.groupBy(F.col("dst").alias("src")).agg(
-            F.zeroifnull(damping * F.sum(F.col("score") * share)).alias("inflow"),
-            F.max(F.when(F.col("src") == F.col("dst"), F.col("out_degree"))).alias("out_degree"),
-        )
-        base = (1 - damping + damping * (dead_ends * base + stranded)) / size
-        state, found = materialize_measured(received, stranded=F.sum(F.when(is_dead_end, inflow)))
-        stranded = found["stranded"] or 0.0
-    return state.select(F.col("src").alias("vertex"), (base + inflow).alias("score"), "out_degree")
+        returned = sum(stranded[n] * part / size for n, part in enumerate(handed) if n in stranded)
+        handed.insert(0, 1 - damping + damping * returned)
+
+    score = F.sum(F.col("mass") * F.lit(handed)[F.col("step")]) / size
+    scores = walks.groupBy("vertex").agg(score.alias("score"))
+    return scores.join(degrees, "vertex", "left").fillna({"out_degree": 0})
 
 
 def _sampled_origins(edges: DataFrame, samples: int) -> DataFrame:
@@ -61,29 +82,36 @@ def _sampled_origins(edges: DataFrame, samples: int) -> DataFrame:
     return chosen.select(F.col("vertex").alias("origin"), (1 / chance).alias("weight"))
 
 
-def _demand(graph: BlockGraph, origins: DataFrame) -> DataFrame:
-    """All that `kernels.spread_demand` reports while trips are traced back from block to block."""
-    entries = graph.entries(origins.selectExpr("origin", "origin vertex", "0 cost"))
+def _demand_waves(graph: BlockGraph, origins: DataFrame) -> Iterator[DataFrame]:
+    """What `spread_demand` reports as trips are traced back, one block further with each wave."""
+    entries = graph.entries(separate_origins(origins))
+    trips = entries.join(origins, "origin").withColumn("demand", F.lit(0.0))
+    wave = materialize(graph.per_block(trips, spread_demand, _DEMAND))
+    yield wave
+    if graph.blocks == 1:
+        return
     ways_in = materialize(
         graph.cross(graph.spread(entries, "exits"))
         .join(entries, ["origin", "vertex", "cost"], "left_semi")
         .select("origin", "vertex", "src", "parallel")
     )
-    labels, active, waves = entries.join(origins, "origin").selectExpr("*", "0D demand"), (), []
     while True:
-        waves.append(materialize(graph.per_block(labels, kernels.spread_demand, _DEMAND, active)))
-        at_exits = waves[-1].join(ways_in, ["origin", "vertex"]).groupBy("origin", "src")
-        handed_back, found = materialize_measured(
-            at_exits.agg(F.expr("sum(demand * parallel) demand")),
-            active=F.collect_set(graph.block_of("src")),
+        at_exits, found = materialize_measured(
+            wave.join(ways_in, ["origin", "vertex"])
+            .groupBy("origin", F.col("src").alias("vertex"))
+            .agg(F.sum(F.col("demand") * F.col("parallel")).alias("demand")),
+            active=F.collect_set(graph.block_of("vertex")),
         )
-        if not (active := found["active"]):
-            return reduce(DataFrame.union, waves)
+        if not found["active"]:
+            return
         labels = (
-            entries.where(graph.block_of("vertex").isin(active))
-            .selectExpr("*", "0D weight", "0D demand")
-            .union(handed_back.selectExpr("origin", "src", "double('inf')", "0D", "0D", "demand"))
+            entries.where(graph.block_of("vertex").isin(found["active"]))
+            .withColumn("demand", F.lit(0.0))
+            .unionByName(at_exits.withColumns(unreached()))
+            .withColumn("weight", F.lit(0.0))
         )
+        wave = materialize(graph.per_block(labels, spread_demand, _DEMAND, found["active"]))
+        yield wave
 
 
 def betweenness(graph: BlockGraph, samples: int) -> DataFrame:
@@ -92,11 +120,10 @@ def betweenness(graph: BlockGraph, samples: int) -> DataFrame:
     Trips run from sampled origins to all that these reach, split evenly over routes of equal cost.
     A graph of at most `samples` vertices gets the exact value. It must count parallel routes.
     """
-    origins = materialize(_sampled_origins(graph.edges, samples))
-    demand = _demand(graph, origins)
+    origins = _sampled_origins(graph.edges, samples)
+    demand = reduce(DataFrame.union, _demand_waves(graph, origins))
     # All demand comes back to its origin, the trip from there to itself included.
     returned = demand.where(F.col("origin") == F.col("vertex")).select("demand")
     trips = returned.union(origins.select(-F.col("weight"))).agg(F.sum("demand")).first()[0]
     share = F.least(F.sum("demand") / F.lit(trips).cast("double"), F.lit(1.0))
-    passing = demand.where(F.col("origin") == kernels.ALL_ORIGINS)
-    return passing.groupBy("vertex").agg(share.alias("share"))
+    return demand.where(F.col("origin") == ALL_ORIGINS).groupBy("vertex").agg(share.alias("share"))

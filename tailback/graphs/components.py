@@ -1,27 +1,36 @@
 """Connected components by contracting blocks of edges."""
 
 import math
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailback.graphs import kernels
+from tailback.graphs import block_components
+from tailback.graphs.block_components import FindRoots, label_block, lowest_connected
 from tailback.operators.lineage import materialize, materialize_counted, materialize_measured
 
+# Tasks receive the module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(block_components)
+
 BLOCK_EDGES = 500_000
 FEWEST_BLOCKS = 4
 
 
-def block_roots(edges: DataFrame, blocks: int, find_roots: Callable) -> DataFrame:
-    """Cut the sorted edges into equal blocks, and give every `vertex` its `root` in each block.
+def lower_end_first(a: str = "src", b: str = "dst") -> list[Column]:
+    """The `src` and `dst` of the undirected edge between the vertices in two columns."""
+    return [F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")]
+
+
+def reversed_edges(edges: DataFrame) -> DataFrame:
+    """The edges with their direction turned round."""
+    return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
-    The edges of a hub are spread over as many blocks as they need.
-    """
-    kind = edges.schema["src"].dataType.simpleString()
-    return edges.repartitionByRange(blocks, "src", "dst").mapInArrow(
-        lambda batches: kernels.label_partition(batches, find_roots), f"vertex {kind}, root {kind}"
-    )
+
+def without_loops(edges: DataFrame) -> DataFrame:
+    """The edges between different vertices."""
+    return edges.where(F.col("src") != F.col("dst"))
 
 
 def renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -30,9 +39,25 @@ def renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
 
 
-def _contract(edges: DataFrame, blocks: int, block_edges: int) -> DataFrame:
+def contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The edges that still join different vertices after `merges`."""
+    return without_loops(renamed(renamed(edges, "src", merges), "dst", merges))
+
+
+def block_roots(edges: DataFrame, blocks: int, find_roots: FindRoots) -> DataFrame:
+    """Cut the sorted edges into equal blocks, and give every `vertex` its `root` in each block.
+
+    The edges of a hub are spread over as many blocks as they need.
+    """
+    kind = edges.schema["src"].dataType.simpleString()
+    return edges.repartitionByRange(blocks, "src", "dst").mapInArrow(
+        partial(label_block, find_roots=find_roots), f"vertex {kind}, root {kind}"
+    )
+
+
+def _components(edges: DataFrame, blocks: int, block_edges: int) -> DataFrame:
     """`edges` run from the higher to the lower vertex, so every level leaves fewer vertices."""
-    roots = block_roots(edges, blocks, kernels.lowest_connected)
+    roots = block_roots(edges, blocks, lowest_connected)
     if blocks == 1:
         return materialize(roots).toDF("vertex", "component")
     # A vertex has at most one root per block, and ties all of its roots together.
@@ -45,7 +70,7 @@ def _contract(edges: DataFrame, blocks: int, block_edges: int) -> DataFrame:
     if not found["ties"]:
         return members
     ties = vertices.select(F.explode(F.array_remove("roots", lowest)), lowest).toDF("src", "dst")
-    merged = _contract(ties.distinct(), math.ceil(found["ties"] / block_edges), block_edges)
+    merged = _components(ties.distinct(), math.ceil(found["ties"] / block_edges), block_edges)
     return renamed(members, "component", merged)
 
 
@@ -55,6 +80,6 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     Vertices are numbers or flat structs of numbers. Each level contracts its blocks and passes on
     only their borders, so it takes few levels if vertices that are close also sort closely.
     """
-    downwards = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    downwards = reversed_edges(edges.select(*lower_end_first()))
     downwards, count = materialize_counted(downwards.distinct())
-    return _contract(downwards, max(FEWEST_BLOCKS, math.ceil(count / block_edges)), block_edges)
+    return _components(downwards, max(FEWEST_BLOCKS, math.ceil(count / block_edges)), block_edges)

@@ -10,59 +10,84 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tailback.graphs import kernels
+from tailback.graphs import block_search
 from tailback.graphs.components import FEWEST_BLOCKS
 from tailback.operators.lineage import materialize, materialize_measured
 
+# Tasks receive the module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(block_search)
+
 BLOCK_VERTICES = 50_000
+MOST_LANES = 8
 
 _CELL = ["origin", "vertex"]
 _LABEL = pa.schema({"origin": "int64", "vertex": "int64", "cost": "double", "routes": "double"})
 
-# When an edge is left that is entered at the time `cost`; the same as `kernels.Block.arrival`.
-_KNOT = f"(cost * size(costs) / {kernels.SECONDS_PER_DAY})"
-_BEFORE, _AFTER = (f"costs[int({_KNOT} + {step}) % size(costs)]" for step in (0, 1))
-_ARRIVAL = f"cost + {_BEFORE} + ({_AFTER} - {_BEFORE}) * ({_KNOT} % 1)"
-
 
 def cheapest_edges(edges: DataFrame, cost: Column, count_routes: bool = False) -> DataFrame:
     """Edges for a `BlockGraph` whose costs do not depend on the time of day."""
-    alike = edges.groupBy("src", "dst", cost.cast("double").alias("cost")).count()
-    return alike.groupBy("src", "dst").agg(
-        F.array(F.min("cost")).alias("costs"),
-        (F.min_by("count", "cost") * float(count_routes)).alias("parallel"),
-    )
+    priced = edges.select("src", "dst", cost.cast("double").alias("cost"))
+    parallel = F.lit(0.0)
+    if count_routes:
+        priced = priced.groupBy("src", "dst", "cost").count()
+        parallel = F.min_by("count", "cost").cast("double")
+    costs = F.array(F.min("cost"))
+    return priced.groupBy("src", "dst").agg(costs.alias("costs"), parallel.alias("parallel"))
+
+
+def single_origin(vertices: DataFrame) -> DataFrame:
+    """The starts of one search that sets out from every given `vertex` at no cost."""
+    return vertices.select(F.lit(0).alias("origin"), "vertex", F.lit(0).alias("cost"))
+
+
+def separate_origins(origins: DataFrame) -> DataFrame:
+    """The starts of one search for every distinct vertex in the column `origin`."""
+    distinct = origins.select("origin").distinct()
+    return distinct.withColumns({"vertex": F.col("origin"), "cost": F.lit(0)})
 
 
 @dataclass(frozen=True)
 class BlockGraph:
     """A directed graph whose vertices are numbered from 0, with neighbours close in number.
 
-    There is one edge per `src` and `dst`. Its `costs` hold at evenly spaced times of the day and are
-    interpolated in between; a single value is a fixed cost. `parallel` is the number of routes that
-    the edge stands for, or 0 if routes are not counted.
+    There is one edge per `src` and `dst`. Its `costs` hold at evenly spaced times of the day and
+    are interpolated in between; a single value is a fixed cost. `parallel` is the number of routes
+    that the edge stands for, or 0 if routes are not counted. No route costs more than `limit`.
 
-    A task sees only edges inside one block of `width` vertices. Edges between blocks are followed by
-    a join, so even a vertex with countless edges cannot overload a task. The origins are divided
+    A task sees only edges inside one block of `width` vertices. Edges between blocks are followed
+    by a join, so even a vertex with countless edges cannot overload a task. The origins are divided
     among `lanes`, which search the same block in different tasks.
     """
 
     edges: DataFrame
     width: int
     blocks: int
-    lanes: int = 1
-    limit: float = math.inf
+    lanes: int
+    limit: float
 
     @classmethod
     def of(
-        cls, edges: DataFrame, size: int, block_vertices: int = BLOCK_VERTICES, **options
+        cls,
+        edges: DataFrame,
+        size: int,
+        many_origins: bool = False,
+        limit: float = math.inf,
+        block_vertices: int = BLOCK_VERTICES,
     ) -> "BlockGraph":
-        blocks = max(FEWEST_BLOCKS, math.ceil(size / block_vertices))
-        return cls(materialize(edges), max(1, math.ceil(size / blocks)), blocks, **options)
+        """Cut a graph of `size` vertices into blocks of at most `block_vertices`.
+
+        If that leaves cores idle, `many_origins` are divided among them, which adds no steps. A
+        search from a single origin can only be shared out by making the blocks smaller.
+        """
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        blocks = max(1 if many_origins else FEWEST_BLOCKS, math.ceil(size / block_vertices))
+        lanes = min(MOST_LANES, math.ceil(cores / blocks)) if many_origins else 1
+        return cls(materialize(edges), max(1, math.ceil(size / blocks)), blocks, lanes, limit)
 
     def costs_from(self, starts: DataFrame) -> DataFrame:
         """The least `cost` per `origin` and reachable `vertex`, from `starts` in those columns."""
@@ -70,44 +95,53 @@ class BlockGraph:
 
     def costs_to(self, starts: DataFrame, targets: DataFrame) -> DataFrame:
         """`targets`, which name an `origin` and a `vertex`, with the least `cost` or null."""
-        asked = targets.select(*_CELL, F.lit(math.inf), F.lit(0.0)).distinct()
-        answers = self.spread(self.entries(starts).union(asked), "labelled")
+        asked = targets.select(*_CELL).distinct().withColumns(unreached())
+        answers = self.spread(self.entries(starts).unionByName(asked), "labelled")
         return targets.join(answers.drop("routes"), _CELL, "left")
 
     def entries(self, starts: DataFrame) -> DataFrame:
         """The final labels of the starts, and of the vertices at which routes enter a block."""
-        labels = starts.selectExpr(
-            "bigint(origin) origin", "bigint(vertex) vertex", "double(cost) cost", "1D routes", "1D unsent"
-        )
-        # `unsent` is null in a label whose news has been passed on.
-        active = F.collect_set(F.when(F.isnotnull("unsent"), self.block_of("vertex")))
+        labels = starts.withColumn("routes", F.lit(1)).to(from_arrow_schema(_LABEL))
+        if self.blocks == 1:
+            return labels
+        # `unsent` counts the routes of a label that are yet to be passed on. It is null if the
+        # label has no news at all; the blocks in which some label has news are active.
+        labels, has_news = labels.withColumn("unsent", F.col("routes")), F.isnotnull("unsent")
+        active = F.collect_set(F.when(has_news, self.block_of("vertex")))
         while True:
             labels, found = materialize_measured(labels, active=active)
             if not found["active"]:
                 return labels.drop("unsent")
-            news = labels.where("unsent IS NOT NULL").selectExpr(*_CELL, "cost", "unsent routes")
+            news = labels.where(has_news).select(*_CELL, "cost", F.col("unsent").alias("routes"))
             labels = _improved(labels, self.cross(self.spread(news, "exits", found["active"])))
 
     def block_of(self, vertex: str) -> Column:
+        """The number of the block that holds the vertex in this column."""
         return F.expr(f"{vertex} div {self.width}")
 
-    def spread(self, labels: DataFrame, report: str, active: Sequence[int] = ()) -> DataFrame:
-        """Extend the labels within their blocks; see `kernels.spread_labels`."""
-        routine = partial(kernels.spread_labels, report=report, limit=self.limit)
+    def spread(
+        self, labels: DataFrame, report: block_search.Report, active: Sequence[int] = ()
+    ) -> DataFrame:
+        """Extend the labels within their blocks; see `block_search.spread_labels`."""
+        routine = partial(block_search.spread_labels, report=report, limit=self.limit)
         return self.per_block(labels, routine, _LABEL, active)
 
     def cross(self, exits: DataFrame) -> DataFrame:
         """Extend labels over the edges between blocks, keeping the edge's `src` and `parallel`."""
         joined = exits.withColumnRenamed("vertex", "src").join(self._crossing, "src")
-        offers = joined.selectExpr(
-            "origin", "dst vertex", f"{_ARRIVAL} cost", "routes * parallel routes", "src", "parallel"
-        )
-        return offers if self.limit == math.inf else offers.where(F.col("cost") <= self.limit)
+        return joined.select(
+            "origin",
+            F.col("dst").alias("vertex"),
+            _arrival(F.col("costs"), F.col("cost")).alias("cost"),
+            (F.col("routes") * F.col("parallel")).alias("routes"),
+            "src",
+            "parallel",
+        ).where(F.col("cost") <= self.limit)
 
     def per_block(
         self,
         labels: DataFrame,
-        routine: Callable[..., Iterator[pa.Table]],
+        routine: Callable[[block_search.Block, pa.Table], Iterator[pa.Table]],
         schema: pa.Schema,
         active: Sequence[int] = (),
     ) -> DataFrame:
@@ -118,15 +152,18 @@ class BlockGraph:
         width, lanes = self.width, self.lanes
 
         def apply(key: tuple, labels: pa.Table, edges: pa.Table) -> pa.Table:
-            block = kernels.Block(edges, key[0].as_py() // lanes, width)
+            block = block_search.Block(edges, key[0].as_py() // lanes, width)
             return pa.concat_tables([schema.empty_table(), *routine(block, labels)])
 
-        def grouped(rows: DataFrame):
-            return rows.repartitionById(self.blocks * lanes, "task").groupBy("task")
+        def by_task(rows: DataFrame, vertex: str, lane: Column) -> GroupedData:
+            task = (self.block_of(vertex) * lanes + F.col("lane")).cast("int")
+            numbered = rows.withColumn("lane", lane).withColumn("task", task)
+            return numbered.repartitionById(self.blocks * lanes, "task").groupBy("task")
 
-        labels = labels.selectExpr("*", f"int(vertex div {width} * {lanes} + origin % {lanes}) task")
         edges = self._inner.where(self.block_of("src").isin(active)) if active else self._inner
-        return grouped(labels).cogroup(grouped(edges)).applyInArrow(apply, from_arrow_schema(schema))
+        in_their_lane = by_task(labels, "vertex", F.col("origin") % lanes)
+        in_every_lane = by_task(edges, "src", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        return in_their_lane.cogroup(in_every_lane).applyInArrow(apply, from_arrow_schema(schema))
 
     @cached_property
     def _crossing(self) -> DataFrame:
@@ -134,22 +171,36 @@ class BlockGraph:
 
     @cached_property
     def _inner(self) -> DataFrame:
-        """The edges within blocks and the marks of the exits, once for each lane."""
+        """The edges within blocks, and a row without `dst` for every way out of one."""
+        if self.blocks == 1:
+            return self.edges
         inside = self.edges.where(self.block_of("src") == self.block_of("dst"))
         exits = materialize(self._crossing.select("src").distinct())
-        first = (self.block_of("src") * self.lanes).cast("int")
-        tasks = F.explode(F.sequence(first, first + self.lanes - 1))
-        return inside.unionByName(exits, allowMissingColumns=True).withColumn("task", tasks)
+        return inside.unionByName(exits, allowMissingColumns=True)
+
+
+def unreached() -> dict[str, Column]:
+    """The figures of a label that only draws attention to its vertex."""
+    return {"cost": F.lit(math.inf), "routes": F.lit(0.0)}
+
+
+def _arrival(costs: Column, time: Column) -> Column:
+    """When an edge is left that is entered at `time`; the same as `block_search.Block.arrival`."""
+    knots = F.size(costs)
+    knot = time * knots / block_search.SECONDS_PER_DAY
+    before, after = (costs[((F.floor(knot) + step) % knots).cast("int")] for step in (0, 1))
+    return time + before + (after - before) * (knot % 1)
 
 
 def _improved(labels: DataFrame, offers: DataFrame) -> DataFrame:
     """The best label per origin and vertex. It has news if it is new or has gained routes."""
-    label = [*_CELL, "cost", "routes"]
-    rows = labels.selectExpr(*label, "false offered").union(offers.selectExpr(*label, "true"))
-    gained = "sum(if(offered, routes, 0))"
-    per_cost = rows.groupBy(*_CELL, "cost").agg(
-        F.expr("sum(routes) routes"),
-        F.expr(f"if(every(offered) OR {gained} > 0, {gained}, NULL) unsent"),
+    offered = F.col("offered")
+    known = labels.select(*_LABEL.names, F.lit(False).alias("offered"))
+    candidates = known.union(offers.select(*_LABEL.names, F.lit(True)))
+    gained = F.sum(F.when(offered, F.col("routes")).otherwise(0.0))
+    per_cost = candidates.groupBy(*_CELL, "cost").agg(
+        F.sum("routes").alias("routes"),
+        F.when(F.every(offered) | (gained > 0), gained).alias("unsent"),
     )
-    best = (F.expr(f"min_by({name}, cost) {name}") for name in ("cost", "routes", "unsent"))
-    return per_cost.groupBy(*_CELL).agg(*best)
+    cheapest = [F.min_by(name, "cost").alias(name) for name in ("cost", "routes", "unsent")]
+    return per_cost.groupBy(*_CELL).agg(*cheapest)

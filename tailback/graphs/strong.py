@@ -5,17 +5,25 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.graphs import kernels
-from tailback.graphs.components import BLOCK_EDGES, FEWEST_BLOCKS, block_roots, renamed
-from tailback.graphs.search import BlockGraph, cheapest_edges
+from tailback.graphs.block_components import strongly_connected
+from tailback.graphs.components import (
+    BLOCK_EDGES,
+    FEWEST_BLOCKS,
+    block_roots,
+    contracted,
+    renamed,
+    reversed_edges,
+    without_loops,
+)
+from tailback.graphs.search import BlockGraph, cheapest_edges, single_origin
 from tailback.operators.lineage import materialize, materialize_counted
 
 
 def _cycles_in_blocks(edges: DataFrame, blocks: int) -> DataFrame:
     """Merges of the vertices that reach one another without leaving a block."""
-    roots = block_roots(edges, blocks, kernels.strongly_connected)
+    roots = block_roots(edges, blocks, strongly_connected)
     merged = roots.where(F.col("root") != F.col("vertex"))
-    return merged.groupBy("vertex").agg(F.min("root").alias("root"))
+    return materialize(merged.groupBy("vertex").agg(F.min("root").alias("root")))
 
 
 def _split_by_reach(edges: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
@@ -25,21 +33,22 @@ def _split_by_reach(edges: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     the two are the same, it is in the component of that lot's owner. In any case an edge between
     vertices that learnt different lots is on no cycle.
     """
+    # A lot names its owner in its last digits to base `size`, and is exact as a double.
     lot = F.pmod(F.xxhash64("vertex"), F.lit(2**52 // size)) * size + F.col("vertex")
     vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
-    lots = vertices.select(F.lit(0).alias("origin"), "vertex", lot.alias("cost"))
+    lots = single_origin(vertices).withColumn("cost", lot)
 
     def lowest_lot(directed: DataFrame, name: str) -> DataFrame:
         costs = BlockGraph.of(cheapest_edges(directed, F.lit(0)), size).costs_from(lots)
         return costs.select("vertex", F.col("cost").cast("long").alias(name))
 
-    learnt = materialize(lowest_lot(edges, "up").join(lowest_lot(edges.toDF("dst", "src"), "down"), "vertex"))
-    placed = F.col("up") == F.col("down")
-    unplaced = learnt.where(~placed)
+    learnt = lowest_lot(edges, "up").join(lowest_lot(reversed_edges(edges), "down"), "vertex")
+    learnt, is_placed = materialize(learnt), F.col("up") == F.col("down")
+    unplaced = learnt.where(~is_placed)
     remaining = edges.join(unplaced.withColumnRenamed("vertex", "src"), "src").join(
         unplaced.withColumnRenamed("vertex", "dst"), ["dst", "up", "down"]
     )
-    merges = learnt.where(placed).select("vertex", (F.col("up") % size).alias("root"))
+    merges = learnt.where(is_placed).select("vertex", (F.col("up") % size).alias("root"))
     return merges, remaining.select("src", "dst")
 
 
@@ -49,19 +58,16 @@ def strong_components(edges: DataFrame, size: int, block_edges: int = BLOCK_EDGE
     Contracting the cycles inside blocks shrinks a road network to a fraction at each level. Where
     that stalls, as on one-way streets without short cycles, the graph is split by reach instead.
     """
-    proper = F.col("src") != F.col("dst")
-    edges, count = materialize_counted(edges.select("src", "dst").where(proper).distinct())
-    components = edges.sparkSession.range(size).selectExpr("id AS vertex", "id AS component")
+    edges, count = materialize_counted(without_loops(edges).select("src", "dst").distinct())
+    components = edges.sparkSession.range(size).select("id", "id").toDF("vertex", "component")
     blocks, stalled = max(FEWEST_BLOCKS, math.ceil(count / block_edges)), False
-    while count:
-        split = stalled and blocks > 1
-        merges, edges = _split_by_reach(edges, size) if split else (_cycles_in_blocks(edges, blocks), edges)
-        merges = materialize(merges)
+    while blocks > 1:
+        if stalled:
+            merges, edges = _split_by_reach(edges, size)
+        else:
+            merges = _cycles_in_blocks(edges, blocks)
         components = materialize(renamed(components, "component", merges))
-        if blocks == 1:
-            break
-        contracted = renamed(renamed(edges, "src", merges), "dst", merges)
-        edges, left = materialize_counted(contracted.where(proper).distinct())
-        stalled = not split and 2 * left > count
+        edges, left = materialize_counted(contracted(edges, merges).distinct())
+        stalled = not stalled and 2 * left > count
         count, blocks = left, math.ceil(left / block_edges)
-    return components
+    return renamed(components, "component", _cycles_in_blocks(edges, 1)) if count else components

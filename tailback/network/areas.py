@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tailback.functions import geo
 from tailback.functions.conditions import READING_JAM_RATIO
-from tailback.functions.metrics import delay_seconds, weighted_mean
-from tailback.graphs.components import connected_components, renamed
+from tailback.functions.metrics import comparable, delay_seconds, weighted_mean
+from tailback.graphs.components import connected_components, contracted, renamed, reversed_edges
 from tailback.network.junctions import RoadNetwork
 from tailback.operators.groups import last_per_key, with_group_totals
 from tailback.operators.lineage import materialize, materialize_counted
@@ -14,7 +14,8 @@ from tailback.operators.lineage import materialize, materialize_counted
 
 def jams(roads: DataFrame) -> DataFrame:
     """Each jammed or closed road with the totals of all those that it is connected to by others."""
-    jammed = materialize(roads.where(F.col("closed") | (F.col("congestion_ratio") < READING_JAM_RATIO)))
+    is_jammed = F.col("closed") | (F.col("congestion_ratio") < READING_JAM_RATIO)
+    jammed = materialize(roads.where(is_jammed))
     members = materialize(jammed.join(connected_components(jammed).toDF("src", "jam"), "src"))
     totals = {
         "cluster_point": (F.min, F.col("point")),
@@ -25,17 +26,41 @@ def jams(roads: DataFrame) -> DataFrame:
     return with_group_totals(members, ["jam"], ["point"], **totals).select("point", *totals)
 
 
-def _preferred_neighbours(zones: DataFrame, borders: DataFrame, smallest: int, contrast: float) -> DataFrame:
-    """For each zone that is too small, `src`, the neighbouring zone that attracts it most, `dst`."""
+def _preferred_neighbours(
+    members: DataFrame, borders: DataFrame, smallest: int, contrast: float
+) -> DataFrame:
+    """For each zone that is too small, `src`, the neighbour that attracts it most, `dst`."""
+    summaries = members.groupBy("zone").agg(
+        F.count("*").alias("junctions"), weighted_mean("congestion", "road_ends")
+    )
+    small = summaries.where(F.col("junctions") < smallest)
     difference = F.abs(F.col("src_congestion") - F.col("dst_congestion"))
-    attraction = F.col("roads") * F.exp(-difference / contrast) / F.sqrt("dst_junctions")
-    small = zones.where(F.col("junctions") < smallest)
+    attraction = F.log(F.col("roads") / F.sqrt("dst_junctions")) - difference / contrast
     choices = (
         borders.join(small.toDF("src", "src_junctions", "src_congestion"), "src")
-        .join(zones.toDF("dst", "dst_junctions", "dst_congestion"), "dst")
-        .select("src", "dst", F.round(attraction, 9).alias("attraction"), F.xxhash64("dst").alias("lot"))
+        .join(summaries.toDF("dst", "dst_junctions", "dst_congestion"), "dst")
+        .select("src", "dst", comparable(attraction).alias("pull"), F.xxhash64("dst").alias("lot"))
+    )
+    return last_per_key(choices, ["src"], ["pull", "lot"])
+
+
+def _described(members: DataFrame) -> DataFrame:
+    return with_group_totals(
+        members,
+        ["zone"],
+        ["vertex"],
+        lowest=(F.min, F.col("place")),
+        zone_junctions=(F.sum, F.lit(1)),
+        zone_road_ends=(F.sum, F.col("road_ends")),
+        ratio_total=(F.sum, F.col("congestion") * F.col("road_ends")),
+    ).select(
+        "place.*",
+        F.col("congestion").alias("congestion_ratio"),
+        *geo.place_columns("lowest", "zone_"),
+        "zone_junctions",
+        "zone_road_ends",
+        (F.col("ratio_total") / F.col("zone_road_ends")).alias("zone_congestion_ratio"),
     )
-    return last_per_key(choices, ["src"], ["attraction", "lot"])
 
 
 def zones(network: RoadNetwork, smallest: int = 12, contrast: float = 0.2) -> DataFrame:
@@ -53,39 +78,14 @@ def zones(network: RoadNetwork, smallest: int = 12, contrast: float = 0.2) -> Da
         .join(network.junctions, "vertex")
         .withColumn("zone", F.col("vertex"))
     )
-    borders = network.links.union(network.links.select("dst", "src", "roads"))
+    borders = materialize(network.links.union(reversed_edges(network.links)))
     while True:
-        borders = materialize(borders)
-        summaries = members.groupBy("zone").agg(
-            F.count("*").alias("junctions"), weighted_mean("congestion", "road_ends").alias("congestion")
-        )
-        choices, count = materialize_counted(_preferred_neighbours(summaries, borders, smallest, contrast))
+        choices = _preferred_neighbours(members, borders, smallest, contrast)
+        choices, count = materialize_counted(choices)
         if not count:
             return _described(members)
         merges = materialize(connected_components(choices))
         members = materialize(renamed(members, "zone", merges))
-        borders = (
-            renamed(renamed(borders, "src", merges), "dst", merges)
-            .where(F.col("src") != F.col("dst"))
-            .groupBy("src", "dst")
-            .agg(F.sum("roads").alias("roads"))
+        borders = materialize(
+            contracted(borders, merges).groupBy("src", "dst").agg(F.sum("roads").alias("roads"))
         )
-
-
-def _described(members: DataFrame) -> DataFrame:
-    return with_group_totals(
-        members,
-        ["zone"],
-        ["vertex"],
-        lowest=(F.min, F.col("place")),
-        zone_junctions=(F.sum, F.lit(1)),
-        zone_road_ends=(F.sum, F.col("road_ends")),
-        ratio_total=(F.sum, F.col("congestion") * F.col("road_ends")),
-    ).select(
-        "place.*",
-        F.col("congestion").alias("congestion_ratio"),
-        *geo.place_columns("lowest", "zone_"),
-        "zone_junctions",
-        "zone_road_ends",
-        (F.col("ratio_total") / F.col("zone_road_ends")).alias("zone_congestion_ratio"),
-    )

@@ -2,19 +2,20 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions import geo
+from tailback.graphs.components import lower_end_first, without_loops
 from tailback.operators.lineage import materialize
 from tailback.operators.ordered import numbered
 
 
 @dataclass(frozen=True)
 class RoadNetwork:
-    """`size` junctions, each with its `vertex` number, `place` and count of `road_ends`, and the
-    roads between them, whose `src` and `dst` are such numbers.
+    """Numbered junctions, and the roads between them, whose `src` and `dst` are such numbers.
 
+    Each of the `size` junctions has its `vertex` number, its `place` and a count of `road_ends`.
     The numbers follow a space-filling curve, so a range of them is a compact area on the map.
     """
 
@@ -40,18 +41,18 @@ class RoadNetwork:
 
     @property
     def open_roads(self) -> DataFrame:
+        """The roads that can be driven now."""
         return self.roads.where(~F.col("closed"))
 
     @property
     def links(self) -> DataFrame:
-        """Each pair of different junctions, `src < dst`, with the number of `roads` between them."""
-        pair = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-        proper = self.roads.where(F.col("src") != F.col("dst"))
-        return proper.groupBy(*pair).agg(F.count("*").alias("roads"))
+        """Each two neighbouring junctions, `src < dst`, with the number of `roads` between them."""
+        pairs = without_loops(self.roads).groupBy(*lower_end_first())
+        return pairs.agg(F.count("*").alias("roads"))
 
-    def hubs(self, count: int) -> list[Row]:
+    def hubs(self, count: int) -> DataFrame:
         """The `count` junctions with the most road ends."""
-        return self.junctions.orderBy(F.desc("road_ends"), "place").take(count)
+        return self.junctions.orderBy(F.desc("road_ends"), "place").limit(count)
 
     def with_place(self, rows: DataFrame, vertex: str, name: str) -> DataFrame:
         """Add the place of the junction whose number is in the column `vertex`."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions import geo
-from tailback.graphs.components import connected_components
+from tailback.graphs.components import connected_components, lower_end_first
 from tailback.operators.groups import with_group_totals
 from tailback.operators.lineage import materialize
 
@@ -26,16 +26,20 @@ def chains(segments: DataFrame) -> DataFrame:
     A chain is a connected component of segments, two of which are joined if they are the only ones
     at a vertex. Its `low` and `high` ends are null if it is a ring that touches nothing else.
     """
-    upwards = segments.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    undirected = materialize(segments.select(*lower_end_first()).distinct())
     flat = F.struct(*geo.place_columns("src", "src_"), *geo.place_columns("dst", "dst_"))
-    ends = materialize(upwards.distinct()).select(
+    ends = undirected.select(
         flat.alias("segment"),
         (geo.distance_m(F.col("src"), F.col("dst")) / 2).alias("half_m"),
         F.explode(F.array("src", "dst")).alias("place"),
     )
     joints = materialize(
         ends.groupBy("place")
-        .agg(F.min("segment").alias("src"), F.max("segment").alias("dst"), F.count("*").alias("degree"))
+        .agg(
+            F.min("segment").alias("src"),
+            F.max("segment").alias("dst"),
+            F.count("*").alias("degree"),
+        )
         .where(F.col("degree") == 2)
     )
     terminal = F.when(F.isnull("degree"), F.col("place"))

@@ -1,20 +1,19 @@
 """Fastest routes: from the main hub, between hubs, around closures, and by hour of departure."""
 
-from collections.abc import Sequence
+from itertools import permutations
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.functions.conditions import window_is_closed
-from tailback.functions.times import HOUR, hour_of_day
-from tailback.graphs.search import BlockGraph, cheapest_edges
+from tailback.functions.times import HOUR, HOURS_OF_DAY, hour_of_day
+from tailback.graphs.search import BlockGraph, cheapest_edges, separate_origins, single_origin
 from tailback.network.junctions import RoadNetwork
 from tailback.operators.lineage import materialize
 from tailback.roads.geometry import with_flat_ends
 from tailback.sources.tables import small_table
 
 HUBS = 10
-HOURS = range(24)
 
 _HOUR_SECONDS = HOUR.total_seconds()
 _PLACE = "struct<latitude: double, longitude: double>"
@@ -24,54 +23,59 @@ def from_main_hub(network: RoadNetwork) -> DataFrame:
     """Every junction that the best connected one reaches now: how fast, and by which last road."""
     seconds = F.col("currentTravelTime")
     graph = BlockGraph.of(cheapest_edges(network.open_roads, seconds), network.size)
-    hub = network.junctions.orderBy(F.desc("road_ends"), "place").limit(1)
-    costs = graph.costs_from(hub.select("vertex", F.lit(0).alias("origin"), F.lit(0).alias("cost")))
+    costs = graph.costs_from(single_origin(network.hubs(1)))
     times = costs.select("vertex", F.col("cost").cast("long").alias("travel_seconds"))
+    arrival = F.col("travel_seconds") + seconds
     last_roads = (
         network.open_roads.join(times.withColumnRenamed("vertex", "src"), "src")
-        .groupBy(F.col("dst").alias("vertex"), (F.col("travel_seconds") + seconds).alias("travel_seconds"))
+        .groupBy(F.col("dst").alias("vertex"), arrival.alias("travel_seconds"))
         .agg(F.min("point").alias("via_point"))
     )
-    routes = times.join(last_roads, ["vertex", "travel_seconds"], "left")
-    return network.with_place(routes, "vertex", "place").select("place.*", "travel_seconds", "via_point")
+    return (
+        times.join(last_roads, ["vertex", "travel_seconds"], "left")
+        .join(network.junctions, "vertex")
+        .select("place.*", "travel_seconds", "via_point")
+    )
 
 
-def _hub_trips(network: RoadNetwork, hubs: Sequence[Row], variants: int) -> DataFrame:
-    """A trip from each hub to each other one in every `variant`, with an `origin` to search from."""
+def _hub_trips(network: RoadNetwork, hubs: int, variants: int) -> DataFrame:
+    """A trip from each hub to each other one in every `variant`, and the `origin` of its search."""
     pairs = [
         (index, a.vertex, a.place, b.vertex, b.place)
-        for index, a in enumerate(hubs)
-        for b in hubs
-        if a is not b
+        for (index, a), (_, b) in permutations(enumerate(network.hubs(hubs).collect()), 2)
     ]
     columns = f"hub long, start long, src {_PLACE}, vertex long, dst {_PLACE}"
     return (
         small_table(network.roads.sparkSession, pairs, columns)
-        .withColumn("variant", F.explode(F.lit(list(range(variants)))))
+        .withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(variants - 1))))
         .withColumn("origin", F.col("hub") * variants + F.col("variant"))
     )
 
 
-def _timed(graph: BlockGraph, trips: DataFrame) -> DataFrame:
+def _timed(edges: DataFrame, size: int, trips: DataFrame) -> DataFrame:
     """The trips with their `seconds` from `start`, left at `departure`, to `vertex`."""
-    starts = trips.select("origin", "start", "departure").distinct().toDF("origin", "vertex", "cost")
-    return graph.costs_to(starts, trips).withColumn("seconds", F.col("cost") - F.col("departure"))
+    starts = trips.select("origin", "start", "departure").toDF("origin", "vertex", "cost")
+    arrivals = BlockGraph.of(edges, size, many_origins=True).costs_to(starts.distinct(), trips)
+    return arrivals.withColumn("seconds", F.col("cost") - F.col("departure"))
 
 
 def between_hubs(network: RoadNetwork, hubs: int = HUBS) -> DataFrame:
     """Travel times between the hubs in free flow on all roads, and now on the open ones."""
     # Free flow is variant 0. Current traffic is a second copy of the network, searched with it.
-    current = network.open_roads.withColumns({end: F.col(end) + network.size for end in ("src", "dst")})
+    variant, size = F.col("variant"), F.lit(network.size).cast("long")
+    current = network.open_roads.withColumns({end: F.col(end) + size for end in ("src", "dst")})
     edges = cheapest_edges(network.roads, F.col("freeFlowTravelTime")).union(
         cheapest_edges(current, F.col("currentTravelTime"))
     )
-    offset = F.col("variant") * F.lit(network.size).cast("long")
-    trips = _hub_trips(network, network.hubs(hubs), 2).withColumns(
-        {"start": F.col("start") + offset, "vertex": F.col("vertex") + offset, "departure": F.lit(0)}
+    trips = (
+        _hub_trips(network, hubs, variants=2)
+        .withColumns({end: F.col(end) + variant * size for end in ("start", "vertex")})
+        .withColumn("departure", F.lit(0))
     )
-    free_flow, now = (F.max(F.when(F.col("variant") == v, F.col("seconds").cast("long"))) for v in (0, 1))
+    seconds = F.col("seconds").cast("long")
+    free_flow, now = F.max(F.when(variant == 0, seconds)), F.max(F.when(variant == 1, seconds))
     return with_flat_ends(
-        _timed(BlockGraph.of(edges, 2 * network.size), trips)
+        _timed(edges, 2 * network.size, trips)
         .groupBy("src", "dst")
         .agg(
             free_flow.alias("free_flow_seconds"),
@@ -82,15 +86,14 @@ def between_hubs(network: RoadNetwork, hubs: int = HUBS) -> DataFrame:
 
 
 def detours(network: RoadNetwork, limit_seconds: int = 900) -> DataFrame:
-    """For each closed road, the fastest open way between its ends within the limit, if there is one."""
+    """For each closed road, the fastest open way between its ends; null beyond the limit."""
     # One cost orders routes by seconds and then by roads, since a road takes at least a second.
     scale = limit_seconds + 1
     edges = cheapest_edges(network.open_roads, F.col("currentTravelTime").cast("long") * scale + 1)
-    graph = BlockGraph.of(edges, network.size, limit=scale**2 - 1)
+    graph = BlockGraph.of(edges, network.size, many_origins=True, limit=scale**2 - 1)
     closed = network.roads.where("closed").withColumnsRenamed({"src": "origin", "dst": "vertex"})
-    starts = closed.select("origin", F.col("origin").alias("vertex"), F.lit(0).alias("cost"))
     seconds = F.floor(F.col("cost") / scale)
-    return graph.costs_to(starts.distinct(), closed).select(
+    return graph.costs_to(separate_origins(closed), closed).select(
         "point",
         seconds.alias("detour_seconds"),
         (F.col("cost") % scale).cast("int").alias("detour_roads"),
@@ -101,24 +104,45 @@ def detours(network: RoadNetwork, limit_seconds: int = 900) -> DataFrame:
 def expected_travel_times(roads: DataFrame, windows: DataFrame) -> DataFrame:
     """The roads with `hourly_seconds`: free-flow time plus the delay to expect at each hour.
 
-    That is the road's own mean delay while it was open at that hour. Lacking one, it is the share of
-    the free-flow time that the roads with a history lose at that hour.
+    That is the road's own mean delay while it was open at that hour. Lacking one, it is the share
+    of the free-flow time that the roads with a history lose at that hour.
     """
-    free_flow = F.col("freeFlowTravelTime")
-    hour = hour_of_day("window_start")
-    own = [F.avg(F.when(hour == h, F.col("avg_delay_10min"))) for h in HOURS]
-    profiles = windows.where(~window_is_closed()).groupBy("point").agg(F.array(*own).alias("delays"))
+    free_flow, delays = F.col("freeFlowTravelTime"), F.col("delays")
+    profiles = (
+        windows.where(~window_is_closed())
+        .groupBy("point", hour_of_day("window_start").alias("hour"))
+        .agg(F.avg("avg_delay_10min").alias("delay"))
+        .groupBy("point")
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "delay"))).alias("delays"))
+    )
     profiled = materialize(roads.join(profiles, "point", "left"))
-    lost = dict(
-        profiled.select(free_flow, F.posexplode("delays").alias("hour", "delay"))
-        .dropna()
+    lost_share = dict(
+        profiled.select(free_flow, F.explode(delays).alias("hour", "delay"))
         .groupBy("hour")
         .agg(F.sum("delay") / F.sum(free_flow))
         .collect()
     )
-    delays = [F.coalesce(F.col("delays")[h], free_flow * lost.get(h, 0.0)) for h in HOURS]
-    seconds = F.array(*(F.greatest(free_flow + delay, F.lit(1.0)) for delay in delays))
-    return profiled.withColumn("hourly_seconds", seconds).drop("delays")
+
+    def seconds(share: Column, hour: Column) -> Column:
+        return F.greatest(free_flow + F.coalesce(delays[hour], free_flow * share), F.lit(1.0))
+
+    shares = F.lit([lost_share.get(hour, 0.0) for hour in HOURS_OF_DAY])
+    return profiled.withColumn("hourly_seconds", F.transform(shares, seconds)).drop("delays")
+
+
+def _with_waiting(hourly: Column) -> Column:
+    """Hourly travel times for someone who waits where that gets them through a road sooner.
+
+    Then nobody arrives earlier by leaving later, which a least-cost search relies on.
+    """
+
+    def soonest(_: Column, now: Column) -> Column:
+        return F.array_min(
+            F.transform(hourly, lambda cost, then: cost + F.pmod(then - now, 24) * _HOUR_SECONDS)
+        )
+
+    can_pay = F.array_max(hourly) - F.array_min(hourly) > _HOUR_SECONDS
+    return F.when(can_pay, F.transform(hourly, soonest)).otherwise(hourly)
 
 
 def by_departure_hour(network: RoadNetwork, windows: DataFrame, hubs: int = HUBS) -> DataFrame:
@@ -127,30 +151,24 @@ def by_departure_hour(network: RoadNetwork, windows: DataFrame, hubs: int = HUBS
     A road takes what is expected at the moment it is reached. Its figure for an hour holds at half
     past and changes evenly in between. Today's closures are ignored, as the plan is for any day.
     """
-    fastest = F.array(*(F.min(F.col("hourly_seconds")[hour]) for hour in HOURS)).alias("hourly")
-    # Waiting is allowed. Then nobody arrives earlier by leaving later, which the search relies on.
-    with_waiting = F.transform(
-        "hourly",
-        lambda _, now: F.array_min(
-            F.transform("hourly", lambda cost, then: cost + F.pmod(then - now, 24) * _HOUR_SECONDS)
-        ),
-    )
+    fastest = F.array(*(F.min(F.col("hourly_seconds")[hour]) for hour in HOURS_OF_DAY))
     edges = (
         expected_travel_times(network.roads, windows)
         .groupBy("src", "dst")
-        .agg(fastest)
-        .select("src", "dst", with_waiting.alias("costs"), F.lit(0.0).alias("parallel"))
+        .agg(fastest.alias("costs"))
+        .withColumns({"costs": _with_waiting(F.col("costs")), "parallel": F.lit(0.0)})
     )
     # The graph's day starts at 00:30, the time of the first figure.
     departure = (F.col("variant") + 23.5) * _HOUR_SECONDS
-    trips = _hub_trips(network, network.hubs(hubs), len(HOURS)).withColumn("departure", departure)
+    trips = _hub_trips(network, hubs, variants=len(HOURS_OF_DAY)).withColumn("departure", departure)
     seconds = F.col("seconds")
+    best_of_the_day = F.min(seconds).over(Window.partitionBy("src", "dst"))
     return with_flat_ends(
-        _timed(BlockGraph.of(edges, network.size, lanes=4), trips).select(
+        _timed(edges, network.size, trips).select(
             "src",
             "dst",
             F.col("variant").alias("departure_hour"),
             seconds.alias("predicted_seconds"),
-            (seconds - F.min(seconds).over(Window.partitionBy("src", "dst"))).alias("seconds_over_best_hour"),
+            (seconds - best_of_the_day).alias("seconds_over_best_hour"),
         )
     )

@@ -20,10 +20,10 @@ def junction_ranks(network: RoadNetwork) -> DataFrame:
     return ranks.select("place.*", "score", F.col("out_degree").alias("out_roads"))
 
 
-def route_shares(network: RoadNetwork, samples: int = 512, lanes: int = 4) -> DataFrame:
+def route_shares(network: RoadNetwork, samples: int = 1024) -> DataFrame:
     """The estimated share of all fastest free-flow routes that pass through each junction."""
     edges = cheapest_edges(network.roads, F.col("freeFlowTravelTime"), count_routes=True)
-    shares = betweenness(BlockGraph.of(edges, network.size, lanes=lanes), samples)
+    shares = betweenness(BlockGraph.of(edges, network.size, many_origins=True), samples)
     return network.junctions.join(shares, "vertex", "left").select(
         "place.*", "road_ends", F.zeroifnull("share").alias("route_share")
     )
@@ -38,9 +38,12 @@ def mutual_reach(network: RoadNetwork) -> DataFrame:
         .where(F.col("left") != F.col("entered"))
     )
     gates = (
-        crossings.select(F.posexplode(F.array("src", "dst")).alias("end", "vertex"))
+        crossings.unpivot([], ["src", "dst"], "end", "vertex")
         .groupBy("vertex")
-        .agg(F.bool_or(F.col("end") == 1).alias("entry"), F.bool_or(F.col("end") == 0).alias("exit"))
+        .agg(
+            F.bool_or(F.col("end") == "dst").alias("entry"),
+            F.bool_or(F.col("end") == "src").alias("exit"),
+        )
     )
     members = network.with_place(components, "vertex", "place").join(gates, "vertex", "left")
     return with_group_totals(
