@@ -1,18 +1,21 @@
 """The command line: run a job, run a ready-made query, or list the queries."""
 
-import argparse
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tailback.plans import catalog
-from tailback.plans.jobs import BATCH_JOBS, STREAM_JOBS
+from tailback.plans import batch_jobs, catalog, stream_jobs
 from tailback.session import build_session
 from tailback.settings import Settings
-from tailback.streaming.runner import AVAILABLE_NOW, await_all
+from tailback.streaming.sinks import AVAILABLE_NOW, await_all
 
 
-def _deliver(result: DataFrame | None, arguments: argparse.Namespace) -> None:
+def _summary(function: Callable) -> str:
+    return function.__doc__.partition("\n")[0]
+
+
+def _deliver(result: DataFrame | None, arguments: Namespace) -> None:
     if result is None:
         return
     if arguments.output:
@@ -21,7 +24,7 @@ def _deliver(result: DataFrame | None, arguments: argparse.Namespace) -> None:
         result.show(arguments.rows, truncate=False)
 
 
-def _run_stream(arguments: argparse.Namespace) -> None:
+def _run_stream(arguments: Namespace) -> None:
     settings = Settings.load(arguments.settings)
     if arguments.once:
         settings.trigger = AVAILABLE_NOW
@@ -29,39 +32,41 @@ def _run_stream(arguments: argparse.Namespace) -> None:
     await_all(arguments.job(spark, settings))
 
 
-def _run_batch(arguments: argparse.Namespace) -> None:
+def _run_batch(arguments: Namespace) -> None:
     settings = Settings.load(arguments.settings)
     spark = build_session(f"tailback {arguments.command}", settings.spark)
     _deliver(arguments.job(spark, settings), arguments)
 
 
-def _run_query(arguments: argparse.Namespace) -> None:
+def _run_query(arguments: Namespace) -> None:
     spark = build_session(f"tailback {arguments.name}")
     _deliver(catalog.all_queries()[arguments.name](spark, arguments.data_dir), arguments)
 
 
-def _list_queries(_: argparse.Namespace) -> None:
+def _list_queries(_: Namespace) -> None:
     for area in catalog.AREAS:
         print(area)
         for name, query in catalog.queries_of(area).items():
-            print(f"  {name:<29}{query.__doc__}")
+            print(f"  {name:<29}{_summary(query)}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    configured, streamed, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    configured.add_argument("settings", help="TOML file with the deployment's settings")
+def _parser() -> ArgumentParser:
+    streamed = ArgumentParser(add_help=False)
     streamed.add_argument("--once", action="store_true", help="process what is there, then stop")
-    shown.add_argument("--output", help="new Parquet folder for the result, instead of printing it")
-    shown.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
+    streamed.set_defaults(action=_run_stream)
+    batch = ArgumentParser(add_help=False)
+    batch.add_argument("--output", help="new Parquet folder for the result, instead of printing it")
+    batch.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
+    batch.set_defaults(action=_run_batch)
 
-    parser = argparse.ArgumentParser(prog="tailback", description="Road-traffic analytics on Spark.")
+    parser = ArgumentParser(prog="tailback", description="Road-traffic analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for jobs, options, action in (STREAM_JOBS, streamed, _run_stream), (BATCH_JOBS, shown, _run_batch):
-        for job in jobs:
-            name = job.__name__.replace("_", "-")
-            command = commands.add_parser(name, help=job.__doc__, parents=[configured, options])
-            command.set_defaults(action=action, job=job)
-    query = commands.add_parser("query", help="Run a query on a data folder.", parents=[shown])
+    for jobs, options in ((stream_jobs, streamed), (batch_jobs, batch)):
+        for name, job in catalog.public_functions(jobs).items():
+            command = commands.add_parser(name, help=_summary(job), parents=[options])
+            command.add_argument("settings", help="TOML file with the deployment's settings")
+            command.set_defaults(job=job)
+    query = commands.add_parser("query", help="Run a query on a data folder.", parents=[batch])
     query.add_argument("name", choices=catalog.all_queries(), metavar="name")
     query.add_argument("data_dir", help="folder with the four source tables")
     query.set_defaults(action=_run_query)
@@ -70,5 +75,6 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in `argv`, or else that of the process."""
     arguments = _parser().parse_args(argv)
     arguments.action(arguments)

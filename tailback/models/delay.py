@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 from tailback.features.table import read_checked, training_rows
 from tailback.functions.conditions import window_condition
 from tailback.functions.metrics import is_number
-from tailback.models.fitting import SEED, assembler, in_fixed_order
-from tailback.operators.lineage import materialize_counted
+from tailback.models import versions
+from tailback.models.fitting import SEED, VECTOR, assembler, equal_count_bins, in_fixed_order
+from tailback.operators.lineage import materialize, materialize_counted
 from tailback.schemas import DELAY_INPUTS, DELAY_LABEL
-from tailback.sources.files import StoredPath
 
 PREDICTION = "predicted_delay_seconds"
 VERSION = "model_version"
+BINS = 32
 REPORT_DECIMALS = 2
 
 
@@ -34,60 +36,85 @@ class Boosting:
     step_size: float = 0.1
 
 
-def weighted_cases(rows: DataFrame) -> DataFrame:
-    """Each combination of inputs and label once, with the `count` of its rows as its weight."""
-    return rows.groupBy(*DELAY_INPUTS, DELAY_LABEL).count()
-
-
 @dataclass(frozen=True)
 class DelayModel:
-    """A fitted Spark ML pipeline. `version` counts the models that were saved to its folder."""
+    """A fitted Spark ML pipeline of bins, input vector and trees. `version` is 0 until saved."""
 
-    stages: PipelineModel
+    pipeline: PipelineModel
     version: int = 0
 
     @classmethod
     def fit(cls, rows: DataFrame, boosting: Boosting = Boosting()) -> "DelayModel":
         """Fit on all of `rows`, which must be complete."""
-        cases, count = materialize_counted(weighted_cases(rows))
-        if count == 0:
-            raise ValueError("The delay model needs at least one complete feature row.")
-        vectors = assembler(DELAY_INPUTS)
-        learner = GBTRegressor(
-            labelCol=DELAY_LABEL,
-            weightCol="count",
-            predictionCol=PREDICTION,
-            maxIter=boosting.trees,
-            maxDepth=boosting.max_depth,
-            stepSize=boosting.step_size,
-            seed=SEED,
-        )
-        ensemble = learner.fit(vectors.transform(in_fixed_order(cases, count)))
-        return cls(PipelineModel([vectors, ensemble]))
+        return TrainingCells.of(rows).fit(boosting)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DelayModel":
-        return cls(PipelineModel.read().session(spark).load(folder), _saved_version(spark, folder))
+        """The model that was saved to `folder` last."""
+        return cls(*versions.load_current(spark, folder))
 
     def save(self, spark: SparkSession, folder: str) -> "DelayModel":
-        """Save the model, with the order of its inputs, in the place of any older one."""
-        saved = replace(self, version=_saved_version(spark, folder) + 1)
-        self.stages.write().session(spark).overwrite().save(folder)
-        (StoredPath(spark, folder) / VERSION).create(str(saved.version))
-        return saved
+        """Save the model, with the order of its inputs, to take the place of any older one."""
+        return replace(self, version=versions.save_as_current(spark, folder, self.pipeline))
 
     @property
     def ensemble(self) -> GBTRegressionModel:
-        return self.stages.stages[-1]
+        """The trees."""
+        return self.pipeline.stages[-1]
+
+    def vectors(self, features: DataFrame) -> DataFrame:
+        """Scorable rows with the vector that the trees read."""
+        return PipelineModel(self.pipeline.stages[:-1]).transform(features)
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Add the model's version and its estimate to scorable rows, in a batch or a stream."""
-        return self.stages.transform(features.withColumn(VERSION, F.lit(self.version))).drop("features")
+        """Add the model's estimate to scorable rows, in a batch or a stream."""
+        return self.pipeline.transform(features).select(*features.columns, PREDICTION)
+
+
+@dataclass(frozen=True)
+class TrainingCells:
+    """Training rows condensed to one weighted row for each combination of input bins.
+
+    Trees only see which bin a value is in, and the squared error only asks for the count and the
+    mean label of rows that they cannot tell apart. Cells therefore give the same trees as the rows.
+    Boosting makes a pass per tree and level, but over at most `BINS ** 5` cells, however long the
+    history is; the rows themselves are read twice.
+    """
 
+    bins: Bucketizer
+    cells: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "TrainingCells":
+        """Condense all of `rows`, which must be complete."""
+        bins = equal_count_bins(rows, DELAY_INPUTS, BINS)
+        names = bins.getOutputCols()
+        # The cast drops the metadata that would make the trees take bins for unordered categories.
+        ordered_bins = [F.col(name).cast("int").alias(name) for name in names]
+        # Single precision hides the order of summation, so that a rerun gives the same trees.
+        label = F.avg(DELAY_LABEL).cast("float").alias(DELAY_LABEL)
+        cells, count = materialize_counted(
+            bins.transform(rows).groupBy(*ordered_bins).agg(label, F.count("*").alias("weight"))
+        )
+        if count == 0:
+            raise ValueError("The delay model needs at least one complete feature row.")
+        vectors = assembler(names).transform(in_fixed_order(cells, count))
+        return cls(bins, materialize(vectors.select(VECTOR, DELAY_LABEL, "weight")))
 
-def _saved_version(spark: SparkSession, folder: str) -> int:
-    note = StoredPath(spark, folder) / VERSION
-    return int(note.read_text()) if note.exists() else 0
+    def fit(self, boosting: Boosting) -> DelayModel:
+        """Fit a model of the given size."""
+        learner = GBTRegressor(
+            labelCol=DELAY_LABEL,
+            weightCol="weight",
+            predictionCol=PREDICTION,
+            maxIter=boosting.trees,
+            maxDepth=boosting.max_depth,
+            stepSize=boosting.step_size,
+            maxBins=BINS,
+            seed=SEED,
+        )
+        stages = [self.bins, assembler(self.bins.getOutputCols()), learner.fit(self.cells)]
+        return DelayModel(PipelineModel(stages))
 
 
 def train(

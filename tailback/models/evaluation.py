@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailback.models.delay import PREDICTION, VERSION, Boosting, DelayModel, weighted_cases
-from tailback.models.fitting import assembler, in_test_period
+from tailback.models.delay import PREDICTION, Boosting, DelayModel, TrainingCells
+from tailback.models.fitting import in_test_period
 from tailback.schemas import DELAY_INPUTS, DELAY_LABEL
 from tailback.sources.tables import small_table
 
@@ -31,23 +32,25 @@ def _mae(estimate: Column) -> Column:
 
 
 def holdout_estimates(rows: DataFrame) -> DataFrame:
-    """The test rows, with the mean training label and the estimate of a model that never saw them."""
+    """The test rows, with the mean training label and the estimate of a model of the other rows."""
     training, test = split_by_time(rows)
     mean_label = training.agg(F.avg(DELAY_LABEL)).first()[0]
     test = test.withColumn(BASELINE, F.lit(mean_label).cast("double"))
     if mean_label is None:
         return test.withColumn(PREDICTION, F.col(BASELINE)).limit(0)
-    return DelayModel.fit(training).score(test).drop(VERSION)
+    return DelayModel.fit(training).score(test)
 
 
 def holdout_errors(estimates: DataFrame) -> DataFrame:
     """One row with the root mean squared and mean absolute errors of model and baseline."""
-    errors = [
-        measure(F.col(column)).alias(f"{estimator}_{name}")
-        for estimator, column in {"model": PREDICTION, "baseline": BASELINE}.items()
-        for name, measure in {"rmse": _rmse, "mae": _mae}.items()
-    ]
-    return estimates.agg(F.count("*").alias("test_rows"), *errors)
+    model, baseline = F.col(PREDICTION), F.col(BASELINE)
+    return estimates.agg(
+        F.count("*").alias("test_rows"),
+        _rmse(model).alias("model_rmse"),
+        _mae(model).alias("model_mae"),
+        _rmse(baseline).alias("baseline_rmse"),
+        _mae(baseline).alias("baseline_mae"),
+    )
 
 
 class _Trial(NamedTuple):
@@ -59,15 +62,26 @@ class _Trial(NamedTuple):
     training_rmse: float
 
 
-def _trials(training: DataFrame, test: DataFrame, depth: int, sizes: Sequence[int]) -> list[_Trial]:
+def _rmse_after_each_tree(model: DelayModel, rows: DataFrame) -> list[float]:
+    vectors = model.vectors(rows).withColumn("weight", F.lit(1.0))
+    return [math.sqrt(error) for error in model.ensemble.evaluateEachIteration(vectors, "squared")]
+
+
+def _trials(
+    training: DataFrame, test: DataFrame, depths: Sequence[int], sizes: Sequence[int]
+) -> list[_Trial]:
     """A smaller ensemble is the start of a larger one, so one fit per depth serves all sizes."""
-    ensemble = DelayModel.fit(training, Boosting(max(sizes), depth)).ensemble
-    vectors = assembler(DELAY_INPUTS)
-    on_test, on_training = (
-        ensemble.evaluateEachIteration(vectors.transform(weighted_cases(rows)), "squared")
-        for rows in (test, training)
-    )
-    return [_Trial(math.sqrt(on_test[n - 1]), n, depth, math.sqrt(on_training[n - 1])) for n in sizes]
+    cells = TrainingCells.of(training)
+
+    @inheritable_thread_target(training.sparkSession)
+    def at_depth(depth: int) -> list[_Trial]:
+        model = cells.fit(Boosting(max(sizes), depth))
+        on_test = _rmse_after_each_tree(model, test)
+        on_training = _rmse_after_each_tree(model, training)
+        return [_Trial(on_test[size - 1], size, depth, on_training[size - 1]) for size in sizes]
+
+    with ThreadPoolExecutor(len(depths)) as pool:
+        return [trial for trials in pool.map(at_depth, depths) for trial in trials]
 
 
 def tune(
@@ -76,16 +90,15 @@ def tune(
     depths: Sequence[int] = (3, 5, 7),
     sizes: Sequence[int] = (10, 20),
 ) -> DataFrame:
-    """Try each depth and number of trees on the test period; refit the best on all rows and save it."""
+    """Try each depth and number of trees on the test period. Save the best, refit on all rows."""
     spark = rows.sparkSession
     training, test = split_by_time(rows)
-    training_count, mean_label = training.agg(F.count("*"), F.avg(DELAY_LABEL)).first()
-    test_count, baseline = test.agg(F.count("*"), _rmse(F.lit(mean_label))).first()
-    with ThreadPoolExecutor(len(depths)) as pool:
-        per_depth = pool.map(lambda depth: _trials(training, test, depth, sizes), depths)
-        trials = [trial for group in per_depth for trial in group]
+    trials = _trials(training, test, depths, sizes)
     best = min(trials)
     DelayModel.fit(rows, Boosting(best.trees, best.max_depth)).save(spark, model_folder)
+
+    training_count, mean_label = training.agg(F.count("*"), F.avg(DELAY_LABEL)).first()
+    test_count, baseline = test.agg(F.count("*"), _rmse(F.lit(mean_label))).first()
     shared = training_count, test_count, baseline
     return small_table(
         spark,
@@ -103,16 +116,14 @@ def input_importance(model: DelayModel, rows: DataFrame) -> DataFrame:
     moves an estimate on average, and `rmse_increase` how much worse the model gets.
     """
     means = rows.agg(*(F.avg(name).alias(name) for name in DELAY_INPUTS)).first()
-    hidden = F.col("input_name")
+    names, hidden = F.lit(list(DELAY_INPUTS)), F.col("input_name")
     variants = (
         model.score(rows)
-        .select(DELAY_LABEL, *DELAY_INPUTS, F.col(PREDICTION).alias("intact"))
-        .withColumn("input_name", F.explode(F.lit(list(DELAY_INPUTS))))
+        .withColumnRenamed(PREDICTION, "intact")
+        .withColumn("input_name", F.explode(names))
         .withColumns({n: F.when(hidden == n, means[n]).otherwise(F.col(n)) for n in DELAY_INPUTS})
     )
-    gains = F.map_from_arrays(
-        F.lit(list(DELAY_INPUTS)), F.lit(model.ensemble.featureImportances.toArray().tolist())
-    )
+    gains = F.map_from_arrays(names, F.lit(model.ensemble.featureImportances.toArray().tolist()))
     estimate, intact = F.col(PREDICTION), F.col("intact")
     return (
         model.score(variants)

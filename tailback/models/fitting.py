@@ -4,22 +4,61 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.functions.times import micros
 
 SEED = 20
 TEST_PERIOD = timedelta(hours=72)
+VECTOR = "features"
 
 # Training makes hundreds of passes, so tiny partitions cost more in scheduling than they gain.
 _FEWEST_PARTITION_ROWS = 25_000
 _MOST_PARTITION_ROWS = 2_000_000
 
+# Values that differ by less than about one part in this many fall on the same step of the grid.
+_GRID_RESOLUTION = 1000
+
 
 def assembler(inputs: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(inputs), outputCol="features")
+    """The stage that puts the inputs, in this order, into the vector that learners read."""
+    return VectorAssembler(inputCols=list(inputs), outputCol=VECTOR)
+
+
+def equal_count_bins(rows: DataFrame, inputs: Sequence[str], bins: int) -> Bucketizer:
+    """The stage that adds `<input>_bin`: one of up to `bins` ranges with about equally many rows.
+
+    The cuts come from exact counts on a logarithmic grid, whose size does not depend on the number
+    of rows. Unlike cuts from a sample or a sketch, they are the same however the rows are laid out.
+    """
+    numbers = rows.select(*(F.col(name).cast("double") for name in inputs))
+    grid = (
+        numbers.unpivot([], list(inputs), "input", "value")
+        .groupBy("input", F.floor(F.asinh("value") * _GRID_RESOLUTION).alias("step"))
+        .agg(F.count("*").alias("count"), F.min("value").alias("value"))
+    )
+    per_input = Window.partitionBy("input")
+    middle_rank = F.sum("count").over(per_input.orderBy("step")) - F.col("count") / 2
+    bin_starts = (
+        grid.withColumn("bin", F.floor(bins * middle_rank / F.sum("count").over(per_input)))
+        .groupBy("input", "bin")
+        .agg(F.min("value").alias("value"))
+        .collect()
+    )
+
+    def splits(name: str) -> list[float]:
+        starts = sorted(row.value for row in bin_starts if row.input == name)
+        cuts = [start for start in starts[1:] if math.isfinite(start)]
+        # Even a constant input must have a cut.
+        return [-math.inf, *(cuts or [0.0]), math.inf]
+
+    return Bucketizer(
+        inputCols=list(inputs),
+        outputCols=[f"{name}_bin" for name in inputs],
+        splitsArray=[splits(name) for name in inputs],
+    )
 
 
 def in_fixed_order(rows: DataFrame, count: int) -> DataFrame:

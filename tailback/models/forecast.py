@@ -50,7 +50,7 @@ def examples(windows: DataFrame) -> DataFrame:
 
 
 def _predict_recent(windows: DataFrame, learner: Estimator, label: Column) -> DataFrame:
-    """The examples whose outcome lies in the test period, with a `prediction` learnt from the rest."""
+    """The examples with an outcome in the test period, and a `prediction` learnt from the rest."""
     windows = materialize(windows)
     recent = in_test_period(windows, times.shifted("window_start", times.TEN_MINUTES))
     every = materialize(examples(windows))

@@ -6,20 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.metrics import weighted_mean
-from tailback.functions.times import hour_of_day
-from tailback.models.fitting import SEED, in_fixed_order
+from tailback.functions.times import HOURS_OF_DAY, hour_of_day
+from tailback.models.fitting import SEED, VECTOR, in_fixed_order
 from tailback.operators.lineage import materialize_counted
 
-HOURS = range(24)
-
 
 def congestion_profiles(windows: DataFrame) -> DataFrame:
-    """Each point's mean congestion at every hour of day; its overall mean where it has no windows."""
+    """Each point's mean congestion at every hour of day, or its overall mean for an empty hour."""
     hourly = windows.groupBy("point", hour_of_day("window_start").alias("hour")).agg(
         F.count("*").alias("count"), F.avg("avg_congestion_10min").alias("mean")
     )
     overall = weighted_mean("mean", "count")
-    at_hour = [F.max(F.when(F.col("hour") == hour, F.col("mean"))) for hour in HOURS]
+    at_hour = [F.max(F.when(F.col("hour") == hour, F.col("mean"))) for hour in HOURS_OF_DAY]
     return hourly.groupBy("point").agg(
         F.sum("count").alias("windows"),
         overall.alias("mean_congestion"),
@@ -34,14 +32,15 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     if count == 0:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
-        learner = KMeans(k=clusters, seed=SEED, maxIter=50, predictionCol="cluster_id")
-        model = learner.fit(in_fixed_order(profiles, count).withColumn("features", vector))
-        assigned = model.transform(profiles.withColumn("features", vector))
+        learner = KMeans(k=clusters, seed=SEED, initSteps=3, maxIter=50, predictionCol="cluster_id")
+        model = learner.fit(in_fixed_order(profiles, count).withColumn(VECTOR, vector))
+        assigned = model.transform(profiles.withColumn(VECTOR, vector))
     centres = assigned.groupBy("cluster_id").agg(
-        F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("centre")
+        F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS_OF_DAY)).alias("centre")
     )
-    squares = sum((F.col("profile")[hour] - F.col("centre")[hour]) ** 2 for hour in HOURS)
+    squares = sum((F.col("profile")[hour] - F.col("centre")[hour]) ** 2 for hour in HOURS_OF_DAY)
+    distance = F.sqrt(squares).alias("centre_distance")
     # There is one centre per cluster.
     return assigned.join(F.broadcast(centres), "cluster_id").select(
-        "point", "windows", "mean_congestion", "cluster_id", F.sqrt(squares).alias("centre_distance")
+        "point", "windows", "mean_congestion", "cluster_id", distance
     )

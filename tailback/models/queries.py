@@ -18,7 +18,7 @@ def _saved_model(spark: SparkSession, data_dir: str) -> delay.DelayModel:
 def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the delay model, and give its estimate for every training row."""
     scored = _saved_model(spark, data_dir).score(training_set(spark, data_dir))
-    return scored.drop(delay.VERSION).withColumnRenamed(delay.PREDICTION, "fitted_delay_seconds")
+    return scored.withColumnRenamed(delay.PREDICTION, "fitted_delay_seconds")
 
 
 def delay_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,72 @@
-"""The whole chain as one batch job: responses, messages, features, model, predictions."""
+"""The jobs that run to an end. Each takes a session and the settings, and may return a report."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tailback.features import table
 from tailback.features.windows import ten_minute_features
-from tailback.ingest.cleaning import to_readings
+from tailback.ingest.cleaning import to_readings, to_rejects
 from tailback.ingest.responses import publish, read_responses
-from tailback.models import delay
-from tailback.schemas import FEATURES, WINDOW_KEY
+from tailback.models import delay, evaluation
+from tailback.roads import report
+from tailback.schemas import FEATURES, RECORD_ID, WINDOW_KEY
 from tailback.settings import Settings
 from tailback.sources.partitioned import PartitionedTable, replacing
-from tailback.sources.tables import read_table
+from tailback.sources.tables import append_new, read_table
 
 
-def run_chain(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Run every stage from the stored output of the one before, and return the scored windows.
+def _windows_in_topic(spark: SparkSession, settings: Settings) -> DataFrame:
+    return ten_minute_features(to_readings(settings.flow().read(spark)))
 
-    With a folder as the flow topic, a rerun after a stop at any point doubles nothing: publishing
-    skips known responses, and windows and the model replace their older versions.
+
+def quarantine(spark: SparkSession, settings: Settings) -> None:
+    """Set aside the flow records that validation drops, each with its reason."""
+    rejects = to_rejects(settings.flow().read(spark))
+    append_new(rejects, f"{settings.quarantine}/messages", RECORD_ID)
+
+
+def inspect(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Check the feature table's schema, preview it and profile its columns."""
+    return table.inspect(spark, settings.features)
+
+
+def compact(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Rewrite the feature table as the archive: few files per day and no exact repeats."""
+    return table.compact(spark, settings.features, settings.archive)
+
+
+def backfill(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Recompute the windows that the flow topic still holds, and merge them into the archive."""
+    merged = table.backfill(settings.archive, _windows_in_topic(spark, settings))
+    return merged.groupBy("merge_action").count()
+
+
+def train(spark: SparkSession, settings: Settings) -> None:
+    """Fit the delay model on the feature table and save it."""
+    delay.train(spark, settings.features, settings.model, settings.boosting)
+
+
+def tune(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Choose the delay model's size on the last three days, and save the best."""
+    rows = table.training_rows(table.read_checked(spark, settings.features))
+    return evaluation.tune(rows, settings.model)
+
+
+def graph(spark: SparkSession, settings: Settings) -> None:
+    """Print the size, hubs and bottlenecks of the geometry topic's graph."""
+    report.analyse(spark, settings.geometry())
+
+
+def chain(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Publish, compute features, train and score, as one batch.
+
+    Every stage reads the stored output of the one before. With a folder as the flow topic, a rerun
+    after a stop at any point doubles nothing: publishing skips known responses, and windows and the
+    model replace their older versions.
     """
-    topic, quarantine = settings.flow(), f"{settings.quarantine}/flow_responses"
-    publish(read_responses(spark, settings.responses), topic, quarantine)
-    windows = ten_minute_features(to_readings(topic.read(spark)))
+    responses = read_responses(spark, settings.responses)
+    publish(responses, settings.flow(), f"{settings.quarantine}/flow_responses")
+    windows = _windows_in_topic(spark, settings)
     PartitionedTable.by_date(settings.features).merge(windows, replacing(WINDOW_KEY))
-    delay.train(spark, settings.features, settings.model)
+    train(spark, settings)
     features = read_table(spark, settings.features, FEATURES).where(delay.is_scorable())
     return delay.DelayModel.load(spark, settings.model).score(features)

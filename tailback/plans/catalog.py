@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +12,22 @@ Query = Callable[[SparkSession, str], DataFrame]
 AREAS = ("ingest", "readings", "features", "roads", "network", "models", "streaming", "plans")
 
 
-def queries_of(area: str) -> dict[str, Query]:
-    """The public functions of one package's `queries` module, in the order of their definition."""
-    module = import_module(f"tailback.{area}.queries")
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module defines itself, in the order of their definition."""
     return {
         name: member
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
     }
 
 
+def queries_of(area: str) -> dict[str, Query]:
+    """The queries of one package."""
+    return public_functions(import_module(f"tailback.{area}.queries"))
+
+
 def all_queries() -> dict[str, Query]:
+    """The queries of all packages."""
     return {name: query for area in AREAS for name, query in queries_of(area).items()}

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailback.models.delay import VERSION
-from tailback.plans.end_to_end import run_chain
+from tailback.plans.batch_jobs import chain
 from tailback.session import work_folder
 from tailback.settings import Settings
 from tailback.sources import dataset
@@ -12,4 +11,4 @@ from tailback.sources import dataset
 def responses_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw responses all the way to scored 10-minute windows."""
     settings = Settings(work_folder(spark, "chain"), responses=dataset.responses_path(data_dir))
-    return run_chain(spark, settings).drop(VERSION)
+    return chain(spark, settings)

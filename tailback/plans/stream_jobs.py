@@ -1,181 +1,103 @@
-"""The deployable jobs. Each takes a session and the settings; a stream returns its queries."""
+"""The jobs that keep running. Each takes a session and the settings, and returns its streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tailback.features import table
-from tailback.features.windows import ten_minute_features
-from tailback.ingest import cleaning
-from tailback.models import delay, evaluation
-from tailback.plans.end_to_end import run_chain
-from tailback.roads import report
-from tailback.schemas import RECORD_ID
+from tailback.features.table import read_checked
 from tailback.settings import Settings
-from tailback.sources.tables import append_new
-from tailback.streaming import alerts, ingest, publishing, scoring, tables, windows
+from tailback.streaming import alerts, ingest, scoring, tables, windows
+from tailback.streaming.publishing import start_publishing
 
 Streams = list[StreamingQuery]
 
 
-def _sink(settings: Settings, name: str) -> tuple:
-    return settings.output(name), settings.run(name)
-
-
 def publish_flow(spark: SparkSession, settings: Settings) -> Streams:
     """Publish logged responses to the flow topic, and quarantine unreadable ones."""
-    targets = settings.flow(), f"{settings.quarantine}/flow_responses"
-    run = settings.run("publish_flow")
-    return [publishing.start_publishing(spark, settings.responses, *targets, run)]
+    rejects = settings.quarantine_sink("flow_responses")
+    return [start_publishing(spark, settings.responses, settings.flow(), rejects)]
 
 
 def publish_geometry(spark: SparkSession, settings: Settings) -> Streams:
     """Publish logged responses with their coordinates to the geometry topic."""
-    targets = settings.geometry(), f"{settings.quarantine}/geometry_responses"
-    run = settings.run("publish_geometry")
-    return [publishing.start_publishing(spark, settings.responses, *targets, run, geometry=True)]
+    topic, rejects = settings.geometry(), settings.quarantine_sink("geometry_responses")
+    return [start_publishing(spark, settings.responses, topic, rejects, geometry=True)]
 
 
 def parse(spark: SparkSession, settings: Settings) -> Streams:
     """Turn every flow record into typed columns."""
-    return [ingest.start_parsing(spark, settings.flow(), *_sink(settings, "parse"))]
+    return [ingest.start_parsing(spark, settings.flow(), settings.sink("parse"))]
 
 
 def clean(spark: SparkSession, settings: Settings) -> Streams:
     """Validate, deduplicate and classify flow messages."""
-    sink = _sink(settings, "clean")
-    return [ingest.start_cleaning(spark, settings.flow(), *sink, settings.clean_from_earliest)]
+    sink = settings.sink("clean")
+    return [ingest.start_cleaning(spark, settings.flow(), sink, settings.clean_from_earliest)]
 
 
 def deduplicate(spark: SparkSession, settings: Settings) -> Streams:
     """Drop redelivered and resent flow messages, remembering ten minutes."""
-    return [ingest.start_deduplicating(spark, settings.flow(), *_sink(settings, "deduplicate"))]
+    return [ingest.start_deduplicating(spark, settings.flow(), settings.sink("deduplicate"))]
 
 
 def features(spark: SparkSession, settings: Settings) -> Streams:
     """Append finished 10-minute windows to the feature table."""
-    run = settings.run("features")
-    return [windows.start_features(spark, settings.flow(), settings.features, run)]
+    sink = settings.sink("features", settings.features)
+    return [windows.start_features(spark, settings.flow(), sink)]
 
 
 def upsert_features(spark: SparkSession, settings: Settings) -> Streams:
     """Keep a feature table in which open windows show and late readings count."""
-    sink = _sink(settings, "upsert_features")
-    return [tables.start_feature_upserts(spark, settings.flow(), *sink)]
+    return [tables.start_feature_upserts(spark, settings.flow(), settings.sink("upsert_features"))]
 
 
 def sliding_features(spark: SparkSession, settings: Settings) -> Streams:
     """Append smoothed 30-minute figures every ten minutes."""
-    sink = _sink(settings, "sliding_features")
-    return [windows.start_sliding_features(spark, settings.flow(), *sink)]
+    sink = settings.sink("sliding_features")
+    return [windows.start_sliding_features(spark, settings.flow(), sink)]
 
 
 def jam_sessions(spark: SparkSession, settings: Settings) -> Streams:
     """Report each jam when it is over."""
-    return [windows.start_jam_sessions(spark, settings.flow(), *_sink(settings, "jam_sessions"))]
+    return [windows.start_jam_sessions(spark, settings.flow(), settings.sink("jam_sessions"))]
 
 
 def status(spark: SparkSession, settings: Settings) -> Streams:
     """Keep a table of every point's latest speed, delay and condition."""
-    return [tables.start_status_table(spark, settings.flow(), *_sink(settings, "status"))]
+    return [tables.start_status_table(spark, settings.flow(), settings.sink("status"))]
 
 
 def segments(spark: SparkSession, settings: Settings) -> Streams:
     """Keep a table of road segments with their running congestion figures."""
-    return [tables.start_segment_table(spark, settings.geometry(), *_sink(settings, "segments"))]
+    return [tables.start_segment_table(spark, settings.geometry(), settings.sink("segments"))]
 
 
 def compare_topics(spark: SparkSession, settings: Settings) -> Streams:
     """Keep a table that sets the two topics side by side."""
-    topics = settings.flow(), settings.geometry()
-    return [tables.start_topic_comparison(spark, *topics, *_sink(settings, "compare_topics"))]
+    sink = settings.sink("compare_topics")
+    return [tables.start_topic_comparison(spark, settings.flow(), settings.geometry(), sink)]
 
 
 def condition_alerts(spark: SparkSession, settings: Settings) -> Streams:
     """Alert when a road's traffic condition changes."""
-    sink = _sink(settings, "condition_alerts")
-    return [alerts.start_condition_changes(spark, settings.flow(), *sink)]
+    sink = settings.sink("condition_alerts")
+    return [alerts.start_condition_changes(spark, settings.flow(), sink)]
 
 
 def baseline_alerts(spark: SparkSession, settings: Settings) -> Streams:
     """Alert on readings that are far slower than the feature table says is usual."""
-    inputs = settings.flow(), table.read_checked(spark, settings.features)
-    return [alerts.start_baseline_alerts(spark, *inputs, *_sink(settings, "baseline_alerts"))]
+    history, sink = read_checked(spark, settings.features), settings.sink("baseline_alerts")
+    return [alerts.start_baseline_alerts(spark, settings.flow(), history, sink)]
 
 
 def predict(spark: SparkSession, settings: Settings) -> Streams:
     """Score new rows of the feature table, and quarantine those that lack an input."""
-    aside = f"{settings.quarantine}/features", settings.run("unscorable")
     return [
-        scoring.start_scoring(spark, settings.features, settings.model, *_sink(settings, "predict")),
-        scoring.start_unscorable(spark, settings.features, *aside),
+        scoring.start_scoring(spark, settings.features, settings.model, settings.sink("predict")),
+        scoring.start_unscorable(spark, settings.features, settings.quarantine_sink("unscorable")),
     ]
 
 
 def predict_live(spark: SparkSession, settings: Settings) -> Streams:
     """Score finished windows straight from the flow topic."""
-    sink = _sink(settings, "predict_live")
-    return [scoring.start_live_scoring(spark, settings.flow(), settings.model, *sink)]
-
-
-def quarantine(spark: SparkSession, settings: Settings) -> None:
-    """Set aside the flow records that validation drops, each with its reason."""
-    rejects = cleaning.to_rejects(settings.flow().read(spark))
-    append_new(rejects, f"{settings.quarantine}/messages", RECORD_ID)
-
-
-def inspect(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Check the feature table's schema, preview it and profile its columns."""
-    return table.inspect(spark, settings.features)
-
-
-def compact(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Rewrite the feature table as the archive: few files per day and no exact repeats."""
-    return table.compact(spark, settings.features, settings.archive)
-
-
-def backfill(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Recompute the windows that the flow topic still holds, and merge them into the archive."""
-    recomputed = ten_minute_features(cleaning.to_readings(settings.flow().read(spark)))
-    return table.backfill(settings.archive, recomputed).groupBy("merge_action").count()
-
-
-def train(spark: SparkSession, settings: Settings) -> None:
-    """Fit the delay model on the feature table and save it."""
-    delay.train(spark, settings.features, settings.model)
-
-
-def tune(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Choose the delay model's size on the last three days, and save the best."""
-    rows = table.training_rows(table.read_checked(spark, settings.features))
-    return evaluation.tune(rows, settings.model)
-
-
-def graph(spark: SparkSession, settings: Settings) -> None:
-    """Print the size, hubs and bottlenecks of the geometry topic's graph."""
-    report.analyse(spark, settings.geometry())
-
-
-def chain(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Publish, compute features, train and score, as one batch."""
-    return run_chain(spark, settings)
-
-
-STREAM_JOBS = (
-    publish_flow,
-    publish_geometry,
-    parse,
-    clean,
-    deduplicate,
-    features,
-    upsert_features,
-    sliding_features,
-    jam_sessions,
-    status,
-    segments,
-    compare_topics,
-    condition_alerts,
-    baseline_alerts,
-    predict,
-    predict_live,
-)
-BATCH_JOBS = (quarantine, inspect, compact, backfill, train, tune, graph, chain)
+    sink = settings.sink("predict_live")
+    return [scoring.start_live_scoring(spark, settings.flow(), settings.model, sink)]

@@ -1,4 +1,4 @@
-"""Declared schemas of every input and of the feature table. Nothing is ever inferred."""
+"""Declared schemas of the inputs and of the stored tables. Nothing is ever inferred."""
 
 from pyspark.sql.types import (
     ArrayType,
@@ -89,3 +89,35 @@ DELAY_INPUTS = (
     "min_speed_10min",
     "traffic_events_10min",
 )
+
+# The tables that streams keep up to date, without the columns that only make replays safe.
+UPSERTED_FEATURES = struct_of(FEATURES, first_run=IntegerType(), last_run=IntegerType())
+POINT_STATUS = struct_of(
+    point=StringType(),
+    msg_time=TimestampType(),
+    currentSpeed=DoubleType(),
+    congestion_ratio=DoubleType(),
+    delay_seconds=IntegerType(),
+    traffic_condition=StringType(),
+)
+TOPIC_COMPARISON = struct_of(
+    point=StringType(),
+    window_start=TimestampType(),
+    flow_messages=LongType(),
+    graph_messages=LongType(),
+    flow_speed=DoubleType(),
+    graph_speed=DoubleType(),
+    seen_in=StringType(),
+)
+SEGMENT_STATISTICS = struct_of(
+    src_latitude=DoubleType(),
+    src_longitude=DoubleType(),
+    dst_latitude=DoubleType(),
+    dst_longitude=DoubleType(),
+    observations=LongType(),
+    mean_ratio=DoubleType(),
+    min_ratio=DoubleType(),
+    max_delay=IntegerType(),
+    first_seen=TimestampType(),
+    last_seen=TimestampType(),
+)

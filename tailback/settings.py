@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 from pathlib import Path
 
+from tailback.models.delay import Boosting
 from tailback.sources.topics import Topic, topic_at
-from tailback.streaming.runner import Run
+from tailback.streaming.sinks import Sink
 
 
 @dataclass
@@ -28,6 +29,7 @@ class Settings:
     checkpoints: str = ""
     trigger: str | None = None
     clean_from_earliest: bool = False
+    boosting: Boosting = Boosting()
     outputs: Mapping[str, str] = field(default_factory=dict)
     kafka: Mapping[str, str] = field(default_factory=dict)
     spark: Mapping[str, str] = field(default_factory=dict)
@@ -37,29 +39,34 @@ class Settings:
             raise ValueError("The setting 'home' must name a folder.")
         for setting in fields(self):
             if setting.default == "" and not getattr(self, setting.name):
-                setattr(self, setting.name, self.folder(setting.name))
+                setattr(self, setting.name, self._under_home(setting.name))
 
     @classmethod
     def load(cls, path: str) -> "Settings":
         """Read a TOML file whose keys are the names of the settings."""
-        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        values = {"home": ""} | tomllib.loads(Path(path).read_text(encoding="utf-8"))
         unknown = sorted(values.keys() - {setting.name for setting in fields(cls)})
         if unknown:
             raise ValueError(f"Unknown settings in {path}: {', '.join(unknown)}.")
-        return cls(**{"home": "", **values})
-
-    def folder(self, name: str) -> str:
-        return f"{self.home.rstrip('/')}/{name}"
-
-    def output(self, stream_name: str) -> str:
-        return self.outputs.get(stream_name) or self.folder(f"outputs/{stream_name}")
+        boosting = Boosting(**values.pop("boosting", {}))
+        return cls(**values, boosting=boosting)
 
     def flow(self) -> Topic:
+        """The topic of speeds and travel times."""
         return topic_at(self.flow_topic, self.kafka)
 
     def geometry(self) -> Topic:
+        """The topic whose messages also carry coordinates."""
         return topic_at(self.geometry_topic, self.kafka)
 
-    def run(self, stream_name: str) -> Run:
-        """How the named stream runs: with a checkpoint of its own, so a restart resumes it."""
-        return Run(f"{self.checkpoints}/{stream_name}", self.trigger)
+    def sink(self, stream: str, path: str | None = None) -> Sink:
+        """The sink of the named stream. It has its own checkpoint, so a restart resumes it."""
+        path = self.outputs.get(stream) or path or self._under_home(f"outputs/{stream}")
+        return Sink(path, f"{self.checkpoints}/{stream}", self.trigger)
+
+    def quarantine_sink(self, stream: str) -> Sink:
+        """The sink of a stream of rejected rows."""
+        return self.sink(stream, f"{self.quarantine}/{stream}")
+
+    def _under_home(self, name: str) -> str:
+        return f"{self.home.rstrip('/')}/{name}"

@@ -8,18 +8,19 @@ from tailback.features.history import speed_baselines
 from tailback.features.table import settled_windows
 from tailback.functions.times import hour_of_day
 from tailback.ingest.cleaning import to_readings
+from tailback.operators.groups import stacked
 from tailback.operators.lineage import materialize
 from tailback.readings.events import condition_changes
 from tailback.schemas import EVENT_ORDER, RECORD_ID
 from tailback.sources.files import StoredPath
 from tailback.sources.tables import append_new, read_table
 from tailback.sources.topics import Topic
-from tailback.streaming.runner import Run
+from tailback.streaming.sinks import Sink
 from tailback.streaming.tables import keep_latest
 
 
 def start_baseline_alerts(
-    spark: SparkSession, topic: Topic, history: DataFrame, output: str, run: Run, drop: float = 0.5
+    spark: SparkSession, topic: Topic, history: DataFrame, sink: Sink, drop: float = 0.5
 ) -> StreamingQuery:
     """Append moving readings that are slower than `drop` times their road's usual speed.
 
@@ -34,7 +35,7 @@ def start_baseline_alerts(
         .where((speed > 0) & (speed < F.col("usual_speed") * drop))
         .select(*RECORD_ID, "point", "msg_time", speed, "usual_speed", "baseline_windows")
     )
-    return run.append(alerts, output)
+    return sink.append(alerts)
 
 
 def _changes_since(known: DataFrame, batch: DataFrame) -> DataFrame:
@@ -42,42 +43,36 @@ def _changes_since(known: DataFrame, batch: DataFrame) -> DataFrame:
 
     A reading that is not later than the known one cannot be put in order any more and is ignored.
     """
-    is_known = F.col("is_known")
-    timeline = known.withColumn("is_known", F.lit(True)).unionByName(
-        batch.withColumn("is_known", F.lit(False))
-    )
-    marks = known.select("point", F.struct(*EVENT_ORDER).alias("mark"))
-    in_time = is_known | F.isnull("mark") | (F.struct(*EVENT_ORDER) > F.col("mark"))
-    changes = condition_changes(timeline.join(marks, "point", "left").where(in_time).drop("mark"))
-    return changes.where(~is_known).select(
+    order = F.struct(*EVENT_ORDER)
+    marked = batch.join(known.select("point", order.alias("mark")), "point", "left")
+    in_time = marked.where(F.isnull("mark") | (order > F.col("mark"))).drop("mark")
+    changes = condition_changes(stacked("part", {"known": known, "new": in_time}))
+    return changes.where(F.col("part") == "new").select(
         *RECORD_ID, "point", "msg_time", "previous_condition", "traffic_condition"
     )
 
 
-def record_changes(batch: DataFrame, batch_name: str, output: str, state: str) -> None:
+def _record_changes(batch: DataFrame, batch_name: str, sink: Sink) -> None:
     """Write a batch's alerts to a folder of their own, then move the points' last conditions on.
 
     A replay keeps alerts that are complete, because the state may have moved on already.
     """
     spark = batch.sparkSession
     batch = materialize(batch.distinct())
-    alerts = StoredPath(spark, output) / f"batch={batch_name}"
+    state = StoredPath(spark, sink.checkpoint) / "last_conditions"
+    alerts = StoredPath(spark, sink.path) / f"batch={batch_name}"
     if not (alerts / "_COMPLETE").exists():
-        started = StoredPath(spark, state).exists()
-        known = read_table(spark, state, batch.schema) if started else batch.limit(0)
+        known = read_table(spark, state.address, batch.schema) if state.exists() else batch.limit(0)
         append_new(_changes_since(known, batch), alerts.address, RECORD_ID)
-        (alerts / "_COMPLETE").create()
-    keep_latest(state, batch)
+        (alerts / "_COMPLETE").touch()
+    keep_latest(state.address, batch)
 
 
-def start_condition_changes(spark: SparkSession, topic: Topic, output: str, run: Run) -> StreamingQuery:
+def start_condition_changes(spark: SparkSession, topic: Topic, sink: Sink) -> StreamingQuery:
     """Append an alert whenever a point's condition differs from that of its reading before.
 
     Each point's last condition is a table in the checkpoint folder. A per-key state function would
     have to take all readings of a busy point in one task.
     """
     conditions = to_readings(topic.stream(spark)).select("point", *EVENT_ORDER, "traffic_condition")
-    state = f"{run.checkpoint}/last_conditions"
-    return run.for_each_batch(
-        conditions, lambda batch, name: record_changes(batch, name, output, state)
-    )
+    return sink.for_each_batch(conditions, lambda batch, name: _record_changes(batch, name, sink))

@@ -10,44 +10,41 @@ from tailback.functions.documents import utf8_text
 from tailback.functions.times import TEN_MINUTES, interval
 from tailback.ingest.cleaning import to_clean_messages
 from tailback.ingest.messages import parse_messages
+from tailback.operators.copies import drop_copies
 from tailback.sources.topics import Topic
-from tailback.streaming.runner import STATE_ON_DISK, Run
+from tailback.streaming.sinks import Sink
 
 
-def start_parsing(spark: SparkSession, topic: Topic, output: str, run: Run) -> StreamingQuery:
+def start_parsing(spark: SparkSession, topic: Topic, sink: Sink) -> StreamingQuery:
     """Append every record of the topic, from the earliest, as typed columns with its lineage."""
-    return run.append(parse_messages(topic.stream(spark)), output)
+    return sink.append(parse_messages(topic.stream(spark)))
 
 
 def start_cleaning(
-    spark: SparkSession, topic: Topic, output: str, run: Run, from_earliest: bool = False
+    spark: SparkSession, topic: Topic, sink: Sink, from_earliest: bool = False
 ) -> StreamingQuery:
     """Append each valid message once, classified and stamped with `processed_at`.
 
     The first start skips the topic's backlog unless `from_earliest`; later ones resume.
     """
-    records = topic.stream(spark) if from_earliest else topic.stream_new(spark, run.checkpoint)
-    cleaned = to_clean_messages(records).withColumn("processed_at", F.current_timestamp())
-    return run.by_default(settings=STATE_ON_DISK).append(cleaned, output)
+    records = topic.stream(spark) if from_earliest else topic.stream_new(spark, sink.checkpoint)
+    return sink.append(to_clean_messages(records).withColumn("processed_at", F.current_timestamp()))
 
 
 def start_deduplicating(
-    spark: SparkSession, topic: Topic, output: str, run: Run, memory: timedelta = TEN_MINUTES
+    spark: SparkSession, topic: Topic, sink: Sink, memory: timedelta = TEN_MINUTES
 ) -> StreamingQuery:
     """Append each combination of key, value and time once, whatever its partition and offset.
 
     A message is forgotten once event time is `memory` past it, and one that arrives later than that
     is dropped. The state holds a digest of each value, which can be tens of kilobytes long.
     """
-    unique = (
-        topic.stream(spark)
-        .select("msg_key", "msg_value", "msg_time", F.sha2("msg_value", 256).alias("digest"))
-        .withWatermark("msg_time", interval(memory))
-        .dropDuplicates(["msg_key", "digest", "msg_time"])
-    )
-    messages = unique.select(
+    digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
+    records = topic.stream(spark).select("msg_key", "msg_value", "msg_time", digest)
+    recent = records.withWatermark("msg_time", interval(memory))
+    messages = drop_copies(recent, ["msg_key", "digest", "msg_time"]).select(
         utf8_text("msg_key").alias("message_key"),
         "msg_time",
         utf8_text("msg_value").alias("message_text"),
     )
-    return run.by_default(settings=STATE_ON_DISK).append(messages, output)
+    return sink.append(messages)

@@ -7,12 +7,14 @@ from tailback.ingest.responses import publish
 from tailback.schemas import RESPONSE
 from tailback.sources.tables import stream_table
 from tailback.sources.topics import Topic
-from tailback.streaming.runner import Run
+from tailback.streaming.sinks import Sink
 
 
 def start_publishing(
-    spark: SparkSession, log: str, topic: Topic, quarantine: str, run: Run, geometry: bool = False
+    spark: SparkSession, log: str, topic: Topic, quarantine: Sink, geometry: bool = False
 ) -> StreamingQuery:
     """Publish every response that arrives in the folder `log`; see `responses.publish`."""
-    responses = stream_table(spark, log, RESPONSE)
-    return run.for_each_batch(responses, lambda batch, _: publish(batch, topic, quarantine, geometry))
+    return quarantine.for_each_batch(
+        stream_table(spark, log, RESPONSE),
+        lambda responses, _: publish(responses, topic, quarantine.path, geometry),
+    )

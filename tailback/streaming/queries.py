@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tailback.models import delay
-from tailback.schemas import RECORD_ID
+from tailback.schemas import POINT_STATUS, SEGMENT_STATISTICS, TOPIC_COMPARISON
 from tailback.session import work_folder
 from tailback.sources.dataset import flow_topic, geometry_topic, history, history_path
+from tailback.sources.tables import read_table
 from tailback.streaming import alerts, ingest, scoring, tables, windows
-from tailback.streaming.runner import AVAILABLE_NOW, Run
+from tailback.streaming.sinks import Sink
 
-_BOOKKEEPING = ("batch", "bucket", "last_batch", "window_date")
 
-
-def _drained(spark: SparkSession, start: Callable[..., StreamingQuery], *inputs, **options) -> DataFrame:
-    """Run a stream from `inputs` into a new folder until it has caught up, and read that folder."""
-    folder = work_folder(spark, start.__name__.removeprefix("start_"))
-    run = Run(f"{folder}/checkpoint", AVAILABLE_NOW)
-    start(spark, *inputs, f"{folder}/output", run, **options).awaitTermination()
-    return spark.read.parquet(f"{folder}/output").drop(*_BOOKKEEPING)
+def _run(spark: SparkSession, start: Callable[..., StreamingQuery], *inputs, **options) -> str:
+    """Run a stream from `inputs` into a new folder until it has caught up; return that folder."""
+    sink = Sink.once_under(work_folder(spark, "stream"))
+    start(spark, *inputs, sink, **options).awaitTermination()
+    return sink.path
 
 
 def _newly_trained(spark: SparkSession, data_dir: str) -> str:
@@ -31,70 +29,74 @@ def _newly_trained(spark: SparkSession, data_dir: str) -> str:
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flow record as typed columns with its lineage; nothing is dropped or filled."""
-    return _drained(spark, ingest.start_parsing, flow_topic(data_dir))
+    return spark.read.parquet(_run(spark, ingest.start_parsing, flow_topic(data_dir)))
 
 
 def ingest_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid flow message once, with congestion ratio, delay and traffic condition."""
-    cleaned = _drained(spark, ingest.start_cleaning, flow_topic(data_dir), from_earliest=True)
-    return cleaned.drop("processed_at")
+    output = _run(spark, ingest.start_cleaning, flow_topic(data_dir), from_earliest=True)
+    return spark.read.parquet(output).drop("processed_at")
 
 
 def dedup_stream_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow messages without redeliveries and resends, using ten minutes of memory."""
-    return _drained(spark, ingest.start_deduplicating, flow_topic(data_dir))
+    return spark.read.parquet(_run(spark, ingest.start_deduplicating, flow_topic(data_dir)))
 
 
 def window_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table as the stream writes it; windows that are still open are withheld."""
-    return _drained(spark, windows.start_features, flow_topic(data_dir))
+    return spark.read.parquet(_run(spark, windows.start_features, flow_topic(data_dir)))
 
 
 def sliding_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished 30-minute figures per point, at steps of ten minutes."""
-    return _drained(spark, windows.start_sliding_features, flow_topic(data_dir))
+    return spark.read.parquet(_run(spark, windows.start_sliding_features, flow_topic(data_dir)))
 
 
 def jam_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jams that are over, each with its duration and its worst values."""
-    return _drained(spark, windows.start_jam_sessions, flow_topic(data_dir))
+    return spark.read.parquet(_run(spark, windows.start_jam_sessions, flow_topic(data_dir)))
 
 
 def latest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of every point's latest speed, delay and condition."""
-    return _drained(spark, tables.start_status_table, flow_topic(data_dir)).drop(*RECORD_ID)
+    output = _run(spark, tables.start_status_table, flow_topic(data_dir))
+    return read_table(spark, output, POINT_STATUS)
 
 
 def topic_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both topics side by side per point and window, to see where one is silent or disagrees."""
-    topics = flow_topic(data_dir), geometry_topic(data_dir)
-    return _drained(spark, tables.start_topic_comparison, *topics)
+    flow, geometry = flow_topic(data_dir), geometry_topic(data_dir)
+    output = _run(spark, tables.start_topic_comparison, flow, geometry)
+    return read_table(spark, output, TOPIC_COMPARISON)
 
 
 def segment_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of directed road segments with their running congestion figures."""
-    return _drained(spark, tables.start_segment_table, geometry_topic(data_dir))
+    output = _run(spark, tables.start_segment_table, geometry_topic(data_dir))
+    return read_table(spark, output, SEGMENT_STATISTICS)
 
 
 def condition_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every change of a road's traffic condition."""
-    return _drained(spark, alerts.start_condition_changes, flow_topic(data_dir))
+    output = _run(spark, alerts.start_condition_changes, flow_topic(data_dir))
+    return spark.read.parquet(output).drop("batch")
 
 
 def baseline_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every reading at under half of its road's usual speed for the hour."""
-    inputs = flow_topic(data_dir), history(spark, data_dir)
-    return _drained(spark, alerts.start_baseline_alerts, *inputs)
+    flow, stored = flow_topic(data_dir), history(spark, data_dir)
+    return spark.read.parquet(_run(spark, alerts.start_baseline_alerts, flow, stored))
 
 
 def predict_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condition, actual and predicted delay of each stored window; unscorable ones are set aside."""
-    features = history_path(data_dir)
-    _drained(spark, scoring.start_unscorable, features)
-    return _drained(spark, scoring.start_scoring, features, _newly_trained(spark, data_dir))
+    """Condition, actual and predicted delay of each stored window; unscorable ones go aside."""
+    features, model = history_path(data_dir), _newly_trained(spark, data_dir)
+    _run(spark, scoring.start_unscorable, features)
+    return spark.read.parquet(_run(spark, scoring.start_scoring, features, model))
 
 
 def live_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow topic's finished windows, scored by a model trained on the stored history."""
-    inputs = flow_topic(data_dir), _newly_trained(spark, data_dir)
-    return _drained(spark, scoring.start_live_scoring, *inputs).drop(delay.VERSION)
+    model = _newly_trained(spark, data_dir)
+    return spark.read.parquet(_run(spark, scoring.start_live_scoring, flow_topic(data_dir), model))

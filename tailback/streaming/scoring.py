@@ -1,42 +1,39 @@
 """Streams that apply the saved delay model. It is loaded once; a restart picks up a newer one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tailback.models.delay import DelayModel, is_scorable, prediction_report
+from tailback.models.delay import VERSION, DelayModel, is_scorable, prediction_report
 from tailback.schemas import FEATURES
 from tailback.sources.tables import stream_table
 from tailback.sources.topics import Topic
-from tailback.streaming.runner import Run
+from tailback.streaming.sinks import Sink
 from tailback.streaming.windows import FEATURE_TRIGGER, finished_features
 
 
 def start_scoring(
-    spark: SparkSession,
-    feature_folder: str,
-    model_folder: str,
-    output: str,
-    run: Run,
-    report: bool = True,
+    spark: SparkSession, feature_folder: str, model_folder: str, sink: Sink, report: bool = True
 ) -> StreamingQuery:
     """Score each row that arrives in the feature folder.
 
     It is appended as a line of the prediction `report`, or else whole, with the unrounded estimate
     and the model's version.
     """
+    model = DelayModel.load(spark, model_folder)
     features = stream_table(spark, feature_folder, FEATURES).where(is_scorable())
-    scored = DelayModel.load(spark, model_folder).score(features)
-    return run.append(prediction_report(scored) if report else scored, output)
+    scored = model.score(features.withColumn(VERSION, F.lit(model.version)))
+    return sink.append(prediction_report(scored) if report else scored)
 
 
-def start_unscorable(spark: SparkSession, feature_folder: str, output: str, run: Run) -> StreamingQuery:
-    """Append the feature rows that `start_scoring` has to skip, because a model input is missing."""
-    return run.append(stream_table(spark, feature_folder, FEATURES).where(~is_scorable()), output)
+def start_unscorable(spark: SparkSession, feature_folder: str, sink: Sink) -> StreamingQuery:
+    """Append the feature rows that `start_scoring` has to skip, as they lack a model input."""
+    return sink.append(stream_table(spark, feature_folder, FEATURES).where(~is_scorable()))
 
 
 def start_live_scoring(
-    spark: SparkSession, topic: Topic, model_folder: str, output: str, run: Run
+    spark: SparkSession, topic: Topic, model_folder: str, sink: Sink
 ) -> StreamingQuery:
     """Go from flow records to scored 10-minute windows in one stream, with no table in between."""
-    scored = DelayModel.load(spark, model_folder).score(finished_features(topic.stream(spark)))
-    return run.by_default(trigger=FEATURE_TRIGGER).append(scored, output)
+    model = DelayModel.load(spark, model_folder)
+    return sink.append(model.score(finished_features(topic.stream(spark))), FEATURE_TRIGGER)

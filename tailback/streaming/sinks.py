@@ -1,9 +1,9 @@
-"""Starting streams: checkpoint, trigger and sinks."""
+"""Starting streams: output, checkpoint and trigger."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -12,64 +12,70 @@ from tailback.session import default_settings
 CONSOLE = "console"
 AVAILABLE_NOW = "available-now"
 
-# For state that grows with the rows: RocksDB keeps it on disk instead of on the executors' heaps.
-STATE_ON_DISK = {
+# Defaults for every stream. They yield to whatever the session has chosen.
+STREAM_SETTINGS = {
+    # State grows with the number of points. RocksDB keeps it on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every input task merges its own readings into sessions, so a busy point shuffles few rows.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
 @dataclass(frozen=True)
-class Run:
-    """How a stream is run.
+class Sink:
+    """Where a stream writes, where it keeps its progress, and how often it runs.
 
-    `trigger` is an interval such as `"30 seconds"`, or `AVAILABLE_NOW` to process what is there and
-    stop; without one the job's own default applies. `tags` become constant columns of the output,
-    for example the number of the run or the release that wrote a row. `settings` are Spark settings
-    for this stream alone, and yield to those that the session has chosen.
+    A stream that is started again with the same `checkpoint` resumes where it stopped. `trigger` is
+    an interval such as `"30 seconds"`, or `AVAILABLE_NOW` to process what is there and stop;
+    without one the job's own default applies. `tags` become constant columns of appended rows, for
+    example the number of the run or the release that wrote them.
     """
 
+    path: str
     checkpoint: str
     trigger: str | None = None
     tags: Mapping[str, object] = field(default_factory=dict)
-    settings: Mapping[str, str] = field(default_factory=dict)
 
-    def by_default(self, trigger: str | None = None, settings: Mapping[str, str] | None = None) -> "Run":
-        """This run, with a job's defaults wherever the caller has made no choice."""
-        chosen = {**(settings or {}), **self.settings}
-        return replace(self, trigger=self.trigger or trigger, settings=chosen)
+    @classmethod
+    def once_under(cls, folder: str, **tags: object) -> "Sink":
+        """A sink with output and checkpoint in `folder`, which stops when it has caught up."""
+        return cls(f"{folder}/output", f"{folder}/checkpoint", AVAILABLE_NOW, tags)
 
-    def append(self, rows: DataFrame, output: str) -> StreamingQuery:
+    def append(self, rows: DataFrame, default_trigger: str | None = None) -> StreamingQuery:
         """Append rows to a Parquet folder, exactly once, or print them whole to `CONSOLE`."""
-        writer = self._writer(rows)
-        if output == CONSOLE:
-            return self._start(rows, writer.format("console").option("truncate", False))
-        return self._start(rows, writer.format("parquet").option("path", output))
-
-    def for_each_batch(self, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> StreamingQuery:
+        writer = rows.withColumns({name: F.lit(tag) for name, tag in self.tags.items()}).writeStream
+        if self.path == CONSOLE:
+            writer.format("console").option("truncate", False)
+        else:
+            writer.format("parquet").option("path", self.path)
+        return self._start(rows.sparkSession, writer, self.trigger or default_trigger)
+
+    def for_each_batch(
+        self, rows: DataFrame, write: Callable[[DataFrame, str], None]
+    ) -> StreamingQuery:
         """Hand every micro-batch to `write`, with a name that is the same if it is replayed."""
 
         def write_named(batch: DataFrame, number: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             write(batch, f"{stream_id}-{number}")
 
-        return self._start(rows, self._writer(rows).foreachBatch(write_named))
-
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        tagged = rows.withColumns({name: F.lit(value) for name, value in self.tags.items()})
-        writer = tagged.writeStream.option("checkpointLocation", self.checkpoint)
-        if self.trigger == AVAILABLE_NOW:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=self.trigger) if self.trigger else writer
+        writer = rows.writeStream.foreachBatch(write_named)
+        return self._start(rows.sparkSession, writer, self.trigger)
 
-    def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
-        spark = rows.sparkSession
+    def _start(
+        self, spark: SparkSession, writer: DataStreamWriter, trigger: str | None
+    ) -> StreamingQuery:
+        if trigger == AVAILABLE_NOW:
+            writer.trigger(availableNow=True)
+        elif trigger:
+            writer.trigger(processingTime=trigger)
         # State partitions are never coalesced, and each costs a file per batch: one per core.
         per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with default_settings(spark, per_core | dict(self.settings)):
-            return writer.start()
+        with default_settings(spark, STREAM_SETTINGS | per_core):
+            return writer.start(checkpointLocation=self.checkpoint)
 
 
 def await_all(streams: Sequence[StreamingQuery]) -> None:

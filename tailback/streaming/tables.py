@@ -4,71 +4,51 @@ The table itself is the state: each micro-batch is summarised on its own and mer
 store grows, and a row corrects its result however late it comes.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailback.features.windows import combined_features, ten_minute_features
-from tailback.functions.metrics import (
-    congestion_ratio,
-    delay_seconds,
-    has_sound_metrics,
-    weighted_mean,
-)
+from tailback.functions import metrics
+from tailback.functions.metrics import weighted_mean
 from tailback.functions.times import TEN_MINUTES, period_start
-from tailback.ingest.audits import by_feed
 from tailback.ingest.cleaning import to_readings
-from tailback.operators.groups import last_per_key
+from tailback.operators.groups import last_per_key, stacked
 from tailback.roads.geometry import parse_geometry, segments, with_flat_ends
 from tailback.roads.graph import SOURCE, TARGET
-from tailback.schemas import EVENT_ORDER, WINDOW_KEY
+from tailback.schemas import EVENT_ORDER, POINT_STATUS, RECORD_ID, WINDOW_KEY
 from tailback.sources.partitioned import PartitionedTable
 from tailback.sources.topics import Topic
-from tailback.streaming.runner import Run
+from tailback.streaming.sinks import Sink
 
-STATUS = ("currentSpeed", "congestion_ratio", "delay_seconds", "traffic_condition")
-POINT_BUCKETS = 8
 
+@dataclass(frozen=True)
+class RunningTotals:
+    """A table with one row of totals per key. `combined` are the aggregates that add such rows up.
 
-def add_batch(
-    table: PartitionedTable,
-    totals: DataFrame,
-    batch_name: str,
-    keys: Sequence[str],
-    combined: Mapping[str, Column],
-) -> None:
-    """Add one batch's totals per key to the table, using the `combined` aggregates.
-
-    Every stored row names the last batch that it includes, so a replay counts nothing twice.
+    Every stored row names the `last_batch` that it includes, so a replay counts nothing twice.
     """
-    is_new, last_batch = F.col("is_new"), F.col("last_batch")
-
-    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        pending = new.join(stored.where(last_batch == batch_name), list(keys), "left_anti")
-        parts = stored.withColumn("is_new", F.lit(False)).unionByName(
-            pending.withColumn("is_new", F.lit(True))
-        )
-        return parts.groupBy(*keys).agg(
-            *(aggregate.alias(name) for name, aggregate in combined.items()),
-            F.max_by(last_batch, is_new).alias("last_batch"),
-        )
-
-    table.merge(totals.withColumn("last_batch", F.lit(batch_name)), merge)
-
-
-def _start_totals(
-    rows: DataFrame,
-    run: Run,
-    table: PartitionedTable,
-    keys: Sequence[str],
-    summarise: Callable[[DataFrame], DataFrame],
-    combined: Mapping[str, Column],
-) -> StreamingQuery:
-    return run.for_each_batch(
-        rows, lambda batch, name: add_batch(table, summarise(batch), name, keys, combined)
-    )
+
+    table: PartitionedTable
+    keys: Sequence[str]
+    combined: Mapping[str, Column]
+
+    def add(self, parts: DataFrame, batch_name: str) -> None:
+        """Add a micro-batch of rows that look like totals, be it only of a single message."""
+        is_included = F.col("last_batch") == batch_name
+
+        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+            pending = new.join(stored.where(is_included), list(self.keys), "left_anti")
+            return self._added_up(stored.unionByName(pending), F.max_by("last_batch", is_included))
+
+        self.table.merge(self._added_up(parts, F.lit(batch_name)), merge)
+
+    def _added_up(self, parts: DataFrame, last_batch: Column) -> DataFrame:
+        totals = [aggregate.alias(name) for name, aggregate in self.combined.items()]
+        return parts.groupBy(*self.keys).agg(*totals, last_batch.alias("last_batch"))
 
 
 def keep_latest(path: str, readings: DataFrame) -> None:
@@ -77,77 +57,68 @@ def keep_latest(path: str, readings: DataFrame) -> None:
     def latest(rows: DataFrame) -> DataFrame:
         return last_per_key(rows, ["point"], EVENT_ORDER)
 
-    table = PartitionedTable.by_hash(path, ["point"], POINT_BUCKETS)
+    table = PartitionedTable.by_hash(path, ["point"])
     table.merge(latest(readings), lambda stored, new: latest(stored.unionByName(new)))
 
 
-def start_status_table(spark: SparkSession, topic: Topic, path: str, run: Run) -> StreamingQuery:
-    """Keep the current speed, delay and condition of every point."""
-    readings = to_readings(topic.stream(spark)).select("point", *EVENT_ORDER, *STATUS)
-    return run.for_each_batch(readings, lambda batch, _: keep_latest(path, batch))
+def start_status_table(spark: SparkSession, topic: Topic, sink: Sink) -> StreamingQuery:
+    """Keep the current speed, delay and condition of every point; see `schemas.POINT_STATUS`."""
+    readings = to_readings(topic.stream(spark)).select(*POINT_STATUS.names, *RECORD_ID)
+    return sink.for_each_batch(readings, lambda batch, _: keep_latest(sink.path, batch))
 
 
 def start_feature_upserts(
-    spark: SparkSession, topic: Topic, path: str, run: Run, run_number: int = 1
+    spark: SparkSession, topic: Topic, sink: Sink, run_number: int = 1
 ) -> StreamingQuery:
     """Keep the 10-minute features current, open windows included.
 
     `first_run` and `last_run` are the lowest and highest `run_number` that added to a window.
     """
-    this_run = dict.fromkeys(("first_run", "last_run"), F.lit(run_number))
-    return _start_totals(
-        to_readings(topic.stream(spark)),
-        run,
-        PartitionedTable.by_date(path),
-        WINDOW_KEY,
-        lambda batch: ten_minute_features(batch).withColumns(this_run),
-        combined_features() | {"first_run": F.min("first_run"), "last_run": F.max("last_run")},
-    )
+    runs = {"first_run": F.min("first_run"), "last_run": F.max("last_run")}
+    table = PartitionedTable.by_date(sink.path)
+    totals = RunningTotals(table, WINDOW_KEY, combined_features() | runs)
 
+    def upsert(readings: DataFrame, batch_name: str) -> None:
+        windows = ten_minute_features(readings)
+        totals.add(windows.withColumns(dict.fromkeys(runs, F.lit(run_number))), batch_name)
 
-def _start_combining(
-    units: DataFrame,
-    run: Run,
-    table: PartitionedTable,
-    keys: Sequence[str],
-    combined: Mapping[str, Column],
-) -> StreamingQuery:
-    """Keep totals of a stream whose rows already look like the totals of a single message."""
-    aggregates = [aggregate.alias(name) for name, aggregate in combined.items()]
-    return _start_totals(
-        units, run, table, keys, lambda batch: batch.groupBy(*keys).agg(*aggregates), combined
-    )
+    return sink.for_each_batch(to_readings(topic.stream(spark)), upsert)
 
 
 def start_topic_comparison(
-    spark: SparkSession, flow: Topic, graph: Topic, path: str, run: Run
+    spark: SparkSession, flow: Topic, graph: Topic, sink: Sink
 ) -> StreamingQuery:
-    """Keep both topics' message counts and mean speeds side by side, per point and window."""
+    """Keep both topics' counts and mean speeds side by side; see `schemas.TOPIC_COMPARISON`."""
     feeds = {"flow": to_readings(flow.stream(spark)), "graph": to_readings(graph.stream(spark))}
-    feed = F.col("feed")
-    units = by_feed(feeds).select(
+    is_flow, speed = F.col("feed") == "flow", F.col("currentSpeed")
+    messages = stacked("feed", feeds).select(
         "point",
         period_start("msg_time", TEN_MINUTES).alias("window_start"),
-        *((feed == name).cast("long").alias(f"{name}_messages") for name in feeds),
-        *(F.when(feed == name, F.col("currentSpeed")).alias(f"{name}_speed") for name in feeds),
+        is_flow.cast("long").alias("flow_messages"),
+        (~is_flow).cast("long").alias("graph_messages"),
+        F.when(is_flow, speed).alias("flow_speed"),
+        F.when(~is_flow, speed).alias("graph_speed"),
     )
-    silent = {name: F.sum(f"{name}_messages") == 0 for name in feeds}
+    in_flow, in_graph = F.sum("flow_messages"), F.sum("graph_messages")
     combined = {
-        **{f"{name}_messages": F.sum(f"{name}_messages") for name in feeds},
-        **{f"{name}_speed": weighted_mean(f"{name}_speed", f"{name}_messages") for name in feeds},
-        "seen_in": F.when(silent["graph"], "flow").when(silent["flow"], "graph").otherwise("both"),
+        "flow_messages": in_flow,
+        "graph_messages": in_graph,
+        "flow_speed": weighted_mean("flow_speed", "flow_messages"),
+        "graph_speed": weighted_mean("graph_speed", "graph_messages"),
+        "seen_in": F.when(in_graph == 0, "flow").when(in_flow == 0, "graph").otherwise("both"),
     }
-    return _start_combining(units, run, PartitionedTable.by_date(path), WINDOW_KEY, combined)
+    totals = RunningTotals(PartitionedTable.by_date(sink.path), WINDOW_KEY, combined)
+    return sink.for_each_batch(messages, totals.add)
 
 
-def start_segment_table(spark: SparkSession, topic: Topic, path: str, run: Run) -> StreamingQuery:
-    """Keep running congestion figures for every directed segment of the geometry topic."""
-    units = segments(
-        parse_geometry(topic.stream(spark)).where(has_sound_metrics()),
+def start_segment_table(spark: SparkSession, topic: Topic, sink: Sink) -> StreamingQuery:
+    """Keep running figures for every directed road segment; see `schemas.SEGMENT_STATISTICS`."""
+    observations = segments(
+        parse_geometry(topic.stream(spark)).where(metrics.has_sound_metrics()),
         F.lit(1).alias("observations"),
-        congestion_ratio().alias("mean_ratio"),
-        congestion_ratio().alias("min_ratio"),
-        delay_seconds().alias("max_delay"),
+        metrics.congestion_ratio().alias("mean_ratio"),
+        metrics.congestion_ratio().alias("min_ratio"),
+        metrics.delay_seconds().alias("max_delay"),
         F.col("msg_time").alias("first_seen"),
         F.col("msg_time").alias("last_seen"),
     )
@@ -159,5 +130,5 @@ def start_segment_table(spark: SparkSession, topic: Topic, path: str, run: Run)
         "first_seen": F.min("first_seen"),
         "last_seen": F.max("last_seen"),
     }
-    table = PartitionedTable.by_hash(path, SOURCE, POINT_BUCKETS)
-    return _start_combining(with_flat_ends(units), run, table, [*SOURCE, *TARGET], combined)
+    totals = RunningTotals(PartitionedTable.by_hash(sink.path, SOURCE), SOURCE + TARGET, combined)
+    return sink.for_each_batch(with_flat_ends(observations), totals.add)

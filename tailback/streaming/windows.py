@@ -11,17 +11,12 @@ from tailback.functions.conditions import reading_is_jammed
 from tailback.functions.times import TEN_MINUTES, interval
 from tailback.ingest.cleaning import to_readings
 from tailback.sources.topics import Topic
-from tailback.streaming.runner import Run
+from tailback.streaming.sinks import Sink
 
 # How long a finished window waits for late readings, in event time.
 LATE_WAIT = TEN_MINUTES
 FEATURE_TRIGGER = "30 seconds"
 
-# Every input task merges its own readings into sessions, so a busy point shuffles few rows.
-_MERGE_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
-
 
 def _waiting(readings: DataFrame, wait: timedelta) -> DataFrame:
     """The watermark comes after validation, so a rejected message cannot close a window."""
@@ -34,25 +29,23 @@ def finished_features(records: DataFrame, wait: timedelta = LATE_WAIT) -> DataFr
 
 
 def start_features(
-    spark: SparkSession, topic: Topic, output: str, run: Run, wait: timedelta = LATE_WAIT
+    spark: SparkSession, topic: Topic, sink: Sink, wait: timedelta = LATE_WAIT
 ) -> StreamingQuery:
     """Append finished 10-minute windows to the feature table. Readings for those come too late."""
-    features = finished_features(topic.stream(spark), wait)
-    return run.by_default(trigger=FEATURE_TRIGGER).append(features, output)
+    return sink.append(finished_features(topic.stream(spark), wait), FEATURE_TRIGGER)
 
 
 def start_sliding_features(
-    spark: SparkSession, topic: Topic, output: str, run: Run, wait: timedelta = LATE_WAIT
+    spark: SparkSession, topic: Topic, sink: Sink, wait: timedelta = LATE_WAIT
 ) -> StreamingQuery:
     """Append finished 30-minute windows, of which a new one starts every ten minutes."""
-    return run.append(sliding_features(_waiting(to_readings(topic.stream(spark)), wait)), output)
+    return sink.append(sliding_features(_waiting(to_readings(topic.stream(spark)), wait)))
 
 
 def start_jam_sessions(
     spark: SparkSession,
     topic: Topic,
-    output: str,
-    run: Run,
+    sink: Sink,
     gap: timedelta = TEN_MINUTES,
     wait: timedelta = LATE_WAIT,
 ) -> StreamingQuery:
@@ -65,5 +58,4 @@ def start_jam_sessions(
         F.min("congestion_ratio").alias("min_ratio"),
         F.max("delay_seconds").alias("max_delay"),
     )
-    merging_early = run.by_default(settings=_MERGE_BEFORE_SHUFFLE)
-    return merging_early.append(sessions.drop("session_window"), output)
+    return sink.append(sessions.drop("session_window"))
