@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions.documents import utf8_text
 from tailback.ingest import audits, cleaning, responses
-from tailback.ingest.messages import with_message_fields
+from tailback.ingest.messages import parse_messages, with_message_fields
 from tailback.operators.groups import stacked
 from tailback.schemas import FLOW_MESSAGE, GEOMETRY_MESSAGE, RECORD_ID
 from tailback.session import work_folder
@@ -45,6 +45,16 @@ def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.hourly_outcomes(polls)
 
 
+def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsing stream's rows as a batch, to work through an archived topic."""
+    return parse_messages(dataset.flow_topic(data_dir).read(spark))
+
+
+def clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning stream's rows as a batch, which needs no state for a backlog of any size."""
+    return cleaning.to_clean_messages(dataset.flow_topic(data_dir).read(spark))
+
+
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable flow message with its congestion ratio, delay and condition."""
     return cleaning.to_readings(dataset.flow_topic(data_dir).read(spark))

@@ -104,3 +104,22 @@ def condition_changes(conditions: DataFrame) -> DataFrame:
         .scan(previous_condition=previous(condition))
         .rows.where(~condition.eqNullSafe(F.col("previous_condition")))
     )
+
+
+def redundancy(readings: DataFrame) -> DataFrame:
+    """How often each point reports, against how often its speed, travel time or closure changes."""
+    traffic = F.struct("currentSpeed", "currentTravelTime", "roadClosure").alias("traffic")
+    in_order = Ordered.by(each_once(readings, "point", traffic), ["point"], EVENT_ORDER)
+    steps, changes = F.count("before"), F.count_if(F.col("traffic") != F.col("before"))
+    seconds = seconds_between(F.min("msg_time"), F.max("msg_time"))
+    return (
+        in_order.scan(before=previous(F.col("traffic")))
+        .rows.groupBy("point")
+        .agg(
+            F.count("*").alias("readings"),
+            changes.alias("changes"),
+            (1 - F.try_divide(changes, steps)).alias("unchanged_share"),
+            F.try_divide(seconds, steps).alias("seconds_per_reading"),
+            F.try_divide(seconds, changes).alias("seconds_per_change"),
+        )
+    )

@@ -54,3 +54,8 @@ def sudden_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pauses of over ten minutes in a point's readings, those still going on included."""
     return events.outages(clean_readings(spark, data_dir))
+
+
+def poll_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each point's readings that bring no news, to choose how often to poll it."""
+    return events.redundancy(clean_readings(spark, data_dir))

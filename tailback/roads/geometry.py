@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions import geo
+from tailback.functions.conditions import FEATURE_SCALE
 from tailback.functions.metrics import congestion_ratio, has_sound_metrics
+from tailback.ingest.cleaning import with_traffic_state
 from tailback.ingest.messages import with_message_fields
 from tailback.operators.groups import last_per_key
 from tailback.operators.ordered import Ordered, following, position, previous, total
@@ -34,12 +36,17 @@ def segments(messages: DataFrame, *carried: Column | str) -> DataFrame:
     )
 
 
-def latest_roads(messages: DataFrame) -> DataFrame:
-    """Each point's road from `src` to `dst`, as its latest message with sound metrics has it."""
+def latest_shapes(messages: DataFrame) -> DataFrame:
+    """Each point's latest shape that comes with sound metrics."""
     usable = shapes(messages).where(has_sound_metrics()).drop("confidence", "frc")
+    return last_per_key(usable, ["point"], EVENT_ORDER)
+
+
+def latest_roads(messages: DataFrame) -> DataFrame:
+    """Each point's road from `src` to `dst`, with the length and traffic of its latest shape."""
     path = F.col("coordinates")
     first, last = F.element_at(path, 1), F.element_at(path, -1)
-    return last_per_key(usable, ["point"], EVENT_ORDER).select(
+    return latest_shapes(messages).select(
         "point",
         "msg_time",
         geo.place(first["latitude"], first["longitude"]).alias("src"),
@@ -53,6 +60,21 @@ def latest_roads(messages: DataFrame) -> DataFrame:
     )
 
 
+def map_features(messages: DataFrame) -> DataFrame:
+    """Each point's latest shape as a GeoJSON `feature`, with its traffic as the properties."""
+    line = F.transform("coordinates", lambda place: F.array(place["longitude"], place["latitude"]))
+    traffic = F.struct("msg_time", "congestion_ratio", "delay_seconds", "traffic_condition")
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.col("point").alias("id"),
+        F.struct(F.lit("LineString").alias("type"), line.alias("coordinates")).alias("geometry"),
+        traffic.alias("properties"),
+    )
+    return with_traffic_state(latest_shapes(messages), FEATURE_SCALE).select(
+        "point", "traffic_condition", F.to_json(feature, {"timeZone": "UTC"}).alias("feature")
+    )
+
+
 def versions(messages: DataFrame) -> DataFrame:
     """Each point's successive geometries, with the time for which each was the current one."""
     path = F.col("coordinates")

@@ -72,6 +72,11 @@ def current_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry.with_flat_ends(latest_roads(spark, data_dir))
 
 
+def traffic_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each road's latest line and traffic as GeoJSON, to be drawn on a map."""
+    return geometry.map_features(geometry_messages(spark, data_dir))
+
+
 def geometry_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every geometry that a road has had, with its period of validity."""
     return geometry.versions(geometry_messages(spark, data_dir))
@@ -93,6 +98,11 @@ def congestion_spillback(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.spillback(stored_windows(spark, data_dir), latest_roads(spark, data_dir))
 
 
+def direction_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much slower one direction of a street is than the other, by hour of day."""
+    return traffic.by_direction(clean_readings(spark, data_dir), latest_roads(spark, data_dir))
+
+
 def snap_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest road coordinate within 250 m of every polled location."""
     return matching.snap(clean_readings(spark, data_dir), geometry_messages(spark, data_dir))

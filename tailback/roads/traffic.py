@@ -7,9 +7,12 @@ from tailback.features.table import with_next
 from tailback.functions import geo
 from tailback.functions.conditions import WINDOW_JAM_RATIO, window_is_closed, window_is_jammed
 from tailback.functions.metrics import comparable, weighted_mean
+from tailback.functions.times import hour_of_day
+from tailback.graphs.components import lower_end_first
 from tailback.ingest.cleaning import each_once
 from tailback.operators.lineage import materialize
 from tailback.operators.ordered import Ordered, last_known
+from tailback.roads.geometry import with_flat_ends
 from tailback.schemas import RECORD_ID, WINDOW_KEY
 
 
@@ -95,3 +98,34 @@ def spillback(windows: DataFrame, roads: DataFrame) -> DataFrame:
         .fillna(0)
         .withColumn("spillback_rate", F.try_divide("spillbacks", "exposures"))
     )
+
+
+def by_direction(readings: DataFrame, roads: DataFrame) -> DataFrame:
+    """The mean congestion ratio in both directions of each two-way street, by hour of day.
+
+    Forward is from `src` to `dst`. A negative `imbalance` means that it is the slower direction.
+    """
+    hourly = (
+        readings.where(~F.col("roadClosure"))
+        .groupBy("point", hour_of_day("msg_time").alias("hour_of_day"))
+        .agg(F.count("*").alias("count"), F.sum("congestion_ratio").alias("ratio_total"))
+    )
+
+    def count_and_ratio(counts: Column) -> tuple[Column, Column]:
+        count = F.sum(F.when(counts, F.col("count")))
+        return count, F.sum(F.when(counts, F.col("ratio_total"))) / count
+
+    forward_count, forward = count_and_ratio(F.col("src") < F.col("dst"))
+    backward_count, backward = count_and_ratio(F.col("src") > F.col("dst"))
+    return with_flat_ends(
+        hourly.join(roads.select("point", "src", "dst"), "point")
+        .groupBy(*lower_end_first(), "hour_of_day")
+        .agg(
+            forward_count.alias("forward_readings"),
+            backward_count.alias("backward_readings"),
+            forward.alias("forward_ratio"),
+            backward.alias("backward_ratio"),
+            (forward - backward).alias("imbalance"),
+        )
+        .where(F.col("imbalance").isNotNull())
+    )
