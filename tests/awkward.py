@@ -26,6 +26,7 @@ POINTS = [
     "",
     None,
 ]
+KEYS = ["k", "k", "K ", "", None]
 BROKEN = [None, "", "warming up", "{}", "[1]", f"[{message()}]", message()[:40], "null"]
 FAULTS = [
     *({name: value} for name in METRICS for value in (None, ABSENT)),
@@ -62,8 +63,9 @@ def _records(dice: random.Random, values: list, minutes: int) -> list[dict]:
     for n, value in enumerate(values):
         partition = dice.randrange(3)
         ends[partition] += dice.choice([1, 1, 1, 1, 2, 9, 40_000])
-        time = round(2 * minutes * n / len(values)) / 2 - dice.choice([0, 0, 0, 0, 0.5, 10, 25]) - 60
-        row = record(ends[partition], time, value, partition, dice.choice(["k", "k", "K ", "", None]))
+        lateness, key = dice.choice([0, 0, 0, 0, 0.5, 10, 25]), dice.choice(KEYS)
+        time = round(2 * minutes * n / len(values)) / 2 - lateness - 60
+        row = record(ends[partition], time, value, partition, key)
         rows += [row] * dice.choice([1, 1, 1, 1, 2, 3])
     return rows
 
@@ -84,7 +86,8 @@ def _paths(dice: random.Random) -> dict[str, list]:
     for row, column in ((r, c) for r in range(5) for c in range(5)):
         for up, right in ((0, 1), (1, 0)):
             path = [corner(row + up * part, column + right * part) for part in (0, 0.25, 0.5, 1)]
-            paths += dice.choice([[], [path], [path[::-1]], [path, path[::-1]], [path, path, path[1:]]])
+            back = path[::-1]
+            paths += dice.choice([[], [path], [back], [path, back], [path, path, path[1:]]])
     paths += [
         [(30.0, 30.0), (30.001, 30.0), (30.001, 30.001), (30.0, 30.0)],
         [corner(0, 0), corner(-1, 0), corner(-1, -1), corner(0, 0)],
@@ -99,7 +102,8 @@ def _paths(dice: random.Random) -> dict[str, list]:
 def _geometry(dice: random.Random) -> list[dict]:
     values = list(BROKEN)
     for point, path in _paths(dice).items():
-        odd = [path[::-1], path[:1], [], [path[0], None, *path[1:]], [*path, (None, 20.0)], path[:1] + path]
+        first, *rest = path
+        odd = [path[::-1], [first], [], [first, None, *rest], [*path, (None, 20.0)], [first, *path]]
         for _ in range(40 if point == BUSY else 3):
             name = dice.choice([point] * 8 + [f" {point} ", None])
             shape = dice.choice(odd) if dice.random() < 0.2 else path
@@ -111,15 +115,15 @@ def _geometry(dice: random.Random) -> list[dict]:
 
 def _responses(dice: random.Random) -> list[dict]:
     texts = [body(**_metrics(dice)) for _ in range(300)] + [*BROKEN, "<html>", body()[:60]] * 2
-    statuses = [200] * 8 + [203, 500, None]
+    statuses, points = [200] * 8 + [203, 500, None], [BUSY, " b ", "b"]
     return [
-        response(n, text, dice.choice(statuses), dice.choice([BUSY, " b ", "b"]), dice.randrange(200))
+        response(n, text, dice.choice(statuses), dice.choice(points), dice.randrange(200))
         for n, text in enumerate(texts)
     ]
 
 
 def _history(dice: random.Random) -> list[dict]:
-    """Two hours around midnight on nine days, with holes, reruns, stray starts and missing values."""
+    """Two hours around midnight on nine days, with holes, reruns, stray starts and nulls."""
     rows = []
     for point in [BUSY, "UNKNOWN", *(f"road {n}" for n in range(13))]:
         for minutes in (day * 1440 + m for day in range(-9, 0) for m in range(-60, 60, 10)):

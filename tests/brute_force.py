@@ -79,7 +79,8 @@ def betweenness(edges: list[tuple], vertices: Iterable) -> dict:
     routes = {}
     for start, known in cost.items():
         routes[start] = Counter({start: 1})
-        for src, dst, step in sorted((e for e in edges if e[0] in known), key=lambda e: known[e[0]]):
+        usable = [edge for edge in edges if edge[0] in known]
+        for src, dst, step in sorted(usable, key=lambda edge: known[edge[0]]):
             if known[src] + step == known[dst]:
                 routes[start][dst] += routes[start][src]
     trips = [(s, t) for s in cost for t in cost[s] if s != t]

@@ -10,9 +10,11 @@ from tests import awkward
 @pytest.fixture(scope="session")
 def spark():
     settings = RECOMMENDED_SETTINGS | {
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
+        # Hundreds of tiny jobs run sooner with small buffers and without the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=300m",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         # Small inputs must still be spread over partitions, or nothing would cross a slice border.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",

@@ -66,9 +66,18 @@ def response(number: int, text: str | None, status=200, point="a", minutes=0.0)
 
 
 def window(point="a", minutes=0.0, speed=30.0, **fields) -> dict:
-    delay = 60 * (40 / max(speed, 1) - 1)
-    values = (point, at(minutes), at(minutes + 10), speed, delay, speed / 40, speed + 2, speed - 2, 5, 0)
-    return dict(zip(FEATURES.names, values)) | fields
+    return {
+        "point": point,
+        "window_start": at(minutes),
+        "window_end": at(minutes + 10),
+        "avg_speed_10min": speed,
+        "avg_delay_10min": 60 * (40 / max(speed, 1) - 1),
+        "avg_congestion_10min": speed / 40,
+        "max_speed_10min": speed + 2,
+        "min_speed_10min": speed - 2,
+        "traffic_events_10min": 5,
+        "road_closure_flag": 0,
+    } | fields
 
 
 def table(rows: Iterable[dict], schema: StructType) -> pa.Table:

@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tailback.graphs import kernels
+from tailback.graphs.block_components import lowest_connected, strongly_connected
+from tailback.graphs.block_search import ALL_ORIGINS, Block, spread_demand, spread_labels
 from tests import brute_force
 
 SIZE = 9
@@ -21,9 +22,9 @@ def _ends(edges):
     return np.array([edge[0] for edge in edges]), np.array([edge[1] for edge in edges])
 
 
-def _block(edges) -> kernels.Block:
+def _block(edges) -> Block:
     rows = [{"src": a, "dst": b, "costs": [float(cost)], "parallel": 1.0} for a, b, cost in edges]
-    return kernels.Block(pa.Table.from_pylist(rows), 0, SIZE)
+    return Block(pa.Table.from_pylist(rows), 0, SIZE)
 
 
 def _from_every_vertex() -> pa.Table:
@@ -35,14 +36,14 @@ def _from_every_vertex() -> pa.Table:
 @given(graphs)
 def test_lowest_connected(edges):
     found = brute_force.components([edge[:2] for edge in edges] + [(v, v) for v in VERTICES])
-    roots = kernels.lowest_connected(*_ends(edges), SIZE)
+    roots = lowest_connected(*_ends(edges), SIZE)
     assert roots.tolist() == [min(found[v]) for v in VERTICES]
 
 
 @unhurried
 @given(graphs)
 def test_strongly_connected(edges):
-    roots = kernels.strongly_connected(*_ends(edges), SIZE)
+    roots = strongly_connected(*_ends(edges), SIZE)
     expected = brute_force.strong_components([edge[:2] for edge in edges], VERTICES)
     assert brute_force.groups(enumerate(roots)) == expected
     assert all(roots[v] in expected[v] for v in VERTICES)
@@ -51,7 +52,7 @@ def test_strongly_connected(edges):
 @unhurried
 @given(graphs, st.integers(0, 12))
 def test_labels_are_the_least_costs_within_the_limit(edges, limit):
-    found = pa.concat_tables(kernels.spread_labels(_block(edges), _from_every_vertex(), "all", limit))
+    found = pa.concat_tables(spread_labels(_block(edges), _from_every_vertex(), "all", limit))
     assert {(row["origin"], row["vertex"]): row["cost"] for row in found.to_pylist()} == {
         (origin, target): cost
         for origin in VERTICES
@@ -63,8 +64,8 @@ def test_labels_are_the_least_costs_within_the_limit(edges, limit):
 @unhurried
 @given(graphs)
 def test_demand_counts_the_trips_through_each_vertex(edges):
-    rows = pa.concat_tables(kernels.spread_demand(_block(edges), _from_every_vertex())).to_pylist()
-    through = {row["vertex"]: row["demand"] for row in rows if row["origin"] == kernels.ALL_ORIGINS}
+    rows = pa.concat_tables(spread_demand(_block(edges), _from_every_vertex())).to_pylist()
+    through = {row["vertex"]: row["demand"] for row in rows if row["origin"] == ALL_ORIGINS}
     trips = sum(row["demand"] for row in rows if row["origin"] == row["vertex"]) - SIZE
     shares = brute_force.betweenness(edges, VERTICES)
     assert through == pytest.approx({v: share * trips for v, share in shares.items() if share})

@@ -14,6 +14,8 @@ from tailback.statements import statement
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, run_sql
 
+HOURS = range(24)
+
 
 @cache
 def roads_of(data_dir: str) -> list[SimpleNamespace]:
@@ -97,7 +99,10 @@ def test_strong_components(spark, data_dir):
     found = brute_force.strong_components(pairs, road_ends(data_dir))
     crossings = [(found[src], found[dst]) for src, dst in pairs if found[src] != found[dst]]
     left, entered = zip(*crossings)
-    expected = [(*j, *min(area), len(area), area in entered, area in left) for j, area in found.items()]
+    expected = [
+        (*junction, *min(area), len(area), area in entered, area in left)
+        for junction, area in found.items()
+    ]
     assert_same_rows(queries.strong_components(spark, data_dir), expected)
 
 
@@ -124,7 +129,8 @@ def test_hub_travel_times(spark, data_dir):
         free = brute_force.least_costs(free_flowing(data_dir), a)
         now = brute_force.least_costs(open_now(data_dir), a)
         for b in set(hubs(data_dir)) - {a}:
-            expected.append((*a, *b, free.get(b), now.get(b), now[b] - free[b] if b in now else None))
+            lost = now[b] - free[b] if b in now else None
+            expected.append((*a, *b, free.get(b), now.get(b), lost))
     assert_same_rows(queries.hub_travel_times(spark, data_dir), expected)
 
 
@@ -132,7 +138,8 @@ def test_closure_detours(spark, data_dir):
     edges = [(src, dst, seconds * 10**6 + 1) for src, dst, seconds in open_now(data_dir)]
     expected = []
     for road in (road for road in roads_of(data_dir) if road.closed):
-        seconds, roads = divmod(brute_force.least_costs(edges, road.src).get(road.dst, 10**12), 10**6)
+        cost = brute_force.least_costs(edges, road.src).get(road.dst, 10**12)
+        seconds, roads = divmod(cost, 10**6)
         detour = (seconds, roads, seconds - road.freeFlowTravelTime)
         expected.append((road.point, *(detour if seconds <= 900 else [None] * 3)))
     assert_same_rows(queries.closure_detours(spark, data_dir), expected)
@@ -145,7 +152,8 @@ def test_jam_clusters(spark, data_dir):
     for road in jammed:
         jam = [other for other in jammed if other.src in areas[road.src]]
         delay = sum(r.currentTravelTime - r.freeFlowTravelTime for r in jam)
-        expected.append((road.point, min(r.point for r in jam), len(jam), sum(r.length_m for r in jam), delay))
+        length = sum(r.length_m for r in jam)
+        expected.append((road.point, min(r.point for r in jam), len(jam), length, delay))
     assert_same_rows(queries.jam_clusters(spark, data_dir), expected)
 
 
@@ -156,15 +164,15 @@ def _hourly_travel_times(data_dir: str) -> list[tuple]:
             delays[row["point"], row["hour_of_day"]].append(row["avg_delay_10min"])
     own = {key: fmean(values) for key, values in delays.items()}
     lost = []
-    for hour in range(24):
+    for hour in HOURS:
         known = [road for road in roads_of(data_dir) if (road.point, hour) in own]
         free_flow = sum(road.freeFlowTravelTime for road in known)
         lost.append(sum(own[road.point, hour] for road in known) / (free_flow or 1))
 
     def travel_time(road):
         base = road.freeFlowTravelTime
-        hourly = [max(1, base + own.get((road.point, h), base * lost[h])) for h in range(24)]
-        hourly = [min(hourly[(h + wait) % 24] + 3600 * wait for wait in range(24)) for h in range(24)]
+        hourly = [max(1, base + own.get((road.point, h), base * lost[h])) for h in HOURS]
+        hourly = [min(hourly[(h + wait) % 24] + 3600 * wait for wait in HOURS) for h in HOURS]
         return lambda time: np.interp(time, np.arange(1800, 86_400, 3600), hourly, period=86_400)
 
     return [(road.src, road.dst, travel_time(road)) for road in roads_of(data_dir)]
@@ -173,10 +181,11 @@ def _hourly_travel_times(data_dir: str) -> list[tuple]:
 def test_predicted_route_times(spark, data_dir):
     edges, expected = _hourly_travel_times(data_dir), []
     for a in hubs(data_dir):
-        arrivals = [brute_force.least_costs(edges, a, at=hour * 3600) for hour in range(24)]
+        arrivals = [brute_force.least_costs(edges, a, at=hour * 3600) for hour in HOURS]
         for b in set(hubs(data_dir)) - {a}:
             trips = [float(by[b] - h * 3600) if b in by else None for h, by in enumerate(arrivals)]
-            expected += [(*a, *b, h, trip, trip and trip - min(trips)) for h, trip in enumerate(trips)]
+            for hour, trip in enumerate(trips):
+                expected.append((*a, *b, hour, trip, trip and trip - min(trips)))
     result = rows_of(queries.predicted_route_times(spark, data_dir))
     assert result == [pytest.approx(row, abs=1e-6) for row in sorted(expected)]
 
@@ -184,7 +193,8 @@ def test_predicted_route_times(spark, data_dir):
 def test_zones_are_connected_large_enough_and_alike_inside(spark, data_dir):
     rows = queries.traffic_zones(spark, data_dir).collect()
     junctions = {(row.latitude, row.longitude): row for row in rows}
-    zone = brute_force.groups((j, (r.zone_latitude, r.zone_longitude)) for j, r in junctions.items())
+    names = {j: (row.zone_latitude, row.zone_longitude) for j, row in junctions.items()}
+    zone = brute_force.groups(names.items())
     pairs = [(road.src, road.dst) for road in roads_of(data_dir)]
     inside = [(a, b) for a, b in pairs if zone[a] == zone[b]]
     network = brute_force.components(pairs)

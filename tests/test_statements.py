@@ -5,24 +5,24 @@ import pytest
 from tailback.ingest.cleaning import DELIVERY_KEY
 from tailback.plans.catalog import all_queries
 from tailback.statements import statement
-from tailback.streaming.queries import ingest_clean_stream
 from tests.support import assert_one_of_each, assert_same_table, run_sql
 
 SAME_NAME = """
     poll_outcomes clean_readings rejected_messages message_field_audit offset_audit late_arrivals
     condition_rule_agreement road_class_conditions travel_time_reliability congestion_heatmap
-    closure_periods sudden_slowdowns feed_outages
+    closure_periods sudden_slowdowns feed_outages poll_redundancy
     window_features training_set feature_table_backfill feature_table_compaction feature_rollup
     time_of_day_profile congestion_episodes condition_transitions worst_points_daily
     speed_anomalies feature_gap_fill feature_drift
     road_messages road_preview road_coordinates road_vertices road_edges road_edges_per_message
     road_degrees road_graph_analysis bottleneck_report current_roads geometry_versions
     readings_with_road_length network_congestion_index congestion_spillback snap_points
-    overlapping_points
+    overlapping_points direction_imbalance
 """.split()
 
 STATEMENTS = {name: name for name in SAME_NAME} | {
     "inspect_feature_table": "feature_column_profile",
+    "parsed_messages": "parsed_flow_messages",
     "ingest_stream": "parsed_flow_messages",
     "dedup_stream_bounded": "distinct_flow_messages",
     "window_features_stream": "finished_window_features",
@@ -43,6 +43,7 @@ def test_query_equals_its_statement(spark, data_dir, query):
     assert_same_table(all_queries()[query](spark, data_dir).toArrow(), expected)
 
 
-def test_cleaned_stream_keeps_one_whole_message_per_delivery(spark, data_dir):
+@pytest.mark.parametrize("query", ["clean_messages", "ingest_clean_stream"])
+def test_cleaning_keeps_one_whole_message_per_delivery(spark, data_dir, query):
     allowed = run_sql(statement("valid_flow_messages"), data_dir)
-    assert_one_of_each(ingest_clean_stream(spark, data_dir).toArrow(), allowed, DELIVERY_KEY)
+    assert_one_of_each(all_queries()[query](spark, data_dir).toArrow(), allowed, DELIVERY_KEY)
