@@ -33,6 +33,23 @@ class _Fanout:
         return owner, self._by_tail[np.arange(len(owner)) + shift[owner]]
 
 
+def _accept(
+    best: np.ndarray, total: np.ndarray, cell: np.ndarray, cost: np.ndarray, routes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Enter the offers that lower a cell's `best` cost or add to its `total` of cheapest routes.
+
+    Returns the cells that changed, and the routes that each of them gained.
+    """
+    is_cheaper = cost < best[cell]
+    total[cell[is_cheaper]] = 0
+    np.minimum.at(best, cell, cost)
+    accepted = (cost == best[cell]) & (is_cheaper | (routes > 0))
+    changed, same_cell = np.unique(cell[accepted], return_inverse=True)
+    gained = np.bincount(same_cell, routes[accepted])
+    total[changed] += gained
+    return changed, gained
+
+
 class Block:
     """The edges among `width` consecutive vertices. A row without `dst` marks a way out."""
 
@@ -70,28 +87,28 @@ class Block:
     def search(
         self, origins: int, cell: np.ndarray, labels: pa.Table, limit: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The least cost of every cell from the labelled ones, and the routes that achieve it."""
+        """The least cost of every cell from the labelled ones, and the routes that achieve it.
+
+        Each pass takes the nearer half of the pending offers. That is close enough to Dijkstra's
+        order that few cells are corrected later, and leaves enough for one pass over arrays.
+        """
         best, total = np.full(origins * self.width, np.inf), np.zeros(origins * self.width)
         cost, routes = labels["cost"].to_numpy(), labels["routes"].to_numpy()
-        while len(cell):
-            # An offer matters if it is cheaper than what is known, or adds routes of equal cost.
-            known = best[cell]
-            matters = (cost <= limit) & ((cost < known) | ((cost == known) & (routes > 0)))
-            total[cell[matters & (cost < known)]] = 0
-            cell, cost, routes = cell[matters], cost[matters], routes[matters]
-
-            # Each cell takes its cheapest offers.
-            np.minimum.at(best, cell, cost)
-            cheapest = routes * (cost == best[cell])
-            cell, same_cell = np.unique(cell, return_inverse=True)
-            gained = np.bincount(same_cell, cheapest)
-            total[cell] += gained
-
-            # It then makes offers along its edges.
-            owner, edge = self.fanout(cell % self.width)
-            cost = self.arrival(edge, best[cell][owner])
-            routes = gained[owner] * self.parallel[edge]
-            cell = cell[owner] + self.dst[edge] - self.src[edge]
+        entered_at = np.full(origins, np.inf)
+        np.minimum.at(entered_at, cell // self.width, cost)
+        pending = np.isfinite(cost) & (cost <= limit)
+        while pending.any():
+            cell, cost, routes = cell[pending], cost[pending], routes[pending]
+            distance = cost - entered_at[cell // self.width]
+            due = distance <= np.median(distance)
+            changed, gained = _accept(best, total, cell[due], cost[due], routes[due])
+
+            owner, edge = self.fanout(changed % self.width)
+            tail = changed[owner]
+            cell = np.concatenate([cell[~due], tail + self.dst[edge] - self.src[edge]])
+            cost = np.concatenate([cost[~due], self.arrival(edge, best[tail])])
+            routes = np.concatenate([routes[~due], gained[owner] * self.parallel[edge]])
+            pending = cost <= np.minimum(best[cell], limit)
         return best, total
 
     def pull_back(self, best: np.ndarray, own: np.ndarray, onward: np.ndarray) -> None:

@@ -74,11 +74,14 @@ def _sampled_origins(edges: DataFrame, samples: int) -> DataFrame:
     sized = with_group_totals(
         connected_components(edges), ["component"], ["vertex"], size=(F.sum, F.lit(1))
     )
-    sized, found = materialize_measured(sized, total=F.sum("size"), vertices=F.count("*"))
-    if found["vertices"] <= samples:
-        return sized.select(F.col("vertex").alias("origin"), F.lit(1.0).alias("weight"))
+    with_a_way_out = edges.select(F.col("src").alias("vertex")).distinct()
+    candidates, found = materialize_measured(
+        sized.join(with_a_way_out, "vertex"), total=F.sum("size"), count=F.count("*")
+    )
+    if found["count"] <= samples:
+        return candidates.select(F.col("vertex").alias("origin"), F.lit(1.0).alias("weight"))
     chance = F.least(F.col("size") * (samples / found["total"]), F.lit(1.0))
-    chosen = sized.where((F.col("vertex") + 1) * _GOLDEN_RATIO % 1 < chance)
+    chosen = candidates.where((F.col("vertex") + 1) * _GOLDEN_RATIO % 1 < chance)
     return chosen.select(F.col("vertex").alias("origin"), (1 / chance).alias("weight"))
 
 

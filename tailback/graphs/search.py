@@ -22,7 +22,8 @@ from tailback.operators.lineage import materialize, materialize_measured
 # Tasks receive the module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(block_search)
 
-BLOCK_VERTICES = 50_000
+# A block of a road network then has about a million edges, and a task needs some 200 MB for it.
+BLOCK_VERTICES = 400_000
 MOST_LANES = 8
 
 _CELL = ["origin", "vertex"]

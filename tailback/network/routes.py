@@ -15,6 +15,8 @@ from tailback.sources.tables import small_table
 
 HUBS = 10
 
+# A detour stays near its road, so a search need not set out on a block of the full size.
+_DETOUR_BLOCK = 50_000
 _HOUR_SECONDS = HOUR.total_seconds()
 _PLACE = "struct<latitude: double, longitude: double>"
 
@@ -90,7 +92,9 @@ def detours(network: RoadNetwork, limit_seconds: int = 900) -> DataFrame:
     # One cost orders routes by seconds and then by roads, since a road takes at least a second.
     scale = limit_seconds + 1
     edges = cheapest_edges(network.open_roads, F.col("currentTravelTime").cast("long") * scale + 1)
-    graph = BlockGraph.of(edges, network.size, many_origins=True, limit=scale**2 - 1)
+    graph = BlockGraph.of(
+        edges, network.size, many_origins=True, limit=scale**2 - 1, block_vertices=_DETOUR_BLOCK
+    )
     closed = network.roads.where("closed").withColumnsRenamed({"src": "origin", "dst": "vertex"})
     seconds = F.floor(F.col("cost") / scale)
     return graph.costs_to(separate_origins(closed), closed).select(

@@ -7,6 +7,7 @@ from tailback.features.windows import ten_minute_features
 from tailback.ingest.cleaning import to_readings, to_rejects
 from tailback.ingest.responses import publish, read_responses
 from tailback.models import delay, evaluation
+from tailback.models.delay import DelayModel
 from tailback.roads import report
 from tailback.schemas import FEATURES, RECORD_ID, WINDOW_KEY
 from tailback.settings import Settings
@@ -67,6 +68,6 @@ def chain(spark: SparkSession, settings: Settings) -> DataFrame:
     publish(responses, settings.flow(), f"{settings.quarantine}/flow_responses")
     windows = _windows_in_topic(spark, settings)
     PartitionedTable.by_date(settings.features).merge(windows, replacing(WINDOW_KEY))
-    train(spark, settings)
-    features = read_table(spark, settings.features, FEATURES).where(delay.is_scorable())
-    return delay.DelayModel.load(spark, settings.model).score(features)
+    features = read_table(spark, settings.features, FEATURES)
+    DelayModel.fit(table.training_rows(features), settings.boosting).save(spark, settings.model)
+    return DelayModel.load(spark, settings.model).score(features.where(delay.is_scorable()))
