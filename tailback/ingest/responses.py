@@ -21,6 +21,7 @@ HTTP_OK = 200
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
+    """The log of polls."""
     return spread_small(read_table(spark, path, RESPONSE), ["response_id"])
 
 
@@ -32,7 +33,7 @@ def _with_readable(responses: DataFrame) -> DataFrame:
     return responses.select("*", evaluated_once(F.struct(is_json(F.col("body")).alias("readable"))))
 
 
-def _with_metrics(responses: DataFrame, geometry: bool) -> DataFrame:
+def with_metrics(responses: DataFrame, geometry: bool = False) -> DataFrame:
     """Add the body's metrics, null where they are absent or of another JSON type."""
     body = F.from_json("body", GEOMETRY_BODY if geometry else FLOW_BODY, STANDARD_JSON)
     text_only = F.when(F.schema_of_variant("frc") == "STRING", F.col("frc").cast("string"))
@@ -46,7 +47,7 @@ def to_messages(responses: DataFrame, geometry: bool = False) -> DataFrame:
     Missing metrics get their defaults. With `geometry`, the message also lists the coordinates.
     """
     readable = _with_readable(responses.where(_answered())).where("readable")
-    fields = _with_metrics(readable, geometry).fillna(METRIC_DEFAULTS)
+    fields = with_metrics(readable, geometry).fillna(METRIC_DEFAULTS)
     if geometry:
         fields = fields.withColumn("coordinates", F.coalesce("coordinates.coordinate", F.array()))
     message = F.struct(*(GEOMETRY_MESSAGE if geometry else FLOW_MESSAGE).names)
@@ -82,7 +83,7 @@ def hourly_outcomes(responses: DataFrame) -> DataFrame:
     outcome = F.coalesce(*(F.when(applies, name) for name, applies in outcomes.items()))
     counts = [F.count_if(F.col("outcome") == name).alias(name) for name in outcomes]
     return (
-        _with_metrics(_with_readable(responses), geometry=False)
+        with_metrics(_with_readable(responses))
         .withColumn("outcome", outcome)
         .groupBy("point", period_start("polled_at", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("polls"), *counts)

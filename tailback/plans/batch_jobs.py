@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tailback.features import table
 from tailback.features.windows import ten_minute_features
 from tailback.ingest.cleaning import to_readings, to_rejects
-from tailback.ingest.responses import publish, read_responses
+from tailback.ingest.polling import poll, read_points
+from tailback.ingest.responses import publish, read_responses, with_metrics
 from tailback.models import delay, evaluation
 from tailback.models.delay import DelayModel
 from tailback.roads import report
@@ -19,6 +20,11 @@ def _windows_in_topic(spark: SparkSession, settings: Settings) -> DataFrame:
     return ten_minute_features(to_readings(settings.flow().read(spark)))
 
 
+def probe(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Check the road-flow service's address and key by asking about one listed point."""
+    return with_metrics(poll(read_points(spark, settings.points).limit(1), settings.service()))
+
+
 def quarantine(spark: SparkSession, settings: Settings) -> None:
     """Set aside the flow records that validation drops, each with its reason."""
     rejects = to_rejects(settings.flow().read(spark))

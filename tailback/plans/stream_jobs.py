@@ -4,13 +4,20 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tailback.features.table import read_checked
+from tailback.ingest.polling import read_points
 from tailback.settings import Settings
 from tailback.streaming import alerts, ingest, scoring, tables, windows
-from tailback.streaming.publishing import start_publishing
+from tailback.streaming.publishing import start_polling, start_publishing
 
 Streams = list[StreamingQuery]
 
 
+def poll(spark: SparkSession, settings: Settings) -> Streams:
+    """Ask the road-flow service about every listed point, and log the responses."""
+    points, log = read_points(spark, settings.points), settings.sink("poll", settings.responses)
+    return [start_polling(spark, points, settings.service(), log)]
+
+
 def publish_flow(spark: SparkSession, settings: Settings) -> Streams:
     """Publish logged responses to the flow topic, and quarantine unreadable ones."""
     rejects = settings.quarantine_sink("flow_responses")

@@ -49,14 +49,9 @@ COORDINATES = ArrayType(struct_of(latitude=DoubleType(), longitude=DoubleType())
 FLOW_MESSAGE = struct_of(struct_of(point=StringType()), METRICS)
 GEOMETRY_MESSAGE = struct_of(FLOW_MESSAGE, coordinates=COORDINATES)
 
-# One poll of the road-flow service.
-RESPONSE = struct_of(
-    response_id=LongType(),
-    point=StringType(),
-    polled_at=TimestampType(),
-    status_code=IntegerType(),
-    body=StringType(),
-)
+# One poll of the road-flow service: how it went, and its row in the log.
+ANSWER = struct_of(polled_at=TimestampType(), status_code=IntegerType(), body=StringType())
+RESPONSE = struct_of(struct_of(response_id=LongType(), point=StringType()), ANSWER)
 
 # The road class is read as a variant, because a string field would accept a number as its text.
 _SEGMENT = struct_of(METRICS, frc=VariantType())

@@ -1,10 +1,13 @@
 """One set of settings for all jobs of a deployment."""
 
+import os
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 from pathlib import Path
+from string import Template
 
+from tailback.ingest.polling import HttpService
 from tailback.models.delay import Boosting
 from tailback.sources.topics import Topic, topic_at
 from tailback.streaming.sinks import Sink
@@ -19,6 +22,7 @@ class Settings:
     """
 
     home: str
+    points: str = ""
     responses: str = ""
     flow_topic: str = ""
     geometry_topic: str = ""
@@ -27,6 +31,7 @@ class Settings:
     model: str = ""
     quarantine: str = ""
     checkpoints: str = ""
+    service_url: str | None = field(default=None, repr=False)
     trigger: str | None = None
     clean_from_earliest: bool = False
     boosting: Boosting = Boosting()
@@ -51,6 +56,10 @@ class Settings:
         boosting = Boosting(**values.pop("boosting", {}))
         return cls(**values, boosting=boosting)
 
+    def service(self) -> HttpService:
+        """The road-flow service. `$NAME` in its address is taken from the environment."""
+        return HttpService(Template(self.service_url or "").substitute(os.environ))
+
     def flow(self) -> Topic:
         """The topic of speeds and travel times."""
         return topic_at(self.flow_topic, self.kafka)

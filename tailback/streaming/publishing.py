@@ -1,14 +1,34 @@
-"""Publishing responses continuously, as pollers add them to their log."""
+"""Filling the topics: one stream polls the service into a log, and others publish that log."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tailback.ingest.polling import Service, poll
 from tailback.ingest.responses import publish
+from tailback.operators.ordered import numbered
 from tailback.schemas import RESPONSE
 from tailback.sources.tables import stream_table
 from tailback.sources.topics import Topic
 from tailback.streaming.sinks import Sink
 
+POLL_TRIGGER = "10 seconds"
+
+
+def start_polling(
+    spark: SparkSession, points: DataFrame, service: Service, log: Sink
+) -> StreamingQuery:
+    """Ask `service` about every `point` at each trigger, and append all outcomes to the log."""
+    listed, count = numbered(points.select("point").distinct(), ["point"], "index")
+    if count == 0:
+        raise ValueError("There are no points to poll.")
+    # This source counts on across batches and restarts, which gives every poll an id of its own.
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", count).load()
+    tick = F.col("value")
+    due = ticks.select(tick.alias("response_id"), (tick % count).alias("index"))
+    responses = poll(due.join(listed, "index"), service)
+    return log.append(responses.select(*RESPONSE.names), POLL_TRIGGER)
+
 
 def start_publishing(
     spark: SparkSession, log: str, topic: Topic, quarantine: Sink, geometry: bool = False

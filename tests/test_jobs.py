@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from tailback.cli import main
+from tailback.ingest.cleaning import to_readings
 from tailback.models.delay import PREDICTION, Boosting
 from tailback.plans import catalog, stream_jobs
 from tailback.schemas import RESPONSE
@@ -29,10 +30,13 @@ def home(spark, tmp_path, monkeypatch) -> Path:
     return tmp_path
 
 
-def test_the_example_settings_load():
+def test_the_example_settings_load(monkeypatch):
+    # The key is made up for the test.
+    monkeypatch.setenv("FLOW_SERVICE_KEY", "made-up")
     settings = Settings.load(str(Path(__file__).parents[1] / "tailback.example.toml"))
     assert settings.flow() == KafkaTopic("broker:9092", "flow", {"minPartitions": "2000"})
     assert settings.model == "hdfs:///traffic/model" and settings.boosting == Boosting()
+    assert settings.service().url.endswith("?key=made-up&point={point}")
     assert settings.sink("predict").path == "console"
     assert settings.sink("parse").checkpoint == "hdfs:///traffic/checkpoints/parse"
 
@@ -63,7 +67,7 @@ def test_the_jobs_of_a_deployment_feed_one_another(spark, home, capsys):
         main([stream, settings, "--once"])
     for job in ("train", "quarantine", "inspect", "compact", "backfill", "graph"):
         main([job, settings])
-    for stream in sorted(catalog.public_functions(stream_jobs).keys() - first):
+    for stream in sorted(catalog.public_functions(stream_jobs).keys() - {"poll", *first}):
         main([stream, settings, "--once"])
         assert (home / "outputs" / stream).is_dir()
 
@@ -78,6 +82,22 @@ def test_the_jobs_of_a_deployment_feed_one_another(spark, home, capsys):
     assert "1.500000,2.500000 | Congestion Ratio: 0.250 | Delay: 180" in capsys.readouterr().out
 
 
+def test_the_listed_points_are_probed_polled_and_published(spark, home, monkeypatch, capsys):
+    answer = 200, body(currentSpeed=12.5)
+    monkeypatch.setattr(Settings, "service", lambda _: lambda point: answer)
+    (home / "points").write_text("1.0,2.0\n\n3.0,4.0\n")
+    settings = home / "settings.toml"
+    settings.write_text(f'home = "{home}"\nresponses = "{home}/log"\n')
+
+    main(["probe", str(settings)])
+    main(["poll", str(settings), "--once"])
+    main(["publish_flow", str(settings), "--once"])
+
+    assert "|12.5 " in capsys.readouterr().out
+    readings = to_readings(Settings.load(str(settings)).flow().read(spark))
+    assert rows_of(readings, "point", "currentSpeed") == [("1.0,2.0", 12.5), ("3.0,4.0", 12.5)]
+
+
 def test_a_rerun_of_the_chain_doubles_nothing(spark, home):
     for output in ("first", "second"):
         main(["chain", str(home / "settings.toml"), "--output", str(home / output)])
