@@ -43,7 +43,7 @@ def _finishing_order(successors: list[list[int]]) -> list[int]:
 
 
 def strongly_connected(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
-    """One vertex out of the strong component of every vertex, by Kosaraju's two searches."""
+    """The lowest vertex in the strong component of every vertex, by Kosaraju's two searches."""
     predecessors, root = _adjacency(dst, src, size), [None] * size
     for start in reversed(_finishing_order(_adjacency(src, dst, size))):
         pending = [start]
@@ -52,7 +52,9 @@ def strongly_connected(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarra
             if root[vertex] is None:
                 root[vertex] = start
                 pending.extend(predecessors[vertex])
-    return np.array(root)
+    # Which member was found first depends on the order of the edges, and a retry may change that.
+    _, lowest, component = np.unique(root, return_index=True, return_inverse=True)
+    return lowest[component]
 
 
 def _ranks(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

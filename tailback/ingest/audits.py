@@ -54,13 +54,13 @@ def field_usage(records: DataFrame, schema: StructType) -> DataFrame:
 
 
 def offset_continuity(records: DataFrame) -> DataFrame:
-    """Redeliveries and gaps in the offsets of each partition."""
-    offsets = records.groupBy(*RECORD_ID).agg(F.count("*").alias("copies"))
-    in_order = Ordered.by_serial(offsets, ["msg_partition"], "msg_offset")
+    """Redeliveries and gaps in the offsets of each partition of each `feed`."""
+    offsets = records.groupBy("feed", *RECORD_ID).agg(F.count("*").alias("copies"))
+    in_order = Ordered.by_serial(offsets, ["feed", "msg_partition"], "msg_offset")
     skipped = F.coalesce(F.col("msg_offset") - F.col("before") - 1, F.lit(0))
     return (
         in_order.scan(before=previous(F.col("msg_offset")))
-        .rows.groupBy("msg_partition")
+        .rows.groupBy("feed", "msg_partition")
         .agg(
             F.sum("copies").alias("deliveries"),
             F.count("*").alias("records"),

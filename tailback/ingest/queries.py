@@ -84,9 +84,9 @@ def message_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost and redelivered records in every partition of both topics."""
-    flow = audits.offset_continuity(dataset.flow_topic(data_dir).read(spark))
-    graph = audits.offset_continuity(dataset.geometry_topic(data_dir).read(spark))
-    return stacked("feed", {"flow": flow, "graph": graph})
+    flow = dataset.flow_topic(data_dir).read(spark)
+    graph = dataset.geometry_topic(data_dir).read(spark)
+    return audits.offset_continuity(stacked("feed", {"flow": flow, "graph": graph}))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

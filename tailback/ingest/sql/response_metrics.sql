@@ -1,6 +1,11 @@
 WITH documents AS (
-    SELECT *, TRY_CAST(body AS JSON) IS NOT NULL AS readable,
-           json_extract(TRY_CAST(body AS JSON), '$.flowSegmentData') AS doc
+    SELECT
+        *,
+        -- DuckDB accepts NaN and Infinity outside of strings; standard JSON does not.
+        TRY_CAST(body AS JSON) IS NOT NULL AND NOT regexp_matches(
+            regexp_replace(body, '"(\\.|[^"\\])*"', '', 'g'), 'NaN|Infinity'
+        ) AS readable,
+        json_extract(TRY_CAST(body AS JSON), '$.flowSegmentData') AS doc
     FROM flow_responses
 )
 SELECT

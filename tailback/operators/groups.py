@@ -12,21 +12,21 @@ SALTS = 1024
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*order)).alias("_row"))
+    order_first = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*order_first)).alias("_row"))
     return picked.select(*keys, "_row.*").select(*rows.columns)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The lowest row of each key. Every input task sends on one row per key."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, F.min)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The highest row of each key. Every input task sends on one row per key."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, F.max)
 
 
 def with_group_totals(

@@ -4,6 +4,8 @@ It is a directed multigraph: a segment seen at two different speeds is two edges
 as they are, and a missing coordinate or figure counts as 0.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ def observations(messages: DataFrame) -> DataFrame:
 
 
 def without_coordinates(observed: DataFrame) -> DataFrame:
+    """The observations with `num_coordinates` in the place of their lists."""
     return observed.withColumn("num_coordinates", F.size("coordinates")).drop("coordinates")
 
 
@@ -38,13 +41,18 @@ def coordinates(observed: DataFrame) -> DataFrame:
     return entries.select(*RECORD_ID, "idx", *OBSERVATION, *geo.place_columns("entry"))
 
 
-def _vertex(entry: str, names: tuple[str, str]) -> list[Column]:
-    return [F.zeroifnull(F.col(entry)[axis]).alias(name) for axis, name in zip(VERTEX, names)]
+def _vertex(entry: Column, names: tuple[str, str]) -> list[Column]:
+    return [F.zeroifnull(entry[axis] + 0.0).alias(name) for axis, name in zip(VERTEX, names)]
+
+
+def _ends(step: Column) -> Column:
+    return F.struct(*_vertex(step["src"], SOURCE), *_vertex(step["dst"], TARGET))
 
 
 def vertices(observed: DataFrame) -> DataFrame:
+    """Each distinct coordinate once."""
     entries = observed.select(F.explode("coordinates").alias("entry"))
-    return entries.select(*_vertex("entry", VERTEX)).distinct()
+    return entries.select(*_vertex(F.col("entry"), VERTEX)).distinct()
 
 
 def with_vertex_ids(distinct_vertices: DataFrame) -> DataFrame:
@@ -63,11 +71,25 @@ def _weighted_paths(observed: DataFrame) -> DataFrame:
     )
 
 
+def _with_zeros(edges: DataFrame) -> DataFrame:
+    """Missing figures become 0. `fillna` would also replace a ratio that is NaN."""
+    return edges.withColumns({name: F.zeroifnull(name) for name in FIGURES})
+
+
+def _edges_of_messages(observed: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+    steps = F.transform(geo.steps(F.col("coordinates")), _ends)
+    edges = _weighted_paths(observed).withColumn("ends", choose(steps))
+    return _with_zeros(edges.select("point", "ends.*", *FIGURES))
+
+
 def edges_within_messages(observed: DataFrame) -> DataFrame:
     """Distinct edges between consecutive coordinates of one message. This needs no join."""
-    steps = _weighted_paths(observed).select("*", F.inline(geo.steps(F.col("coordinates"))))
-    edges = steps.select("point", *_vertex("src", SOURCE), *_vertex("dst", TARGET), *FIGURES)
-    return edges.fillna(0, FIGURES).distinct()
+    return _edges_of_messages(observed, F.explode).distinct()
+
+
+def lowest_edges(observed: DataFrame) -> DataFrame:
+    """The edge with the lowest ends in each message, whose other edges have the same figures."""
+    return _edges_of_messages(observed, F.array_min)
 
 
 def edges_by_position(observed: DataFrame) -> DataFrame:
@@ -78,12 +100,12 @@ def edges_by_position(observed: DataFrame) -> DataFrame:
     become 0 last, so an edge with a missing figure stays apart from one that measured 0.
     """
     entries = _weighted_paths(observed).select("*", F.posexplode("coordinates").alias("idx", "at"))
-    sources = entries.select("point", "idx", *_vertex("at", SOURCE), *FIGURES)
+    sources = entries.select("point", "idx", *_vertex(F.col("at"), SOURCE), *FIGURES)
     targets = entries.where(F.col("idx") > 0).select(
-        "point", (F.col("idx") - 1).alias("idx"), *_vertex("at", TARGET)
+        "point", (F.col("idx") - 1).alias("idx"), *_vertex(F.col("at"), TARGET)
     )
     edges = sources.join(targets.distinct(), ["point", "idx"]).select(*EDGE)
-    return edges.distinct().fillna(0, FIGURES)
+    return _with_zeros(edges.distinct())
 
 
 def edge_ends(edges: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def road_graph_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bottleneck_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten slowest and the ten most delayed roads on which traffic moves, with report lines."""
-    return report.worst_roads(road_edges_per_message(spark, data_dir))
+    return report.worst_roads(graph.lowest_edges(_observations(spark, data_dir)))
 
 
 def current_roads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,7 @@ def _records(dice: random.Random, values: list, minutes: int) -> list[dict]:
 
 def _flow(dice: random.Random) -> list[dict]:
     values = [message(dice.choice(POINTS), **_metrics(dice)) for _ in range(900)] + BROKEN
+    values += [message(f"road {n % 20}", **_metrics(dice)) for n in range(200)]
     dice.shuffle(values)
     return _records(dice, values, 300)
 

@@ -45,8 +45,7 @@ def test_lowest_connected(edges):
 def test_strongly_connected(edges):
     roots = strongly_connected(*_ends(edges), SIZE)
     expected = brute_force.strong_components([edge[:2] for edge in edges], VERTICES)
-    assert brute_force.groups(enumerate(roots)) == expected
-    assert all(roots[v] in expected[v] for v in VERTICES)
+    assert roots.tolist() == [min(expected[v]) for v in VERTICES]
 
 
 @unhurried
