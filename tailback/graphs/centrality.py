@@ -14,11 +14,12 @@ from tailback.operators.groups import with_group_totals
 from tailback.operators.lineage import materialize, materialize_measured
 
 _STEPS_PER_CHECKPOINT = 5
+_HUB_DEGREE = 1_000_000
 _GOLDEN_RATIO = (1 + 5**0.5) / 2
 _DEMAND = pa.schema({"origin": "int64", "vertex": "int64", "demand": "double"})
 
 
-def _walks(vertices: DataFrame, links: DataFrame, steps: int) -> DataFrame:
+def _walks(vertices: DataFrame, links: DataFrame, steps: int, per_checkpoint: int) -> DataFrame:
     """The `mass` at each `vertex` after each `step`, when every vertex starts with a mass of 1.
 
     A step passes the `share` of each link on. It ends partitioned as the next one needs, and steps
@@ -33,7 +34,7 @@ def _walks(vertices: DataFrame, links: DataFrame, steps: int) -> DataFrame:
             .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"), F.lit(step).alias("step"))
         )
         recent.append(walk)
-        if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+        if step % per_checkpoint == 0 or step == steps:
             stored.append(materialize(reduce(DataFrame.union, recent)))
             walk, recent = stored[-1].where(F.col("step") == step), []
     return reduce(DataFrame.union, stored)
@@ -47,10 +48,15 @@ def pagerank(edges: DataFrame, size: int, iterations: int = 20, damping: float =
     those amounts, so no iteration has to wait for a total over the whole graph.
     """
     vertices = edges.sparkSession.range(size).toDF("vertex")
-    degrees = materialize(edges.groupBy("src").count().toDF("vertex", "out_degree"))
+    degrees, found = materialize_measured(
+        edges.groupBy("src").count().toDF("vertex", "out_degree"),
+        hubs=F.count_if(F.col("out_degree") > _HUB_DEGREE),
+    )
     parallel = edges.groupBy("src", "dst").count().join(degrees.toDF("src", "out_degree"), "src")
     share = (damping * F.col("count") / F.col("out_degree")).alias("share")
-    walks = _walks(vertices, materialize(parallel.select("src", "dst", share)), iterations)
+    links = materialize(parallel.select("src", "dst", share))
+    # Spark only splits the join of a hub's links if both sides are freshly shuffled.
+    walks = _walks(vertices, links, iterations, 1 if found["hubs"] else _STEPS_PER_CHECKPOINT)
 
     at_dead_ends = walks.join(degrees, "vertex", "left_anti").groupBy("step").sum("mass")
     stranded = dict(at_dead_ends.collect())

@@ -22,7 +22,7 @@ HTTP_OK = 200
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """The log of polls."""
-    return spread_small(read_table(spark, path, RESPONSE), ["response_id"])
+    return spread_small(read_table(spark, path, RESPONSE))
 
 
 def _answered() -> Column:

@@ -30,9 +30,8 @@ def _preferred_neighbours(
     members: DataFrame, borders: DataFrame, smallest: int, contrast: float
 ) -> DataFrame:
     """For each zone that is too small, `src`, the neighbour that attracts it most, `dst`."""
-    summaries = members.groupBy("zone").agg(
-        F.count("*").alias("junctions"), weighted_mean("congestion", "road_ends")
-    )
+    size, congestion = F.count("*").alias("junctions"), weighted_mean("congestion", "road_ends")
+    summaries = materialize(members.groupBy("zone").agg(size, congestion))
     small = summaries.where(F.col("junctions") < smallest)
     difference = F.abs(F.col("src_congestion") - F.col("dst_congestion"))
     attraction = F.log(F.col("roads") / F.sqrt("dst_junctions")) - difference / contrast

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailback.operators.groups import first_per_key
+
 
 def _is_first_in_its_batch(keys: Sequence[str]) -> Column:
     @F.arrow_udf("boolean")
@@ -21,8 +23,9 @@ def _is_first_in_its_batch(keys: Sequence[str]) -> Column:
 def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One whole row for each value of `keys`, from a batch or a stream.
 
-    In a batch, Spark drops copies before the shuffle by itself. In a stream it would send them all
-    to the task that holds their state, so every input task first thins them to one per Arrow batch.
+    In a batch, copies are combined before the shuffle. In a stream Spark would send them all to the
+    task that holds their state, so every input task first thins them to one per Arrow batch.
     """
-    thinned = rows.where(_is_first_in_its_batch(keys)) if rows.isStreaming else rows
-    return thinned.dropDuplicates(list(keys))
+    if rows.isStreaming:
+        return rows.where(_is_first_in_its_batch(keys)).dropDuplicates(list(keys))
+    return first_per_key(rows, keys, order=rows.columns)

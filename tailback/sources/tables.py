@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from tailback.sources.files import StoredPath
 
+_ROWS_PER_RUN = 1000
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of a Parquet file or folder."""
@@ -25,15 +27,19 @@ def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.readStream.schema(schema).parquet(path).select(*schema.names)
 
 
-def spread_small(rows: DataFrame, by: Sequence[str], like: DataFrame | None = None) -> DataFrame:
-    """Spread a table over all cores if its files would leave most of them idle.
+def spread_small(table: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Spread a freshly read table over all cores if its files would leave most of them idle.
 
-    Compressed JSON is far more work than its size suggests. A large table has enough file splits
+    Compressed JSON is far more work than its size suggests. Rows are dealt out in runs, so that
+    neighbours in time still combine before a later shuffle. A large table has enough file splits
     and is never shuffled here. A stream is judged by `like`, the same table read as a batch.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if like is None else like).rdd.getNumPartitions()
-    return rows.repartition(cores, F.xxhash64(*by)) if 0 < 2 * splits <= cores else rows
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    splits = (table if like is None else like).rdd.getNumPartitions()
+    if splits == 0 or 2 * splits > cores:
+        return table
+    run = F.col("_metadata.row_index") / _ROWS_PER_RUN
+    return table.repartitionById(cores, run.cast("int"))
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:

@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.schemas import RECORD, RECORD_ID
+from tailback.schemas import RECORD
 from tailback.sources.files import StoredPath
 from tailback.sources.tables import append_new, read_table, spread_small, stream_table
 
@@ -85,11 +85,11 @@ class FolderTopic:
     partitions: int = 8
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spread_small(read_table(spark, self.path, RECORD), RECORD_ID)
+        return spread_small(read_table(spark, self.path, RECORD))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         present = read_table(spark, self.path, RECORD)
-        return spread_small(stream_table(spark, self.path, RECORD), RECORD_ID, like=present)
+        return spread_small(stream_table(spark, self.path, RECORD), like=present)
 
     def stream_new(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The end of every partition is noted in the checkpoint once, at the first start."""
@@ -104,7 +104,8 @@ class FolderTopic:
             (noted / "_NOTED").touch()
         backlog = read_table(spark, noted.address, ends.schema)
         is_new = F.col("backlog_end").isNull() | (F.col("msg_offset") > F.col("backlog_end"))
-        joined = self.stream(spark).join(backlog, "msg_partition", "left")
+        # The note has one row per partition of the topic.
+        joined = self.stream(spark).join(F.broadcast(backlog), "msg_partition", "left")
         return joined.where(is_new).select(*RECORD.names)
 
     def publish(self, messages: DataFrame) -> None:

@@ -61,10 +61,10 @@ def bridges(links: set[tuple]) -> dict:
     return found
 
 
-def pagerank(pairs: list[tuple], vertices: Iterable) -> dict:
+def pagerank(pairs: list[tuple], vertices: Iterable, iterations: int = 20) -> dict:
     vertices, degree = list(vertices), Counter(src for src, _ in pairs)
     score = dict.fromkeys(vertices, 1 / len(vertices))
-    for _ in range(20):
+    for _ in range(iterations):
         stranded = sum(score[v] for v in vertices if not degree[v])
         received = dict.fromkeys(vertices, stranded / len(vertices))
         for src, dst in pairs:

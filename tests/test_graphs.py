@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tailback.graphs.centrality import betweenness
+from tailback.graphs.centrality import betweenness, pagerank
 from tailback.graphs.components import connected_components
 from tailback.graphs.search import BlockGraph, cheapest_edges, separate_origins
 from tailback.graphs.strong import strong_components
@@ -77,6 +77,13 @@ def test_costs_that_change_over_the_day_across_blocks(spark):
     assert searched(graph, 8) == pytest.approx(expected)
 
 
+def test_pagerank_around_a_hub_with_dead_ends(spark, monkeypatch):
+    monkeypatch.setattr("tailback.graphs.centrality._HUB_DEGREE", 5)
+    pairs = [*((0, leaf) for leaf in range(9)), (0, 1), (1, 2), (2, 0)]
+    scores = pagerank(edge_table(spark, pairs), size=10, iterations=3).select("vertex", "score")
+    assert dict(scores.collect()) == pytest.approx(brute_force.pagerank(pairs, range(10), 3))
+
+
 def route_shares(spark, edges, size, samples, **options) -> dict:
     counted = cheapest_edges(edge_table(spark, edges), F.col("cost"), count_routes=True)
     graph = BlockGraph.of(counted, size, many_origins=True, **options)
