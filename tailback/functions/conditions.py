@@ -67,20 +67,25 @@ def classify(scale: Scale, ratio: Column, closed: Column) -> Column:
 
 
 def reading_condition(scale: Scale = FEATURE_SCALE) -> Column:
+    """The condition of a reading."""
     return classify(scale, F.col("congestion_ratio"), F.col("roadClosure"))
 
 
 def reading_is_jammed() -> Column:
+    """True if a reading is slow or its road is closed."""
     return F.col("roadClosure") | (F.col("congestion_ratio") < READING_JAM_RATIO)
 
 
 def window_is_closed() -> Column:
+    """True if any reading of a window reported a closure."""
     return F.col("road_closure_flag") == 1
 
 
 def window_is_jammed() -> Column:
+    """True if a window is slow on average; closures play no part."""
     return F.col("avg_congestion_10min") < WINDOW_JAM_RATIO
 
 
 def window_condition() -> Column:
+    """The condition of a 10-minute window."""
     return classify(PREDICTION_SCALE, F.col("avg_congestion_10min"), window_is_closed())

@@ -26,6 +26,7 @@ def place_columns(name: str, prefix: str = "") -> list[Column]:
 
 
 def is_complete(where: Column) -> Column:
+    """True if the place has both latitude and longitude."""
     return where["latitude"].isNotNull() & where["longitude"].isNotNull()
 
 
@@ -61,6 +62,7 @@ def steps(path: Column) -> Column:
 
 
 def length_m(path: Column) -> Column:
+    """The length in metres of the line through a list of places."""
     return F.aggregate(
         steps(path), F.lit(0.0), lambda total, step: total + distance_m(step["src"], step["dst"])
     )

@@ -16,6 +16,7 @@ _EPOCH_TO_MONDAY = timedelta(days=4)
 
 
 def micros(span: timedelta) -> int:
+    """`span` in microseconds."""
     return span // timedelta(microseconds=1)
 
 
@@ -49,21 +50,26 @@ def once_per_grain(starts: Mapping[str, Column]) -> Column:
 
 
 def shifted(time: Column | str, span: timedelta) -> Column:
+    """The instant `span` after `time`."""
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """The seconds from one instant to another, fractions included."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
 
 
 def hour_of_day(time: Column | str) -> Column:
+    """The hour of the day, from 0 to 23."""
     return (micros_into(time, DAY) / micros(HOUR)).cast("int")
 
 
 def utc_date(time: Column | str) -> Column:
+    """The date on which `time` falls."""
     days = F.unix_seconds(period_start(time, DAY)) / DAY.total_seconds()
     return F.date_from_unix_date(days.cast("int"))
 
 
 def is_weekend(time: Column | str) -> Column:
+    """True on Saturdays and Sundays."""
     return micros_into(time, WEEK, _EPOCH_TO_MONDAY) >= micros(5 * DAY)

@@ -28,4 +28,5 @@ def history_path(data_dir: str) -> str:
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feature rows, with their repeats and missing values."""
     return read_table(spark, history_path(data_dir), FEATURES)

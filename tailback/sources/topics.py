@@ -18,6 +18,8 @@ KAFKA_SCHEME = "kafka://"
 
 
 class Topic(Protocol):
+    """A log of keyed messages, in partitions with growing offsets."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
 

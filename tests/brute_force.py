@@ -30,11 +30,17 @@ def undirected(pairs: Iterable[tuple]) -> list[tuple]:
 
 def components(pairs: Iterable[tuple]) -> dict:
     """The set of vertices that each vertex is connected to."""
-    both_ways, found = undirected(pairs), {}
-    for vertex, _ in both_ways:
-        if vertex not in found:
-            members = frozenset(reachable(both_ways, vertex))
-            found |= dict.fromkeys(members, members)
+    neighbours, found = defaultdict(set), {}
+    for a, b in undirected(pairs):
+        neighbours[a].add(b)
+    for start in neighbours:
+        if start in found:
+            continue
+        members, frontier = set(), {start}
+        while frontier:
+            members |= frontier
+            frontier = {other for vertex in frontier for other in neighbours[vertex]} - members
+        found |= dict.fromkeys(members, frozenset(members))
     return found
 
 

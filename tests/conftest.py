@@ -1,8 +1,12 @@
 import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from tailback.plans.catalog import all_queries
 from tailback.session import RECOMMENDED_SETTINGS
 from tests import awkward
 
@@ -15,6 +19,7 @@ def spark():
         # Hundreds of tiny jobs run sooner with small buffers and without the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=300m",
         "spark.buffer.pageSize": "1m",
+        "spark.broadcast.blockSize": "256k",
         "spark.sql.shuffle.partitions": "8",
         # Small inputs must still be spread over partitions, or nothing would cross a slice border.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
@@ -45,3 +50,23 @@ def awkward_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """A realistic data folder, and then one that is dense with ties, faults and corner cases."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+    """The queries of a module's selected tests. They overlap, as one leaves most cores idle."""
+
+    def run(name: str) -> pa.Table:
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["query"] for test in tests if "result" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, query) -> pa.Table:
+    """What the ready-made query that the parameter `query` names returns for `data_dir`."""
+    return running_queries[query].result()

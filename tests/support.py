@@ -5,11 +5,17 @@ from collections.abc import Iterable, Sequence
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 TABLES = ("traffic_events", "traffic_graph_events", "flow_responses", "feature_history")
 
 
+def for_query(*names: str) -> pytest.MarkDecorator:
+    """Marks a test that checks the `result` of each named query."""
+    return pytest.mark.parametrize("query", names)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
@@ -54,13 +60,15 @@ def assert_one_of_each(actual: pa.Table, allowed: pa.Table, key: Sequence[str])
     assert_same_table(actual.select(list(key)), allowed.group_by(list(key)).aggregate([]))
 
 
-def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The given columns, or all, as tuples in sorted order; timestamps know their time zone."""
-    chosen = result.select(*columns) if columns else result
-    return [tuple(row.values()) for row in chosen.orderBy(*chosen.columns).toArrow().to_pylist()]
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    chosen = table.select(columns or table.column_names)
+    rows = zip(*(column.to_pylist() for column in chosen.columns))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
-    actual = result.toArrow()
+def assert_same_rows(actual: pa.Table, expected: Iterable[tuple]) -> None:
+    """The same rows, in any order."""
     rows = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
     assert_same_table(actual, pa.Table.from_pylist(rows, actual.schema))

@@ -9,17 +9,16 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 
 from tailback.features.queries import training_set
-from tailback.models import evaluation, queries
+from tailback.models import evaluation
 from tailback.models.delay import PREDICTION, Boosting, DelayModel, is_scorable
 from tailback.models.fitting import VECTOR
 from tailback.schemas import DELAY_INPUTS, DELAY_LABEL, FEATURES
 from tailback.sources.dataset import history
 from tailback.statements import statement
-from tailback.streaming import queries as streams
 from tailback.streaming.scoring import start_unscorable
 from tailback.streaming.sinks import Sink
 from tests.samples import deliver, frame, window
-from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql
+from tests.support import assert_same_rows, assert_same_table, for_query, rows_of, run_sql
 
 INPUTS = list(DELAY_INPUTS)
 SMALL = Boosting(trees=2, max_depth=3)
@@ -42,8 +41,14 @@ def condition(row: dict) -> str:
 
 
 @pytest.fixture(scope="module")
-def rows(spark, medium_dir):
-    return training_set(spark, medium_dir)
+def data_dir(medium_dir) -> str:
+    """Models are measured on realistic data only."""
+    return medium_dir
+
+
+@pytest.fixture(scope="module")
+def rows(spark, data_dir):
+    return training_set(spark, data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -53,8 +58,8 @@ def model(rows):
 
 
 @pytest.fixture(scope="module")
-def periods(medium_dir) -> tuple[pd.DataFrame, pd.DataFrame]:
-    rows = run_sql(statement("training_set"), medium_dir).to_pandas()
+def periods(data_dir) -> tuple[pd.DataFrame, pd.DataFrame]:
+    rows = run_sql(statement("training_set"), data_dir).to_pandas()
     is_recent = rows.window_start > rows.window_start.max() - pd.Timedelta(hours=72)
     return rows[~is_recent], rows[is_recent]
 
@@ -65,8 +70,8 @@ def test_the_ensemble_has_the_declared_size(model):
     assert " in {" not in model.ensemble.toDebugString
 
 
-def test_the_saved_model_beats_a_linear_fit(spark, medium_dir, rows, model):
-    result = queries.train_delay_model(spark, medium_dir).toArrow()
+@for_query("train_delay_model")
+def test_the_saved_model_beats_a_linear_fit(rows, model, result):
     assert_same_table(result, model.score(rows).toDF(*result.column_names).toArrow())
 
     fitted = result.to_pandas()
@@ -105,8 +110,9 @@ def test_a_newer_model_takes_over_only_when_it_is_complete(spark, tmp_path, rows
     assert current.pipeline.stages[0].getInputCols() == INPUTS
 
 
-def test_the_scoring_stream_reports_the_batch_estimates(spark, medium_dir, model):
-    scored = model.score(history(spark, medium_dir).where(is_scorable())).toArrow().to_pylist()
+@for_query("predict_delay_stream")
+def test_the_scoring_stream_reports_the_batch_estimates(spark, data_dir, model, result):
+    scored = model.score(history(spark, data_dir).where(is_scorable())).toArrow().to_pylist()
     expected = [
         (
             row["point"],
@@ -119,7 +125,7 @@ def test_the_scoring_stream_reports_the_batch_estimates(spark, medium_dir, model
         )
         for row in scored
     ]
-    assert_same_rows(streams.predict_delay_stream(spark, medium_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_only_rows_that_lack_an_input_are_set_aside(spark, tmp_path):
@@ -134,20 +140,21 @@ def test_only_rows_that_lack_an_input_are_set_aside(spark, tmp_path):
     assert rows_of(spark.read.parquet(sink.path), "point") == [("not a number",), ("null",)]
 
 
-def test_the_live_stream_scores_the_finished_windows(spark, medium_dir, model, periods):
-    finished = spark.createDataFrame(run_sql(statement("finished_window_features"), medium_dir))
-    live = streams.live_delay_stream(spark, medium_dir)
-    assert_same_table(live.drop(PREDICTION).toArrow(), finished.toArrow())
-    assert_same_table(live.toArrow(), model.score(live.drop(PREDICTION)).toArrow())
+@for_query("live_delay_stream")
+def test_the_live_stream_scores_the_finished_windows(spark, data_dir, model, periods, result):
+    windows = result.drop_columns(PREDICTION)
+    assert_same_table(windows, run_sql(statement("finished_window_features"), data_dir))
+    assert_same_table(result, model.score(spark.createDataFrame(windows)).toArrow())
 
-    scored, mean_label = live.toArrow().to_pandas(), pd.concat(periods)[DELAY_LABEL].mean()
+    scored, mean_label = result.to_pandas(), pd.concat(periods)[DELAY_LABEL].mean()
     label = scored[DELAY_LABEL]
     assert abs(scored[PREDICTION] - label).mean() < abs(mean_label - label).mean()
 
 
-def test_held_out_estimates_beat_the_mean(spark, medium_dir, periods):
+@for_query("delay_model_holdout")
+def test_held_out_estimates_beat_the_mean(spark, periods, result):
     training, test = periods
-    estimates = queries.delay_model_holdout(spark, medium_dir)
+    estimates = spark.createDataFrame(result)
     errors = evaluation.holdout_errors(estimates).first()
     baseline = test[DELAY_LABEL] - training[DELAY_LABEL].mean()
     assert errors.test_rows == len(test)
@@ -156,8 +163,9 @@ def test_held_out_estimates_beat_the_mean(spark, medium_dir, periods):
     assert errors.model_mae <= 0.6 * errors.baseline_mae
 
 
-def test_tuning_chooses_the_lowest_test_error(spark, medium_dir, periods):
-    trials = queries.delay_model_tuning(spark, medium_dir).toArrow().to_pandas()
+@for_query("delay_model_tuning")
+def test_tuning_chooses_the_lowest_test_error(periods, result):
+    trials = result.to_pandas()
     on_training = trials.pivot(index="max_depth", columns="trees", values="training_rmse")
     (chosen,) = trials[trials.chosen].itertuples()
     assert list(on_training.index) == [3, 5, 7] and (on_training[20] <= on_training[10]).all()

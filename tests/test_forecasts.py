@@ -6,19 +6,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailback.features.queries import stored_windows
-from tailback.models import forecast, profiles, queries
+from tailback.models import forecast, profiles
 from tailback.schemas import FEATURES
 from tailback.statements import statement
 from tests.samples import frame, window
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import assert_same_table, for_query, rows_of, run_sql
 
 KEY = ["point", "window_start"]
 STEP = pd.Timedelta(minutes=10)
 
 
 @pytest.fixture(scope="module")
-def windows(medium_dir) -> pd.DataFrame:
-    rows = run_sql(statement("settled_windows"), medium_dir).to_pandas()
+def data_dir(medium_dir) -> str:
+    """Models are measured on realistic data only."""
+    return medium_dir
+
+
+@pytest.fixture(scope="module")
+def windows(data_dir) -> pd.DataFrame:
+    rows = run_sql(statement("settled_windows"), data_dir).to_pandas()
     ratio = rows.avg_congestion_10min
     bands = [rows.road_closure_flag == 1, ratio < 0.5, ratio < 0.75, ratio < 0.98]
     labels = ["CLOSED", "STAND_STILL", "HEAVY", "MODERATE"]
@@ -34,9 +40,10 @@ def examples(windows) -> tuple[pd.DataFrame, pd.DataFrame]:
     return pairs[~is_recent], pairs[is_recent]
 
 
-def test_the_delay_forecast_beats_the_mean(spark, medium_dir, examples):
+@for_query("delay_forecast")
+def test_the_delay_forecast_beats_the_mean(examples, result):
     training, test = examples
-    rows = rows_of(queries.delay_forecast(spark, medium_dir))
+    rows = rows_of(result)
     known = test[[*KEY, "avg_delay_10min", "avg_delay_10min_next"]]
     assert [row[:-1] for row in rows] == list(known.itertuples(index=False))
 
@@ -45,9 +52,10 @@ def test_the_delay_forecast_beats_the_mean(spark, medium_dir, examples):
     assert error <= 0.6 * baseline
 
 
-def test_the_condition_forecast_beats_the_commonest_condition(spark, medium_dir, examples):
+@for_query("condition_forecast")
+def test_the_condition_forecast_beats_the_commonest_condition(examples, result):
     training, test = examples
-    rows = rows_of(queries.condition_forecast(spark, medium_dir))
+    rows = rows_of(result)
     known = test[[*KEY, "label", "label_next"]]
     assert [row[:-1] for row in rows] == list(known.itertuples(index=False))
 
@@ -68,19 +76,20 @@ def test_a_forecast_does_not_depend_on_later_windows(spark, small_dir):
     assert_same_table(past_forecasts(settled.withColumn("avg_delay_10min", delay)), original)
 
 
-def test_profile_clusters_are_compact(spark, medium_dir, windows):
+@for_query("point_profile_clusters")
+def test_profile_clusters_are_compact(windows, result):
     overall = windows.groupby("point").avg_congestion_10min.agg(["size", "mean"])
     hourly = windows.pivot_table("avg_congestion_10min", "hour_of_day", "point").reindex(range(24))
     profile = hourly.fillna(overall["mean"]).T.to_numpy()
 
-    result = queries.point_profile_clusters(spark, medium_dir).orderBy("point").toPandas()
+    points = result.sort_by("point").to_pandas()
 
-    centres = np.array([profile[result.cluster_id == n].mean(axis=0) for n in range(4)])
+    centres = np.array([profile[points.cluster_id == n].mean(axis=0) for n in range(4)])
     distances = np.linalg.norm(profile[:, None] - centres, axis=2)
-    np.testing.assert_allclose(result[["windows", "mean_congestion"]], overall)
-    own = distances[result.index, result.cluster_id]
-    np.testing.assert_allclose(result.centre_distance, own, atol=1e-9)
-    assert (distances.argmin(axis=1) == result.cluster_id).mean() >= 0.95
+    np.testing.assert_allclose(points[["windows", "mean_congestion"]], overall)
+    own = distances[points.index, points.cluster_id]
+    np.testing.assert_allclose(points.centre_distance, own, atol=1e-9)
+    assert (distances.argmin(axis=1) == points.cluster_id).mean() >= 0.95
     assert np.square(own).sum() <= 0.75 * np.square(profile - profile.mean(axis=0)).sum()
 
 

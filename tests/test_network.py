@@ -9,10 +9,9 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from tailback.network import queries
 from tailback.statements import statement
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, for_query, rows_of, run_sql
 
 HOURS = range(24)
 
@@ -59,13 +58,15 @@ def metres(a: tuple, b: tuple) -> float:
     return 2 * 6_371_000 * math.asin(math.dist(on_sphere(a), on_sphere(b)) / 2)
 
 
-def test_road_components(spark, data_dir):
+@for_query("road_components")
+def test_road_components(data_dir, result):
     found = brute_force.components(segments_of(data_dir))
     expected = [(*vertex, *min(members), len(members)) for vertex, members in found.items()]
-    assert_same_rows(queries.road_components(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_road_chains(spark, data_dir):
+@for_query("road_chains")
+def test_road_chains(data_dir, result):
     segments, touching = segments_of(data_dir), defaultdict(list)
     for segment in segments:
         for vertex in segment:
@@ -76,25 +77,28 @@ def test_road_chains(spark, data_dir):
         ends = sorted(v for segment in chain for v in segment if len(touching[v]) != 2)
         (src, dst), (low, high) = min(chain), ends or [(None, None)] * 2
         expected.append((*src, *dst, *low, *high, len(chain), sum(metres(*s) for s in chain)))
-    assert_same_rows(queries.road_chains(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_road_pagerank(spark, data_dir):
+@for_query("road_pagerank")
+def test_road_pagerank(data_dir, result):
     pairs = [(road.src, road.dst) for road in roads_of(data_dir)]
     leaving = Counter(src for src, _ in pairs)
     scores = brute_force.pagerank(pairs, road_ends(data_dir))
     expected = [(*junction, score, leaving[junction]) for junction, score in scores.items()]
-    assert_same_rows(queries.road_pagerank(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_betweenness_of_a_small_network_is_exact(spark, data_dir):
+@for_query("junction_betweenness_approx")
+def test_betweenness_of_a_small_network_is_exact(data_dir, result):
     ends = road_ends(data_dir)
     shares = brute_force.betweenness(free_flowing(data_dir), ends)
     expected = [(*junction, ends[junction], share) for junction, share in shares.items()]
-    assert_same_rows(queries.junction_betweenness_approx(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_strong_components(spark, data_dir):
+@for_query("strong_components")
+def test_strong_components(data_dir, result):
     pairs = [edge[:2] for edge in open_now(data_dir)]
     found = brute_force.strong_components(pairs, road_ends(data_dir))
     crossings = [(found[src], found[dst]) for src, dst in pairs if found[src] != found[dst]]
@@ -103,27 +107,30 @@ def test_strong_components(spark, data_dir):
         (*junction, *min(area), len(area), area in entered, area in left)
         for junction, area in found.items()
     ]
-    assert_same_rows(queries.strong_components(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_critical_links(spark, data_dir):
+@for_query("critical_links")
+def test_critical_links(data_dir, result):
     links = Counter(tuple(sorted((r.src, r.dst))) for r in roads_of(data_dir) if r.src != r.dst)
     found = brute_force.bridges(set(links))
     expected = [(*a, *b, links[a, b], cut_off) for (a, b), cut_off in found.items()]
-    assert_same_rows(queries.critical_links(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_fastest_routes_from_hub(spark, data_dir):
+@for_query("fastest_routes_from_hub")
+def test_fastest_routes_from_hub(data_dir, result):
     seconds = brute_force.least_costs(open_now(data_dir), hubs(data_dir)[0])
     via = defaultdict(list)
     for road in roads_of(data_dir):
         if not road.closed and road.src in seconds:
             via[road.dst, seconds[road.src] + road.currentTravelTime].append(road.point)
     expected = [(*j, cost, min(via[j, cost], default=None)) for j, cost in seconds.items()]
-    assert_same_rows(queries.fastest_routes_from_hub(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_hub_travel_times(spark, data_dir):
+@for_query("hub_travel_times")
+def test_hub_travel_times(data_dir, result):
     expected = []
     for a in hubs(data_dir):
         free = brute_force.least_costs(free_flowing(data_dir), a)
@@ -131,10 +138,11 @@ def test_hub_travel_times(spark, data_dir):
         for b in set(hubs(data_dir)) - {a}:
             lost = now[b] - free[b] if b in now else None
             expected.append((*a, *b, free.get(b), now.get(b), lost))
-    assert_same_rows(queries.hub_travel_times(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_closure_detours(spark, data_dir):
+@for_query("closure_detours")
+def test_closure_detours(data_dir, result):
     edges = [(src, dst, seconds * 10**6 + 1) for src, dst, seconds in open_now(data_dir)]
     expected = []
     for road in (road for road in roads_of(data_dir) if road.closed):
@@ -142,10 +150,11 @@ def test_closure_detours(spark, data_dir):
         seconds, roads = divmod(cost, 10**6)
         detour = (seconds, roads, seconds - road.freeFlowTravelTime)
         expected.append((road.point, *(detour if seconds <= 900 else [None] * 3)))
-    assert_same_rows(queries.closure_detours(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_jam_clusters(spark, data_dir):
+@for_query("jam_clusters")
+def test_jam_clusters(data_dir, result):
     jammed = [road for road in roads_of(data_dir) if road.closed or road.congestion_ratio < 0.6]
     areas = brute_force.components((road.src, road.dst) for road in jammed)
     expected = []
@@ -154,7 +163,7 @@ def test_jam_clusters(spark, data_dir):
         delay = sum(r.currentTravelTime - r.freeFlowTravelTime for r in jam)
         length = sum(r.length_m for r in jam)
         expected.append((road.point, min(r.point for r in jam), len(jam), length, delay))
-    assert_same_rows(queries.jam_clusters(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def _hourly_travel_times(data_dir: str) -> list[tuple]:
@@ -178,7 +187,8 @@ def _hourly_travel_times(data_dir: str) -> list[tuple]:
     return [(road.src, road.dst, travel_time(road)) for road in roads_of(data_dir)]
 
 
-def test_predicted_route_times(spark, data_dir):
+@for_query("predicted_route_times")
+def test_predicted_route_times(data_dir, result):
     edges, expected = _hourly_travel_times(data_dir), []
     for a in hubs(data_dir):
         arrivals = [brute_force.least_costs(edges, a, at=hour * 3600) for hour in HOURS]
@@ -186,12 +196,13 @@ def test_predicted_route_times(spark, data_dir):
             trips = [float(by[b] - h * 3600) if b in by else None for h, by in enumerate(arrivals)]
             for hour, trip in enumerate(trips):
                 expected.append((*a, *b, hour, trip, trip and trip - min(trips)))
-    result = rows_of(queries.predicted_route_times(spark, data_dir))
-    assert result == [pytest.approx(row, abs=1e-6) for row in sorted(expected)]
+    rows = rows_of(result)
+    assert rows == [pytest.approx(row, abs=1e-6) for row in sorted(expected)]
 
 
-def test_zones_are_connected_large_enough_and_alike_inside(spark, data_dir):
-    rows = queries.traffic_zones(spark, data_dir).collect()
+@for_query("traffic_zones")
+def test_zones_are_connected_large_enough_and_alike_inside(data_dir, result):
+    rows = [SimpleNamespace(**row) for row in result.to_pylist()]
     junctions = {(row.latitude, row.longitude): row for row in rows}
     names = {j: (row.zone_latitude, row.zone_longitude) for j, row in junctions.items()}
     zone = brute_force.groups(names.items())

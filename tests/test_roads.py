@@ -65,4 +65,4 @@ def test_filtering_candidates_loses_no_overlapping_pair(spark, threshold):
             expected.append((a, b, len(first), len(second), shared, shared / either))
 
     found = matching.overlaps(parse_geometry(records_of(spark, *messages)), threshold)
-    assert_same_rows(found, expected)
+    assert_same_rows(found.toArrow(), expected)

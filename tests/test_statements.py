@@ -1,11 +1,8 @@
 """Every query that plain SQL can state returns what that SQL returns."""
 
-import pytest
-
 from tailback.ingest.cleaning import DELIVERY_KEY
-from tailback.plans.catalog import all_queries
 from tailback.statements import statement
-from tests.support import assert_one_of_each, assert_same_table, run_sql
+from tests.support import assert_one_of_each, assert_same_table, for_query, run_sql
 
 SAME_NAME = """
     poll_outcomes clean_readings rejected_messages message_field_audit offset_audit late_arrivals
@@ -36,14 +33,14 @@ STATEMENTS = {name: name for name in SAME_NAME} | {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_query_equals_its_statement(spark, data_dir, query):
+@for_query(*STATEMENTS)
+def test_query_equals_its_statement(data_dir, query, result):
     expected = run_sql(statement(STATEMENTS[query]), data_dir)
     assert expected.num_rows > 0
-    assert_same_table(all_queries()[query](spark, data_dir).toArrow(), expected)
+    assert_same_table(result, expected)
 
 
-@pytest.mark.parametrize("query", ["clean_messages", "ingest_clean_stream"])
-def test_cleaning_keeps_one_whole_message_per_delivery(spark, data_dir, query):
+@for_query("clean_messages", "ingest_clean_stream")
+def test_cleaning_keeps_one_whole_message_per_delivery(data_dir, result):
     allowed = run_sql(statement("valid_flow_messages"), data_dir)
-    assert_one_of_each(all_queries()[query](spark, data_dir).toArrow(), allowed, DELIVERY_KEY)
+    assert_one_of_each(result, allowed, DELIVERY_KEY)
