@@ -93,7 +93,7 @@ def lowest_edges(observed: DataFrame) -> DataFrame:
 
 
 def edges_by_position(observed: DataFrame) -> DataFrame:
-    """Distinct edges from each coordinate to all that any message of the point has one place on.
+    """Distinct edges from position i of a message to position i + 1 of any message of its point.
 
     The targets are reduced to distinct places first, so the join grows with the number of a point's
     different geometries, and not with the square of the number of its messages. Missing figures

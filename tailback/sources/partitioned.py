@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.functions.times import utc_date
+from tailback.functions.times import hour_of_day, utc_date
 from tailback.operators.lineage import materialize_measured
 from tailback.sources.files import StoredPath
 from tailback.sources.tables import read_table
@@ -38,6 +38,12 @@ class PartitionedTable:
         """A table of windows, with a folder per UTC date of `window_start`."""
         return cls(path, "window_date", utc_date("window_start"))
 
+    @classmethod
+    def by_hour(cls, path: str) -> "PartitionedTable":
+        """A table of windows that is merged into so often that a day is too much to rewrite."""
+        hour = F.lpad(hour_of_day("window_start").cast("string"), 2, "0")
+        return cls(path, "window_hour", F.concat_ws("_", utc_date("window_start"), hour))
+
     @classmethod
     def by_hash(cls, path: str, keys: Sequence[str], buckets: int = 8) -> "PartitionedTable":
         """A table that does not grow with time, with a fixed number of folders."""

@@ -38,8 +38,9 @@ def spread_small(table: DataFrame, like: DataFrame | None = None) -> DataFrame:
     splits = (table if like is None else like).rdd.getNumPartitions()
     if splits == 0 or 2 * splits > cores:
         return table
-    run = F.col("_metadata.row_index") / _ROWS_PER_RUN
-    return table.repartitionById(cores, run.cast("int"))
+    first_task = F.hash("_metadata.file_name") % cores
+    run = (F.col("_metadata.row_index") / _ROWS_PER_RUN).cast("int")
+    return table.repartitionById(cores, first_task + run)
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:

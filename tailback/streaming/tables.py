@@ -75,7 +75,7 @@ def start_feature_upserts(
     `first_run` and `last_run` are the lowest and highest `run_number` that added to a window.
     """
     runs = {"first_run": F.min("first_run"), "last_run": F.max("last_run")}
-    table = PartitionedTable.by_date(sink.path)
+    table = PartitionedTable.by_hour(sink.path)
     totals = RunningTotals(table, WINDOW_KEY, combined_features() | runs)
 
     def upsert(readings: DataFrame, batch_name: str) -> None:
@@ -107,7 +107,7 @@ def start_topic_comparison(
         "graph_speed": weighted_mean("graph_speed", "graph_messages"),
         "seen_in": F.when(in_graph == 0, "flow").when(in_flow == 0, "graph").otherwise("both"),
     }
-    totals = RunningTotals(PartitionedTable.by_date(sink.path), WINDOW_KEY, combined)
+    totals = RunningTotals(PartitionedTable.by_hour(sink.path), WINDOW_KEY, combined)
     return sink.for_each_batch(messages, totals.add)
 
 

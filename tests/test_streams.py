@@ -106,11 +106,14 @@ def test_a_late_reading_never_replaces_a_newer_status(feed):
 
 def test_upserts_take_late_readings_and_count_a_replay_once(feed):
     feed.run(tables.start_feature_upserts, record(0, 0, FAST), record(1, 500, FAST))
+    later_hour = Path(feed.sink.path, "window_hour=2025-04-14_08")
+    untouched = set(later_hour.iterdir())
     late = record(2, 1, SLOW), record(3, 2, SLOW)
     feed.run_and_fail_before_the_commit(tables.start_feature_upserts, *late)
     feed.run(tables.start_feature_upserts)
     written = feed.written("window_start", "traffic_events_10min", "avg_speed_10min")
     assert written == [(at(0), 3, 20.0), (at(500), 1, 40.0)]
+    assert set(later_hour.iterdir()) == untouched
 
 
 def test_segment_figures_add_up_over_runs(feed):

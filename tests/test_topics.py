@@ -1,14 +1,15 @@
-"""Topic addresses, and what Spark's Kafka connector is asked for. Broker names are made up."""
+"""Folder topics, and what Spark's Kafka connector is asked for. Broker names are made up."""
 
 from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tailback.ingest.responses import to_messages
 from tailback.schemas import RESPONSE
 from tailback.sources.topics import FolderTopic, KafkaTopic, topic_at
-from tests.samples import at, body, frame, message, records_of, response
+from tests.samples import at, body, deliver, frame, message, record, records_of, response
 from tests.support import assert_same_table, rows_of
 
 TOPIC = KafkaTopic("one:9092,two:9092", "flow", {"minPartitions": "64"})
@@ -22,6 +23,13 @@ def test_addresses():
         topic_at("kafka://one:9092")
 
 
+def test_one_small_file_of_copies_is_spread_over_all_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    deliver(tmp_path, [record(0, 0, message())] * 1000 * cores)
+    per_task = FolderTopic(str(tmp_path)).read(spark).groupBy(F.spark_partition_id()).count()
+    assert rows_of(per_task, "count") == [(1000,)] * cores
+
+
 @pytest.mark.parametrize(
     ("read", "reader", "start"),
     [
