@@ -75,8 +75,8 @@ def _in_stretches(lines: DataFrame, min_chars: int) -> DataFrame:
 
 def _distinct_stretches(lines: DataFrame) -> DataFrame:
     symbols = F.sort_array(F.collect_list(F.struct("position", "id")))["id"].alias("symbols")
-    stretches = lines.groupBy("sequence").agg(symbols, F.count("opening").alias("windows"))
-    return stretches.where("windows > 0").groupBy("symbols").agg(F.min("sequence").alias("sequence"))
+    stretches = lines.groupBy("sequence").agg(symbols, F.count("opening").alias("starts"))
+    return stretches.where("starts > 0").groupBy("symbols").agg(F.min("sequence").alias("sequence"))
 
 
 def _windows(lines: DataFrame) -> DataFrame:

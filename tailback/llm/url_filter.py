@@ -21,7 +21,7 @@ _RULE = ["tokens", "verdict", "confidence", "support"]
 
 
 def url_tokens(url: Column) -> Column:
-    """The distinct lower-case runs of letters in host, path and query, each tagged with its part."""
+    """The distinct lower-case runs of letters in host, path and query, tagged by part."""
 
     def tagged(part: str, text: Column) -> Column:
         words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
