@@ -33,6 +33,7 @@ POWER_ITERATIONS = 1
 PASSAGES_PER_TASK = 25_000
 
 _TERMS_PER_BLOCK = 256
+_NOISE = 1e-10
 
 
 def _terms_by_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -79,7 +80,7 @@ def _unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
 
 def _gram_times(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """A'AQ, where each row of A counts `weight` times."""
-    shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis, np.float32))
+    shared = rows.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = np.zeros_like(shared.value)
@@ -98,21 +99,35 @@ def _gram_times(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarr
 
     columns = "first long, block binary"
     sums = rows.mapInArrow(multiply, columns).groupBy("first").applyInArrow(add, columns)
-    product = np.zeros(basis.shape)
-    for first, block in sums.collect():
-        values = np.frombuffer(block, np.float32).reshape(-1, basis.shape[1])
-        product[first : first + len(values)] = values
+    product = np.zeros_like(basis)
+    for first, block in zip(*sums.toArrow().columns):
+        values = np.frombuffer(block.as_buffer(), np.float32).reshape(-1, basis.shape[1])
+        product[first.as_py() :][: len(values)] = values
     shared.destroy()
     return product
 
 
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of the columns' span, filled up with zeros if they are dependent.
+
+    Unlike a QR decomposition, going through the small Gram matrix needs no copies of the tall one.
+    """
+    gram = np.zeros((columns.shape[1],) * 2)
+    for first in range(0, len(columns), _TERMS_PER_BLOCK):
+        block = columns[first : first + _TERMS_PER_BLOCK].astype(np.float64)
+        gram += block.T @ block
+    values, vectors = np.linalg.eigh(gram)
+    lengths = np.sqrt(np.where(values > values[-1] * _NOISE, values, np.inf))
+    return columns @ (vectors / lengths).astype(np.float32)
+
+
 def right_singular_vectors(
     rows: DataFrame, count: int, idf: np.ndarray, rank: int, seed: int = 0
 ) -> np.ndarray:
     """The leading `rank` vectors, as columns, of `count` `passage_rows` that have a `weight`."""
     rows = materialize(rows.repartition(max(1, math.ceil(count / PASSAGES_PER_TASK))))
-    basis = np.random.default_rng(seed).standard_normal((TERMS, rank + OVERSAMPLING))
+    basis = np.random.default_rng(seed).standard_normal((TERMS, rank + OVERSAMPLING), np.float32)
     for _ in range(1 + POWER_ITERATIONS):
-        basis = np.linalg.qr(_gram_times(rows, idf, basis)).Q
+        basis = _orthonormal(_gram_times(rows, idf, basis))
     rotation = np.linalg.eigh(basis.T @ _gram_times(rows, idf, basis)).eigenvectors
-    return np.ascontiguousarray(basis @ rotation[:, ::-1][:, :rank], np.float32)
+    return basis @ rotation[:, ::-1][:, :rank].copy()
