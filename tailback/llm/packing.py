@@ -3,10 +3,11 @@
 Each partition streams its documents past a fixed number of open windows. A document longer than a
 window first fills whole windows; its rest, like any shorter document, goes uncut into the open
 window that it fits most tightly. If it fits none and no more may be opened, the fullest window is
-emitted. The windows still open at the end are the only ones that are shuffled: those of a fixed
-number of partitions are taken apart and packed again together, longest piece first.
+emitted. The windows still open at the end are the only ones that are shuffled: they are dealt into
+groups of bounded size, taken apart and packed again, longest piece first.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -23,11 +24,11 @@ from pyspark.sql.types import StructType
 
 from tailback.llm.columns import or_empty
 from tailback.llm.tokenizing import encoder, shipped_tokenizer
-from tailback.operators.lineage import materialize
+from tailback.operators.lineage import materialize_measured
 
 CAPACITY = 1024
 OPEN_WINDOWS = 128
-PARTITIONS_PER_MERGE = 32
+WINDOWS_PER_MERGE = 256
 
 _ID = np.dtype("<u4")
 _WINDOWS_PER_BATCH = 512
@@ -150,12 +151,13 @@ def pack(
         yield from in_batches(packer.leftovers(), is_open=True)
 
     # Closed and open windows must stem from the same attempt of a task, so they are stored first.
-    windows = materialize(
-        docs.select("doc_id", or_empty("text"))
-        .mapInArrow(pack_partition, columns)
-        .withColumn("sequence_id", F.monotonically_increasing_id())
-        .withColumn("merge", F.floor(F.spark_partition_id() / PARTITIONS_PER_MERGE))
+    filled = docs.select("doc_id", or_empty("text")).mapInArrow(pack_partition, columns)
+    windows, found = materialize_measured(
+        filled.withColumn("sequence_id", F.monotonically_increasing_id()),
+        leftovers=F.count_if("is_open"),
     )
+    merges = max(1, math.ceil(found["leftovers"] / WINDOWS_PER_MERGE))
+    windows = windows.withColumn("merge", F.pmod(F.xxhash64("sequence_id"), F.lit(merges)))
     leftovers = windows.where("is_open").groupBy("merge")
     merged = leftovers.applyInArrow(lambda table: _merged(table, capacity), windows.schema)
     n_tokens = (F.length("ids") / _ID.itemsize).cast("long").alias("n_tokens")
