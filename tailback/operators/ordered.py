@@ -10,13 +10,16 @@ the same as that of the plain window, wherever the cuts fall.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tailback.functions.times import TEN_MINUTES, period_start
 from tailback.operators.lineage import materialize, materialize_measured
 
 _SLICE = "_slice"
+_BEFORE_ALL = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -150,6 +153,26 @@ class Ordered:
         """Order by an integer that is unique within a key; a slice has at most 2**bits rows."""
         return cls(rows.withColumn(_SLICE, F.shiftright(serial, bits)), keys, [serial])
 
+    @classmethod
+    def by_time(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        period: timedelta = TEN_MINUTES,
+    ) -> "Ordered":
+        """The distinct rows, in an `order` that begins with a time; a slice is one `period`.
+
+        The cuts are known beforehand, so there is no sample and no checkpoint, and one shuffle of
+        the rows serves deduplication, summaries and scan.
+        """
+        start = F.coalesce(F.unix_micros(period_start(order[0], period)), F.lit(_BEFORE_ALL))
+        # Spark would add this filter for the summaries only, and then could not share the shuffle.
+        for key in keys:
+            rows = rows.where(F.isnotnull(key))
+        placed = rows.withColumn(_SLICE, start).repartition(*keys, _SLICE)
+        return cls(placed.distinct(), keys, order)
+
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns that scans have added."""

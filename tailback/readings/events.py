@@ -2,22 +2,27 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.functions.times import TEN_MINUTES, period_start, seconds_between, shifted
 from tailback.ingest.cleaning import each_once
 from tailback.operators.lineage import materialize
-from tailback.operators.ordered import Ordered, following, previous, running_count
+from tailback.operators.ordered import Ordered, following, previous, running_count, total
 from tailback.schemas import EVENT_ORDER, RECORD_ID
 
 
+def _timelines(readings: DataFrame, value: Column) -> Ordered:
+    """`value` of each record, however often it was delivered, in its point's event order."""
+    return Ordered.by_time(readings.select("point", *EVENT_ORDER, value), ["point"], EVENT_ORDER)
+
+
 def closures(readings: DataFrame) -> DataFrame:
     """Each unbroken run of closed readings, and the time of the open reading that ended it."""
     closed, was_closed = F.col("roadClosure"), F.col("before").eqNullSafe(True)
     # The open reading after a closure shares its number, so one aggregate finds the reopening too.
     numbered = (
-        Ordered.by(each_once(readings, "point", "roadClosure"), ["point"], EVENT_ORDER)
+        _timelines(readings, closed)
         .scan(before=previous(closed))
         .narrowed(closed | was_closed)
         .scan(closures=running_count(~was_closed))
@@ -96,20 +101,32 @@ def outages(readings: DataFrame, tolerance: timedelta = TEN_MINUTES) -> DataFram
     )
 
 
-def condition_changes(conditions: DataFrame) -> DataFrame:
-    """Of distinct readings, those whose condition differs from the one before in event order."""
-    condition = F.col("traffic_condition")
-    return (
-        Ordered.by(conditions, ["point"], EVENT_ORDER)
-        .scan(previous_condition=previous(condition))
-        .rows.where(~condition.eqNullSafe(F.col("previous_condition")))
+def condition_changes(conditions: DataFrame, known: DataFrame) -> DataFrame:
+    """Of distinct readings, those whose condition differs from the one before in event order.
+
+    `known` has the last reading of each point that was judged earlier. Readings that come before it
+    are returned too, as `too_late`. It is sorted in among the others, so a busy point needs no
+    join.
+    """
+    condition, is_new = F.col("traffic_condition"), F.col("is_new")
+    marked = conditions.withColumn("is_new", F.lit(True))
+    together = marked.unionByName(known.withColumn("is_new", F.lit(False)))
+    scanned = Ordered.by_time(together, ["point"], [*EVENT_ORDER, "is_new"]).scan(
+        previous_condition=previous(condition),
+        known_so_far=running_count(~is_new),
+        known=total((~is_new).cast("long")),
+    )
+    too_late = F.col("known_so_far") < F.col("known")
+    has_changed = ~condition.eqNullSafe(F.col("previous_condition"))
+    return scanned.rows.where(is_new & (too_late | has_changed)).select(
+        *conditions.columns, "previous_condition", too_late.alias("too_late")
     )
 
 
 def redundancy(readings: DataFrame) -> DataFrame:
     """How often each point reports, against how often its speed, travel time or closure changes."""
     traffic = F.struct("currentSpeed", "currentTravelTime", "roadClosure").alias("traffic")
-    in_order = Ordered.by(each_once(readings, "point", traffic), ["point"], EVENT_ORDER)
+    in_order = _timelines(readings, traffic)
     steps, changes = F.count("before"), F.count_if(F.col("traffic") != F.col("before"))
     seconds = seconds_between(F.min("msg_time"), F.max("msg_time"))
     return (

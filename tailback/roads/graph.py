@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tailback.functions import geo
 from tailback.functions.metrics import congestion_ratio, delay_seconds
 from tailback.operators.groups import first_per_key
+from tailback.operators.joins import salted_join
 from tailback.operators.ordered import numbered
 from tailback.schemas import EVENT_ORDER, RECORD_ID
 
@@ -96,16 +97,25 @@ def edges_by_position(observed: DataFrame) -> DataFrame:
     """Distinct edges from position i of a message to position i + 1 of any message of its point.
 
     The targets are reduced to distinct places first, so the join grows with the number of a point's
-    different geometries, and not with the square of the number of its messages. Missing figures
-    become 0 last, so an edge with a missing figure stays apart from one that measured 0.
+    different geometries, and not with the square of the number of its messages. The sources of a
+    busy point are divided by their figures. Missing figures become 0 last, so an edge with a
+    missing figure stays apart from one that measured 0.
     """
     entries = _weighted_paths(observed).select("*", F.posexplode("coordinates").alias("idx", "at"))
     sources = entries.select("point", "idx", *_vertex(F.col("at"), SOURCE), *FIGURES)
     targets = entries.where(F.col("idx") > 0).select(
         "point", (F.col("idx") - 1).alias("idx"), *_vertex(F.col("at"), TARGET)
     )
-    edges = sources.join(targets.distinct(), ["point", "idx"]).select(*EDGE)
-    return _with_zeros(edges.distinct())
+    edges = salted_join(sources, targets.distinct(), ["point", "idx"], F.struct(*FIGURES), "inner")
+    return _with_zeros(edges.select(*EDGE).distinct())
+
+
+def with_end_degrees(edges: DataFrame, vertex_degrees: DataFrame) -> DataFrame:
+    """The edges with the `degree` of both of their vertices, as `src_degree` and `dst_degree`."""
+    for end, name in ((SOURCE, "src_degree"), (TARGET, "dst_degree")):
+        at_end = vertex_degrees.select(*VERTEX, "degree").toDF(*end, name)
+        edges = salted_join(edges, at_end, end, F.struct("point", *FIGURES), "inner")
+    return edges.select(*EDGE, "src_degree", "dst_degree")
 
 
 def edge_ends(edges: DataFrame) -> DataFrame:

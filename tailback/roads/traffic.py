@@ -9,11 +9,10 @@ from tailback.functions.conditions import WINDOW_JAM_RATIO, window_is_closed, wi
 from tailback.functions.metrics import comparable, weighted_mean
 from tailback.functions.times import hour_of_day
 from tailback.graphs.components import lower_end_first
-from tailback.ingest.cleaning import each_once
 from tailback.operators.lineage import materialize
 from tailback.operators.ordered import Ordered, last_known
 from tailback.roads.geometry import with_flat_ends
-from tailback.schemas import RECORD_ID, WINDOW_KEY
+from tailback.schemas import EVENT_ORDER, RECORD_ID, WINDOW_KEY
 
 
 def with_road_length(readings: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -26,10 +25,10 @@ def with_road_length(readings: DataFrame, shapes: DataFrame) -> DataFrame:
         F.col("msg_time").alias("geometry_time"),
         geo.length_m(F.col("coordinates")).alias("length_m"),
     )
-    timeline = each_once(shapes, "point", shape.alias("shape")).unionByName(
-        each_once(readings, "point", "delay_seconds"), allowMissingColumns=True
+    timeline = shapes.select("point", *EVENT_ORDER, shape.alias("shape")).unionByName(
+        readings.select("point", *EVENT_ORDER, "delay_seconds"), allowMissingColumns=True
     )
-    in_order = Ordered.by(
+    in_order = Ordered.by_time(
         timeline.withColumn("is_reading", F.isnull("shape")),
         ["point"],
         ["msg_time", "is_reading", *RECORD_ID],
