@@ -1,43 +1,107 @@
 """Reading JSON text and bytes."""
 
-from pyspark.sql import Column
+import operator
+import secrets
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StructType, VariantType
+
+from tailback.schemas import struct_of
 
 # Messages may hold a bare NaN; documents from outside must be standard JSON.
 MESSAGE_JSON = {"allowSingleQuotes": "false"}
 STANDARD_JSON = MESSAGE_JSON | {"allowNonNumericNumbers": "false"}
 
+# A field name that no text can know, and so cannot forge.
+_END = f"_{secrets.token_hex(6)}"
+
 
 def utf8_text(name: str) -> Column:
     """A binary column as text, with the replacement character for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.col(name).cast("string"))
 
 
-def parse_object(text: Column, schema: DataType) -> Column:
-    """The JSON object in `text`.
+def evaluated_once(struct: Column) -> Column:
+    """Expand an expensive struct into its fields, computing it once per row.
 
-    A mistyped field is null and leaves the others intact. No field has a value if the text is cut
-    off, is no object or does not end in one.
+    Catalyst copies a projected expression into every filter on it, which would parse a message
+    once per validation rule. It does not push filters through a generator.
     """
-    closed = text.endswith("}") | text.rlike(r"\}\s+\z")
-    return F.from_json(F.when(closed, text), schema, MESSAGE_JSON)
+    return F.inline(F.array(struct))
 
 
-def is_json(text: Column) -> Column:
-    """True if `text` is one standard JSON value with nothing after it; never null.
+def _before_sentinel(text: Column) -> Column:
+    """Spark's parser ignores what follows a value, so the text is read in a list of two.
 
-    Spark's parsers stop reading after the first value, so the text is embedded in an object whose
-    last field can only be reached over a well-formed value.
+    The sentinel comes out as the second element only if the text is exactly one value.
     """
-    embedded = F.concat(F.lit('{"value":{"value":'), text, F.lit('},"reached":true}'))
-    return F.from_json(embedded, "reached boolean", STANDARD_JSON)["reached"].isNotNull()
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
 
 
-def evaluated_once(struct: Column) -> Column:
-    """Expand an expensive struct into its fields, computing it once per row.
+def is_json(text: Column, options: dict = STANDARD_JSON) -> Column:
+    """True if `text` is one JSON value with nothing after it; never null."""
+    second = F.get(F.from_json(_before_sentinel(text), "array<string>", options), 1)
+    return second.contains(_END).eqNullSafe(True)
 
-    Catalyst copies a projected expression into every filter on it, which would parse a message
-    once per validation rule. It does not push filters through a generator.
+
+def with_object(
+    rows: DataFrame, name: str, text: Column, schema: StructType, options: dict = MESSAGE_JSON
+) -> DataFrame:
+    """Add the JSON object in `text`, parsed once; null unless the text is exactly one object.
+
+    A mistyped field is null and leaves the others intact.
     """
-    return F.inline(F.array(struct))
+    layout = ArrayType(struct_of(schema, **{_END: BooleanType()}))
+    parsed = F.explode(F.array(F.from_json(_before_sentinel(text), layout, options)))
+    value = F.when(F.get(name, 1)[_END], F.get(name, 0).dropFields(_END))
+    return rows.withColumn(name, parsed).withColumn(name, value)
+
+
+def entry_by_entry(entries: Column, entry: StructType) -> Column:
+    """A list of variants as a list of objects, with null for each entry that is no object."""
+
+    def parsed(text: Column) -> Column:
+        return F.from_json(F.when(text.startswith("{"), text), entry, MESSAGE_JSON)
+
+    return F.transform(entries, lambda variant: parsed(F.to_json(variant)))
+
+
+def _object_lists(schema: StructType) -> dict[str, StructType]:
+    lists = {f.name: f.dataType.elementType for f in schema if isinstance(f.dataType, ArrayType)}
+    return {name: entry for name, entry in lists.items() if isinstance(entry, StructType)}
+
+
+def _doubles(schema: StructType) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, DoubleType)]
+
+
+def _doubts(parsed: Column, schema: StructType) -> Iterator[Column]:
+    """Signs of the parser's two faults: it takes "NaN" for a number, and drops a mixed list."""
+    numbers = [parsed[name] for name in _doubles(schema)]
+    for name, entry in _object_lists(schema).items():
+        yield parsed.isNotNull() & parsed[name].isNull()
+        numbers += [f(parsed[name][n]) for n in _doubles(entry) for f in (F.array_min, F.array_max)]
+    # Spark sorts NaN above infinity.
+    yield from (F.abs(number) >= float("inf") for number in numbers)
+
+
+def _parsed_with_care(text: Column, schema: StructType) -> Column:
+    lists = _object_lists(schema)
+    names = "|".join(name for each in (schema, *lists.values()) for name in _doubles(each))
+    unquoted = F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)"(?:[^"\\]|\\.)*+"', "$1null")
+    loose = struct_of(schema, **dict.fromkeys(lists, ArrayType(VariantType())))
+    parsed = F.from_json(unquoted, loose, MESSAGE_JSON)
+    fields = {name: parsed[name] for name in schema.names}
+    fields |= {name: entry_by_entry(parsed[name], entry) for name, entry in lists.items()}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def with_object_fields(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    """Add the fields of the message in `text`. Only a doubtful one is parsed a second time."""
+    quick = F.col("_message")
+    is_doubtful = reduce(operator.or_, _doubts(quick, schema), F.lit(False))
+    fields = F.when(is_doubtful, _parsed_with_care(text, schema)).otherwise(quick)
+    return with_object(rows, "_message", text, schema).select(*rows.columns, evaluated_once(fields))

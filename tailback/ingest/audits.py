@@ -4,9 +4,9 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from tailback.functions.documents import evaluated_once, parse_object, utf8_text
+from tailback.functions.documents import MESSAGE_JSON, is_json, utf8_text, with_object_fields
 from tailback.functions.times import HOUR, TEN_MINUTES, period_start, seconds_between, shifted
 from tailback.operators.ordered import Ordered, previous, running_max
 from tailback.schemas import RECORD_ID, struct_of
@@ -18,7 +18,8 @@ def _field_names(text: Column, is_known_object: Column) -> Column:
     Listing the keys is much cheaper than reading a map. But it is lenient about syntax and fails on
     a bare NaN, so it is only tried on texts that are known to be objects.
     """
-    as_map = parse_object(text, MapType(StringType(), StringType()))
+    whole = F.when(is_json(text, MESSAGE_JSON), text)
+    as_map = F.from_json(whole, "map<string, string>", MESSAGE_JSON)
     return F.coalesce(F.json_object_keys(F.when(is_known_object, text)), F.map_keys(as_map))
 
 
@@ -30,7 +31,7 @@ def field_usage(records: DataFrame, schema: StructType) -> DataFrame:
     text = F.col("msg_value").cast("string")
     # A list is usable whatever its entries are.
     lists = {f.name: ArrayType(StringType()) for f in schema if isinstance(f.dataType, ArrayType)}
-    messages = records.select("*", evaluated_once(parse_object(text, struct_of(schema, **lists))))
+    messages = with_object_fields(records, text, struct_of(schema, **lists))
     layouts = messages.groupBy(
         _field_names(text, F.col("point").isNotNull()).alias("names"),
         F.array(*(F.isnull(name) for name in schema.names)).alias("missing"),

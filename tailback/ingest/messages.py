@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tailback.functions.documents import evaluated_once, parse_object, utf8_text
+from tailback.functions.documents import utf8_text, with_object_fields
 from tailback.schemas import FLOW_MESSAGE
 
 LINEAGE = ("topic", "msg_partition", "msg_offset", "msg_time")
@@ -12,8 +12,7 @@ LINEAGE = ("topic", "msg_partition", "msg_offset", "msg_time")
 
 def with_message_fields(records: DataFrame, schema: StructType = FLOW_MESSAGE) -> DataFrame:
     """The records and the fields of their JSON values. Missing or mistyped fields are null."""
-    message = parse_object(F.col("msg_value").cast("string"), schema)
-    return records.select("*", evaluated_once(message))
+    return with_object_fields(records, F.col("msg_value").cast("string"), schema)
 
 
 def parse_messages(records: DataFrame, schema: StructType = FLOW_MESSAGE) -> DataFrame:

@@ -31,6 +31,8 @@ RECORD = struct_of(
     msg_value=BinaryType(),
     msg_time=TimestampType(),
 )
+# A folder topic also stores the number that the publisher gave each message.
+PUBLISHED_RECORD = struct_of(RECORD, serial=LongType())
 RECORD_ID = ("msg_partition", "msg_offset")
 EVENT_ORDER = ("msg_time", *RECORD_ID)
 
@@ -59,6 +61,9 @@ FLOW_BODY = struct_of(flowSegmentData=_SEGMENT)
 GEOMETRY_BODY = struct_of(
     flowSegmentData=struct_of(_SEGMENT, coordinates=struct_of(coordinate=COORDINATES))
 )
+UNTYPED_GEOMETRY_BODY = struct_of(
+    flowSegmentData=struct_of(coordinates=struct_of(coordinate=ArrayType(VariantType())))
+)
 
 # One point in one 10-minute window.
 FEATURES = struct_of(

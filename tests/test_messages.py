@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tailback.functions import conditions, geo
 from tailback.ingest.cleaning import to_clean_messages, to_readings, to_rejects
 from tailback.ingest.messages import parse_messages
+from tailback.roads.geometry import parse_geometry
 from tailback.schemas import FLOW_MESSAGE
 from tailback.sources.tables import small_table
 from tests.samples import ABSENT, METRICS, frame, message, record, records_of
@@ -24,6 +25,9 @@ def fields_of(spark, *values) -> list[dict]:
 def test_a_mistyped_field_is_null_and_spares_the_others(spark):
     faults = [
         ("currentSpeed", "12.5"),
+        ("currentSpeed", "Infinity"),
+        ("freeFlowSpeed", "NaN"),
+        ("confidence", "-INF"),
         ("currentSpeed", {"value": 1}),
         ("currentTravelTime", 12.0),
         ("currentTravelTime", 12.5),
@@ -41,9 +45,20 @@ def test_a_value_that_is_no_object_has_no_fields(spark):
     cut_after_a_brace = message(path=[(1.0, 2.0)])[:-2]
     values = [None, "", "text", "12", f"[{message()}]", message()[:-1], cut_after_a_brace]
     values.append(message().replace('"', "'"))
+    values += [message() + tail for tail in (" junk }", message(), f",{message()}", "]", "],[{}")]
     assert fields_of(spark, *values) == [dict.fromkeys(SOUND)] * len(values)
 
 
+def test_an_entry_that_is_no_object_spares_the_rest_of_its_list(spark):
+    entries = [{"latitude": 1.5, "longitude": "NaN"}, 7, '{"latitude": 1}', {"longitude": 2}]
+    records = records_of(spark, message(coordinates=entries), message(coordinates=entries[:1]))
+    first, last = {"latitude": 1.5, "longitude": None}, {"latitude": None, "longitude": 2.0}
+    assert rows_of(parse_geometry(records), "msg_offset", "currentSpeed", "coordinates") == [
+        (0, 30.0, [first, None, None, last]),
+        (1, 30.0, [first]),
+    ]
+
+
 def test_layout_and_unknown_fields_do_not_matter(spark):
     spread_out = f" {message()}\n".replace(",", ",\n\t")
     extended = message(CurrentSpeed=1.0, note="x" * 40_000, freeFlowSpeed=40)

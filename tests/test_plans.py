@@ -18,7 +18,19 @@ def plan_of(spark, small_dir, capsys):
     "query", ["clean_readings", "clean_messages", "window_features", "current_roads"]
 )
 def test_a_message_is_parsed_once_however_many_rules_apply(plan_of, query):
-    assert plan_of(query).count("from_json(") == 1
+    parsing = [line for line in plan_of(query).splitlines() if "from_json(" in line]
+    always, if_doubtful = parsing
+    assert always.count("from_json(") == 1 and "inline(array(CASE WHEN" in if_doubtful
+
+
+@pytest.mark.parametrize("query", ["poll_redundancy", "readings_with_road_length"])
+def test_a_scan_in_time_order_shuffles_the_readings_once(spark, small_dir, query):
+    result = all_queries()[query](spark, small_dir)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    shuffles = [line for line in plan.splitlines() if "- Exchange hashpartitioning" in line]
+    assert sum("REPARTITION" in line for line in shuffles) == 1 and len(shuffles) <= 4
+    assert "ReusedExchange" in plan and "ExistingRDD" not in plan
 
 
 @pytest.mark.parametrize("query", ["offset_audit", "late_arrivals", "busiest_points_approx"])
