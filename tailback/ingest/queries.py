@@ -7,7 +7,7 @@ from tailback.functions.documents import utf8_text
 from tailback.ingest import audits, cleaning, responses
 from tailback.ingest.messages import parse_messages, with_message_fields
 from tailback.operators.groups import stacked
-from tailback.schemas import FLOW_MESSAGE, GEOMETRY_MESSAGE, RECORD_ID
+from tailback.schemas import FLOW_MESSAGE, GEOMETRY_MESSAGE, PUBLISHED_RECORD, RECORD_ID
 from tailback.session import work_folder
 from tailback.sources import dataset
 from tailback.sources.tables import append_new, read_table
@@ -20,8 +20,8 @@ def _publish_and_read_back(spark: SparkSession, data_dir: str, geometry: bool) -
     polls = responses.read_responses(spark, dataset.responses_path(data_dir))
     responses.publish(polls, topic, f"{folder}/quarantine", geometry)
     schema = GEOMETRY_MESSAGE if geometry else FLOW_MESSAGE
-    return with_message_fields(topic.read(spark), schema).select(
-        F.col("msg_offset").alias("response_id"),
+    return with_message_fields(topic.read(spark, PUBLISHED_RECORD), schema).select(
+        F.col("serial").alias("response_id"),
         utf8_text("msg_key").alias("msg_key"),
         *FLOW_MESSAGE.names,
         *([F.size("coordinates").alias("num_coordinates")] if geometry else []),

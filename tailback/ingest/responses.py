@@ -3,18 +3,28 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.functions.documents import STANDARD_JSON, evaluated_once, is_json
+from tailback.functions.documents import (
+    STANDARD_JSON,
+    entry_by_entry,
+    evaluated_once,
+    is_json,
+    with_object,
+)
 from tailback.functions.times import HOUR, period_start
 from tailback.ingest.cleaning import METRIC_DEFAULTS
+from tailback.operators.lineage import materialize_measured
 from tailback.schemas import (
+    COORDINATES,
     FLOW_BODY,
     FLOW_MESSAGE,
     GEOMETRY_BODY,
     GEOMETRY_MESSAGE,
     METRICS,
     RESPONSE,
+    UNTYPED_GEOMETRY_BODY,
 )
-from tailback.sources.tables import append_new, read_table, spread_small
+from tailback.sources.batches import BatchLog
+from tailback.sources.tables import read_table, spread_small
 from tailback.sources.topics import Topic
 
 HTTP_OK = 200
@@ -29,45 +39,66 @@ def _answered() -> Column:
     return F.col("status_code") == HTTP_OK
 
 
-def _with_readable(responses: DataFrame) -> DataFrame:
-    return responses.select("*", evaluated_once(F.struct(is_json(F.col("body")).alias("readable"))))
+def with_metrics(responses: DataFrame, geometry: bool = False) -> DataFrame:
+    """Add whether the body is `readable` as JSON, and its metrics; null if absent or mistyped.
 
+    A sound body is parsed once. Only one that is no object, or whose list of coordinates fails as a
+    whole, is looked at again.
+    """
+    schema = GEOMETRY_BODY if geometry else FLOW_BODY
+    body, segment = F.col("body"), F.col("document")["flowSegmentData"]
+    fields = {name: segment[name] for name in METRICS.names}
+    is_text = F.schema_of_variant(segment["frc"]) == "STRING"
+    fields["frc"] = F.when(is_text, segment["frc"].cast("string"))
+    fields["readable"] = F.col("document").isNotNull() | is_json(body)
+    if geometry:
+        untyped = F.from_json(body, UNTYPED_GEOMETRY_BODY, STANDARD_JSON)["flowSegmentData"]
+        singly = entry_by_entry(untyped["coordinates"]["coordinate"], COORDINATES.elementType)
+        fields["coordinates"] = F.coalesce(segment["coordinates"]["coordinate"], singly, F.array())
+    parsed = with_object(responses, "document", body, schema, STANDARD_JSON)
+    named = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return parsed.select(*responses.columns, evaluated_once(named))
 
-def with_metrics(responses: DataFrame, geometry: bool = False) -> DataFrame:
-    """Add the body's metrics, null where they are absent or of another JSON type."""
-    body = F.from_json("body", GEOMETRY_BODY if geometry else FLOW_BODY, STANDARD_JSON)
-    text_only = F.when(F.schema_of_variant("frc") == "STRING", F.col("frc").cast("string"))
-    parsed = responses.select("*", evaluated_once(body["flowSegmentData"]))
-    return parsed.withColumn("frc", text_only)
 
+def _with_message(responses: DataFrame, geometry: bool) -> DataFrame:
+    """The answered polls, each with either its message as `msg_value` or its unreadable `body`."""
+    fields = with_metrics(responses.where(_answered()), geometry).fillna(METRIC_DEFAULTS)
+    message = F.to_json(F.struct(*(GEOMETRY_MESSAGE if geometry else FLOW_MESSAGE).names))
+    readable = F.col("readable")
+    texts = {"msg_value": F.when(readable, message), "body": F.when(~readable, F.col("body"))}
+    return fields.withColumns(texts).select(*RESPONSE.names, "msg_value")
 
-def to_messages(responses: DataFrame, geometry: bool = False) -> DataFrame:
-    """One flat JSON message per readable answer, keyed by point and ready for `Topic.publish`.
 
-    Missing metrics get their defaults. With `geometry`, the message also lists the coordinates.
-    """
-    readable = _with_readable(responses.where(_answered())).where("readable")
-    fields = with_metrics(readable, geometry).fillna(METRIC_DEFAULTS)
-    if geometry:
-        fields = fields.withColumn("coordinates", F.coalesce("coordinates.coordinate", F.array()))
-    message = F.struct(*(GEOMETRY_MESSAGE if geometry else FLOW_MESSAGE).names)
-    return fields.select(
+def _messages(answers: DataFrame) -> DataFrame:
+    return answers.where(F.isnotnull("msg_value")).select(
         F.col("response_id").alias("serial"),
         F.col("point").alias("msg_key"),
-        F.to_json(message).alias("msg_value"),
+        "msg_value",
         F.col("polled_at").alias("msg_time"),
     )
 
 
-def unreadable_answers(responses: DataFrame) -> DataFrame:
-    """Responses that claim success, but whose body is no JSON."""
-    return _with_readable(responses.where(_answered())).where(~F.col("readable")).drop("readable")
+def to_messages(responses: DataFrame, geometry: bool = False) -> DataFrame:
+    """One flat JSON message per readable answer, keyed by point and ready for `Topic.publish`.
+
+    Missing metrics get their defaults. With `geometry`, the message also lists the coordinates.
+    """
+    return _messages(_with_message(responses, geometry))
 
 
 def publish(responses: DataFrame, topic: Topic, quarantine: str, geometry: bool = False) -> None:
-    """Publish the readable answers to `topic`, and set the others aside in `quarantine`."""
-    append_new(unreadable_answers(responses), quarantine, ["response_id"])
-    topic.publish(to_messages(responses, geometry))
+    """Publish the readable answers to `topic`, and set the others aside in `quarantine`.
+
+    One pass over the bodies serves both. The batch is named by a digest of its content, so that
+    publishing the same responses again, or finishing after a stop, doubles nothing.
+    """
+    answers, found = materialize_measured(
+        _with_message(responses, geometry),
+        digest=F.hex(F.xxhash64(F.sum(F.xxhash64("*").cast("decimal(20)")))),
+    )
+    rejects = answers.where(F.isnull("msg_value")).select(*RESPONSE.names)
+    BatchLog(responses.sparkSession, quarantine).add_once(found["digest"], rejects)
+    topic.publish(_messages(answers), found["digest"])
 
 
 def hourly_outcomes(responses: DataFrame) -> DataFrame:
@@ -83,7 +114,7 @@ def hourly_outcomes(responses: DataFrame) -> DataFrame:
     outcome = F.coalesce(*(F.when(applies, name) for name, applies in outcomes.items()))
     counts = [F.count_if(F.col("outcome") == name).alias(name) for name in outcomes]
     return (
-        with_metrics(_with_readable(responses))
+        with_metrics(responses)
         .withColumn("outcome", outcome)
         .groupBy("point", period_start("polled_at", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("polls"), *counts)

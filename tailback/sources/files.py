@@ -39,6 +39,12 @@ class StoredPath:
         """Create an empty file; it is an error if one exists."""
         self._system.create(self._path, False).close()
 
+    def move_to(self, target: "StoredPath") -> None:
+        """Rename this path; it is an error if `target` exists."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self.address} to {target.address}.")
+
     @contextmanager
     def claimed(self) -> Iterator["StoredPath"]:
         """Take a path that does not exist yet. What the block puts there is removed on success."""

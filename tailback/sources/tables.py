@@ -14,17 +14,17 @@ from tailback.sources.files import StoredPath
 _ROWS_PER_RUN = 1000
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """The declared columns of a Parquet file or folder."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).options(**options).parquet(path).select(*schema.names)
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """A Parquet file or folder as a stream of the files that are in it and that arrive later."""
     if StoredPath(spark, path).is_file():
         # The file source refuses a single file, but takes a pattern that matches only that file.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
-    return spark.readStream.schema(schema).parquet(path).select(*schema.names)
+    return spark.readStream.schema(schema).options(**options).parquet(path).select(*schema.names)
 
 
 def spread_small(table: DataFrame, like: DataFrame | None = None) -> DataFrame:

@@ -7,15 +7,21 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tailback.operators.ordered import Ordered, position
 from tailback.schemas import RECORD
+from tailback.sources.batches import BatchLog
 from tailback.sources.files import StoredPath
 from tailback.sources.tables import append_new, read_table, spread_small, stream_table
 
 KAFKA_SCHEME = "kafka://"
 
+_ALL_FILES = {"recursiveFileLookup": "true"}
+_NEXT_OFFSETS = "_next_offsets"
+
 
 class Topic(Protocol):
     """A log of keyed messages, in partitions with growing offsets."""
@@ -29,8 +35,8 @@ class Topic(Protocol):
     def stream_new(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The records that arrive after the first start of the stream with this checkpoint."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Add rows of `msg_key`, `msg_value`, `msg_time` and a unique, growing `serial`."""
+    def publish(self, messages: DataFrame, batch_name: str) -> None:
+        """Add rows of `msg_key`, `msg_value`, `msg_time` and `serial`, which orders equal times."""
 
 
 @dataclass(frozen=True)
@@ -54,7 +60,7 @@ class KafkaTopic:
     def stream_new(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         return self._load(spark.readStream, "latest")
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, batch_name: str) -> None:
         records = messages.select(
             F.col("msg_key").alias("key"),
             F.col("msg_value").alias("value"),
@@ -81,26 +87,26 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Topic records in a Parquet file or folder, such as an archive of a Kafka topic."""
+    """Topic records in a Parquet file or folder, such as an archive of a Kafka topic.
+
+    `options` go to Spark's file stream as they are, for example `maxFilesPerTrigger`.
+    """
 
     path: str
     partitions: int = 8
+    options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spread_small(read_table(spark, self.path, RECORD))
+    def read(self, spark: SparkSession, schema: StructType = RECORD) -> DataFrame:
+        return spread_small(read_table(spark, self.path, schema, **_ALL_FILES))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        present = read_table(spark, self.path, RECORD)
-        return spread_small(stream_table(spark, self.path, RECORD), like=present)
+        arriving = stream_table(spark, self.path, RECORD, **_ALL_FILES, **self.options)
+        return spread_small(arriving, like=read_table(spark, self.path, RECORD, **_ALL_FILES))
 
     def stream_new(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The end of every partition is noted in the checkpoint once, at the first start."""
         noted = StoredPath(spark, checkpoint) / "backlog"
-        ends = (
-            read_table(spark, self.path, RECORD)
-            .groupBy("msg_partition")
-            .agg(F.max("msg_offset").alias("backlog_end"))
-        )
+        ends = self._last_offsets(spark)
         if not (noted / "_NOTED").exists():
             append_new(ends, noted.address, ["msg_partition"])
             (noted / "_NOTED").touch()
@@ -110,17 +116,50 @@ class FolderTopic:
         joined = self.stream(spark).join(F.broadcast(backlog), "msg_partition", "left")
         return joined.where(is_new).select(*RECORD.names)
 
-    def publish(self, messages: DataFrame) -> None:
-        """The serial becomes the offset, so a message that is published again is recognised."""
-        records = messages.select(
-            F.col("serial").alias("msg_offset"),
-            F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("msg_partition"),
+    def publish(self, messages: DataFrame, batch_name: str) -> None:
+        """Append a batch, unless one of this name is there. Offsets continue each partition.
+
+        A batch notes where the next one must start, so publishing reads no stored record.
+        """
+        log = BatchLog(messages.sparkSession, self.path)
+        if batch_name in log.names():
+            return
+        starts = self._next_offsets(messages.sparkSession, log)
+        partition, offset = F.col("msg_partition"), F.col("msg_offset")
+        keyed = messages.withColumn("msg_partition", F.pmod(F.hash("msg_key"), self.partitions))
+        in_order = Ordered.by_time(keyed, ["msg_partition"], ["msg_time", "serial"])
+        records = in_order.scan(number=position()).rows.select(
+            (F.lit(starts)[partition] + F.col("number") - 1).alias("msg_offset"),
+            partition,
             F.lit(self.path.rstrip("/").rpartition("/")[2]).alias("topic"),
             F.col("msg_key").cast("binary"),
             F.col("msg_value").cast("binary"),
             "msg_time",
+            "serial",
         )
-        append_new(records, self.path, ["msg_offset"])
+        ends = [
+            F.greatest(F.max(F.when(partition == number, offset + 1)), F.lit(start))
+            for number, start in enumerate(starts)
+        ]
+        with log.adding(batch_name) as folder:
+            written = Observation()
+            records.observe(written, F.array(*ends).alias("ends")).write.parquet(folder.address)
+            for number, end in enumerate(written.get["ends"]):
+                (folder / _NEXT_OFFSETS / f"{number}_{end}").touch()
+
+    def _last_offsets(self, spark: SparkSession) -> DataFrame:
+        stored = read_table(spark, self.path, RECORD, **_ALL_FILES)
+        return stored.groupBy("msg_partition").agg(F.max("msg_offset").alias("backlog_end"))
+
+    def _next_offsets(self, spark: SparkSession, log: BatchLog) -> list[int]:
+        """By partition. The records are read only if there are some, but none was published."""
+        known = {}
+        if folders := log.folders():
+            notes = (StoredPath(spark, folders[-1]) / _NEXT_OFFSETS).names()
+            known = dict(map(int, note.split("_")) for note in notes)
+        elif StoredPath(spark, self.path).exists():
+            known = {number: last + 1 for number, last in self._last_offsets(spark).collect()}
+        return [known.get(number, 0) for number in range(self.partitions)]
 
 
 def topic_at(address: str, kafka_options: Mapping[str, str] | None = None) -> Topic:

@@ -8,7 +8,7 @@ from tailback.ingest.polling import Service, poll
 from tailback.ingest.responses import publish
 from tailback.operators.ordered import numbered
 from tailback.schemas import RESPONSE
-from tailback.sources.tables import stream_table
+from tailback.sources.tables import read_table, spread_small, stream_table
 from tailback.sources.topics import Topic
 from tailback.streaming.sinks import Sink
 
@@ -35,6 +35,6 @@ def start_publishing(
 ) -> StreamingQuery:
     """Publish every response that arrives in the folder `log`; see `responses.publish`."""
     return quarantine.for_each_batch(
-        stream_table(spark, log, RESPONSE),
+        spread_small(stream_table(spark, log, RESPONSE), like=read_table(spark, log, RESPONSE)),
         lambda responses, _: publish(responses, topic, quarantine.path, geometry),
     )

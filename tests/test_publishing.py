@@ -1,17 +1,20 @@
 """From responses to topic messages. The broken bodies are made up for the tests."""
 
 import json
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from tailback.ingest import queries
 from tailback.ingest.cleaning import METRIC_DEFAULTS
-from tailback.ingest.responses import publish
+from tailback.ingest.responses import publish, to_messages
 from tailback.schemas import RESPONSE
 from tailback.sources.dataset import responses_path
 from tailback.sources.topics import FolderTopic
-from tests.samples import body, frame, response
+from tailback.streaming.ingest import start_cleaning
+from tailback.streaming.sinks import Sink
+from tests.samples import at, body, deliver, frame, record, response
 from tests.support import rows_of
 
 
@@ -73,13 +76,50 @@ def test_published_messages(spark, data_dir, query, geometry):
 def test_unreadable_answers_are_quarantined_and_a_rerun_doubles_nothing(spark, tmp_path):
     readable = [body(), "[1]", "null", " 3 "]
     broken = [None, "", "{bad", body()[:-1], body() + "}", body() + " {}", "{'a': 1}"]
+    broken += ['1,"x":2', body() + ',"x":1', "1,2", "1],[2", body() + "]", "NaN", " "]
     polls = [response(n, text) for n, text in enumerate(readable + broken)]
     failed = [response(98, "{bad", status=500), response(99, body(), status=None)]
     topic, quarantine = FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/quarantine"
 
-    publish(frame(spark, polls[2:6], RESPONSE), topic, quarantine)
-    publish(frame(spark, polls + failed, RESPONSE), topic, quarantine)
+    with patch.object(FolderTopic, "publish", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            publish(frame(spark, polls + failed, RESPONSE), topic, quarantine)
+    for order in (1, -1):
+        publish(frame(spark, (polls + failed)[::order], RESPONSE), topic, quarantine)
 
     assert rows_of(topic.read(spark), "msg_offset") == [(0,), (1,), (2,), (3,)]
     quarantined = rows_of(spark.read.parquet(quarantine), "response_id", "body")
     assert quarantined == list(enumerate(broken, start=len(readable)))
+
+
+def test_a_list_is_published_whole_whatever_its_entries_are(spark):
+    text = body(coordinates={"coordinate": [{"latitude": 1}, 7, [], {"longitude": 2.5}]})
+    (message,) = to_messages(frame(spark, [response(1, text)], RESPONSE), geometry=True).collect()
+    expected = [{"latitude": 1}, None, None, {"longitude": 2.5}]
+    assert json.loads(message.msg_value)["coordinates"] == expected
+
+
+def test_a_stream_from_the_latest_offsets_gets_responses_with_lower_ids(spark, tmp_path):
+    topic, sink = FolderTopic(f"{tmp_path}/topic"), Sink.once_under(str(tmp_path))
+    for ids in ([10], [9, 11]):
+        polls = [response(n, body(), minutes=n) for n in ids]
+        publish(frame(spark, polls, RESPONSE), topic, f"{tmp_path}/quarantine")
+        start_cleaning(spark, topic, sink).awaitTermination()
+    written = rows_of(spark.read.parquet(sink.path), "msg_offset", "msg_time")
+    assert written == [(1, at(9)), (2, at(11))]
+
+
+def test_offsets_continue_without_reading_what_was_published(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic", partitions=1)
+    deliver(tmp_path / "topic", [record(2**33, 0, None)])
+
+    def publish_log(point: str, status: int = 200) -> None:
+        polls = [response(n, body(), status, point, minutes=30 * n) for n in (1, 2, 3)]
+        publish(frame(spark, polls, RESPONSE), topic, f"{tmp_path}/quarantine")
+
+    publish_log("a")
+    with patch("tailback.sources.topics.read_table", side_effect=AssertionError):
+        publish_log("nothing answered", status=500)
+        publish_log("b")
+    keys = [b"k", b"a", b"a", b"a", b"b", b"b", b"b"]
+    assert rows_of(topic.read(spark), "msg_offset", "msg_key") == list(enumerate(keys, 2**33))

@@ -50,7 +50,7 @@ def test_kafka_records_get_the_common_columns(spark, read, reader, start):
 def test_kafka_messages_are_keyed_by_point_and_timed_by_their_poll(spark):
     messages = to_messages(frame(spark, [response(1, body(), point="p", minutes=3)], RESPONSE))
     with patch.object(DataFrameWriter, "save", autospec=True) as save:
-        TOPIC.publish(messages)
+        TOPIC.publish(messages, "first")
 
     (writer,), options = save.call_args
     assert options == CONNECTION | {"topic": "flow"}
