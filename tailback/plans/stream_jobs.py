@@ -1,5 +1,7 @@
 """The jobs that keep running. Each takes a session and the settings, and returns its streams."""
 
+from datetime import timedelta
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -86,8 +88,9 @@ def compare_topics(spark: SparkSession, settings: Settings) -> Streams:
 
 def condition_alerts(spark: SparkSession, settings: Settings) -> Streams:
     """Alert when a road's traffic condition changes."""
-    sink = settings.sink("condition_alerts")
-    return [alerts.start_condition_changes(spark, settings.flow(), sink)]
+    sink, wait = settings.sink("condition_alerts"), timedelta(minutes=settings.alert_wait_minutes)
+    too_late = f"{settings.quarantine}/late_readings"
+    return [alerts.start_condition_changes(spark, settings.flow(), sink, wait, too_late)]
 
 
 def baseline_alerts(spark: SparkSession, settings: Settings) -> Streams:

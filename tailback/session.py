@@ -31,17 +31,29 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those SQL settings that the session has not chosen itself."""
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply these SQL settings."""
     with _CHANGING_SETTINGS:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those SQL settings that the session has not chosen itself."""
+    with _CHANGING_SETTINGS:
+        unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+        with changed_settings(spark, unset):
+            yield
 
 
 def shared_folder(spark: SparkSession) -> str:

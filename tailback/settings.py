@@ -27,12 +27,16 @@ class Settings:
     flow_topic: str = ""
     geometry_topic: str = ""
     features: str = ""
+    backfilled: str = ""
     archive: str = ""
+    graph: str = ""
     model: str = ""
     quarantine: str = ""
     checkpoints: str = ""
     service_url: str | None = field(default=None, repr=False)
     trigger: str | None = None
+    state_partitions: int | None = None
+    alert_wait_minutes: float = 10
     clean_from_earliest: bool = False
     boosting: Boosting = Boosting()
     outputs: Mapping[str, str] = field(default_factory=dict)
@@ -71,7 +75,8 @@ class Settings:
     def sink(self, stream: str, path: str | None = None) -> Sink:
         """The sink of the named stream. It has its own checkpoint, so a restart resumes it."""
         path = self.outputs.get(stream) or path or self._under_home(f"outputs/{stream}")
-        return Sink(path, f"{self.checkpoints}/{stream}", self.trigger)
+        checkpoint = f"{self.checkpoints}/{stream}"
+        return Sink(path, checkpoint, self.trigger, state_partitions=self.state_partitions)
 
     def quarantine_sink(self, stream: str) -> Sink:
         """The sink of a stream of rejected rows."""

@@ -1,22 +1,35 @@
 """Streams that raise alerts on single readings."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tailback.features.history import speed_baselines
+from tailback.features.history import WEIGHT, speed_baselines
 from tailback.features.table import settled_windows
-from tailback.functions.times import hour_of_day
+from tailback.functions.times import hour_of_day, micros
 from tailback.ingest.cleaning import to_readings
-from tailback.operators.groups import stacked
-from tailback.operators.lineage import materialize
+from tailback.operators.joins import join_splitting
+from tailback.operators.lineage import materialize, materialize_measured
 from tailback.readings.events import condition_changes
 from tailback.schemas import EVENT_ORDER, RECORD_ID
-from tailback.sources.files import StoredPath
-from tailback.sources.tables import append_new, read_table
+from tailback.sources.batches import BatchLog, UpsertedTable
 from tailback.sources.topics import Topic
-from tailback.streaming.sinks import Sink
-from tailback.streaming.tables import keep_latest
+from tailback.streaming.sinks import AVAILABLE_NOW, FinishingQuery, Sink
+from tailback.streaming.tables import latest_per_point
+from tailback.streaming.windows import LATE_WAIT
+
+_ALERT = (*RECORD_ID, "point", "msg_time", "previous_condition", "traffic_condition")
+_REST = "rest-of-"
+
+
+def _busy_points(history: DataFrame) -> list[str]:
+    """The points that sent over a hundredth of all messages, and ten times as many as most do."""
+    sent = materialize(history.groupBy("point").agg(F.sum(F.abs(WEIGHT)).alias("sent")))
+    limit = sent.agg(F.greatest(F.sum("sent") / 100, 10 * F.percentile_approx("sent", 0.5)))
+    return [row.point for row in sent.where(F.col("sent") > limit.scalar()).collect()]
 
 
 def start_baseline_alerts(
@@ -24,55 +37,86 @@ def start_baseline_alerts(
 ) -> StreamingQuery:
     """Append moving readings that are slower than `drop` times their road's usual speed.
 
-    The baselines are taken from `history` once, at the start, and not anew for every batch.
+    The baselines are taken from `history` once, at the start, and not anew for every batch. The
+    readings of the points that were busy in it meet their baselines in many tasks.
     """
     baselines = materialize(speed_baselines(settled_windows(history)))
-    speed = F.col("currentSpeed")
+    readings = to_readings(topic.stream(spark)).withColumn("hour_of_day", hour_of_day("msg_time"))
+    is_busy, speed = F.col("point").isin(_busy_points(history)), F.col("currentSpeed")
     alerts = (
-        to_readings(topic.stream(spark))
-        .withColumn("hour_of_day", hour_of_day("msg_time"))
-        .join(baselines, ["point", "hour_of_day"])
+        join_splitting(readings, baselines, ["point", "hour_of_day"], is_busy, F.col("msg_offset"))
         .where((speed > 0) & (speed < F.col("usual_speed") * drop))
         .select(*RECORD_ID, "point", "msg_time", speed, "usual_speed", "baseline_windows")
     )
     return sink.append(alerts)
 
 
-def _changes_since(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """The changes in `batch`, continuing from each point's `known` last reading.
+class _ConditionTracker:
+    """Puts readings in event order across micro-batches, and writes the changes among them.
 
-    A reading that is not later than the known one cannot be put in order any more and is ignored.
+    Its state is two tables in the checkpoint folder: the readings that are held back, and each
+    point's last released one. A per-key state function would have to take all readings of a busy
+    point in one task. Every write is a named batch, so a replay skips the writes that are done.
     """
-    order = F.struct(*EVENT_ORDER)
-    marked = batch.join(known.select("point", order.alias("mark")), "point", "left")
-    in_time = marked.where(F.isnull("mark") | (order > F.col("mark"))).drop("mark")
-    changes = condition_changes(stacked("part", {"known": known, "new": in_time}))
-    return changes.where(F.col("part") == "new").select(
-        *RECORD_ID, "point", "msg_time", "previous_condition", "traffic_condition"
-    )
 
+    def __init__(self, spark: SparkSession, schema: StructType, sink: Sink, late_path: str):
+        self._spark, self._schema = spark, schema
+        self._alerts, self._late = BatchLog(spark, sink.path), BatchLog(spark, late_path)
+        self._held = BatchLog(spark, f"{sink.checkpoint}/held")
+        self._last = UpsertedTable(f"{sink.checkpoint}/last_conditions", schema, latest_per_point)
 
-def _record_changes(batch: DataFrame, batch_name: str, sink: Sink) -> None:
-    """Write a batch's alerts to a folder of their own, then move the points' last conditions on.
+    def hold(self, batch: DataFrame, name: str) -> None:
+        """Keep a micro-batch's readings for a later release."""
+        self._held.add_once(name, batch.distinct())
 
-    A replay keeps alerts that are complete, because the state may have moved on already.
-    """
-    spark = batch.sparkSession
-    batch = materialize(batch.distinct())
-    state = StoredPath(spark, sink.checkpoint) / "last_conditions"
-    alerts = StoredPath(spark, sink.path) / f"batch={batch_name}"
-    if not (alerts / "_COMPLETE").exists():
-        known = read_table(spark, state.address, batch.schema) if state.exists() else batch.limit(0)
-        append_new(_changes_since(known, batch), alerts.address, RECORD_ID)
-        (alerts / "_COMPLETE").touch()
-    keep_latest(state.address, batch)
-
-
-def start_condition_changes(spark: SparkSession, topic: Topic, sink: Sink) -> StreamingQuery:
+    def release(self, wait: timedelta) -> None:
+        """Judge the held readings that are at least `wait` older than the newest."""
+        names, folders = self._held.names(), self._held.folders()
+        name = str(len(names))
+        # What a release leaves behind takes the place of all that was held before it.
+        since = max((at for at, each in enumerate(names) if each.startswith(_REST)), default=0)
+        held, found = materialize_measured(
+            self._held.read(self._schema, folders[since:]), newest=F.max(F.unix_micros("msg_time"))
+        )
+        is_due = F.unix_micros("msg_time") <= (found["newest"] or 0) - micros(wait)
+        judged = materialize(condition_changes(held.where(is_due), self._last.read(self._spark)))
+        too_late = F.col("too_late")
+        self._alerts.add_once(f"{name}-{micros(wait)}", judged.where(~too_late).select(*_ALERT))
+        self._late.add_once(name, judged.where(too_late).select(*self._schema.names))
+        self._last.upsert(held.where(is_due), name)
+        self._held.add_once(_REST + name, held.where(~is_due))
+
+    def resume(self) -> None:
+        """Complete a release that was stopped after it had written its alerts."""
+        for name in self._alerts.names()[-1:]:
+            held_then, wait = map(int, name.split("-"))
+            if held_then == len(self._held.names()):
+                self.release(timedelta(microseconds=wait))
+
+
+def start_condition_changes(
+    spark: SparkSession,
+    topic: Topic,
+    sink: Sink,
+    wait: timedelta = LATE_WAIT,
+    late_path: str | None = None,
+) -> StreamingQuery:
     """Append an alert whenever a point's condition differs from that of its reading before.
 
-    Each point's last condition is a table in the checkpoint folder. A per-key state function would
-    have to take all readings of a busy point in one task.
+    A running stream holds each reading back for `wait` of event time, so that late ones can take
+    their place. A bounded run holds all of them until `awaitTermination` sees it end, so its alerts
+    do not depend on how the backlog is cut into batches. A reading that is older than a released
+    one of its point is appended to `late_path`, by default the output's path with `-late` added.
     """
     conditions = to_readings(topic.stream(spark)).select("point", *EVENT_ORDER, "traffic_condition")
-    return sink.for_each_batch(conditions, lambda batch, name: _record_changes(batch, name, sink))
+    tracker = _ConditionTracker(spark, conditions.schema, sink, late_path or f"{sink.path}-late")
+    tracker.resume()
+    if sink.trigger == AVAILABLE_NOW:
+        stream = sink.for_each_batch(conditions, tracker.hold)
+        return FinishingQuery(stream, finish=lambda: tracker.release(timedelta()))
+
+    def hold_and_release(batch: DataFrame, name: str) -> None:
+        tracker.hold(batch, name)
+        tracker.release(wait)
+
+    return sink.for_each_batch(conditions, hold_and_release)

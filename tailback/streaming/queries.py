@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tailback.models import delay
-from tailback.schemas import POINT_STATUS, SEGMENT_STATISTICS, TOPIC_COMPARISON
+from tailback.schemas import POINT_STATUS, TOPIC_COMPARISON
 from tailback.session import work_folder
 from tailback.sources.dataset import flow_topic, geometry_topic, history, history_path
 from tailback.sources.tables import read_table
@@ -61,7 +61,7 @@ def jam_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of every point's latest speed, delay and condition."""
     output = _run(spark, tables.start_status_table, flow_topic(data_dir))
-    return read_table(spark, output, POINT_STATUS)
+    return tables.status_table(output).read(spark).select(*POINT_STATUS.names)
 
 
 def topic_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def topic_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of directed road segments with their running congestion figures."""
     output = _run(spark, tables.start_segment_table, geometry_topic(data_dir))
-    return read_table(spark, output, SEGMENT_STATISTICS)
+    return tables.segment_table(output).read(spark)
 
 
 def condition_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tailback.session import default_settings
+from tailback.session import changed_settings, default_settings
 
 CONSOLE = "console"
 AVAILABLE_NOW = "available-now"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Defaults for every stream. They yield to whatever the session has chosen.
 STREAM_SETTINGS = {
+    # A checkpoint pins this number for good, so it must not follow the cores of the first start.
+    _PARTITIONS: "32",
     # State grows with the number of points. RocksDB keeps it on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,13 +37,15 @@ class Sink:
     A stream that is started again with the same `checkpoint` resumes where it stopped. `trigger` is
     an interval such as `"30 seconds"`, or `AVAILABLE_NOW` to process what is there and stop;
     without one the job's own default applies. `tags` become constant columns of appended rows, for
-    example the number of the run or the release that wrote them.
+    example the number of the run or the release that wrote them. `state_partitions` divides the
+    state at the first start, and takes precedence over the session's number of shuffle partitions.
     """
 
     path: str
     checkpoint: str
     trigger: str | None = None
     tags: Mapping[str, object] = field(default_factory=dict)
+    state_partitions: int | None = None
 
     @classmethod
     def once_under(cls, folder: str, **tags: object) -> "Sink":
@@ -74,12 +80,25 @@ class Sink:
             writer.trigger(availableNow=True)
         elif trigger:
             writer.trigger(processingTime=trigger)
-        # State partitions are never coalesced, and each costs a file per batch: one per core.
-        per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with default_settings(spark, STREAM_SETTINGS | per_core):
+        chosen = {_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+        with default_settings(spark, STREAM_SETTINGS), changed_settings(spark, chosen):
             return writer.start(checkpointLocation=self.checkpoint)
 
 
+class FinishingQuery(StreamingQuery):
+    """A bounded stream with a last step, which runs once `awaitTermination` has seen it end."""
+
+    def __init__(self, stream: StreamingQuery, finish: Callable[[], None]):
+        super().__init__(stream._jsq)
+        self._pending = [finish]
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        has_ended = super().awaitTermination(timeout)
+        if has_ended is not False and self._pending:
+            self._pending.pop()()
+        return has_ended
+
+
 def await_all(streams: Sequence[StreamingQuery]) -> None:
     """Block until all streams have ended. If one fails, stop the others and raise its error."""
     running = list(streams)

@@ -19,7 +19,16 @@ from tailback.ingest.cleaning import to_readings
 from tailback.operators.groups import last_per_key, stacked
 from tailback.roads.geometry import parse_geometry, segments, with_flat_ends
 from tailback.roads.graph import SOURCE, TARGET
-from tailback.schemas import EVENT_ORDER, POINT_STATUS, RECORD_ID, WINDOW_KEY
+from tailback.schemas import (
+    EVENT_ORDER,
+    POINT_STATUS,
+    RECORD,
+    RECORD_ID,
+    SEGMENT_STATISTICS,
+    WINDOW_KEY,
+    struct_of,
+)
+from tailback.sources.batches import UpsertedTable
 from tailback.sources.partitioned import PartitionedTable
 from tailback.sources.topics import Topic
 from tailback.streaming.sinks import Sink
@@ -51,20 +60,22 @@ class RunningTotals:
         return parts.groupBy(*self.keys).agg(*totals, last_batch.alias("last_batch"))
 
 
-def keep_latest(path: str, readings: DataFrame) -> None:
-    """Merge readings into a table of one row per point, where the latest in event order wins."""
+def latest_per_point(readings: DataFrame) -> DataFrame:
+    """The reading of each point that is last in event order."""
+    return last_per_key(readings, ["point"], EVENT_ORDER)
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, ["point"], EVENT_ORDER)
 
-    table = PartitionedTable.by_hash(path, ["point"])
-    table.merge(latest(readings), lambda stored, new: latest(stored.unionByName(new)))
+def status_table(path: str) -> UpsertedTable:
+    """The table that `start_status_table` keeps: `schemas.POINT_STATUS` and the record's id."""
+    record_id = {name: RECORD[name].dataType for name in RECORD_ID}
+    return UpsertedTable(path, struct_of(POINT_STATUS, **record_id), latest_per_point)
 
 
 def start_status_table(spark: SparkSession, topic: Topic, sink: Sink) -> StreamingQuery:
-    """Keep the current speed, delay and condition of every point; see `schemas.POINT_STATUS`."""
-    readings = to_readings(topic.stream(spark)).select(*POINT_STATUS.names, *RECORD_ID)
-    return sink.for_each_batch(readings, lambda batch, _: keep_latest(sink.path, batch))
+    """Keep the current speed, delay and condition of every point; read it with `status_table`."""
+    table = status_table(sink.path)
+    readings = to_readings(topic.stream(spark)).select(*table.schema.names)
+    return sink.for_each_batch(readings, table.upsert)
 
 
 def start_feature_upserts(
@@ -111,8 +122,24 @@ def start_topic_comparison(
     return sink.for_each_batch(messages, totals.add)
 
 
+def _segment_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*SOURCE, *TARGET).agg(
+        F.sum("observations").alias("observations"),
+        weighted_mean("mean_ratio", "observations").alias("mean_ratio"),
+        F.min("min_ratio").alias("min_ratio"),
+        F.max("max_delay").alias("max_delay"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
+def segment_table(path: str) -> UpsertedTable:
+    """The table that `start_segment_table` keeps."""
+    return UpsertedTable(path, SEGMENT_STATISTICS, _segment_totals)
+
+
 def start_segment_table(spark: SparkSession, topic: Topic, sink: Sink) -> StreamingQuery:
-    """Keep running figures for every directed road segment; see `schemas.SEGMENT_STATISTICS`."""
+    """Keep running figures for every directed road segment; read them with `segment_table`."""
     observations = segments(
         parse_geometry(topic.stream(spark)).where(metrics.has_sound_metrics()),
         F.lit(1).alias("observations"),
@@ -122,13 +149,4 @@ def start_segment_table(spark: SparkSession, topic: Topic, sink: Sink) -> Stream
         F.col("msg_time").alias("first_seen"),
         F.col("msg_time").alias("last_seen"),
     )
-    combined = {
-        "observations": F.sum("observations"),
-        "mean_ratio": weighted_mean("mean_ratio", "observations"),
-        "min_ratio": F.min("min_ratio"),
-        "max_delay": F.max("max_delay"),
-        "first_seen": F.min("first_seen"),
-        "last_seen": F.max("last_seen"),
-    }
-    totals = RunningTotals(PartitionedTable.by_hash(sink.path, SOURCE), SOURCE + TARGET, combined)
-    return sink.for_each_batch(with_flat_ends(observations), totals.add)
+    return sink.for_each_batch(with_flat_ends(observations), segment_table(sink.path).upsert)

@@ -3,16 +3,21 @@
 from pathlib import Path
 from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from tailback.models import delay
+from tailback.schemas import FEATURES
 from tailback.session import default_settings
+from tailback.sources.batches import UpsertedTable
 from tailback.sources.topics import FolderTopic
-from tailback.streaming import alerts, ingest, tables, windows
+from tailback.statements import statement
+from tailback.streaming import alerts, ingest, scoring, tables, windows
 from tailback.streaming.sinks import AVAILABLE_NOW, CONSOLE, Sink, await_all
-from tests.samples import at, deliver, message, record
-from tests.support import rows_of
+from tests.samples import at, deliver, frame, message, record, window
+from tests.support import assert_same_table, rows_of, run_sql
 
 FAST, SLOW = message(currentSpeed=40.0), message(currentSpeed=10.0)
 
@@ -101,7 +106,8 @@ def test_a_late_reading_never_replaces_a_newer_status(feed):
     feed.run(tables.start_status_table, record(0, 10, FAST), record(1, 0, message("b")))
     newer = message("b", currentSpeed=5.0)
     feed.run(tables.start_status_table, record(2, 9, SLOW), record(3, 0, newer))
-    assert feed.written("point", "currentSpeed") == [("a", 40.0), ("b", 5.0)]
+    status = tables.status_table(feed.sink.path).read(feed.spark)
+    assert rows_of(status, "point", "currentSpeed") == [("a", 40.0), ("b", 5.0)]
 
 
 def test_upserts_take_late_readings_and_count_a_replay_once(feed):
@@ -120,18 +126,126 @@ def test_segment_figures_add_up_over_runs(feed):
     path = [(1.0, 1.0), (1.0, 1.0), (2.0, 2.0)]
     fast, slow = (message(path=path, currentSpeed=speed) for speed in (40.0, 10.0))
     feed.run(tables.start_segment_table, record(0, 9, fast))
-    feed.run(tables.start_segment_table, record(1, 3, slow), record(1, 3, slow))
-    written = feed.written("observations", "mean_ratio", "min_ratio", "first_seen", "last_seen")
+    feed.run_and_fail_before_the_commit(tables.start_segment_table, *[record(1, 3, slow)] * 2)
+    feed.run(tables.start_segment_table)
+    table = tables.segment_table(feed.sink.path).read(feed.spark)
+    written = rows_of(table, "observations", "mean_ratio", "min_ratio", "first_seen", "last_seen")
     assert written == [(3, 0.5, 0.25, at(3), at(9))]
 
 
-def test_the_last_condition_survives_restarts_and_replays(feed):
+def test_ten_new_messages_leave_the_stored_files_untouched(feed):
+    def roads(numbers: range) -> list[dict]:
+        return [record(n, n, message(path=[(n, 0.0), (n, 1.0)])) for n in numbers]
+
+    def files() -> set[Path]:
+        return set(Path(feed.sink.path).rglob("*.parquet"))
+
+    feed.run(tables.start_segment_table, *roads(range(500)))
+    before = files()
+    feed.run(tables.start_segment_table, *roads(range(495, 505)))
+    assert before < files() and sum(pq.read_metadata(f).num_rows for f in files() - before) == 10
+    assert tables.segment_table(feed.sink.path).read(feed.spark).count() == 505
+
+
+def test_deltas_are_folded_and_count_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tailback.sources.batches.FOLD", 2)
+    schema = spark.range(0).schema
+    table = UpsertedTable(str(tmp_path), schema, lambda rows: rows.selectExpr("sum(id) AS id"))
+    for n in (0, 1, 1, 2, 3, 4, 5):
+        table.upsert(spark.range(10**n, 10**n + 1), f"batch-{n}")
+    assert rows_of(table.read(spark)) == [(111_111,)] and len(table.read(spark).inputFiles()) == 2
+
+
+def test_the_last_condition_survives_restarts_and_no_reading_vanishes(feed):
     feed.run(alerts.start_condition_changes, record(0, 5, FAST))
     overtaken, same, changed = record(1, 4, SLOW), record(2, 6, FAST), record(3, 7, SLOW)
     feed.run_and_fail_before_the_commit(alerts.start_condition_changes, overtaken, same, changed)
-    feed.run(alerts.start_condition_changes)
+    with patch.object(UpsertedTable, "upsert", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            feed.run(alerts.start_condition_changes)
+    feed.run(alerts.start_condition_changes, changed, record(4, 8, SLOW))
     written = feed.written("msg_offset", "previous_condition", "traffic_condition")
     assert written == [(0, None, "FREE_FLOW"), (3, "FREE_FLOW", "STAND STILL")]
+    assert rows_of(feed.spark.read.parquet(f"{feed.sink.path}-late"), "msg_offset") == [(1,)]
+
+
+def test_a_running_stream_waits_for_late_readings(spark, feed):
+    deliver(feed.source, [record(0, 0, FAST), record(1, 15, FAST)])
+    sink = Sink(feed.sink.path, feed.sink.checkpoint)
+    stream = alerts.start_condition_changes(spark, feed.topic, sink)
+    try:
+        stream.processAllAvailable()
+        assert feed.written("msg_offset") == [(0,)]
+        deliver(feed.source, [record(2, 8, SLOW), record(3, 30, SLOW)])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    feed.run(alerts.start_condition_changes)
+    assert feed.written("msg_time") == [(at(0),), (at(8),), (at(15),), (at(30),)]
+
+
+def test_a_backlog_in_sixteen_batches_gives_the_alerts_of_one(spark, feed, small_dir):
+    records = pq.read_table(f"{small_dir}/traffic_events.parquet").to_pylist()
+    for part in range(16):
+        deliver(feed.source, records[part::16])
+    feed.topic = FolderTopic(str(feed.source), options={"maxFilesPerTrigger": "1"})
+    assert len(feed.run(alerts.start_condition_changes).recentProgress) == 16
+    written = spark.read.parquet(feed.sink.path).drop("batch").toArrow()
+    assert_same_table(written, run_sql(statement("condition_changes"), small_dir))
+
+
+def test_sliding_windows_carry_over_a_restart(feed):
+    feed.run(windows.start_sliding_features, record(0, 5, FAST))
+    feed.run(windows.start_sliding_features, record(1, 15, SLOW), record(2, 200, FAST))
+    feed.run(windows.start_sliding_features)
+    speeds = [(at(-20), 40.0), (at(-10), 25.0), (at(0), 25.0), (at(10), 10.0)]
+    assert feed.written("window_start", "mean_speed") == speeds
+
+
+def test_the_topic_comparison_counts_a_replay_once(feed):
+    def start(spark, topic, sink):
+        return tables.start_topic_comparison(spark, topic, FolderTopic(str(other)), sink)
+
+    other = feed.source.with_name("other")
+    deliver(other, [record(0, 1, SLOW)])
+    feed.run(start, record(0, 15, FAST))
+    feed.run_and_fail_before_the_commit(start, record(1, 2, FAST))
+    feed.run(start)
+    written = feed.written("window_start", "flow_messages", "graph_messages", "seen_in")
+    assert written == [(at(0), 1, 1, "both"), (at(10), 1, 0, "flow")]
+
+
+def test_baseline_alerts_of_busy_and_quiet_points_are_written_once(spark, feed):
+    sent = {"a": 1000, "b": 1, "c": 1}
+    rows = [window(p, 10 * n, traffic_events_10min=sent[p]) for p in sent for n in range(6)]
+
+    def start(spark, topic, sink):
+        return alerts.start_baseline_alerts(spark, topic, frame(spark, rows, FEATURES), sink)
+
+    feed.run(start, record(0, 1, SLOW), record(1, 2, FAST))
+    feed.run(start, record(2, 3, SLOW), record(3, 3, message("b", currentSpeed=1.0)))
+    feed.run(start)
+    assert feed.written("msg_offset") == [(0,), (2,), (3,)]
+
+
+def test_live_scoring_carries_open_windows_over_a_restart(spark, feed, tmp_path):
+    deliver(tmp_path / "history", [window(speed=10.0), window(speed=40.0)], FEATURES)
+    delay.train(spark, f"{tmp_path}/history", f"{tmp_path}/model", delay.Boosting(trees=1))
+
+    def start(spark, topic, sink):
+        return scoring.start_live_scoring(spark, topic, f"{tmp_path}/model", sink)
+
+    feed.run(start, record(0, 1, SLOW))
+    feed.run(start, record(1, 2, SLOW), record(2, 60, FAST))
+    feed.run(start)
+    assert feed.written("traffic_events_10min", delay.PREDICTION) == [(2, 180.0)]
+
+
+def test_the_state_is_divided_as_the_sink_says(spark, feed):
+    feed.sink = Sink(feed.sink.path, feed.sink.checkpoint, AVAILABLE_NOW, state_partitions=3)
+    stream = feed.run(windows.start_features, record(0, 0, FAST))
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_the_console_shows_whole_values(feed):
