@@ -113,14 +113,20 @@ def backfill(path: str, recomputed: DataFrame) -> DataFrame:
     return merged.fillna({"merge_action": "kept"})
 
 
-def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Write every date of `source` anew to `target`, in few files and without exact repeats.
+def compact(
+    spark: SparkSession, source: str, target: str, corrections: str | None = None
+) -> DataFrame:
+    """Replace `target` with the rows of `source`, in few files per date and without exact repeats.
 
-    Returns the rows before and after for each date.
+    Windows in the table `corrections`, if there is one, take the place of the source's. Returns the
+    rows before and after for each date.
     """
-    if StoredPath(spark, source).overlaps(StoredPath(spark, target)):
-        raise ValueError(f"The compacted table {target} must lie apart from its source {source}.")
+    for path in filter(None, (source, corrections)):
+        if StoredPath(spark, path).overlaps(StoredPath(spark, target)):
+            raise ValueError(f"The compacted table {target} must lie apart from its source {path}.")
     features = read_table(spark, source, FEATURES)
+    if corrections and StoredPath(spark, corrections).exists():
+        features = replacing(WINDOW_KEY)(features, read_table(spark, corrections, FEATURES))
     compacted = PartitionedTable.by_date(target)
     compacted.write(features.distinct())
     date = compacted.partition.alias("window_date")

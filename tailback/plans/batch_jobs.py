@@ -1,19 +1,23 @@
 """The jobs that run to an end. Each takes a session and the settings, and may return a report."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tailback.features import table
 from tailback.features.windows import ten_minute_features
 from tailback.ingest.cleaning import to_readings, to_rejects
 from tailback.ingest.polling import poll, read_points
-from tailback.ingest.responses import publish, read_responses, with_metrics
+from tailback.ingest.responses import with_metrics
 from tailback.models import delay, evaluation
 from tailback.models.delay import DelayModel
+from tailback.plans.stream_jobs import publish_flow, publish_geometry
 from tailback.roads import report
 from tailback.schemas import FEATURES, RECORD_ID, WINDOW_KEY
 from tailback.settings import Settings
 from tailback.sources.partitioned import PartitionedTable, replacing
 from tailback.sources.tables import append_new, read_table
+from tailback.streaming.sinks import AVAILABLE_NOW, await_all
 
 
 def _windows_in_topic(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -37,13 +41,13 @@ def inspect(spark: SparkSession, settings: Settings) -> DataFrame:
 
 
 def compact(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Rewrite the feature table as the archive: few files per day and no exact repeats."""
-    return table.compact(spark, settings.features, settings.archive)
+    """Rewrite the feature table and its backfilled windows as the archive, in few files."""
+    return table.compact(spark, settings.features, settings.archive, settings.backfilled)
 
 
 def backfill(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Recompute the windows that the flow topic still holds, and merge them into the archive."""
-    merged = table.backfill(settings.archive, _windows_in_topic(spark, settings))
+    """Recompute the windows that the flow topic still holds, and keep them for the archive."""
+    merged = table.backfill(settings.backfilled, _windows_in_topic(spark, settings))
     return merged.groupBy("merge_action").count()
 
 
@@ -63,15 +67,24 @@ def graph(spark: SparkSession, settings: Settings) -> None:
     report.analyse(spark, settings.geometry())
 
 
+def graph_chain(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Publish geometry messages, store their graph and report on it, as one batch.
+
+    Publishing resumes from its checkpoint and the graph replaces its older version, so with a
+    folder as the geometry topic a rerun after a stop loses and doubles nothing.
+    """
+    await_all(publish_geometry(spark, replace(settings, trigger=AVAILABLE_NOW)))
+    return report.store_and_analyse(spark, settings.geometry(), settings.graph)
+
+
 def chain(spark: SparkSession, settings: Settings) -> DataFrame:
     """Publish, compute features, train and score, as one batch.
 
     Every stage reads the stored output of the one before. With a folder as the flow topic, a rerun
-    after a stop at any point doubles nothing: publishing skips known responses, and windows and the
-    model replace their older versions.
+    after a stop at any point doubles nothing: publishing resumes from its checkpoint, and windows
+    and the model replace their older versions.
     """
-    responses = read_responses(spark, settings.responses)
-    publish(responses, settings.flow(), f"{settings.quarantine}/flow_responses")
+    await_all(publish_flow(spark, replace(settings, trigger=AVAILABLE_NOW)))
     windows = _windows_in_topic(spark, settings)
     PartitionedTable.by_date(settings.features).merge(windows, replacing(WINDOW_KEY))
     features = read_table(spark, settings.features, FEATURES)

@@ -9,6 +9,7 @@ from tailback.roads import graph
 from tailback.roads.geometry import parse_geometry
 from tailback.roads.graph import EDGE, SOURCE, TARGET, VERTEX
 from tailback.schemas import EVENT_ORDER
+from tailback.sources.batches import BatchLog
 from tailback.sources.topics import Topic
 
 LIST_LENGTH = 10
@@ -17,7 +18,7 @@ PREVIEW_EDGES = 10
 
 # The text of a bottleneck and of a hub in the report.
 EDGE_LINE = "Location: %s | Segment: %s -> %s | Congestion Ratio: %.3f | Delay: %d seconds"
-HUB_LINE = "Node %s has %d road connections"
+HUB_LINE = "Vertex: %s | Degree: %d"
 
 SECTION_TITLES = {
     "vertex_count": "Vertices",
@@ -83,20 +84,42 @@ def summary_lines(report: DataFrame) -> list[str]:
     return lines
 
 
-def analyse(spark: SparkSession, topic: Topic) -> DataFrame:
-    """Build the graph of a whole geometry topic, print previews and the summary, and return it.
-
-    The topic is read once, so all parts describe the same graph even while records keep coming.
-    """
+def _graph_of(spark: SparkSession, topic: Topic) -> tuple[DataFrame, DataFrame]:
+    """Observations and edges. The topic is read once, so they agree while records keep coming."""
     observed = materialize(graph.observations(parse_geometry(topic.read(spark))))
-    edges = materialize(graph.edges_by_position(observed))
-    report = materialize(summary(graph.vertices(observed), edges))
+    return observed, materialize(graph.edges_by_position(observed))
+
+
+def _printed(observed: DataFrame, vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    report = materialize(summary(vertices, edges))
     preview(observed).show(truncate=False)
     edges.show(PREVIEW_EDGES, truncate=False)
     print("\n".join(summary_lines(report)))
     return report
 
 
+def analyse(spark: SparkSession, topic: Topic) -> DataFrame:
+    """Build the graph of a whole geometry topic, print previews and the summary, and return it."""
+    observed, edges = _graph_of(spark, topic)
+    return _printed(observed, graph.vertices(observed), edges)
+
+
+def store_and_analyse(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
+    """Store a topic's graph, print its report, and return its edges with their ends' degrees.
+
+    The tables `vertices` and `edges` appear together, as the newest batch in `folder`.
+    """
+    observed, edges = _graph_of(spark, topic)
+    versions = BatchLog(spark, folder)
+    with versions.adding("graph") as version:
+        graph.degrees(edges).write.parquet((version / "vertices").address)
+        edges.write.parquet((version / "edges").address)
+    newest = versions.folders()[-1]
+    vertices, edges = (spark.read.parquet(f"{newest}/{name}") for name in ("vertices", "edges"))
+    _printed(observed, vertices, edges)
+    return graph.with_end_degrees(edges, vertices)
+
+
 def worst_roads(edges: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """The slowest and the most delayed moving roads, each by its worst edge and as a text line."""
     moving = edges.where(F.col("congestion_ratio") > 0)

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +44,16 @@ class PartitionedTable:
         hour = F.lpad(hour_of_day("window_start").cast("string"), 2, "0")
         return cls(path, "window_hour", F.concat_ws("_", utc_date("window_start"), hour))
 
-    @classmethod
-    def by_hash(cls, path: str, keys: Sequence[str], buckets: int = 8) -> "PartitionedTable":
-        """A table that does not grow with time, with a fixed number of folders."""
-        return cls(path, "bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-
     def write(self, rows: DataFrame) -> None:
-        """Make `rows` the contents of the partitions that they fall into."""
-        self._prepare(rows.sparkSession)
-        self._overwrite(self._placed(rows))
+        """Make `rows` the whole table. Its earlier folders are set aside under `_replaced`."""
+        spark, run = rows.sparkSession, uuid.uuid4().hex
+        root = StoredPath(spark, self.path)
+        self._prepare(spark)
+        with (root / "_staged" / run).claimed() as staged:
+            replace(self, path=staged.address)._overwrite(self._placed(rows))
+            for source, target in ((root, root / "_replaced" / run), (staged, root)):
+                for name in _visible_names(source):
+                    (source / name).move_to(target / name)
 
     def merge(self, updates: DataFrame, merge: Merge) -> None:
         """Merge `updates` in. Only the partitions that they fall into are read and rewritten."""

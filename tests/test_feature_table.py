@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailback.features import table
+from tailback.plans import batch_jobs
 from tailback.schemas import FEATURES
+from tailback.settings import Settings
 from tailback.sources.partitioned import PartitionedTable
-from tests.samples import deliver, frame, window
+from tests.samples import deliver, frame, message, record, window
 from tests.support import rows_of
 
 NEXT_DAY = 24 * 60
@@ -86,6 +88,25 @@ def test_compaction_leaves_a_file_per_date_however_often_it_runs(spark, tmp_path
     assert table.compact(spark, target, twice).where("rows_before != rows_after").isEmpty()
 
 
+def test_compaction_of_a_shorter_source_replaces_the_whole_table(spark, tmp_path):
+    target = str(tmp_path / "target")
+    for name, rows in (("long", STORED), ("short", STORED[2:3])):
+        deliver(tmp_path / name, rows, FEATURES)
+        report = table.compact(spark, str(tmp_path / name), target)
+    assert rows_of(report, "rows_after") == [(1,)]
+    assert rows_of(spark.read.parquet(target), "point") == [("b",)]
+
+
+def test_compaction_keeps_what_a_backfill_recomputed(spark, tmp_path):
+    settings = Settings(str(tmp_path))
+    deliver(tmp_path / "features", STORED, FEATURES)
+    messages = [message("a", currentSpeed=10.0), message("d", currentSpeed=20.0)]
+    deliver(tmp_path / "flow_topic", [record(n, 1, text) for n, text in enumerate(messages)])
+    for job in (batch_jobs.compact, batch_jobs.backfill, batch_jobs.compact):
+        job(spark, settings)
+    assert rows_of(spark.read.parquet(settings.archive), "point", "avg_speed_10min") == MERGED
+
+
 def test_compaction_refuses_to_write_into_its_source(spark, tmp_path):
     with pytest.raises(ValueError, match="must lie apart"):
         table.compact(spark, str(tmp_path), f"file:{tmp_path}/compacted")
