@@ -3,6 +3,7 @@
 The estimate is for the same window as its inputs. For a look ahead, see `forecast`.
 """
 
+import math
 import operator
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -17,7 +18,7 @@ from tailback.features.table import read_checked, training_rows
 from tailback.functions.conditions import window_condition
 from tailback.functions.metrics import is_number
 from tailback.models import versions
-from tailback.models.fitting import SEED, VECTOR, assembler, equal_count_bins, in_fixed_order
+from tailback.models.fitting import SEED, VECTOR, assembler, equal_count_bins
 from tailback.operators.lineage import materialize, materialize_counted
 from tailback.schemas import DELAY_INPUTS, DELAY_LABEL
 
@@ -26,6 +27,8 @@ VERSION = "model_version"
 BINS = 32
 REPORT_DECIMALS = 2
 
+_CELLS_PER_PARTITION = 50_000
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -98,7 +101,9 @@ class TrainingCells:
         )
         if count == 0:
             raise ValueError("The delay model needs at least one complete feature row.")
-        vectors = assembler(names).transform(in_fixed_order(cells, count))
+        # The cells alone decide their layout, so every cluster fits the same trees.
+        dealt = cells.repartition(math.ceil(count / _CELLS_PER_PARTITION), *names)
+        vectors = assembler(names).transform(dealt.sortWithinPartitions(*names))
         return cls(bins, materialize(vectors.select(VECTOR, DELAY_LABEL, "weight")))
 
     def fit(self, boosting: Boosting) -> DelayModel:

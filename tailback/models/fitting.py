@@ -14,10 +14,6 @@ SEED = 20
 TEST_PERIOD = timedelta(hours=72)
 VECTOR = "features"
 
-# Training makes hundreds of passes, so tiny partitions cost more in scheduling than they gain.
-_FEWEST_PARTITION_ROWS = 25_000
-_MOST_PARTITION_ROWS = 2_000_000
-
 # Values that differ by less than about one part in this many fall on the same step of the grid.
 _GRID_RESOLUTION = 1000
 
@@ -27,11 +23,14 @@ def assembler(inputs: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(inputs), outputCol=VECTOR)
 
 
-def equal_count_bins(rows: DataFrame, inputs: Sequence[str], bins: int) -> Bucketizer:
+def equal_count_bins(
+    rows: DataFrame, inputs: Sequence[str], bins: int, min_share: float = 0.0
+) -> Bucketizer:
     """The stage that adds `<input>_bin`: one of up to `bins` ranges with about equally many rows.
 
     The cuts come from exact counts on a logarithmic grid, whose size does not depend on the number
     of rows. Unlike cuts from a sample or a sketch, they are the same however the rows are laid out.
+    A range with less than `min_share` of the rows becomes part of its neighbour.
     """
     numbers = rows.select(*(F.col(name).cast("double") for name in inputs))
     grid = (
@@ -43,8 +42,10 @@ def equal_count_bins(rows: DataFrame, inputs: Sequence[str], bins: int) -> Bucke
     middle_rank = F.sum("count").over(per_input.orderBy("step")) - F.col("count") / 2
     bin_starts = (
         grid.withColumn("bin", F.floor(bins * middle_rank / F.sum("count").over(per_input)))
+        .withColumn("share", F.col("count") / F.sum("count").over(per_input))
         .groupBy("input", "bin")
-        .agg(F.min("value").alias("value"))
+        .agg(F.min("value").alias("value"), F.sum("share").alias("share"))
+        .where(F.col("share") >= min_share)
         .collect()
     )
 
@@ -61,14 +62,6 @@ def equal_count_bins(rows: DataFrame, inputs: Sequence[str], bins: int) -> Bucke
     )
 
 
-def in_fixed_order(rows: DataFrame, count: int) -> DataFrame:
-    """Lay out `count` distinct rows by content alone, so that seeded sampling is repeatable."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores, count // _FEWEST_PARTITION_ROWS)
-    partitions = max(1, wanted, math.ceil(count / _MOST_PARTITION_ROWS))
-    return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
-
-
 def in_test_period(windows: DataFrame, time: Column) -> Column:
     """True if `time` lies less than `TEST_PERIOD` before the latest start of any of `windows`."""
     latest = windows.agg(F.max(F.unix_micros("window_start"))).first()[0] or 0

@@ -1,4 +1,9 @@
-"""Forecasts of a road's next ten minutes, trained on earlier days and made for the last three."""
+"""Forecasts of a road's next ten minutes, trained on earlier days and made for the last three.
+
+The forests draw nothing per partition, so they are the same however the rows are laid out. Every
+tree sees all rows and differs only in the inputs that its nodes may use, and the inputs are binned
+beforehand by exact counts.
+"""
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassifier
@@ -9,7 +14,7 @@ from pyspark.sql import functions as F
 from tailback.features.table import neighbours, with_next
 from tailback.functions import times
 from tailback.functions.conditions import PREDICTION_SCALE, labels, window_condition
-from tailback.models.fitting import SEED, assembler, in_fixed_order, in_test_period
+from tailback.models.fitting import SEED, assembler, equal_count_bins, in_test_period
 from tailback.operators.lineage import materialize
 from tailback.schemas import DELAY_INPUTS, DELAY_LABEL, WINDOW_KEY
 
@@ -24,8 +29,19 @@ INPUTS = (
     "time_of_day",
     "weekend",
 )
-FOREST = {"numTrees": 12, "maxDepth": 7, "minInstancesPerNode": 10, "featureSubsetStrategy": "0.7"}
+FOREST = {
+    "numTrees": 12,
+    "maxDepth": 7,
+    "minInstancesPerNode": 10,
+    "featureSubsetStrategy": "0.5",
+    "bootstrap": False,
+}
 
+_BINS = 32
+# Spark looks for the bins in a sample of 10,000 rows, which misses none that is this common.
+_MIN_BIN_SHARE = 0.003
+# Sums of whole multiples of a power of two are exact, in whatever order they are taken.
+_LABEL_STEPS = 1024
 _CONDITIONS = labels(PREDICTION_SCALE)
 
 
@@ -44,7 +60,7 @@ def examples(windows: DataFrame) -> DataFrame:
             "delay_trend": F.zeroifnull(delay - F.col("last_delay")),
             "congestion_trend": F.zeroifnull(congestion - F.col("last_congestion")),
             "time_of_day": times.micros_into("window_start", times.DAY),
-            "weekend": times.is_weekend("window_start"),
+            "weekend": times.is_weekend("window_start").cast("int"),
         }
     )
 
@@ -54,13 +70,19 @@ def _predict_recent(windows: DataFrame, learner: Estimator, label: Column) -> Da
     windows = materialize(windows)
     recent = in_test_period(windows, times.shifted("window_start", times.TEN_MINUTES))
     every = materialize(examples(windows))
-    training = every.where(~recent).select(*WINDOW_KEY, *INPUTS, label.alias("label"))
-    count = training.count()
-    if count == 0:
+    training = every.where(~recent).select(*INPUTS, label.alias("label"))
+    if training.isEmpty():
         return every.withColumn("prediction", F.lit(0.0)).limit(0)
-    vectors = assembler(INPUTS)
-    model = learner.fit(vectors.transform(in_fixed_order(training, count)))
-    return model.transform(vectors.transform(every.where(recent)))
+    bins = equal_count_bins(training, INPUTS, _BINS, _MIN_BIN_SHARE)
+    names = bins.getOutputCols()
+
+    def vectors(rows: DataFrame) -> DataFrame:
+        # The cast drops the metadata that would make the trees take bins for unordered categories.
+        ordered = {name: F.col(name).cast("int") for name in names}
+        return assembler(names).transform(bins.transform(rows).withColumns(ordered))
+
+    model = learner.fit(vectors(training))
+    return model.transform(vectors(every.where(recent)))
 
 
 def next_delay(windows: DataFrame) -> DataFrame:
@@ -70,7 +92,8 @@ def next_delay(windows: DataFrame) -> DataFrame:
     logarithm on the long tail, so short and long roads share what is learnt, and allows negatives.
     """
     level = F.asinh(F.col(DELAY_LABEL) / 10)
-    change = F.asinh(F.col("next_delay_seconds") / 10) - level
+    steps = F.round((F.asinh(F.col("next_delay_seconds") / 10) - level) * _LABEL_STEPS)
+    change = steps / _LABEL_STEPS
     return _predict_recent(windows, RandomForestRegressor(seed=SEED, **FOREST), change).select(
         *WINDOW_KEY,
         F.col(DELAY_LABEL).alias("current_delay_seconds"),

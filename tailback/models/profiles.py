@@ -1,14 +1,22 @@
 """Types of road, found by clustering the daily shape of their congestion."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.metrics import weighted_mean
 from tailback.functions.times import HOURS_OF_DAY, hour_of_day
-from tailback.models.fitting import SEED, VECTOR, in_fixed_order
-from tailback.operators.lineage import materialize_counted
+from tailback.models.fitting import SEED
+from tailback.operators.lineage import materialize
+
+Profile = list[float]
+
+_MOST_STEPS = 50
+_DECIMALS = 10
+# A squared distance that the rounding of a centre alone can cause.
+_SAME_PROFILE = 1e-18
 
 
 def congestion_profiles(windows: DataFrame) -> DataFrame:
@@ -25,22 +33,55 @@ def congestion_profiles(windows: DataFrame) -> DataFrame:
     )
 
 
+def _squared_distances(centres: Sequence[Profile]) -> Column:
+    """From the row's profile to each of the centres."""
+
+    def squared(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda own, other: (own - other) ** 2)
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), squared)
+
+
+def _nearest(centres: Sequence[Profile]) -> Column:
+    numbered = F.transform(_squared_distances(centres), lambda d, n: F.struct(d, n.alias("number")))
+    return F.array_min(numbered)["number"].alias("cluster_id")
+
+
+def _topped_up(profiles: DataFrame, centres: list[Profile], clusters: int) -> list[Profile]:
+    """Draw missing centres as k-means++ does, with a chance that follows the squared distance.
+
+    Each point's luck is a hash of its name, so the draw does not depend on the layout of the rows.
+    """
+    while len(centres) < clusters:
+        uniform = (F.pmod(F.xxhash64("point", F.lit(SEED + len(centres))), 2**32) + 0.5) / 2**32
+        weight = F.array_min(_squared_distances(centres)) if centres else F.lit(1.0)
+        lots = profiles.where(weight > _SAME_PROFILE).withColumn("lot", -F.log(uniform) / weight)
+        if not (drawn := lots.orderBy("lot", "point").first()):
+            break
+        centres = [*centres, drawn.profile]
+    return centres
+
+
+def _means(profiles: DataFrame, centres: Sequence[Profile]) -> dict[int, Profile]:
+    """The mean profile of the points nearest to each centre; rounding hides the order of sums."""
+    mean = F.array(*(F.round(F.avg(F.col("profile")[hour]), _DECIMALS) for hour in HOURS_OF_DAY))
+    assigned = profiles.withColumn("cluster_id", _nearest(centres))
+    return dict(sorted(assigned.groupBy("cluster_id").agg(mean).collect()))
+
+
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
-    """Each point's k-means cluster, and its profile's distance from the mean of that cluster."""
-    profiles, count = materialize_counted(profiles)
-    vector = array_to_vector("profile")
-    if count == 0:
-        assigned = profiles.withColumn("cluster_id", F.lit(0))
-    else:
-        learner = KMeans(k=clusters, seed=SEED, initSteps=3, maxIter=50, predictionCol="cluster_id")
-        model = learner.fit(in_fixed_order(profiles, count).withColumn(VECTOR, vector))
-        assigned = model.transform(profiles.withColumn(VECTOR, vector))
-    centres = assigned.groupBy("cluster_id").agg(
-        F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS_OF_DAY)).alias("centre")
-    )
-    squares = sum((F.col("profile")[hour] - F.col("centre")[hour]) ** 2 for hour in HOURS_OF_DAY)
-    distance = F.sqrt(squares).alias("centre_distance")
-    # There is one centre per cluster.
-    return assigned.join(F.broadcast(centres), "cluster_id").select(
-        "point", "windows", "mean_congestion", "cluster_id", distance
-    )
+    """Each point's k-means cluster, and its profile's distance from the mean of that cluster.
+
+    A step of Lloyd's algorithm is one aggregation, from which only the centres come back.
+    """
+    profiles, means = materialize(profiles), {}
+    for _ in range(_MOST_STEPS):
+        centres = _topped_up(profiles, list(means.values()), clusters)
+        means = _means(profiles, centres)
+        if list(means.values()) == centres:
+            break
+    to_means = _squared_distances([means.get(number) for number in range(len(centres))])
+    assigned = profiles.withColumn("cluster_id", _nearest(centres))
+    distance = F.sqrt(to_means[F.col("cluster_id")]).alias("centre_distance")
+    return assigned.select("point", "windows", "mean_congestion", "cluster_id", distance)

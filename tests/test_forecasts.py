@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tailback.features.queries import stored_windows
 from tailback.models import forecast, profiles
 from tailback.schemas import FEATURES
+from tailback.session import changed_settings
 from tailback.statements import statement
 from tests.samples import frame, window
 from tests.support import assert_same_table, for_query, rows_of, run_sql
@@ -76,6 +77,19 @@ def test_a_forecast_does_not_depend_on_later_windows(spark, small_dir):
     assert_same_table(past_forecasts(settled.withColumn("avg_delay_10min", delay)), original)
 
 
+def _clusters(windows):
+    return profiles.cluster_profiles(profiles.congestion_profiles(windows))
+
+
+@pytest.mark.parametrize("fit", [forecast.next_delay, forecast.next_condition, _clusters])
+def test_a_fit_is_the_same_under_two_layouts(spark, large_dir, fit):
+    def with_partitions(count: int):
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": str(count)}):
+            return fit(stored_windows(spark, large_dir)).toArrow()
+
+    assert_same_table(with_partitions(2), with_partitions(7))
+
+
 @for_query("point_profile_clusters")
 def test_profile_clusters_are_compact(windows, result):
     overall = windows.groupby("point").avg_congestion_10min.agg(["size", "mean"])
