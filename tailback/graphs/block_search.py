@@ -51,19 +51,24 @@ def _accept(
 
 
 class Block:
-    """The edges among `width` consecutive vertices. A row without `dst` marks a way out."""
+    """The edges among `size` consecutive vertices and their rim. A null `dst` marks a way out."""
 
-    def __init__(self, edges: pa.Table, index: int, width: int):
-        self.first, self.width = index * width, width
-        self.is_exit = np.zeros(width, dtype=bool)
-        self.is_exit[edges["src"].filter(edges["dst"].is_null()).to_numpy() - self.first] = True
+    def __init__(self, edges: pa.Table, index: int, size: int):
         inner = edges.filter(edges["dst"].is_valid())
-        self.src = inner["src"].to_numpy() - self.first
-        self.dst = inner["dst"].to_numpy() - self.first
+        own = np.arange(index * size, (index + 1) * size)
+        self.vertices = np.unique(np.concatenate([own, edges["src"], inner["dst"]]))
+        self.width, self.is_own = len(self.vertices), self.vertices // size == index
+        self.is_exit = np.zeros(self.width, dtype=bool)
+        self.is_exit[self.local(edges["src"].filter(edges["dst"].is_null()))] = True
+        self.src, self.dst = self.local(inner["src"]), self.local(inner["dst"])
         self.parallel = inner["parallel"].to_numpy()
         costs = inner["costs"].combine_chunks().flatten().to_numpy()
         self.costs = costs.reshape(len(inner), -1) if len(inner) else np.zeros((0, 1))
-        self.fanout = _Fanout(self.src, width)
+        self.fanout = _Fanout(self.src, self.width)
+
+    def local(self, vertices: pa.ChunkedArray) -> np.ndarray:
+        """The numbers that vertices of the graph have in this block."""
+        return np.searchsorted(self.vertices, vertices.to_numpy())
 
     def arrival(self, edge: np.ndarray, time: np.ndarray) -> np.ndarray:
         """When edges are left that are entered at `time`."""
@@ -77,7 +82,7 @@ class Block:
     def chunks(self, labels: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Table]]:
         """The labels, a bounded number of origins at a time: origins, the labels' cells, labels."""
         origins, row = np.unique(labels["origin"].to_numpy(), return_inverse=True)
-        vertex = labels["vertex"].to_numpy() - self.first
+        vertex = self.local(labels["vertex"])
         step = max(1, _MOST_CELLS // self.width)
         for start in range(0, len(origins), step):
             chosen = np.flatnonzero((row >= start) & (row < start + step))
@@ -127,21 +132,21 @@ class Block:
 
     def rows(self, origins: np.ndarray, cell: np.ndarray, **values: np.ndarray) -> pa.Table:
         """The given cells as a table of `origin`, `vertex` and their entries in `values`."""
-        place = {"origin": origins[cell // self.width], "vertex": cell % self.width + self.first}
+        place = {"origin": origins[cell // self.width], "vertex": self.vertices[cell % self.width]}
         return pa.table(place | {name: value[cell] for name, value in values.items()})
 
 
 def spread_labels(
     block: Block, labels: pa.Table, report: Report, limit: float
 ) -> Iterator[pa.Table]:
-    """Extend labels through the block. Report them at all vertices, exits or labelled vertices."""
+    """Extend labels through the block. Report them at its own, exit or labelled vertices."""
     for origins, cells, chunk in block.chunks(labels):
         best, routes = block.search(len(origins), cells, chunk, limit)
-        reached = np.flatnonzero(np.isfinite(best))
-        if report == "exits":
-            reached = reached[block.is_exit[reached % block.width]]
-        elif report == "labelled":
+        if report == "labelled":
             reached = np.unique(cells[np.isfinite(best[cells])])
+        else:
+            is_wanted = block.is_exit if report == "exits" else block.is_own
+            reached = np.flatnonzero(np.isfinite(best).reshape(-1, block.width) & is_wanted)
         yield block.rows(origins, reached, cost=best, routes=routes)
 
 

@@ -1,5 +1,6 @@
 """How central vertices are: PageRank and betweenness. Vertices are numbered from 0."""
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -71,6 +72,11 @@ def pagerank(edges: DataFrame, size: int, iterations: int = 20, damping: float =
     return scores.join(degrees, "vertex", "left").fillna({"out_degree": 0})
 
 
+def samples_for(error: float, size: int, confidence: float = 0.95) -> int:
+    """The origins with which, by Hoeffding's bound, all `size` shares are within `error`."""
+    return math.ceil(math.log(2 * max(size, 1) / (1 - confidence)) / (2 * error**2))
+
+
 def _sampled_origins(edges: DataFrame, samples: int) -> DataFrame:
     """About `samples` origins, each with the number of vertices that it stands for as `weight`.
 
@@ -81,12 +87,9 @@ def _sampled_origins(edges: DataFrame, samples: int) -> DataFrame:
         connected_components(edges), ["component"], ["vertex"], size=(F.sum, F.lit(1))
     )
     with_a_way_out = edges.select(F.col("src").alias("vertex")).distinct()
-    candidates, found = materialize_measured(
-        sized.join(with_a_way_out, "vertex"), total=F.sum("size"), count=F.count("*")
-    )
-    if found["count"] <= samples:
-        return candidates.select(F.col("vertex").alias("origin"), F.lit(1.0).alias("weight"))
-    chance = F.least(F.col("size") * (samples / found["total"]), F.lit(1.0))
+    candidates = sized.join(with_a_way_out, "vertex")
+    candidates, found = materialize_measured(candidates, total=F.sum("size"))
+    chance = F.least(F.col("size") * (samples / (found["total"] or 1)), F.lit(1.0))
     chosen = candidates.where((F.col("vertex") + 1) * _GOLDEN_RATIO % 1 < chance)
     return chosen.select(F.col("vertex").alias("origin"), (1 / chance).alias("weight"))
 
@@ -97,8 +100,6 @@ def _demand_waves(graph: BlockGraph, origins: DataFrame) -> Iterator[DataFrame]:
     trips = entries.join(origins, "origin").withColumn("demand", F.lit(0.0))
     wave = materialize(graph.per_block(trips, spread_demand, _DEMAND))
     yield wave
-    if graph.blocks == 1:
-        return
     ways_in = materialize(
         graph.cross(graph.spread(entries, "exits"))
         .join(entries, ["origin", "vertex", "cost"], "left_semi")
@@ -127,7 +128,7 @@ def betweenness(graph: BlockGraph, samples: int) -> DataFrame:
     """The estimated `share` of all least-cost trips that pass through a `vertex`, if any does.
 
     Trips run from sampled origins to all that these reach, split evenly over routes of equal cost.
-    A graph of at most `samples` vertices gets the exact value. It must count parallel routes.
+    The graph must count parallel routes.
     """
     origins = _sampled_origins(graph.edges, samples)
     demand = reduce(DataFrame.union, _demand_waves(graph, origins))

@@ -47,10 +47,12 @@ def contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
 def block_roots(edges: DataFrame, blocks: int, find_roots: FindRoots) -> DataFrame:
     """Cut the sorted edges into equal blocks, and give every `vertex` its `root` in each block.
 
-    The edges of a hub are spread over as many blocks as they need.
+    The edges of a hub are spread over as many blocks as they need, but an edge is in the same block
+    as its reverse.
     """
     kind = edges.schema["src"].dataType.simpleString()
-    return edges.repartitionByRange(blocks, "src", "dst").mapInArrow(
+    higher, lower = F.greatest("src", "dst"), F.least("src", "dst")
+    return edges.repartitionByRange(blocks, higher, lower).mapInArrow(
         partial(label_block, find_roots=find_roots), f"vertex {kind}, root {kind}"
     )
 

@@ -5,13 +5,14 @@ steps only the labels at which routes enter a block are kept, which is a small p
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,7 +25,12 @@ cloudpickle.register_pickle_by_value(block_search)
 
 # A block of a road network then has about a million edges, and a task needs some 200 MB for it.
 BLOCK_VERTICES = 400_000
-MOST_LANES = 8
+ORIGINS_PER_LANE = 128
+
+# A rim only saves steps and never changes a result, so it may be cut short to stay small.
+RIM_HOPS = 4
+RIM_EDGES_PER_HOP = 100_000
+RIM_DEGREE = 16
 
 _CELL = ["origin", "vertex"]
 _LABEL = pa.schema({"origin": "int64", "vertex": "int64", "cost": "double", "routes": "double"})
@@ -60,9 +66,10 @@ class BlockGraph:
     are interpolated in between; a single value is a fixed cost. `parallel` is the number of routes
     that the edge stands for, or 0 if routes are not counted. No route costs more than `limit`.
 
-    A task sees only edges inside one block of `width` vertices. Edges between blocks are followed
-    by a join, so even a vertex with countless edges cannot overload a task. The origins are divided
-    among `lanes`, which search the same block in different tasks.
+    A task sees one block of `width` vertices. Edges between blocks are followed by a join, so even
+    a vertex with countless edges cannot overload a task. A block also gets copies of the edges up
+    to `rim_hops` beyond it, so a route that weaves along its border is followed in one step. The
+    origins are divided among `lanes`, which search the same block in different tasks.
     """
 
     edges: DataFrame
@@ -70,25 +77,29 @@ class BlockGraph:
     blocks: int
     lanes: int
     limit: float
+    rim_hops: int
 
     @classmethod
     def of(
         cls,
         edges: DataFrame,
         size: int,
-        many_origins: bool = False,
+        origins: int = 1,
         limit: float = math.inf,
         block_vertices: int = BLOCK_VERTICES,
     ) -> "BlockGraph":
-        """Cut a graph of `size` vertices into blocks of at most `block_vertices`.
+        """Cut a graph of `size` vertices into several blocks of at most `block_vertices`.
 
-        If that leaves cores idle, `many_origins` are divided among them, which adds no steps. A
-        search from a single origin can only be shared out by making the blocks smaller.
+        The lanes follow the number of `origins`. With a `limit`, searches stay near their origins,
+        so a block sees only its share of them. Where routes are counted there is no rim, because a
+        route that two tasks follow would count twice.
         """
-        cores = edges.sparkSession.sparkContext.defaultParallelism
-        blocks = max(1 if many_origins else FEWEST_BLOCKS, math.ceil(size / block_vertices))
-        lanes = min(MOST_LANES, math.ceil(cores / blocks)) if many_origins else 1
-        return cls(materialize(edges), max(1, math.ceil(size / blocks)), blocks, lanes, limit)
+        blocks = max(FEWEST_BLOCKS, math.ceil(size / block_vertices))
+        per_block = origins if limit == math.inf else origins / blocks
+        lanes = max(1, math.ceil(per_block / ORIGINS_PER_LANE))
+        edges, found = materialize_measured(edges, counts_routes=F.bool_or(F.col("parallel") > 0))
+        rim_hops = 0 if found["counts_routes"] else RIM_HOPS
+        return cls(edges, max(1, math.ceil(size / blocks)), blocks, lanes, limit, rim_hops)
 
     def costs_from(self, starts: DataFrame) -> DataFrame:
         """The least `cost` per `origin` and reachable `vertex`, from `starts` in those columns."""
@@ -101,20 +112,33 @@ class BlockGraph:
         return targets.join(answers.drop("routes"), _CELL, "left")
 
     def entries(self, starts: DataFrame) -> DataFrame:
-        """The final labels of the starts, and of the vertices at which routes enter a block."""
+        """The final labels of the starts, and of the vertices at which routes enter a block.
+
+        A step regroups and stores only the labels of the active blocks and of those they lead to.
+        """
         labels = starts.withColumn("routes", F.lit(1)).to(from_arrow_schema(_LABEL))
-        if self.blocks == 1:
-            return labels
         # `unsent` counts the routes of a label that are yet to be passed on. It is null if the
         # label has no news at all; the blocks in which some label has news are active.
         labels, has_news = labels.withColumn("unsent", F.col("routes")), F.isnotnull("unsent")
         active = F.collect_set(F.when(has_news, self.block_of("vertex")))
+        touched, stored = range(self.blocks), {}
         while True:
             labels, found = materialize_measured(labels, active=active)
+            stored |= dict.fromkeys(touched, labels)
             if not found["active"]:
-                return labels.drop("unsent")
+                return self._gathered(stored, stored).drop("unsent")
             news = labels.where(has_news).select(*_CELL, "cost", F.col("unsent").alias("routes"))
-            labels = _improved(labels, self.cross(self.spread(news, "exits", found["active"])))
+            offers = self.cross(self.spread(news, "exits", found["active"]))
+            touched = {each for block in found["active"] for each in (block, *self._reach[block])}
+            labels = _improved(self._gathered(stored, touched), offers)
+
+    def _gathered(self, stored: dict[int, DataFrame], blocks: Iterable[int]) -> DataFrame:
+        """The labels of these blocks, each from the table in which they were `stored` last."""
+        by_table = defaultdict(list)
+        for block in blocks:
+            by_table[stored[block]].append(block)
+        parts = (table.where(self.block_of("vertex").isin(own)) for table, own in by_table.items())
+        return reduce(DataFrame.union, parts)
 
     def block_of(self, vertex: str) -> Column:
         """The number of the block that holds the vertex in this column."""
@@ -156,28 +180,63 @@ class BlockGraph:
             block = block_search.Block(edges, key[0].as_py() // lanes, width)
             return pa.concat_tables([schema.empty_table(), *routine(block, labels)])
 
-        def by_task(rows: DataFrame, vertex: str, lane: Column) -> GroupedData:
-            task = (self.block_of(vertex) * lanes + F.col("lane")).cast("int")
+        def by_task(rows: DataFrame, block: Column, lane: Column) -> GroupedData:
+            task = (block * lanes + F.col("lane")).cast("int")
             numbered = rows.withColumn("lane", lane).withColumn("task", task)
             return numbered.repartitionById(self.blocks * lanes, "task").groupBy("task")
 
-        edges = self._inner.where(self.block_of("src").isin(active)) if active else self._inner
-        in_their_lane = by_task(labels, "vertex", F.col("origin") % lanes)
-        in_every_lane = by_task(edges, "src", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        return in_their_lane.cogroup(in_every_lane).applyInArrow(apply, from_arrow_schema(schema))
+        block, every_lane = F.col("block"), F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+        edges = self._held.where(block.isin(active)) if active else self._held
+        in_their_lane = by_task(labels, self.block_of("vertex"), F.col("origin") % lanes)
+        together = in_their_lane.cogroup(by_task(edges, block, every_lane))
+        return together.applyInArrow(apply, from_arrow_schema(schema))
 
     @cached_property
     def _crossing(self) -> DataFrame:
-        return self.edges.where(self.block_of("src") != self.block_of("dst"))
+        return self.edges.where(self._crosses)
+
+    @property
+    def _crosses(self) -> Column:
+        return self.block_of("src") != self.block_of("dst")
+
+    @cached_property
+    def _rim(self) -> DataFrame:
+        """The edges beyond each `block` that it gets a copy of. None of them leaves a hub."""
+        home = self.block_of("src")
+        rim = self.edges.withColumn("block", home).limit(0)
+        if not self.rim_hops:
+            return rim
+        hubs = self.edges.groupBy("src").count().where(F.col("count") > RIM_DEGREE)
+        modest = materialize(self.edges.join(hubs, "src", "left_anti"))
+        layer = modest.where(self._crosses).withColumn("block", home)
+        rank = F.row_number().over(Window.partitionBy("block").orderBy("src", "dst"))
+        for _ in range(self.rim_hops):
+            layer = layer.withColumn("rank", rank).where(F.col("rank") <= RIM_EDGES_PER_HOP)
+            rim = rim.unionByName(layer.drop("rank"))
+            beyond = layer.where(self.block_of("dst") != F.col("block")).select("block", "dst")
+            layer = modest.join(beyond.distinct().toDF("block", "src"), "src")
+        return materialize(rim.distinct())
+
+    @cached_property
+    def _exits(self) -> DataFrame:
+        """Each vertex `src` at which a search in `block` can leave it, and the blocks `ahead`."""
+        own = self._crossing.select(self.block_of("src").alias("block"), "src")
+        held = own.union(self._rim.select("block", "src")).distinct()
+        ahead = F.collect_set(self.block_of("dst")).alias("ahead")
+        return materialize(held.join(self._crossing.groupBy("src").agg(ahead), "src"))
+
+    @cached_property
+    def _reach(self) -> dict[int, list[int]]:
+        """The blocks that one step in each block can send labels to."""
+        pairs = self._exits.select("block", F.explode("ahead").alias("ahead"))
+        return defaultdict(list, pairs.groupBy("block").agg(F.collect_set("ahead")).collect())
 
     @cached_property
-    def _inner(self) -> DataFrame:
-        """The edges within blocks, and a row without `dst` for every way out of one."""
-        if self.blocks == 1:
-            return self.edges
-        inside = self.edges.where(self.block_of("src") == self.block_of("dst"))
-        exits = materialize(self._crossing.select("src").distinct())
-        return inside.unionByName(exits, allowMissingColumns=True)
+    def _held(self) -> DataFrame:
+        """The edges of each `block` and its rim, and a row without `dst` for every way out."""
+        inside = self.edges.where(~self._crosses).withColumn("block", self.block_of("src"))
+        exits = self._exits.drop("ahead")
+        return inside.unionByName(self._rim).unionByName(exits, allowMissingColumns=True)
 
 
 def unreached() -> dict[str, Column]:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.graphs.block_components import strongly_connected
@@ -10,9 +10,9 @@ from tailback.graphs.components import (
     BLOCK_EDGES,
     FEWEST_BLOCKS,
     block_roots,
+    connected_components,
     contracted,
     renamed,
-    reversed_edges,
     without_loops,
 )
 from tailback.graphs.search import BlockGraph, cheapest_edges, single_origin
@@ -22,8 +22,14 @@ from tailback.operators.lineage import materialize, materialize_counted
 def _cycles_in_blocks(edges: DataFrame, blocks: int) -> DataFrame:
     """Merges of the vertices that reach one another without leaving a block."""
     roots = block_roots(edges, blocks, strongly_connected)
-    merged = roots.where(F.col("root") != F.col("vertex"))
-    return materialize(merged.groupBy("vertex").agg(F.min("root").alias("root")))
+    return materialize(connected_components(without_loops(roots.toDF("src", "dst"))))
+
+
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Without the edges that nothing leads to, or that lead nowhere; they are on no cycle."""
+    entered = edges.select(F.col("dst").alias("src")).distinct()
+    left = edges.select(F.col("src").alias("dst")).distinct()
+    return edges.join(entered, "src").join(left, "dst").select("src", "dst")
 
 
 def _split_by_reach(edges: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
@@ -36,14 +42,19 @@ def _split_by_reach(edges: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     # A lot names its owner in its last digits to base `size`, and is exact as a double.
     lot = F.pmod(F.xxhash64("vertex"), F.lit(2**52 // size)) * size + F.col("vertex")
     vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
-    lots = single_origin(vertices).withColumn("cost", lot)
+    # Both directions are one search, in which vertex v is 2v forwards and 2v + 1 backwards.
+    twice = F.explode(F.array(2 * F.col("vertex"), 2 * F.col("vertex") + 1))
+    lots = single_origin(vertices).withColumn("cost", lot).withColumn("vertex", twice)
+    src, dst = 2 * F.col("src"), 2 * F.col("dst")
+    both_ways = edges.select(src, dst).union(edges.select(dst + 1, src + 1)).toDF("src", "dst")
+    costs = BlockGraph.of(cheapest_edges(both_ways, F.lit(0)), 2 * size).costs_from(lots)
 
-    def lowest_lot(directed: DataFrame, name: str) -> DataFrame:
-        costs = BlockGraph.of(cheapest_edges(directed, F.lit(0)), size).costs_from(lots)
-        return costs.select("vertex", F.col("cost").cast("long").alias(name))
+    def lowest_lot(direction: int) -> Column:
+        return F.min(F.when(F.col("vertex") % 2 == direction, F.col("cost"))).cast("long")
 
-    learnt = lowest_lot(edges, "up").join(lowest_lot(reversed_edges(edges), "down"), "vertex")
-    learnt, is_placed = materialize(learnt), F.col("up") == F.col("down")
+    by_vertex = costs.groupBy(F.expr("vertex div 2").alias("original"))
+    learnt = materialize(by_vertex.agg(lowest_lot(0), lowest_lot(1)).toDF("vertex", "up", "down"))
+    is_placed = F.col("up") == F.col("down")
     unplaced = learnt.where(~is_placed)
     remaining = edges.join(unplaced.withColumnRenamed("vertex", "src"), "src").join(
         unplaced.withColumnRenamed("vertex", "dst"), ["dst", "up", "down"]
@@ -55,19 +66,20 @@ def _split_by_reach(edges: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
 def strong_components(edges: DataFrame, size: int, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Every `vertex` from 0 to `size - 1`, with one member of its `component` as that one's name.
 
-    Contracting the cycles inside blocks shrinks a road network to a fraction at each level. Where
-    that stalls, as on one-way streets without short cycles, the graph is split by reach instead.
+    Each round first contracts the cycles inside blocks, which shrinks a road network to a fraction.
+    What is left, such as long one-way loops, is split by reach. Rounds go on until no edge remains
+    that could lie on a cycle.
     """
     edges, count = materialize_counted(without_loops(edges).select("src", "dst").distinct())
     components = edges.sparkSession.range(size).select("id", "id").toDF("vertex", "component")
-    blocks, stalled = max(FEWEST_BLOCKS, math.ceil(count / block_edges)), False
-    while blocks > 1:
-        if stalled:
+    by_reach = False
+    while count:
+        if by_reach:
             merges, edges = _split_by_reach(edges, size)
         else:
-            merges = _cycles_in_blocks(edges, blocks)
+            merges = _cycles_in_blocks(edges, max(FEWEST_BLOCKS, math.ceil(count / block_edges)))
+            edges = contracted(edges, merges).distinct()
         components = materialize(renamed(components, "component", merges))
-        edges, left = materialize_counted(contracted(edges, merges).distinct())
-        stalled = not stalled and 2 * left > count
-        count, blocks = left, math.ceil(left / block_edges)
-    return renamed(components, "component", _cycles_in_blocks(edges, 1)) if count else components
+        edges, count = materialize_counted(_trimmed(materialize(edges)))
+        by_reach = not by_reach
+    return components

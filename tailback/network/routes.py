@@ -9,7 +9,7 @@ from tailback.functions.conditions import window_is_closed
 from tailback.functions.times import HOUR, HOURS_OF_DAY, hour_of_day
 from tailback.graphs.search import BlockGraph, cheapest_edges, separate_origins, single_origin
 from tailback.network.junctions import RoadNetwork
-from tailback.operators.lineage import materialize
+from tailback.operators.lineage import materialize, materialize_counted
 from tailback.roads.geometry import with_flat_ends
 from tailback.sources.tables import small_table
 
@@ -57,7 +57,8 @@ def _hub_trips(network: RoadNetwork, hubs: int, variants: int) -> DataFrame:
 def _timed(edges: DataFrame, size: int, trips: DataFrame) -> DataFrame:
     """The trips with their `seconds` from `start`, left at `departure`, to `vertex`."""
     starts = trips.select("origin", "start", "departure").toDF("origin", "vertex", "cost")
-    arrivals = BlockGraph.of(edges, size, many_origins=True).costs_to(starts.distinct(), trips)
+    starts, origins = materialize_counted(starts.distinct())
+    arrivals = BlockGraph.of(edges, size, origins).costs_to(starts, trips)
     return arrivals.withColumn("seconds", F.col("cost") - F.col("departure"))
 
 
@@ -92,10 +93,8 @@ def detours(network: RoadNetwork, limit_seconds: int = 900) -> DataFrame:
     # One cost orders routes by seconds and then by roads, since a road takes at least a second.
     scale = limit_seconds + 1
     edges = cheapest_edges(network.open_roads, F.col("currentTravelTime").cast("long") * scale + 1)
-    graph = BlockGraph.of(
-        edges, network.size, many_origins=True, limit=scale**2 - 1, block_vertices=_DETOUR_BLOCK
-    )
     closed = network.roads.where("closed").withColumnsRenamed({"src": "origin", "dst": "vertex"})
+    graph = BlockGraph.of(edges, network.size, closed.count(), scale**2 - 1, _DETOUR_BLOCK)
     seconds = F.floor(F.col("cost") / scale)
     return graph.costs_to(separate_origins(closed), closed).select(
         "point",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions import geo
 from tailback.graphs.bridges import bridges
-from tailback.graphs.centrality import betweenness, pagerank
+from tailback.graphs.centrality import betweenness, pagerank, samples_for
 from tailback.graphs.search import BlockGraph, cheapest_edges
 from tailback.graphs.strong import strong_components
 from tailback.network.junctions import RoadNetwork
@@ -20,10 +20,11 @@ def junction_ranks(network: RoadNetwork) -> DataFrame:
     return ranks.select("place.*", "score", F.col("out_degree").alias("out_roads"))
 
 
-def route_shares(network: RoadNetwork, samples: int = 1024) -> DataFrame:
-    """The estimated share of all fastest free-flow routes that pass through each junction."""
+def route_shares(network: RoadNetwork, error: float = 0.05) -> DataFrame:
+    """The share of all fastest free-flow routes that pass through each junction, within `error`."""
     edges = cheapest_edges(network.roads, F.col("freeFlowTravelTime"), count_routes=True)
-    shares = betweenness(BlockGraph.of(edges, network.size, many_origins=True), samples)
+    samples = samples_for(error, network.size)
+    shares = betweenness(BlockGraph.of(edges, network.size, min(samples, network.size)), samples)
     return network.junctions.join(shares, "vertex", "left").select(
         "place.*", "road_ends", F.zeroifnull("share").alias("route_share")
     )

@@ -96,3 +96,20 @@ def betweenness(edges: list[tuple], vertices: Iterable) -> dict:
             if t in cost[v] and cost[s][v] + cost[v][t] == cost[s][t]:
                 share[v] += routes[s][v] * routes[v][t] / routes[s][t] / len(trips)
     return share
+
+
+def accumulated_betweenness(edges: list[tuple], vertices: Iterable) -> dict:
+    """The same shares by Brandes' accumulation, which is fast enough for thousands of vertices."""
+    through, trips = dict.fromkeys(vertices, 0.0), 0
+    for start in through:
+        cost = least_costs(edges, start)
+        tight = sorted((cost[a], a, b) for a, b, c in edges if a in cost and cost[a] + c == cost[b])
+        routes, beyond = Counter({start: 1}), Counter()
+        for _, src, dst in tight:
+            routes[dst] += routes[src]
+        for _, src, dst in reversed(tight):
+            beyond[src] += routes[src] / routes[dst] * (1 + beyond[dst])
+        for vertex in beyond.keys() - {start}:
+            through[vertex] += beyond[vertex]
+        trips += len(cost) - 1
+    return {vertex: count / (trips or 1) for vertex, count in through.items()}

@@ -1,6 +1,7 @@
 """The graph algorithms with blocks so small that nearly all of the work lies between them."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -53,7 +54,7 @@ def test_strong_components_of_rings_that_fit_into_no_block(spark):
 def test_least_costs_across_blocks_stop_at_the_limit(spark):
     edges = grid(6, 3)
     priced = cheapest_edges(edge_table(spark, edges), F.col("cost"))
-    graph = BlockGraph.of(priced, 18, many_origins=True, limit=6, block_vertices=5)
+    graph = BlockGraph.of(priced, 18, origins=600, limit=6, block_vertices=5)
     assert searched(graph, 18) == {
         (origin, vertex): cost
         for origin in range(18)
@@ -62,6 +63,24 @@ def test_least_costs_across_blocks_stop_at_the_limit(spark):
     }
 
 
+@pytest.mark.parametrize("stretch", [1, 3])
+def test_a_street_that_weaves_across_a_border_takes_few_steps(spark, stretch):
+    by_side = sorted(range(601), key=lambda n: (n // stretch % 2, n))
+    street = [by_side.index(n) for n in range(601)]
+    roads = edge_table(spark, brute_force.undirected(zip(street, street[1:])))
+    graph = BlockGraph.of(cheapest_edges(roads, F.lit(1)), 601)
+    with patch.object(BlockGraph, "cross", autospec=True, side_effect=BlockGraph.cross) as steps:
+        costs = searched(graph, 1)
+    assert costs == {(0, vertex): hops for hops, vertex in enumerate(street)}
+    assert graph.blocks == 4 and steps.call_count <= graph.blocks
+
+
+def test_blocks_follow_the_size_and_lanes_the_origins(spark):
+    edges = cheapest_edges(edge_table(spark, [(0, 1, 1)]), F.col("cost"))
+    small, large = BlockGraph.of(edges, 100, origins=100), BlockGraph.of(edges, 4_000_000, 12_800)
+    assert (small.blocks, small.lanes, large.blocks, large.lanes) == (4, 1, 10, 100)
+
+
 def test_costs_that_change_over_the_day_across_blocks(spark):
     dice = random.Random(2)
     pairs = sorted({edge[:2] for edge in grid(4, 2)})
@@ -73,7 +92,7 @@ def test_costs_that_change_over_the_day_across_blocks(spark):
 
     timed = [(src, dst, cost_at(costs)) for src, dst, costs, _ in edges]
     expected = {(o, v): c for o in range(8) for v, c in brute_force.least_costs(timed, o).items()}
-    graph = BlockGraph.of(table, 8, many_origins=True, block_vertices=3)
+    graph = BlockGraph.of(table, 8, origins=8, block_vertices=3)
     assert searched(graph, 8) == pytest.approx(expected)
 
 
@@ -86,7 +105,7 @@ def test_pagerank_around_a_hub_with_dead_ends(spark, monkeypatch):
 
 def route_shares(spark, edges, size, samples, **options) -> dict:
     counted = cheapest_edges(edge_table(spark, edges), F.col("cost"), count_routes=True)
-    graph = BlockGraph.of(counted, size, many_origins=True, **options)
+    graph = BlockGraph.of(counted, size, samples, **options)
     return dict(betweenness(graph, samples).collect())
 
 

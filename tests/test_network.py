@@ -5,10 +5,15 @@ from collections import Counter, defaultdict
 from functools import cache
 from statistics import fmean, pvariance
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from tailback.graphs.search import BlockGraph
+from tailback.network import areas, queries
+from tailback.network.junctions import RoadNetwork
+from tailback.roads.queries import latest_roads
 from tailback.statements import statement
 from tests import brute_force
 from tests.support import assert_same_rows, for_query, rows_of, run_sql
@@ -89,12 +94,28 @@ def test_road_pagerank(data_dir, result):
     assert_same_rows(result, expected)
 
 
-@for_query("junction_betweenness_approx")
-def test_betweenness_of_a_small_network_is_exact(data_dir, result):
+def assert_close_to_true_shares(data_dir: str, result) -> None:
     ends = road_ends(data_dir)
-    shares = brute_force.betweenness(free_flowing(data_dir), ends)
-    expected = [(*junction, ends[junction], share) for junction, share in shares.items()]
-    assert_same_rows(result, expected)
+    shares = brute_force.accumulated_betweenness(free_flowing(data_dir), ends)
+    assert rows_of(result) == [
+        (*junction, ends[junction], pytest.approx(share, abs=0.05 if share else 0))
+        for junction, share in sorted(shares.items())
+    ]
+
+
+@for_query("junction_betweenness_approx")
+def test_betweenness_is_within_its_error(data_dir, result):
+    assert_close_to_true_shares(data_dir, result)
+
+
+def test_sampled_betweenness_of_a_large_network_over_several_blocks(spark, large_dir):
+    entries = BlockGraph.entries
+    with patch.object(BlockGraph, "entries", autospec=True, side_effect=entries) as searched:
+        result = queries.junction_betweenness_approx(spark, large_dir)
+    assert_close_to_true_shares(large_dir, result)
+    graph, starts = searched.call_args.args
+    assert graph.blocks == 4 and graph.lanes > 8
+    assert starts.count() < len({road.src for road in roads_of(large_dir)})
 
 
 @for_query("strong_components")
@@ -218,3 +239,13 @@ def test_zones_are_connected_large_enough_and_alike_inside(data_dir, result):
     assert len(inside) > 0.75 * len(pairs)
     within = pvariance(row.congestion_ratio - row.zone_congestion_ratio for row in rows)
     assert within < pvariance(row.congestion_ratio for row in rows)
+
+
+def test_zones_beat_a_division_that_ignores_congestion(spark, large_dir):
+    network = RoadNetwork.of(latest_roads(spark, large_dir))
+
+    def variance_within(contrast: float) -> float:
+        rows = areas.zones(network, contrast=contrast).collect()
+        return pvariance(row.congestion_ratio - row.zone_congestion_ratio for row in rows)
+
+    assert variance_within(0.2) < 0.97 * variance_within(math.inf)
