@@ -16,6 +16,7 @@ from tailback.functions.conditions import window_condition, window_is_closed, wi
 from tailback.functions.metrics import comparable, weighted_mean
 from tailback.functions.times import DAY, HOUR, TEN_MINUTES
 from tailback.ingest.cleaning import UNKNOWN
+from tailback.operators.lineage import materialize
 from tailback.operators.ordered import Ordered, following, last_known, position, previous
 
 WEIGHT = "traffic_events_10min"
@@ -124,6 +125,40 @@ def episodes(windows: DataFrame) -> DataFrame:
     )
 
 
+def clearance(windows: DataFrame) -> DataFrame:
+    """By hour of onset, the chance that a jam still stands at each age (Kaplan and Meier, 1958).
+
+    Only jams that follow a flowing window count. One that no flowing window follows is `lost`: it
+    is at risk at all lower ages, but says nothing about clearing at its own.
+    """
+    windows = materialize(windows)
+    flowing = windows.where(~(window_is_jammed() | window_is_closed()))
+    onsets = flowing.select("point", times.shifted("window_start", TEN_MINUTES))
+    ends = flowing.select("point", "window_start", F.lit(True)).toDF("point", "episode_end", "seen")
+    start_hour = times.hour_of_day("episode_start").alias("start_hour")
+    lengths = materialize(
+        episodes(windows)
+        .join(onsets.toDF("point", "episode_start"), ["point", "episode_start"])
+        .join(ends, ["point", "episode_end"], "left")
+        .groupBy(start_hour, "windows")
+        .agg(F.count("seen").alias("cleared"), F.count_if(F.isnull("seen")).alias("lost"))
+    )
+    ages = lengths.groupBy("start_hour").agg(F.sequence(F.lit(1), F.max("windows")).alias("all"))
+    by_age = Window.partitionBy("start_hour").orderBy("windows")
+    older = by_age.orderBy(F.desc("windows")).rowsBetween(Window.unboundedPreceding, -1)
+    cleared = F.col("cleared")
+    stays = 1 - F.zeroifnull(F.try_divide(cleared, "at_risk"))
+    return (
+        ages.select("start_hour", F.explode("all").alias("windows"))
+        .join(lengths, ["start_hour", "windows"], "left")
+        .fillna(0)
+        .withColumn("at_risk", cleared + F.zeroifnull(F.sum(cleared + F.col("lost")).over(older)))
+        .withColumn("age_minutes", (10 * F.col("windows")).cast("int"))
+        .withColumn("still_jammed", F.product(stays).over(by_age))
+        .select("start_hour", "age_minutes", "at_risk", "cleared", "lost", "still_jammed")
+    )
+
+
 def transitions(windows: DataFrame) -> DataFrame:
     """How often each condition is followed by each condition in the next window."""
     pairs = with_next(windows, to_condition=window_condition())

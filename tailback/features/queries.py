@@ -58,6 +58,11 @@ def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.episodes(stored_windows(spark, data_dir))
 
 
+def jam_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a jam still stands after each ten minutes, by the hour at which it began."""
+    return history.clearance(stored_windows(spark, data_dir))
+
+
 def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that one traffic condition turns into another within ten minutes."""
     return history.transitions(stored_windows(spark, data_dir))

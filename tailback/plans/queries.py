@@ -2,13 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailback.plans.batch_jobs import chain
+from tailback.plans.batch_jobs import chain, graph_chain
 from tailback.session import work_folder
 from tailback.settings import Settings
 from tailback.sources import dataset
 
 
+def _new_deployment(spark: SparkSession, data_dir: str) -> Settings:
+    return Settings(work_folder(spark, "chain"), responses=dataset.responses_path(data_dir))
+
+
 def responses_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw responses all the way to scored 10-minute windows."""
-    settings = Settings(work_folder(spark, "chain"), responses=dataset.responses_path(data_dir))
-    return chain(spark, settings)
+    return chain(spark, _new_deployment(spark, data_dir))
+
+
+def responses_to_road_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the raw responses all the way to a stored road graph and its report."""
+    return graph_chain(spark, _new_deployment(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailback.features.queries import stored_windows, window_features
 from tailback.ingest.queries import clean_readings
-from tailback.roads import geometry, graph, matching, report, traffic
+from tailback.roads import estimates, geometry, graph, matching, report, traffic
 from tailback.sources import dataset
 
 
@@ -93,6 +93,12 @@ def network_congestion_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.congestion_index(window_features(spark, data_dir), latest_roads(spark, data_dir))
 
 
+def unobserved_road_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly congestion of every road, estimated from its neighbours if it has no readings."""
+    roads = latest_roads(spark, data_dir)
+    return estimates.hourly_congestion(clean_readings(spark, data_dir), roads)
+
+
 def congestion_spillback(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often jams spread from a road to the roads that feed it."""
     return traffic.spillback(stored_windows(spark, data_dir), latest_roads(spark, data_dir))

@@ -10,7 +10,7 @@ SAME_NAME = """
     closure_periods sudden_slowdowns feed_outages poll_redundancy
     window_features training_set feature_table_backfill feature_table_compaction feature_rollup
     time_of_day_profile congestion_episodes condition_transitions worst_points_daily
-    speed_anomalies feature_gap_fill feature_drift
+    jam_clearance speed_anomalies feature_gap_fill feature_drift
     road_messages road_preview road_coordinates road_vertices road_edges road_edges_per_message
     road_degrees road_graph_analysis bottleneck_report current_roads geometry_versions
     readings_with_road_length network_congestion_index congestion_spillback snap_points
