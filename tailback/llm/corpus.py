@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tailback.sources.tables import read_table, spread_small
+from tailback.sources.tables import read_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 PAGES = "page_id long, url string, html string"
@@ -18,7 +18,7 @@ def _read(spark: SparkSession, data_dir: str, name: str, columns: str) -> DataFr
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain texts with their language and source."""
-    return spread_small(_read(spark, data_dir, "documents", DOCUMENTS))
+    return _read(spark, data_dir, "documents", DOCUMENTS)
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:

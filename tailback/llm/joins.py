@@ -1,30 +1,16 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Bringing small tables to large texts."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailback.operators.groups import SALTS
+from tailback.operators.joins import salted_join
 from tailback.operators.lineage import materialize_measured
 
 BROADCAST_BYTES = 16 << 20
 
 
-def salt(spread_by: Column | str) -> Column:
-    """A number that divides the rows of one key, and is the same when a task is repeated."""
-    return F.pmod(F.xxhash64(spread_by), F.lit(SALTS))
-
-
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str
-) -> DataFrame:
-    """Left-join `table`, whose rows are copied to just those salts that ask for them."""
-    salted = rows.withColumn("_salt", salt(spread_by))
-    wanted = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(wanted, [*keys, "_salt"], "left").drop("_salt")
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str
 ) -> DataFrame:
@@ -35,4 +21,4 @@ def lookup(
     table, found = materialize_measured(table, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
     if (found["size"] or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), "left")
-    return salted_lookup(rows, table, keys, spread_by)
+    return salted_join(rows, table, keys, spread_by, "left")

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tailback.graphs.block_components import lowest_connected
 from tailback.graphs.components import connected_components
 from tailback.llm.columns import document_key, or_empty, packed, unpacked
-from tailback.llm.joins import lookup, salted_lookup
+from tailback.llm.joins import lookup
 from tailback.operators.groups import with_group_totals
+from tailback.operators.joins import salted_join
 from tailback.operators.lineage import materialize, materialize_measured
 
 SHINGLE_WORDS = 3
@@ -129,7 +130,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame
     """For each row its `doc` key, its `fingerprint`, and its group's lowest key as `leader`."""
     prints = docs.select(document_key(), fingerprint(F.col("text"), shingle_words))
     prints = materialize(prints.toDF("doc", "fingerprint"))
-    linked = salted_lookup(prints, hamming_components(prints, radius), ["fingerprint"], "doc")
+    linked = salted_join(prints, hamming_components(prints, radius), ["fingerprint"], "doc", "left")
     grouped = linked.withColumn("component", F.coalesce("component", "fingerprint"))
     return with_group_totals(grouped, ["component"], ["doc"], leader=(F.min, F.col("doc")))
 

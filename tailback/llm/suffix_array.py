@@ -8,7 +8,7 @@ sequence. The ranks of all depths are kept, since they compare any two prefixes
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailback.llm.joins import salt
+from tailback.operators.joins import salt
 from tailback.operators.lineage import materialize_measured
 from tailback.operators.ordered import Ordered, previous, running_count
 

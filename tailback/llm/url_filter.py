@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.llm.columns import indices, or_empty, packed, unpacked
-from tailback.llm.joins import lookup, salted_lookup
+from tailback.llm.joins import lookup
 from tailback.llm.urls import host_of, path_of, query_of
+from tailback.operators.joins import salted_join
 from tailback.operators.lineage import materialize, materialize_counted
 
 ALLOW, BLOCK = "allow", "block"
@@ -134,7 +135,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     urls = rows.select("url").distinct()
     matches = _listed_matches(urls, listed).join(_mined_matches(urls, mined), "url", "full")
     return unpacked(
-        salted_lookup(rows, matches, ["url"], "row.page_id"),
+        salted_join(rows, matches, ["url"], "row.page_id", "left"),
         host=host_of(F.col("url")),
         path=path_of(F.col("url")),
         rule=F.col("listed.name"),
