@@ -21,6 +21,16 @@ def common_subsequence(item: Sequence[Hashable], text: Sequence[Hashable]) -> in
     return len(item) - unmatched.bit_count()
 
 
+def compact_subsequence(item: Sequence[Hashable], text: Sequence[Hashable]) -> int:
+    """The longest common subsequence within any part of `text` that is twice as long as `item`.
+
+    In a longer part, the common words of a language line up by chance.
+    """
+    width, step = 2 * len(item), len(item) // 4 + 1
+    starts = range(0, max(len(text) - width, 0) + step, step)
+    return max(common_subsequence(item, text[start : start + width]) for start in starts)
+
+
 def common_run(item: Sequence[Hashable], text: Sequence[Hashable]) -> int:
     """The length of the longest run of words that both hold without a gap."""
     ends = {at: bits for at, bits in enumerate(_occurrences(item, text)) if bits}

@@ -76,6 +76,23 @@ def test_a_loose_paraphrase_counts_only_with_its_answer():
     assert evidence(item, words[:3] + item.answer, Settings()) is None
 
 
+def test_words_that_line_up_only_over_a_long_stretch_are_no_leak():
+    words = [b"w%d" % n for n in range(15)]
+    scattered = [each for word in words for each in (word, b"a", b"b", b"c", b"d")]
+    assert evidence(Item(1, words, words[-4:]), scattered, Settings()) is None
+
+
+def test_the_latent_search_finds_the_pairs_of_an_exact_one(spark, medium_dir):
+    docs, benchmark = corpus.documents(spark, medium_dir), corpus.benchmark(spark, medium_dir)
+    (index,) = decontamination.latent_indexes(docs, benchmark)
+    terms = passages.passages_of(passages.normalised(docs.toArrow()["text"])).terms
+    items = dense(index.passages.terms, index.idf).T.astype(np.float32, order="C")
+    exact = passages.times(terms, passages.tf_idf(terms, index.idf), items)
+    expected = set(zip(*np.nonzero(exact >= index.needed)))
+    found = {(row, passage) for row, passage, _ in index.candidates(terms)}
+    assert len(expected) > 100 and len(found & expected) >= 0.95 * len(expected)
+
+
 def test_recall_against_brute_force_with_more_items_than_dimensions(spark):
     prose = Prose(1)
     items = [prose.words(prose.random.randint(15, 60)) for _ in range(300)]
