@@ -118,7 +118,9 @@ def main_text(page: Page, template: Template) -> str:
     parents = template.nesting(token.key for token in page.tokens)
     members = ((token.key, template.members.get(token.key)) for token in page.tokens)
     valid = {key: each for key, each in members if each and parents[each.class_id] is not None}
-    furniture, articles = _furniture(page), _articles(page)
+    articles = _articles(page)
+    # An article may have a header of its own, of which only the headline belongs to its text.
+    furniture = {each for each in _furniture(page) if each.tag != "h1" or each not in articles}
     numbered = {at: t for at, t in enumerate(page.tokens) if t.text and t.element not in furniture}
     if not (blocks := list(numbered.values())):
         return ""

@@ -32,7 +32,7 @@ MIN_PAGES = 2
 MIN_PAGES_FOR_TEXT = 4
 MAX_INVALID_SHARE = 0.05
 
-_OUTLINE = "array<struct<token long, count int, place long, chars int, unlinked int>>"
+_OUTLINE = "array<struct<token long, count int, place long, opens boolean, chars int, free int>>"
 _NESTING = "array<struct<class_id long, parent long>>"
 
 
@@ -44,19 +44,24 @@ def _templates(descriptions: pa.Array) -> Iterator[Template]:
 
 
 def _outline(html: Column) -> Column:
-    """A page's tokens without their text. A token's `count` stands at its first occurrence."""
+    """A page's tokens without their text, of whose `chars` those outside links are `free`.
+
+    A token's `count` stands at its first occurrence, and the first text in a place `opens` it.
+    """
     layout = to_arrow_type(DataType.fromDDL(_OUTLINE))
 
-    def describe(page: Page) -> list[tuple]:
+    def describe(page: Page) -> Iterator[tuple]:
         counts = Counter(token.key for token in page.tokens)
-        return [
-            (key, counts.pop(key, 0), element.container.place, len(text), unlinked)
-            for key, element, text, unlinked in page.tokens
-        ]
+        filled = set()
+        for key, element, text, unlinked in page.tokens:
+            place = element.container.place
+            if opens := bool(text) and place not in filled:
+                filled.add(place)
+            yield key, counts.pop(key, 0), place, opens, len(text), unlinked
 
     @F.arrow_udf(_OUTLINE)
     def outline(pages: pa.Array) -> pa.Array:
-        described = (describe(Page(page.as_py())) for page in pages)
+        described = (list(describe(Page(page.as_py()))) for page in pages)
         return pa.concat_arrays([pa.array([tokens], layout) for tokens in described])
 
     return outline(html)
@@ -84,7 +89,7 @@ def _frequent(counted: DataFrame, key: str, outlines: DataFrame, min_support: fl
 def _equivalence_classes(outlines: DataFrame, min_support: float) -> DataFrame:
     """Frequent tokens with the same occurrence vector, in their usual order.
 
-    Text without any tag of the same vector is content that some pages share, and forms no class.
+    Text that only some pages share is their content, unless a tag comes and goes with it.
     """
     occurrences = outlines.select("host", "page", F.posexplode("outline").alias("at", "entry"))
     vectors = (
@@ -104,9 +109,9 @@ def _equivalence_classes(outlines: DataFrame, min_support: float) -> DataFrame:
     )
     classes = members.groupBy("host", "class_id", "pages", "repeats").agg(
         F.sort_array(F.collect_list(F.struct("order", "token")))["token"].alias("tokens"),
-        F.bool_or("is_tag").alias("has_tags"),
+        F.bool_or(F.col("is_tag") | (F.col("pages") == F.col("host_pages"))).alias("is_layout"),
     )
-    return classes.where("has_tags").drop("has_tags")
+    return classes.where("is_layout").drop("is_layout")
 
 
 def _per_host(rows: DataFrame, name: str) -> DataFrame:
@@ -133,9 +138,9 @@ def _slots(outlines: DataFrame, min_support: float) -> DataFrame:
 
     New characters are those outside links, and a text that many pages have counts only once.
     """
-    blocks = outlines.select("host", "page", F.inline("outline")).where(F.col("chars") > 0)
+    blocks = outlines.select("host", F.inline("outline")).where(F.col("chars") > 0)
     values = blocks.groupBy("host", "place", "token").agg(
-        F.count("*").alias("uses"), F.sum("chars").alias("chars"), F.max("unlinked").alias("new")
+        F.count_if("opens").alias("uses"), F.sum("chars").alias("chars"), F.max("free").alias("new")
     )
     places = values.groupBy("host", "place").agg(
         F.sum("uses").alias("pages"), F.sum("chars").alias("chars"), F.sum("new").alias("new")

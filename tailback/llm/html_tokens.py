@@ -96,12 +96,12 @@ class Page:
         root.container = root
         self.tokens, self.elements = [Token(root.role, root)], [root]
         self._open, self._open_tags = [root], Counter()
-        self._texts, self._linked, self._in_link = [], 0, False
+        self._texts, self._linked, self._link_in = [], 0, None
         parts = _MARKUP.split(html)
         for text, closing, tag, attributes in zip(*(parts[at::5] for at in (0, 2, 3, 4))):
             if text:
                 self._texts.append(text)
-                self._linked += len(text) * self._in_link
+                self._linked += len(text) if self._link_in else 0
             if tag and closing:
                 self._end_tag(tag.lower())
             elif tag:
@@ -115,7 +115,8 @@ class Page:
         if tag in VOID or tag in ("html", "head", "body"):
             self._texts.append(" " * (tag in ("br", "hr")))
             return
-        self._in_link |= tag == "a"
+        if tag == "a":
+            self._link_in = self._open[-1] if "href" in attributes.lower() else None
         label, is_furniture = _label(attributes) if attributes else ("", False)
         is_block = tag in PARAGRAPHS or tag in CONTAINERS or tag in FURNITURE
         if not (is_block or is_furniture or self._open_tags[tag]):
@@ -138,7 +139,8 @@ class Page:
             self.tokens.append(Token(role, element))
 
     def _end_tag(self, tag: str) -> None:
-        self._in_link &= tag != "a"
+        if tag == "a":
+            self._link_in = None
         if self._open_tags[tag] or tag == "p":
             self._end_block()
         remaining = max(self._open_tags[tag] - 1, 0)
@@ -148,6 +150,8 @@ class Page:
     def _close(self) -> None:
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
+        if element is self._link_in:
+            self._link_in = None
         if element.is_layout:
             self.tokens.append(Token(~element.role, element))
         element.span = range(element.span.start, len(self.tokens))

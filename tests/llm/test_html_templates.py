@@ -65,6 +65,8 @@ def template_of(*classes: tuple[list[int], int]) -> Template:
         ("<nav>menu</nav><footer>legal</footer>", ""),
         ("<form><div class=has-sidebar><h1>T</h1><p>text</div></form>", "T text"),
         ("<p>a <span class=ad>b <span>c</span> d</span> e<div hidden>f</div>", "a e"),
+        ("<article><header><h1>T</h1>by me</header><p>a<footer>tags</footer></article>", "T a"),
+        ("<div><a href=x>an unclosed link</div><div>text</div>", "text"),
         ("<ARTICLE><ul><li>a<li>b</ul></i></div><svg/>c", "a b c"),
     ],
 )
