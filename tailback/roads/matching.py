@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions import geo
 from tailback.operators.groups import first_per_key, with_group_totals
+from tailback.operators.joins import salted_join
 from tailback.operators.lineage import materialize
 from tailback.operators.ordered import Ordered, position, total
 from tailback.roads.geometry import segments
@@ -33,7 +34,7 @@ def _nearest_within(places: DataFrame, vertices: DataFrame, radius_m: float) ->
         lower = F.floor(axis / width - 0.5)
         probes = probes.withColumn(name, F.explode(F.array(lower, lower + 1)))
     near = (
-        probes.join(in_cells, list(_CELL))
+        salted_join(probes, in_cells, _CELL, "point", "inner")
         .select("point", "vertex", geo.distance_m(place, vertex).alias("distance_m"))
         .withColumn("millimetres", F.floor(F.col("distance_m") * 1000 + 0.5))
         .where(F.col("millimetres") <= radius_m * 1000)
@@ -61,13 +62,19 @@ def snap(
     return places.join(nearest, "point", "left").select("point", "vertex.*", "distance_m")
 
 
-def _shared_segments(messages: DataFrame) -> DataFrame:
+def _twins(held: DataFrame) -> DataFrame:
+    """Each `point` with the `size` of its set of segments, and the `first` point with that set."""
+    digest = F.sum(F.xxhash64(*_SEGMENT).cast("decimal(20)")).alias("digest")
+    sets = held.groupBy("point").agg(F.count("*").alias("size"), digest)
+    named = with_group_totals(sets, ["size", "digest"], ["point"], first=(F.min, F.col("point")))
+    return materialize(named.select("point", "size", "first"))
+
+
+def _shared_segments(held: DataFrame) -> DataFrame:
     """The segments that a point shares with others, with the `size` of its whole set.
 
     `rank` counts from the point's most widely shared segment, in one order common to all points.
     """
-    named = messages.dropna(subset=["point"])
-    held = materialize(segments(named, F.trim("point").alias("point")).distinct())
     counted = with_group_totals(held, _SEGMENT, ["point"], holders=(F.sum, F.lit(1)))
     by_holders = counted.withColumn("common_first", -F.col("holders"))
     return (
@@ -84,13 +91,18 @@ def overlaps(messages: DataFrame, threshold: float = 0.5) -> DataFrame:
     This is a prefix-filtered set join (Xiao et al., 2008). If two sets must share n segments, the
     rarest of those has a rank of at least n in both. Only such segments propose pairs, so a stretch
     of trunk road that countless points touch does not pair them all up, and no pair is lost.
+    Points with the very same set are compared once, and share the outcome.
     """
 
     def enough(common: Column, sizes: Column) -> Column:
         """True if so many common segments give the overlap to two sets of that combined size."""
         return common * (1 + threshold) >= sizes * threshold - 1e-9
 
-    shared = _shared_segments(messages)
+    named = messages.dropna(subset=["point"])
+    held = materialize(segments(named, F.trim("point").alias("point")).distinct())
+    twins = _twins(held)
+    firsts = twins.where(F.col("point") == F.col("first"))
+    shared = _shared_segments(held.join(firsts, "point", "left_semi"))
     small = shared.toDF(*_SEGMENT, "small", "small_size", "small_rank")
     large = shared.toDF(*_SEGMENT, "large", "large_size", "large_rank")
     small_size, large_size = F.col("small_size"), F.col("large_size")
@@ -113,11 +125,19 @@ def overlaps(messages: DataFrame, threshold: float = 0.5) -> DataFrame:
         .agg(F.count("*").alias("shared_segments"))
     )
     common = F.col("shared_segments")
-    return counted.select(
+    overlap = common / (small_size + large_size - common)
+    with_itself = firsts.select("point", "point", "size", "size", "size")
+    pairs = materialize(counted.union(with_itself).where(overlap >= threshold))
+    pairs = pairs.withColumn("are_twins", F.col("small") == F.col("large"))
+    for side in ("small", "large"):
+        members = twins.select("first", "point").toDF("first", side)
+        by_first = pairs.withColumnRenamed(side, "first")
+        pairs = salted_join(members, by_first, ["first"], side, "inner").drop("first")
+    return pairs.where(in_order | ~F.col("are_twins")).select(
         F.least("small", "large").alias("point_a"),
         F.greatest("small", "large").alias("point_b"),
         F.when(in_order, small_size).otherwise(large_size).alias("segments_a"),
         F.when(in_order, large_size).otherwise(small_size).alias("segments_b"),
         common,
-        (common / (small_size + large_size - common)).alias("overlap"),
-    ).where(F.col("overlap") >= threshold)
+        overlap.alias("overlap"),
+    )

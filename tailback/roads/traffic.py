@@ -9,6 +9,7 @@ from tailback.functions.conditions import WINDOW_JAM_RATIO, window_is_closed, wi
 from tailback.functions.metrics import comparable, weighted_mean
 from tailback.functions.times import hour_of_day
 from tailback.graphs.components import lower_end_first
+from tailback.operators.joins import salted_join
 from tailback.operators.lineage import materialize
 from tailback.operators.ordered import Ordered, last_known
 from tailback.roads.geometry import with_flat_ends
@@ -76,8 +77,9 @@ def spillback(windows: DataFrame, roads: DataFrame) -> DataFrame:
     upstream = observed.toDF("upstream_point", "start", "junction")
     downstream = observed.toDF("downstream_point", "junction", "end")
     pair = ["upstream_point", "downstream_point"]
+    meeting = salted_join(upstream, downstream, ["junction"], "upstream_point", "inner")
     # This leaves out U-turns, and with them a loop paired with itself.
-    feeders = upstream.join(downstream, "junction").where(F.col("start") != F.col("end"))
+    feeders = meeting.where(F.col("start") != F.col("end"))
 
     flowing = with_next(states, jams_next=F.col("jammed")).where(~F.col("jammed"))
     exposed = flowing.withColumnRenamed("point", "upstream_point").join(upstream, "upstream_point")
@@ -87,7 +89,7 @@ def spillback(windows: DataFrame, roads: DataFrame) -> DataFrame:
         .join(downstream, "downstream_point")
     )
     counts = (
-        exposed.join(jams, ["junction", "window_start"])
+        salted_join(exposed, jams, ["junction", "window_start"], "upstream_point", "inner")
         .groupBy(*pair)
         .agg(F.count("*").alias("exposures"), F.count_if("jams_next").alias("spillbacks"))
     )
