@@ -1,29 +1,37 @@
 """A suffix array with longest common prefixes over many sequences of integers.
 
-Prefix doubling ranks all suffixes by their first 1, 2, 4, ... symbols: the rank at twice the depth
-is that of the pair of ranks at a position and one depth further on. A suffix ends with its
-sequence. The ranks of all depths are kept, since they compare any two prefixes in few lookups.
+Prefix doubling ranks suffixes by their first 1, 2, 4, ... symbols: the rank at twice the depth is
+that of the pair of ranks at a position and one depth further on. A suffix ends with its sequence.
+Once no other suffix shares its prefix, or the prefix is all of it, it is *decided* and sits out the
+remaining rounds, so one long repeat does not make the whole corpus go round again.
+
+A suffix keeps its rank at every depth. These lists of `ranks` sort as the suffixes do, and they
+compare any two prefixes in few lookups.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.operators.joins import salt
-from tailback.operators.lineage import materialize_measured
+from tailback.operators.lineage import materialize, materialize_measured
 from tailback.operators.ordered import Ordered, previous, running_count
 
-_PAST_THE_END = -(1 << 63)
 _SUFFIX = ["sequence", "position"]
 
 
 def _doubled(suffixes: DataFrame, depth: int) -> DataFrame:
-    """Append the rank at twice `depth`. Ranks keep the order of prefixes, but have gaps."""
-    rank = F.element_at("ranks", -1)
-    further = F.lead(rank, depth).over(Window.partitionBy("sequence").orderBy("position"))
-    paired = suffixes.withColumns(
-        {"head": rank, "tail": F.coalesce(further, F.lit(_PAST_THE_END)), "salt": salt("sequence")}
+    """The undecided suffixes with their rank at twice `depth`, and the rest of their sequences."""
+    sequence, undecided = Window.partitionBy("sequence"), F.col("undecided")
+    further = F.lead("ranks", depth).over(sequence.orderBy("position"))
+    rows = suffixes.withColumns(
+        {"tail": F.coalesce(further, F.array()), "needed": F.bool_or(undecided).over(sequence)}
     )
+    own = {"head": F.element_at("ranks", -1), "salt": salt("sequence")}
+    paired = rows.where(undecided).withColumns(own)
     # However common a pair is, it enters the sort once per salt and is joined back by salt.
+    # Its name keeps the order, but need not be gapless, which spares a count over all partitions.
     pair = Window.partitionBy("head", "tail")
     names = (
         paired.groupBy("head", "tail", "salt")
@@ -33,46 +41,58 @@ def _doubled(suffixes: DataFrame, depth: int) -> DataFrame:
         .withColumn("serial", F.monotonically_increasing_id())
         .withColumns({"name": F.min("serial").over(pair), "ties": F.sum("count").over(pair)})
     )
-    return paired.join(names, ["head", "tail", "salt"]).select(
+    ranked = paired.join(names, ["head", "tail", "salt"]).select(
         *_SUFFIX,
         "length",
         F.array_append("ranks", F.col("name")).alias("ranks"),
         ((F.col("ties") > 1) & (F.col("length") > 2 * depth)).alias("undecided"),
     )
+    return ranked.union(rows.where(F.col("needed") & ~undecided).select(*ranked.columns))
 
 
-def _ranked(sequences: DataFrame) -> tuple[DataFrame, int]:
-    """All suffixes with their `ranks`, doubled until only equal ones tie, and the rounds taken."""
+def _ranked(sequences: DataFrame) -> DataFrame:
+    """All suffixes with their `ranks`, doubled until only equal suffixes tie."""
     suffixes = (
         sequences.select("sequence", F.size("symbols").alias("size"), F.posexplode("symbols"))
         .select("sequence", "pos", F.col("size") - F.col("pos"), F.array("col"))
         .toDF(*_SUFFIX, "length", "ranks")
         .withColumn("undecided", F.col("length") > 1)
     )
-    rounds = 0
+    decided = []
     while True:
         suffixes, found = materialize_measured(suffixes, undecided=F.bool_or("undecided"))
+        level = len(decided)
+        decided.append(suffixes.where(~F.col("undecided") & (F.size("ranks") > level)))
         if not found["undecided"]:
-            return suffixes, rounds
-        suffixes = _doubled(suffixes, 1 << rounds)
-        rounds += 1
-
-
-def _with_common_prefix(pairs: DataFrame, suffixes: DataFrame, rounds: int) -> DataFrame:
-    """Find the `lcp` of the different suffixes `own` and `other` bit by bit, highest first."""
-    ranks = suffixes.select(*_SUFFIX, "ranks")
-    pairs = pairs.withColumn("lcp", F.lit(0))
-    for level in reversed(range(rounds)):
-        for side in ("own", "other"):
-            after_prefix = {
-                "sequence": F.col(side)["sequence"],
-                "position": F.col(side)["position"] + F.col("lcp"),
-            }
-            looked_up = pairs.withColumns(after_prefix).join(ranks, _SUFFIX, "left")
-            pairs = looked_up.select(*pairs.columns, F.col("ranks")[level].alias(f"{side}_rank"))
-        step = F.when(F.col("own_rank") == F.col("other_rank"), 1 << level).otherwise(0)
-        pairs = pairs.withColumn("lcp", F.col("lcp") + step).drop("own_rank", "other_rank")
-    return pairs
+            every = reduce(DataFrame.union, decided).select(*_SUFFIX, "ranks")
+            return materialize(every.repartition(*_SUFFIX))
+        suffixes = _doubled(suffixes, 1 << level)
+
+
+def _extended(pairs: DataFrame, suffixes: DataFrame, level: int) -> DataFrame:
+    """Add 2**`level` to the `lcp` of those pairs that agree in so many more symbols."""
+    ranks = suffixes.where(F.size("ranks") > level).select(*_SUFFIX, F.col("ranks")[level])
+    rows = pairs
+    for side in ("own", "other"):
+        position = F.col(side)["position"] + F.col("lcp")
+        after = rows.withColumns({"sequence": F.col(side)["sequence"], "position": position})
+        rows = after.join(ranks.toDF(*_SUFFIX, f"{side}_next"), _SUFFIX, "left").drop(*_SUFFIX)
+    step = F.when(F.col("own_next") == F.col("other_next"), 1 << level).otherwise(0)
+    return rows.withColumn("lcp", F.col("lcp") + step).select(*pairs.columns)
+
+
+def _with_common_prefix(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """Add the `lcp` of two different suffixes, `own` and `other`, that tie in `shared` ranks.
+
+    Those ranks give its highest bit. Each lower bit takes one lookup behind the known prefix.
+    """
+    shared = F.col("shared")
+    highest_bit = F.floor(F.pow(2, shared - 1)).cast("int")
+    pairs, found = materialize_measured(pairs.withColumn("lcp", highest_bit), most=F.max(shared))
+    growing = pairs.limit(0)
+    for level in reversed(range((found["most"] or 0) - 1)):
+        growing = _extended(growing.union(pairs.where(shared == level + 2)), suffixes, level)
+    return growing.union(pairs.where(shared < 2))
 
 
 def suffix_array(sequences: DataFrame) -> DataFrame:
@@ -81,17 +101,16 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     Each has the `sequence` and `position` of its earliest occurrence, a `rank` that sorts the
     suffixes lexicographically, and `lcp`, the number of symbols it shares with the one before it.
     """
-    suffixes, rounds = _ranked(sequences)
-    entries = suffixes.groupBy(
-        F.col("ranks")[0].alias("symbol"), F.element_at("ranks", -1).alias("rank")
-    ).agg(F.min(F.struct(*_SUFFIX)).alias("own"))
-    neighbours = Ordered.by(entries, ["symbol"], ["rank"]).scan(other=previous(F.col("own"))).rows
-    is_first = F.col("other").isNull()
-    return (
-        _with_common_prefix(neighbours.where(~is_first), suffixes, rounds)
-        .unionByName(neighbours.where(is_first).withColumn("lcp", F.lit(0)))
-        .select("own.*", "rank", "lcp")
+    suffixes = _ranked(sequences)
+    entries = suffixes.groupBy(F.col("ranks").alias("rank")).agg(
+        F.min(F.struct(*_SUFFIX)).alias("own")
     )
+    in_order = Ordered.by(entries.withColumn("symbol", F.col("rank")[0]), ["symbol"], ["rank"])
+    neighbours = in_order.scan(before=previous(F.struct("own", "rank"))).rows
+    ties = F.filter("rank", lambda rank, level: rank == F.get("before.rank", level))
+    pairs = neighbours.select("own", "rank", "before.own", F.size(ties))
+    pairs = pairs.toDF("own", "rank", "other", "shared")
+    return _with_common_prefix(pairs, suffixes).select("own.*", "rank", "lcp")
 
 
 def earliest_of_intervals(entries: DataFrame) -> DataFrame:
