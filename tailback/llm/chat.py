@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailback.llm.columns import indices, or_empty
+from tailback.llm.columns import indices, let, or_empty
 
 REPLY_ROLE = "assistant"
 EXAMPLES_PER_BATCH = 32
@@ -84,7 +84,7 @@ def _transcripts(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool
         F.lead("role").over(in_order).isNull().alias("is_last"),
     )
     ends_example = F.col("is_reply") | (F.col("is_last") & F.lit(keep_unanswered))
-    cut = F.when(ends_example, F.struct("n_turns", "end", "loss_chars", "is_reply"))
+    cut = F.when(ends_example, F.struct("n_turns", "end", "loss_chars", "is_reply", "is_last"))
     marked_turns = F.sort_array(F.collect_list(F.struct("n_turns", "marked")))["marked"]
     return placed.groupBy("conv_id").agg(
         F.array_join(marked_turns, "").alias("transcript"),
@@ -117,8 +117,9 @@ def prefix_examples(
     """One example per assistant turn of a table with `conv_id`, `turn`, `role` and `text`.
 
     An example has its `conv_id`, its `n_turns`, the `formatted` text, and the loss mask as the code
-    points from `loss_start` up to but excluding `loss_end`. With `keep_unanswered`, a conversation
-    that does not end with a reply gives one more example: all of its turns and an empty mask.
+    points from `loss_start` up to but excluding `loss_end`. It `is_whole` if it reaches the last
+    turn. With `keep_unanswered`, a conversation that does not end with a reply gives one more
+    example: all of its turns and an empty mask.
 
     Null roles and texts are empty, and null ids form one conversation. Turns are ordered by `turn`
     with null last, then by role and text; repeated rows all stay. Other columns are ignored. The
@@ -133,29 +134,37 @@ def prefix_examples(
         F.left("transcript", F.col("end").cast("int")).alias("formatted"),
         (text_end - F.col("loss_chars")).alias("loss_start"),
         F.when(marks_end, F.col("end")).otherwise(text_end).alias("loss_end"),
+        F.col("is_last").alias("is_whole"),
     )
 
 
 def audit(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read examples back into digests per conversation, to prove that formatting lost nothing.
 
-    `n_turns` and `turns_sha256` describe the turns of the longest example, each as role, line feed,
+    `n_turns` and `turns_sha256` describe the turns of the whole example, each as role, line feed,
     text and line feed. `loss_chars` and `loss_sha256` describe the unescaped text under all masks.
     """
     start, stop = F.col("loss_start").cast("int"), F.col("loss_end").cast("int")
     masked = template.unescape(F.substring("formatted", start + 1, stop - start)).alias("masked")
-    in_order = F.sort_array(F.collect_list(F.struct("n_turns", masked)))["masked"]
-    read_back = examples.groupBy("conv_id").agg(
-        template.parse(F.max_by("formatted", "n_turns")).alias("turns"),
+    in_order = F.sort_array(F.collect_list(F.struct("n_turns", "masked")))["masked"]
+    turns, chars = template.parse(F.col("formatted")), F.length("formatted").alias("chars")
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+
+    def digest(lines: Column) -> Column:
+        sha256 = F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256")
+        return F.struct(F.size(lines).cast("long").alias("n_turns"), sha256)
+
+    whole = F.when(F.col("is_whole"), let(lines, digest)).alias("whole")
+    parts = examples.select("conv_id", "n_turns", whole, masked, chars)
+    read_back = parts.groupBy("conv_id").agg(
+        F.max("whole").alias("whole"),
         F.array_join(in_order, "").alias("loss"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
+        F.sum("chars").alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return read_back.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "whole.*",
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",

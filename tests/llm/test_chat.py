@@ -24,7 +24,7 @@ def marked(*turns: tuple[str, str]) -> str:
 
 
 def with_masked_text(examples) -> list[tuple]:
-    return [(conv, text, text[start:end]) for conv, _, text, start, end in rows_of(examples)]
+    return [(conv, text, text[start:end]) for conv, _, text, start, end, _ in rows_of(examples)]
 
 
 def test_each_reply_gets_its_context_and_is_the_only_target(spark):
