@@ -66,8 +66,8 @@ def _split_by_reach(edges: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
 def strong_components(edges: DataFrame, size: int, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Every `vertex` from 0 to `size - 1`, with one member of its `component` as that one's name.
 
-    Each round first contracts the cycles inside blocks, which shrinks a road network to a fraction.
-    What is left, such as long one-way loops, is split by reach. Rounds go on until no edge remains
+    Each pass first contracts the cycles inside blocks, which shrinks a road network to a fraction.
+    What is left, such as long one-way loops, is split by reach. Passes go on until no edge remains
     that could lie on a cycle.
     """
     edges, count = materialize_counted(without_loops(edges).select("src", "dst").distinct())

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tailback.operators.groups import SALTS
 
+BUSY_KEYS = 1000
+BUSY_WEIGHT = 100 * SALTS
+
 
 def salt(*spread_by: Column | str) -> Column:
     """A number that divides the rows of one key, and is the same when a task is repeated."""
@@ -22,6 +25,13 @@ def salted_join(
     return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_busy_flag(rows: DataFrame, key: str, weight: Column) -> DataFrame:
+    """Add `busy`, true for those of the `BUSY_KEYS` heaviest keys that are worth salting."""
+    weights = rows.groupBy(key).agg(F.sum(weight).alias("busy")).where(F.col("busy") > BUSY_WEIGHT)
+    heaviest = weights.orderBy(F.desc("busy"), key).limit(BUSY_KEYS)
+    return rows.join(F.broadcast(heaviest), key, "left").withColumn("busy", F.isnotnull("busy"))
+
+
 def join_splitting(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], is_busy: Column, spread_by: Column
 ) -> DataFrame:

@@ -7,12 +7,12 @@ from tailback.functions.times import HOUR, period_start
 from tailback.graphs.components import lower_end_first
 from tailback.operators.lineage import materialize, materialize_measured
 
-ROUNDS = 10
+STEPS = 10
 
 _LINK_HOUR = ["src", "dst", "hour_start"]
 
 
-def _averaged(links: DataFrame, round_number: int) -> DataFrame:
+def _averaged(links: DataFrame, step: int) -> DataFrame:
     """Give the blank roads of each link the mean of the values on all other roads at its ends.
 
     That is what is at one end plus what is at the other, less the link's own roads, which are at
@@ -37,15 +37,15 @@ def _averaged(links: DataFrame, round_number: int) -> DataFrame:
         return at_src - own[name] + F.when(is_loop, 0).otherwise(at_dst - on_link[name])
 
     mean = F.try_divide(around("total"), around("count"))
-    hops = F.coalesce("hops", F.when(mean.isNotNull(), round_number))
+    hops = F.coalesce("hops", F.when(mean.isNotNull(), step))
     return joined.withColumns({"estimate": mean, "hops": hops}).select(*links.columns)
 
 
-def hourly_congestion(readings: DataFrame, roads: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def hourly_congestion(readings: DataFrame, roads: DataFrame, steps: int = STEPS) -> DataFrame:
     """Every road's congestion ratio in every hour in which any road was observed moving.
 
-    An observed road keeps the mean of its readings. In each round, all others take the mean of the
-    roads that share an end with them and have a value. `hops` is the round in which a road first
+    An observed road keeps the mean of its readings. In each step, all others take the mean of the
+    roads that share an end with them and have a value. `hops` is the step in which a road first
     got one: 0 if it is observed, and null, like its ratio, if none reached it.
     """
     roads = materialize(roads.select("point", *lower_end_first()))
@@ -68,8 +68,8 @@ def hourly_congestion(readings: DataFrame, roads: DataFrame, rounds: int = ROUND
         F.lit(None).cast("double").alias("estimate"),
         F.lit(None).cast("int").alias("hops"),
     )
-    for round_number in range(1, rounds + 1):
-        links = _averaged(materialize(links), round_number)
+    for step in range(1, steps + 1):
+        links = _averaged(materialize(links), step)
     return cells.join(links, _LINK_HOUR).select(
         "point",
         "hour_start",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tailback.functions import geo
 from tailback.functions.metrics import congestion_ratio, delay_seconds
 from tailback.operators.groups import first_per_key
-from tailback.operators.joins import salted_join
+from tailback.operators.joins import join_splitting, salted_join, with_busy_flag
 from tailback.operators.ordered import numbered
 from tailback.schemas import EVENT_ORDER, RECORD_ID
 
@@ -101,12 +101,13 @@ def edges_by_position(observed: DataFrame) -> DataFrame:
     busy point are divided by their figures. Missing figures become 0 last, so an edge with a
     missing figure stays apart from one that measured 0.
     """
-    entries = _weighted_paths(observed).select("*", F.posexplode("coordinates").alias("idx", "at"))
-    sources = entries.select("point", "idx", *_vertex(F.col("at"), SOURCE), *FIGURES)
-    targets = entries.where(F.col("idx") > 0).select(
-        "point", (F.col("idx") - 1).alias("idx"), *_vertex(F.col("at"), TARGET)
-    )
-    edges = salted_join(sources, targets.distinct(), ["point", "idx"], F.struct(*FIGURES), "inner")
+    paths = with_busy_flag(_weighted_paths(observed), "point", F.size("coordinates"))
+    entries = paths.select("*", F.posexplode("coordinates").alias("idx", "at"))
+    key = ["point", "busy", "idx"]
+    sources = entries.select(*key, *_vertex(F.col("at"), SOURCE), *FIGURES)
+    later = entries.where(F.col("idx") > 0).withColumn("idx", F.col("idx") - 1)
+    targets = later.select(*key, *_vertex(F.col("at"), TARGET)).distinct()
+    edges = join_splitting(sources, targets, key, F.col("busy"), F.struct(*FIGURES))
     return _with_zeros(edges.select(*EDGE).distinct())
 
 

@@ -12,7 +12,7 @@ from tailback.roads.geometry import parse_geometry
 from tailback.sources.tables import small_table
 from tailback.statements import statement
 from tests.samples import message, records_of
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql
 
 METRE = 180 / math.pi / 6_371_000
 
@@ -32,6 +32,12 @@ def test_map_features_are_the_current_roads_as_geojson(spark, data_dir):
         assert (condition == "CLOSED") == road["closed"]
 
 
+def test_splitting_busy_points_changes_no_edge(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tailback.operators.joins.BUSY_WEIGHT", 20)
+    edges = queries.road_edges(spark, awkward_dir).toArrow()
+    assert_same_table(edges, run_sql(statement("road_edges"), awkward_dir))
+
+
 def test_only_edges_by_position_link_two_geometries_of_a_point(spark):
     old = message(path=[(1.0, 0.0), (2.0, 0.0)])
     new = message(path=[(3.0, 0.0), (4.0, 0.0)], currentSpeed=10.0)
