@@ -1,7 +1,7 @@
 """Marker files and folder listings on any file system that Spark can reach."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,9 +35,15 @@ class StoredPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def touch(self) -> None:
-        """Create an empty file; it is an error if one exists."""
-        self._system.create(self._path, False).close()
+    def touch(self, note: str = "") -> None:
+        """Create a file, with a short note or empty; it is an error if one exists."""
+        with closing(self._system.create(self._path, False)) as file:
+            file.write(note.encode())
+
+    def note(self) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._path)) as file:
+            return file.readAllBytes().decode()
 
     def move_to(self, target: "StoredPath") -> None:
         """Rename this path; it is an error if `target` exists."""

@@ -3,6 +3,7 @@
 Both give records in the columns of `schemas.RECORD`, so no job needs to know which one it has.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -144,8 +145,7 @@ class FolderTopic:
         with log.adding(batch_name) as folder:
             written = Observation()
             records.observe(written, F.array(*ends).alias("ends")).write.parquet(folder.address)
-            for number, end in enumerate(written.get["ends"]):
-                (folder / _NEXT_OFFSETS / f"{number}_{end}").touch()
+            (folder / _NEXT_OFFSETS).touch(json.dumps(written.get["ends"]))
 
     def _last_offsets(self, spark: SparkSession) -> DataFrame:
         stored = read_table(spark, self.path, RECORD, **_ALL_FILES)
@@ -155,8 +155,8 @@ class FolderTopic:
         """By partition. The records are read only if there are some, but none was published."""
         known = {}
         if folders := log.folders():
-            notes = (StoredPath(spark, folders[-1]) / _NEXT_OFFSETS).names()
-            known = dict(map(int, note.split("_")) for note in notes)
+            note = (StoredPath(spark, folders[-1]) / _NEXT_OFFSETS).note()
+            known = dict(enumerate(json.loads(note)))
         elif StoredPath(spark, self.path).exists():
             known = {number: last + 1 for number, last in self._last_offsets(spark).collect()}
         return [known.get(number, 0) for number in range(self.partitions)]
