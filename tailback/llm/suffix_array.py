@@ -3,7 +3,7 @@
 Prefix doubling ranks suffixes by their first 1, 2, 4, ... symbols: the rank at twice the depth is
 that of the pair of ranks at a position and one depth further on. A suffix ends with its sequence.
 Once no other suffix shares its prefix, or the prefix is all of it, it is *decided* and sits out the
-remaining rounds, so one long repeat does not make the whole corpus go round again.
+remaining doublings, so one long repeat does not have the whole corpus sorted again and again.
 
 A suffix keeps its rank at every depth. These lists of `ranks` sort as the suffixes do, and they
 compare any two prefixes in few lookups.
