@@ -82,11 +82,14 @@ def first_occurrences(terms: np.ndarray) -> np.ndarray:
 
 
 def tf_idf(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """The weight of each entry, such that summing them by term gives rows of unit length."""
+    """The weight of each entry, such that summing them by term gives rows of unit length.
+
+    A term counts by the root of its frequency, so one repeated word cannot drown out the others.
+    """
     firsts = np.flatnonzero(first_occurrences(terms))
     frequency = np.zeros(terms.size, dtype=np.float32)
     frequency[firsts] = np.diff(firsts, append=terms.size)
-    weights = idf.take(terms) * frequency.reshape(terms.shape)
+    weights = idf.take(terms) * np.sqrt(frequency).reshape(terms.shape)
     return weights / np.sqrt(np.einsum("ij,ij->i", weights, weights))[:, None]
 
 

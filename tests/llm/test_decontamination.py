@@ -18,15 +18,13 @@ from tailback.sources.tables import small_table
 from tests.llm.support import Prose, documents, stored, with_clashes
 from tests.support import rows_of
 
-SMALL = Settings(rank=8)
-
 
 def leaked(result) -> set[tuple]:
     return {(row.doc_id, leak.item_id) for row in result.collect() for leak in row.leaks}
 
 
 def dense(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    rows = np.array([np.bincount(row, minlength=passages.TERMS) * idf for row in terms])
+    rows = np.array([np.bincount(row, minlength=passages.TERMS) ** 0.5 * idf for row in terms])
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -121,17 +119,19 @@ def test_odd_rows_on_both_sides_over_several_blocks(spark, monkeypatch):
     items += [(3, None, None), (4, "", "x"), (5, short, None), (5, short, None)]
     rows = [(1, None), (2, ""), (3, prose(500)), (3, f"{prose(50_000)} {' '.join(essay[99:125])}")]
     rows += [(None, f"{' '.join(question[::2])}? BLUE WHALE!"), (4, short), (4, short)]
+    rows += [(5, f"{'spam ' * 40}{short}{' spam' * 40}")]
     docs = with_clashes(documents(spark, rows), "doc", "count", "leaks")
     benchmark = with_clashes(small_table(spark, items, corpus.BENCHMARK), "doc")
-    assert leaked(contamination(docs, benchmark, SMALL)) == {(3, 2), (None, 1), (4, None), (4, 5)}
-    clean = decontaminate(docs, benchmark, SMALL)
+    expected = {(3, 2), (None, 1), (4, None), (4, 5), (5, None), (5, 5)}
+    assert leaked(contamination(docs, benchmark)) == expected
+    clean = decontaminate(docs, benchmark)
     assert clean.columns == docs.columns and rows_of(clean, "doc_id", "text") == rows[:3]
 
 
 def test_empty_tables_hold_no_leak(spark):
     nothing, one = (small_table(spark, rows, corpus.BENCHMARK) for rows in ([], [(1, "a", "b")]))
-    assert contamination(documents(spark, []), one, SMALL).isEmpty()
-    assert rows_of(contamination(documents(spark, [(1, "a")]), nothing, SMALL)) == [(1, False, [])]
+    assert contamination(documents(spark, []), one).isEmpty()
+    assert rows_of(contamination(documents(spark, [(1, "a")]), nothing)) == [(1, False, [])]
 
 
 def test_the_corpus_has_exactly_its_quoted_items(spark, medium_dir):
