@@ -12,7 +12,7 @@ import pyarrow as pa
 SECONDS_PER_DAY = 86_400
 ALL_ORIGINS = -1
 
-Report = Literal["all", "exits", "labelled"]
+Report = Literal["all", "exits"]
 
 _MOST_CELLS = 2**20
 
@@ -139,14 +139,11 @@ class Block:
 def spread_labels(
     block: Block, labels: pa.Table, report: Report, limit: float
 ) -> Iterator[pa.Table]:
-    """Extend labels through the block. Report them at its own, exit or labelled vertices."""
+    """Extend labels through the block. Report them at all of its own vertices, or at its exits."""
+    is_wanted = block.is_exit if report == "exits" else block.is_own
     for origins, cells, chunk in block.chunks(labels):
         best, routes = block.search(len(origins), cells, chunk, limit)
-        if report == "labelled":
-            reached = np.unique(cells[np.isfinite(best[cells])])
-        else:
-            is_wanted = block.is_exit if report == "exits" else block.is_own
-            reached = np.flatnonzero(np.isfinite(best).reshape(-1, block.width) & is_wanted)
+        reached = np.flatnonzero(np.isfinite(best).reshape(-1, block.width) & is_wanted)
         yield block.rows(origins, reached, cost=best, routes=routes)
 
 

@@ -7,7 +7,7 @@ steps only the labels at which routes enter a block are kept, which is a small p
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tailback.graphs import block_search
-from tailback.graphs.components import FEWEST_BLOCKS
+from tailback.graphs.components import FEWEST_BLOCKS, without_loops
 from tailback.operators.lineage import materialize, materialize_measured
 
 # Tasks receive the module's code with the job, so executors need not have the package installed.
@@ -107,14 +107,18 @@ class BlockGraph:
 
     def costs_to(self, starts: DataFrame, targets: DataFrame) -> DataFrame:
         """`targets`, which name an `origin` and a `vertex`, with the least `cost` or null."""
-        asked = targets.select(*_CELL).distinct().withColumns(unreached())
-        answers = self.spread(self.entries(starts).unionByName(asked), "labelled")
-        return targets.join(answers.drop("routes"), _CELL, "left")
-
-    def entries(self, starts: DataFrame) -> DataFrame:
+        asked = materialize(targets.select(*_CELL).distinct())
+        # A loop counts as a way out of its block, so a free one gives each target a label.
+        loops = asked.select(F.col("vertex").alias("src"), F.col("vertex").alias("dst"))
+        edges = without_loops(self.edges).unionByName(cheapest_edges(loops, F.lit(0)))
+        labels = replace(self, edges=materialize(edges)).entries(starts, asked)
+        return targets.join(labels.drop("routes"), _CELL, "left")
+
+    def entries(self, starts: DataFrame, targets: DataFrame | None = None) -> DataFrame:
         """The final labels of the starts, and of the vertices at which routes enter a block.
 
         A step regroups and stores only the labels of the active blocks and of those they lead to.
+        Once all `targets` of an origin have labels, its search goes no farther than they are.
         """
         labels = starts.withColumn("routes", F.lit(1)).to(from_arrow_schema(_LABEL))
         # `unsent` counts the routes of a label that are yet to be passed on. It is null if the
@@ -128,6 +132,8 @@ class BlockGraph:
             if not found["active"]:
                 return self._gathered(stored, stored).drop("unsent")
             news = labels.where(has_news).select(*_CELL, "cost", F.col("unsent").alias("routes"))
+            if targets is not None:
+                news = _short_of(targets, news, self._gathered(stored, stored))
             offers = self.cross(self.spread(news, "exits", found["active"]))
             touched = {each for block in found["active"] for each in (block, *self._reach[block])}
             labels = _improved(self._gathered(stored, touched), offers)
@@ -197,7 +203,7 @@ class BlockGraph:
 
     @property
     def _crosses(self) -> Column:
-        return self.block_of("src") != self.block_of("dst")
+        return (self.block_of("src") != self.block_of("dst")) | (F.col("src") == F.col("dst"))
 
     @cached_property
     def _rim(self) -> DataFrame:
@@ -207,7 +213,7 @@ class BlockGraph:
         if not self.rim_hops:
             return rim
         hubs = self.edges.groupBy("src").count().where(F.col("count") > RIM_DEGREE)
-        modest = materialize(self.edges.join(hubs, "src", "left_anti"))
+        modest = materialize(without_loops(self.edges).join(hubs, "src", "left_anti"))
         layer = modest.where(self._crosses).withColumn("block", home)
         rank = F.row_number().over(Window.partitionBy("block").orderBy("src", "dst"))
         for _ in range(self.rim_hops):
@@ -252,6 +258,13 @@ def _arrival(costs: Column, time: Column) -> Column:
     return time + before + (after - before) * (knot % 1)
 
 
+def _short_of(targets: DataFrame, news: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `news` that cost less than the farthest target of their origin does so far."""
+    farthest = F.max(F.coalesce("cost", F.lit(math.inf))).alias("horizon")
+    horizons = targets.join(labels, _CELL, "left").groupBy("origin").agg(farthest)
+    return news.join(horizons, "origin").where(F.col("cost") < F.col("horizon")).drop("horizon")
+
+
 def _improved(labels: DataFrame, offers: DataFrame) -> DataFrame:
     """The best label per origin and vertex. It has news if it is new or has gained routes."""
     offered = F.col("offered")

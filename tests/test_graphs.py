@@ -75,6 +75,16 @@ def test_a_street_that_weaves_across_a_border_takes_few_steps(spark, stretch):
     assert graph.blocks == 4 and steps.call_count <= graph.blocks
 
 
+def test_a_search_stops_once_its_targets_are_settled(spark):
+    street = edge_table(spark, brute_force.undirected((v, v + 1) for v in range(399)))
+    graph = BlockGraph.of(cheapest_edges(street, F.lit(1)), 400, block_vertices=20)
+    targets = small_table(spark, [(0, 0), (0, 7), (0, 30)], "origin long, vertex long")
+    with patch.object(BlockGraph, "cross", autospec=True, side_effect=BlockGraph.cross) as steps:
+        costs = graph.costs_to(separate_origins(targets), targets)
+    assert sorted(costs.collect()) == [(0, 0, 0), (0, 7, 7), (0, 30, 30)]
+    assert graph.blocks == 20 and steps.call_count <= 3
+
+
 def test_blocks_follow_the_size_and_lanes_the_origins(spark):
     edges = cheapest_edges(edge_table(spark, [(0, 1, 1)]), F.col("cost"))
     small, large = BlockGraph.of(edges, 100, origins=100), BlockGraph.of(edges, 4_000_000, 12_800)
