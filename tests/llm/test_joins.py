@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tailback.llm import joins
+from tailback.llm import joins, queries
 from tests.llm.support import plan_of
 from tests.support import rows_of
 
@@ -15,3 +15,13 @@ def test_a_lookup_broadcasts_only_a_table_that_it_measured(spark, monkeypatch, l
     assert ("_salt" in plan_of(joined)) == is_salted
     expected = [(n, n % 5 * 10 if n % 3 and n % 5 < 4 else None) for n in range(300)]
     assert rows_of(joined, "id", "value") == expected
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.page_main_texts, queries.quality_verdicts, queries.url_verdicts],
+)
+def test_operators_give_the_same_result_without_broadcasts(spark, medium_dir, monkeypatch, query):
+    expected = sorted(query(spark, medium_dir).collect())
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert sorted(query(spark, medium_dir).collect()) == expected
