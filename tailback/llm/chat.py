@@ -65,8 +65,8 @@ class ChatTemplate:
 
 def _transcripts(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool) -> DataFrame:
     """Each conversation formatted once as `transcript`, with the `cuts` at which examples end."""
-    turns = turns.select("conv_id", "turn", or_empty("role"), or_empty("text"))
-    turns = turns.toDF("conv_id", "turn", "role", "text")
+    filled = (or_empty(name).alias(name) for name in ("role", "text"))
+    turns = turns.select("conv_id", "turn", *filled)
     body = template.escape(F.col("text"))
     head = [F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.text_start)]
     is_reply = F.col("role") == REPLY_ROLE
