@@ -4,9 +4,16 @@ FP-growth finds the combinations of URL tokens that often occur together with a
 enough support and confidence become rules, unless fewer of their tokens already do as well. An
 inverted index files each rule under its rarest token, so a URL meets only rules that it may
 satisfy. All of it runs in the JVM.
+
+FP-growth lists every subset of what examples share, which never ends for a long URL with many
+copies. Wide examples are therefore mined apart, by a pattern growth that stops at the length of a
+rule. A combination that is frequent overall is frequent in one of the two parts (Savasere,
+Omiecinski and Navathe, 1995), so counting those of both parts over all examples loses no rule.
 """
 
-from pyspark.ml.fpm import FPGrowth
+import math
+
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +21,12 @@ from tailback.llm.columns import indices, or_empty, packed, unpacked
 from tailback.llm.joins import lookup
 from tailback.llm.urls import host_of, path_of, query_of
 from tailback.operators.joins import salted_join
-from tailback.operators.lineage import materialize, materialize_counted
+from tailback.operators.lineage import materialize, materialize_counted, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
+NARROW_TOKENS = 12
 
-_RULE = ["tokens", "verdict", "confidence", "support"]
+_ROUNDING = 1e-9
 
 
 def url_tokens(url: Column) -> Column:
@@ -32,22 +40,80 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(*(tagged(part, text) for part, text in parts.items())))
 
 
-def _frequent_tokens(examples: DataFrame, min_count: float) -> DataFrame:
-    """Each frequent `token` with its `count`, and the share of it that is `blocked`."""
-    occurrences = examples.select(F.explode("tokens").alias("token"), "verdict")
-    blocked = F.avg((F.col("verdict") == BLOCK).cast("double")).alias("blocked")
-    counted = occurrences.groupBy("token").agg(F.count("*").alias("count"), blocked)
+def _frequent_tokens(examples: DataFrame, min_count: int) -> DataFrame:
+    """Each frequent `token` with its `count`. It is `disputed` if it occurs with both verdicts."""
+    occurrences = examples.select(F.explode("own").alias("token"), "verdict")
+    disputed = (F.min("verdict") != F.max("verdict")).alias("disputed")
+    counted = occurrences.groupBy("token").agg(F.count("*").alias("count"), disputed)
     return counted.where(F.col("count") >= min_count)
 
 
-def _transactions(examples: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
-    """Per example its verdict and its frequent tokens, the most often blocked first."""
-    occurrences = examples.withColumn("token", F.explode_outer("tokens")).drop("tokens")
-    rated = lookup(occurrences, frequent, ["token"], "example")
-    ranked = F.collect_list(F.when(F.col("count").isNotNull(), F.struct("blocked", "token")))
-    tokens = F.slice(F.sort_array(ranked, asc=False)["token"], 1, max_tokens)
-    items = F.array_append(tokens, F.col("verdict")).alias("items")
-    return rated.groupBy("example", "verdict").agg(items).select("items")
+def _transactions(examples: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Per example its `verdict`, its `own` frequent tokens, and the `disputed` ones among them."""
+    occurrences = examples.select("example", "verdict", F.explode("own").alias("token"))
+    rated = lookup(occurrences, frequent, ["token"], "example").where(F.col("count").isNotNull())
+    disputed = F.collect_list(F.when(F.col("disputed"), F.col("token"))).alias("disputed")
+    gathered = rated.groupBy("example", "verdict")
+    return gathered.agg(F.collect_list("token").alias("own"), disputed).drop("example")
+
+
+def _fp_growth(transactions: DataFrame, total: int, min_count: int) -> DataFrame:
+    """The sets of `items`, tokens and verdicts, that `min_count` of `total` transactions hold."""
+    baskets = transactions.select(F.array_append("own", F.col("verdict")).alias("items"))
+    # Half an example less, so that no rounding error can demand one more.
+    miner = FPGrowth(minSupport=(min_count - 0.5) / total)
+    return miner.fit(baskets).freqItemsets.select("items")
+
+
+def _bounded_growth(transactions: DataFrame, total: int, min_count: int, length: int) -> DataFrame:
+    """Like `_fp_growth`, for sets of up to `length` disputed tokens and a verdict.
+
+    An undisputed token is a certain rule by itself, so any longer rule with it would be redundant.
+    """
+    basket = F.array(F.array_append("disputed", F.col("verdict"))).alias("sequence")
+    miner = PrefixSpan(minSupport=(min_count - 0.5) / total, maxPatternLength=length + 1)
+    found = miner.findFrequentSequentialPatterns(transactions.select(basket))
+    return found.select(F.col("sequence")[0].alias("items"))
+
+
+def _candidates(examples: DataFrame, frequent: DataFrame, min_count: int, length: int) -> DataFrame:
+    """The sorted `tokens` of every combination that may be a rule, with the rarest as its `key`."""
+    is_wide = F.size("own") > NARROW_TOKENS
+    transactions, sizes = materialize_measured(
+        _transactions(examples, frequent), narrow=F.count_if(~is_wide), wide=F.count_if(is_wide)
+    )
+    # What stays below both of these counts occurs less than `min_count` times in all.
+    wide_count = min(sizes["wide"], min_count // 2) + 1
+    narrow_count = min_count - wide_count + 1
+    narrow, wide, parts = transactions.where(~is_wide), transactions.where(is_wide), []
+    if sizes["narrow"] >= narrow_count:
+        parts.append(_fp_growth(narrow, sizes["narrow"], narrow_count))
+    if sizes["wide"] >= wide_count:
+        parts.append(_bounded_growth(wide, sizes["wide"], wide_count, length))
+    found = frequent.select(F.array("token").alias("tokens"))
+    tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
+    for part in parts:
+        found = found.union(part.where(F.size(tokens) < F.size("items")).select(tokens))
+    members = found.where(F.size("tokens") <= length).withColumn("token", F.explode("tokens"))
+    rarest = F.min(F.struct("count", "token"))["token"].alias("key")
+    return lookup(members, frequent, ["token"], "tokens").groupBy("tokens").agg(rarest)
+
+
+def _satisfied(rows: DataFrame, index: DataFrame, spread_by: str) -> DataFrame:
+    """Each row next to every entry of the inverted `index` whose `tokens` are among its `own`."""
+    probes = lookup(rows.withColumn("key", F.explode("own")), index, ["key"], spread_by)
+    return probes.where(F.size(F.array_except("tokens", "own")) == 0)
+
+
+def _rated(candidates: DataFrame, examples: DataFrame) -> DataFrame:
+    """Each candidate with each `verdict`: the examples that `agree`, and their `confidence`."""
+    counts = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK))
+    matches = _satisfied(examples, candidates, "example").groupBy("tokens", "key")
+    return (
+        matches.agg(F.count("*").alias("matched"), *counts)
+        .unpivot(["tokens", "key", "matched"], [ALLOW, BLOCK], "verdict", "agree")
+        .withColumn("confidence", F.col("agree") / F.col("matched"))
+    )
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
@@ -63,44 +129,34 @@ def mine_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.8,
     min_examples: int = 10,
-    max_tokens: int = 12,
+    max_length: int = 3,
 ) -> DataFrame:
     """Rules of `tokens`, `verdict`, `confidence` and `support`, from each `url` and its `blocked`.
 
-    A rule needs `min_examples` labelled rows and a share of `min_support` among them. Its `key` is
-    its rarest token. Rows with a null `blocked` are ignored, and repeated rows count each time.
-    FP-growth lists every subset of a frequent transaction, so an example enters the fit with at
-    most `max_tokens` of its frequent tokens: those that are blocked most often. Matching has no
-    such bound.
+    A rule has up to `max_length` tokens, of which the rarest is its `key`. It needs `min_examples`
+    labelled rows and a share of `min_support` among them. Every token of every row counts, however
+    long its URL is. Rows with a null `blocked` are ignored, and repeated rows count each time.
     """
     verdict = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)
     examples, total = materialize_counted(
         labelled.where(F.col("blocked").isNotNull())
         .select(F.monotonically_increasing_id(), url_tokens(F.col("url")), verdict)
-        .toDF("example", "tokens", "verdict")
+        .toDF("example", "own", "verdict")
     )
-    # Half an example less, so that no rounding error can demand one more.
-    support = max(min_support, (min_examples - 0.5) / max(total, 1))
-    frequent = materialize(_frequent_tokens(examples, support * total))
-    miner = FPGrowth(minSupport=min(support, 1.0), minConfidence=min_confidence)
-    found = miner.fit(materialize(_transactions(examples, frequent, max_tokens))).associationRules
-    rules = materialize(
-        found.select(F.sort_array("antecedent"), F.col("consequent")[0], "confidence", "support")
-        .toDF(*_RULE)
-        .where(F.col("verdict").isin(ALLOW, BLOCK))
-    )
-    members = _without_redundant(rules).withColumn("token", F.explode("tokens"))
-    rarest = F.min(F.struct("count", "token"))["token"].alias("key")
-    return members.join(frequent, "token").groupBy(*_RULE).agg(rarest)
+    min_count = max(min_examples, math.ceil(min_support * total - _ROUNDING), 1)
+    frequent = materialize(_frequent_tokens(examples, min_count))
+    rated = _rated(_candidates(examples, frequent, min_count, max_length), examples)
+    strong = rated.where((F.col("agree") >= min_count) & (F.col("confidence") >= min_confidence))
+    support = (F.col("agree") / total).alias("support")
+    rules = materialize(strong.select("tokens", "verdict", "confidence", support, "key"))
+    return _without_redundant(rules)
 
 
 def _mined_matches(urls: DataFrame, mined: DataFrame) -> DataFrame:
     """Per `url` that satisfies any mined rule, the most confident one as `mined`."""
     rule = F.struct("confidence", "support", "verdict", "tokens")
-    index = mined.select("key", rule.alias("rule"))
-    probes = urls.withColumn("own", url_tokens(F.col("url"))).withColumn("key", F.explode("own"))
-    is_satisfied = F.size(F.array_except("rule.tokens", "own")) == 0
-    matches = lookup(probes, index, ["key"], "url").where(is_satisfied)
+    index = mined.select("key", "tokens", rule.alias("rule"))
+    matches = _satisfied(urls.withColumn("own", url_tokens(F.col("url"))), index, "url")
     return matches.groupBy("url").agg(F.max("rule").alias("mined"))
 
 

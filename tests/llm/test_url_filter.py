@@ -4,11 +4,12 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 
 from tailback.llm import queries
-from tailback.llm.url_filter import judge_urls, mine_rules
+from tailback.llm.url_filter import NARROW_TOKENS, judge_urls, mine_rules
 from tailback.sources.tables import small_table
 from tests.llm.support import runs_python, stored, with_clashes
 from tests.support import rows_of
@@ -29,8 +30,27 @@ def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
 
 
 def tokens_of(url: str) -> list[str]:
-    _, _, host, path, _ = url.split("/")
-    return sorted([*(f"host:{word}" for word in host.split(".")), f"path:{path}"])
+    _, _, host, *path, _ = url.split("/")
+    return sorted([f"host:{word}" for word in host.split(".")] + [f"path:{word}" for word in path])
+
+
+def plain_rules(rows: list[tuple[str, bool]]) -> dict:
+    seen, with_verdict = Counter(), Counter()
+    for url, blocked in rows:
+        for tokens in (part for size in (1, 2, 3) for part in combinations(tokens_of(url), size)):
+            seen[tokens] += 1
+            with_verdict[tokens, "block" if blocked else "allow"] += 1
+    confidence = {rule: n / seen[rule[0]] for rule, n in with_verdict.items() if n >= 10}
+    return {
+        (tokens, verdict): value
+        for (tokens, verdict), value in confidence.items()
+        for parents in [combinations(tokens, len(tokens) - 1)]
+        if value >= 0.8 and all(confidence.get((each, verdict), 0) < value for each in parents)
+    }
+
+
+def confidences(rules) -> dict:
+    return {(tuple(rule.tokens), rule.verdict): rule.confidence for rule in rules.collect()}
 
 
 def plain_listing(url: str | None) -> tuple:
@@ -56,20 +76,21 @@ def mined(spark):
 
 
 def test_the_rules_are_those_of_brute_force(mined):
-    seen, with_verdict = Counter(), Counter()
-    for url, blocked in labelled_urls(1, 2000):
-        for tokens in (part for size in (1, 2, 3) for part in combinations(tokens_of(url), size)):
-            seen[tokens] += 1
-            with_verdict[tokens, "block" if blocked else "allow"] += 1
-    confidence = {rule: n / seen[rule[0]] for rule, n in with_verdict.items() if n >= 10}
-    expected = {
-        (tokens, verdict): value
-        for (tokens, verdict), value in confidence.items()
-        for parents in [combinations(tokens, len(tokens) - 1)]
-        if value >= 0.8 and all(confidence.get((each, verdict), 0) < value for each in parents)
-    }
-    actual = {(tuple(rule.tokens), rule.verdict): rule.confidence for rule in mined.collect()}
-    assert actual == pytest.approx(expected) and (("host:free", "path:spins"), "block") in actual
+    actual = confidences(mined)
+    assert actual == pytest.approx(plain_rules(labelled_urls(1, 2000)))
+    assert (("host:free", "path:spins"), "block") in actual
+
+
+@pytest.mark.parametrize("wide", [4, 60])
+def test_rules_that_need_both_short_and_long_urls_are_found(spark, wide):
+    draw, rows = random.Random(3), []
+    for size in [5] * 400 + [NARROW_TOKENS + 4] * wide:
+        path = draw.sample(ascii_lowercase[:20], size)
+        is_bad = {"a", "b"} <= set(path) or {"c", "d", "e"} <= set(path)
+        rows.append((f"http://mixed.test/{'/'.join(path)}/", is_bad))
+    actual = confidences(mine_rules(small_table(spark, rows, LABELLED).repartition(3)))
+    assert actual == pytest.approx(plain_rules(rows))
+    assert actual.keys() - plain_rules(rows[:400]).keys() - plain_rules(rows[400:]).keys()
 
 
 def test_mined_rules_judge_unseen_urls_and_listed_rules_come_first(spark, mined):
@@ -85,8 +106,8 @@ def test_mined_rules_judge_unseen_urls_and_listed_rules_come_first(spark, mined)
 
 def test_a_frequent_url_with_many_tokens_does_not_blow_up_the_fit(spark):
     url = "http://long.test/" + "/".join("a" * size for size in range(1, 200))
-    rules = mine_rules(small_table(spark, [(url, True)] * 20, LABELLED), max_tokens=6)
-    assert [len(rule.tokens) for rule in rules.collect()] == [1] * 6
+    rules = mine_rules(small_table(spark, [(url, True)] * 20, LABELLED))
+    assert [len(rule.tokens) for rule in rules.collect()] == [1] * 201
 
 
 def test_odd_urls_meet_the_listed_rules_without_any_labels(spark):
