@@ -105,7 +105,8 @@ def _dealt_out(transcripts: DataFrame) -> DataFrame:
         .withColumn("transcript", F.left("transcript", F.element_at("cuts", -1)["end"].cast("int")))
         .repartition("conv_id", F.col("cuts")[0]["n_turns"])
     )
-    return transcripts.where(~is_long).unionByName(long)
+    short = transcripts.where(~is_long).withColumn("is_spread", F.lit(False))
+    return short.unionByName(long.withColumn("is_spread", F.lit(True)))
 
 
 def prefix_examples(
@@ -118,8 +119,9 @@ def prefix_examples(
 
     An example has its `conv_id`, its `n_turns`, the `formatted` text, and the loss mask as the code
     points from `loss_start` up to but excluding `loss_end`. It `is_whole` if it reaches the last
-    turn. With `keep_unanswered`, a conversation that does not end with a reply gives one more
-    example: all of its turns and an empty mask.
+    turn, and `is_spread` if its conversation is so long that several tasks share its examples. With
+    `keep_unanswered`, a conversation that does not end with a reply gives one more example: all of
+    its turns and an empty mask.
 
     Null roles and texts are empty, and null ids form one conversation. Turns are ordered by `turn`
     with null last, then by role and text; repeated rows all stay. Other columns are ignored. The
@@ -128,22 +130,18 @@ def prefix_examples(
     cuts = _dealt_out(_transcripts(turns, template, keep_unanswered))
     text_end = F.col("end") - len(template.turn_end)
     marks_end = F.col("is_reply") & F.lit(train_on_turn_end)
-    return cuts.select("conv_id", "transcript", F.inline("cuts")).select(
+    return cuts.select("conv_id", "transcript", "is_spread", F.inline("cuts")).select(
         "conv_id",
         "n_turns",
         F.left("transcript", F.col("end").cast("int")).alias("formatted"),
         (text_end - F.col("loss_chars")).alias("loss_start"),
         F.when(marks_end, F.col("end")).otherwise(text_end).alias("loss_end"),
         F.col("is_last").alias("is_whole"),
+        "is_spread",
     )
 
 
-def audit(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read examples back into digests per conversation, to prove that formatting lost nothing.
-
-    `n_turns` and `turns_sha256` describe the turns of the whole example, each as role, line feed,
-    text and line feed. `loss_chars` and `loss_sha256` describe the unescaped text under all masks.
-    """
+def _read_back(examples: DataFrame, template: ChatTemplate) -> DataFrame:
     start, stop = F.col("loss_start").cast("int"), F.col("loss_end").cast("int")
     masked = template.unescape(F.substring("formatted", start + 1, stop - start)).alias("masked")
     in_order = F.sort_array(F.collect_list(F.struct("n_turns", "masked")))["masked"]
@@ -170,3 +168,14 @@ def audit(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataF
         "formatted_chars",
         "n_examples",
     )
+
+
+def audit(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Read examples back into digests per conversation, to prove that formatting lost nothing.
+
+    `n_turns` and `turns_sha256` describe the turns of the whole example, each as role, line feed,
+    text and line feed. `loss_chars` and `loss_sha256` describe the unescaped text under all masks.
+    """
+    # Read apart from the others, examples that still lie together by conversation need no shuffle.
+    together, spread = examples.where("NOT is_spread"), examples.where("is_spread")
+    return _read_back(together, template).union(_read_back(spread, template))

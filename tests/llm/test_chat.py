@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tailback.llm.chat import ChatTemplate, audit, prefix_examples
 from tailback.llm.corpus import CONVERSATIONS
 from tailback.sources.tables import small_table
-from tests.llm.support import runs_python, with_clashes
+from tests.llm.support import plan_of, runs_python, with_clashes
 from tests.support import rows_of
 
 TEMPLATE = ChatTemplate()
@@ -24,7 +24,7 @@ def marked(*turns: tuple[str, str]) -> str:
 
 
 def with_masked_text(examples) -> list[tuple]:
-    return [(conv, text, text[start:end]) for conv, _, text, start, end, _ in rows_of(examples)]
+    return [(conv, text, text[start:end]) for conv, _, text, start, end, *_ in rows_of(examples)]
 
 
 def test_each_reply_gets_its_context_and_is_the_only_target(spark):
@@ -43,6 +43,15 @@ def test_a_long_conversation_is_expanded_in_batches_without_loss(spark):
     assert with_masked_text(examples) == expected
 
 
+def test_only_long_conversations_are_shuffled_again_to_be_read_back(spark):
+    lengths = {1: 4, 2: 200}
+    rows = [(conv, n, "assistant", "ok") for conv, size in lengths.items() for n in range(size)]
+    digests = audit(prefix_examples(chat(spark, rows), train_on_turn_end=False))
+    short, long = plan_of(digests).split("\n   +- ", 1)
+    assert (short.count("hashpartitioning"), long.count("hashpartitioning")) == (1, 3)
+    assert rows_of(digests, "conv_id", "n_examples", "loss_chars") == [(1, 4, 8), (2, 200, 400)]
+
+
 def test_escaping_removes_all_control_strings_and_is_reversible(spark):
     draw = random.Random(1)
     parts = [*TEMPLATE.controls, "&#60;", "&#38;", "&#91;", "60;", *"&#<[/s>]|\n"]
