@@ -113,6 +113,36 @@ def _whole_of(part: Element, blocks: list[Token], valid: Mapping[int, Member]) -
     return part
 
 
+def _appended_records(
+    page: Page, blocks: Mapping[int, Token], main: Element, valid: Mapping[int, Member]
+) -> set[Element]:
+    """The records that follow the main slot's text, as reader comments do, and all inside them.
+
+    A record is an `<article>` of its own, or a repeating class with fixed wording, such as "Reply",
+    in a list of its own. Sections and rows of tables continue the article.
+    """
+    own_roles, around = set(), main
+    while around:
+        own_roles.add(around.role)
+        around = around.parent
+    end = max(at for at, block in blocks.items() if block.element.container.role == main.role)
+    wordings = (valid[block.key] for block in blocks.values() if block.key in valid)
+    worded = {member.class_id for member in wordings if member.repeats}
+
+    def is_record(element: Element) -> bool:
+        if element.span.start < end or element.tag == "section" or element.tag in TABLE_PARTS:
+            return False
+        member = valid.get(element.role)
+        opens_class = member is not None and member.index == 0 and member.class_id in worded
+        return element.tag == "article" or (opens_class and element.parent.role not in own_roles)
+
+    found = set()
+    for element in page.elements:
+        if element.parent in found or is_record(element):
+            found.add(element)
+    return found
+
+
 def main_text(page: Page, template: Template) -> str:
     """The blocks of the page's main slot and its headline, without the template's own text."""
     parents = template.nesting(token.key for token in page.tokens)
@@ -133,7 +163,9 @@ def main_text(page: Page, template: Template) -> str:
         own = template.slots.get(container.place, slot)
         return container.tag not in TABLE_PARTS and own["novelty"] * _STALE_RATIO < slot["novelty"]
 
+    records = _appended_records(page, numbered, main, valid)
     inside = [numbered[at] for at in region.span if at in numbered]
+    inside = [block for block in inside if block.element not in records]
     inside = [block for block in inside if not is_stale(block.element.container)]
     if not any(block.element.tag == "h1" for block in inside):
         before = (block for at, block in numbered.items() if at < region.span.start)

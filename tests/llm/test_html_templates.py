@@ -103,6 +103,29 @@ def test_templates_find_articles_that_markup_alone_does_not(spark):
     assert (comment.pages, comment.parent, comment.repeats) == (8, frame.class_id, True)
 
 
+def test_records_after_the_text_go_and_parts_of_the_article_stay(spark):
+    # Per host: what holds the items, one item, and whether it belongs to the article.
+    endings = {
+        "replies": ("<div class=r>{}</div>", "<div class=x><p>{}</p><div>Reply</div></div>", False),
+        "list": ("<ol>{}</ol>", "<li><div><p>A reader wrote:<p>{}</div>", False),
+        "nested": ("{}", "<article><p>{}</article>", False),
+        "notes": ("{}", "<div class=n><p>Note<div><p>{}</div></div>", True),
+        "sections": ("<div>{}</div>", "<section><div>{}</div><p>Back to top</section>", True),
+        "rows": ("<table>{}</table>", "<tr><td>Step<td>{}", True),
+    }
+    prose, pages = Prose(4), []
+    for host, (holder, item, stays) in endings.items():
+        for n in range(12):
+            title, body, items = prose(5), prose(80), [prose(30) for _ in range(n % 4)]
+            ending = holder.format("".join(map(item.format, items)))
+            html = f"<article><h1>{title}</h1><p>{body}</p>{ending}</article>"
+            text = " ".join([title, body, *(items if stays else [])])
+            pages.append((len(pages), f"https://{host}.test/{n}", html, text))
+    table = small_table(spark, [page[:3] for page in pages], PAGES)
+    result = extract_main_text(table, deduce_templates(table))
+    assert rows_of(result, "url", "text") == sorted((url, text) for _, url, _, text in pages)
+
+
 def test_odd_pages_have_defined_results(spark):
     _, html, text = site("semantic", 1)[0]
     long = Prose(1)(100_000)
