@@ -1,6 +1,11 @@
-"""Bringing small tables to large texts."""
+"""Bringing small tables to large texts.
+
+A table is stored and measured, and broadcast up to `BROADCAST_BYTES`. Of a larger one only a Bloom
+filter of fixed size is broadcast, so that most rows without a partner are still spared the shuffle.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +14,58 @@ from tailback.operators.joins import salted_join
 from tailback.operators.lineage import materialize_measured
 
 BROADCAST_BYTES = 16 << 20
+FILTER_WORDS = 1 << 20
+
+
+def _stored(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored table, and whether it may be broadcast."""
+    table, found = materialize_measured(table, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return table, (found["size"] or 0) <= BROADCAST_BYTES
+
+
+def _screen(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys `table` may have, and those whose keys it certainly lacks.
+
+    Each key sets three bits in one of `FILTER_WORDS` 64-bit words. That holds back over nine in ten
+    of the rows without a partner for ten million keys, and ever fewer for more.
+    """
+    # Equal keys of different types would have different hashes.
+    common = rows.select(*keys).union(table.select(*keys)).schema
+    code = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+    places = (F.shiftrightunsigned(code, low).bitwiseAND(63).cast("int") for low in (46, 52, 58))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    word, mask = F.pmod(code, F.lit(FILTER_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left").drop("_word")
+    may_match = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(may_match).drop("_bits"), probed.where(~may_match).drop("_bits")
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str
 ) -> DataFrame:
-    """Left-join a `table` that is usually small, without moving `rows` if it is.
-
-    The table is stored and measured. It is broadcast up to `BROADCAST_BYTES`, and salted beyond.
-    """
-    table, found = materialize_measured(table, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    if (found["size"] or 0) <= BROADCAST_BYTES:
+    """A left join, which moves all `rows`, salted by `spread_by`, only if `table` is large."""
+    table, is_small = _stored(table)
+    if is_small:
         return rows.join(F.broadcast(table), list(keys), "left")
     return salted_join(rows, table, keys, spread_by, "left")
+
+
+def matched(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str
+) -> DataFrame:
+    """An inner join, which moves at most the `rows` that may match, salted by `spread_by`."""
+    table, is_small = _stored(table)
+    if is_small:
+        return rows.join(F.broadcast(table), list(keys))
+    doubtful, _ = _screen(rows, table, keys)
+    return salted_join(doubtful, table, keys, spread_by, "inner")
+
+
+def unmatched(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join on keys that identify a row, which moves at most the `rows` that may match."""
+    table, is_small = _stored(table.select(*keys).distinct())
+    if is_small:
+        return rows.join(F.broadcast(table), list(keys), "left_anti")
+    doubtful, clear = _screen(rows, table, keys)
+    return doubtful.join(table, list(keys), "left_anti").unionByName(clear)

@@ -8,7 +8,7 @@ that costs one test's error; the strata share the error by Bonferroni's correcti
 confidence the limit thus holds for all certified levels of all strata at once, and the labels are
 free to pick the most useful of them.
 
-Everything here is built-in expressions. The texts are not shuffled.
+Everything here is built-in expressions. Texts are shuffled only to meet a large table of labels.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tailback.llm import binomial
 from tailback.llm.columns import computed_once, indices, packed, unpacked
-from tailback.llm.joins import lookup
+from tailback.llm.joins import lookup, matched
 from tailback.llm.quality_signals import text_signals
 from tailback.operators.lineage import materialize_counted
 
@@ -84,8 +84,8 @@ def _cutoffs(rules: Sequence[Rule], level: Column) -> Column:
 def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that have a `quality` label, with `good` for any label above 0."""
     verdicts = labels.groupBy("doc_id").agg((F.max("quality") > 0).alias("good"))
-    rows = lookup(packed(docs, doc_id=F.col("doc_id")), verdicts, ["doc_id"], "row.text")
-    return unpacked(rows.where(F.col("good").isNotNull()), "good")
+    rows = matched(packed(docs, doc_id=F.col("doc_id")), verdicts, ["doc_id"], "row.text")
+    return unpacked(rows, "good")
 
 
 def _rejections_by_level(holdout: DataFrame, stratum: str, rules: Sequence[Rule]) -> DataFrame:

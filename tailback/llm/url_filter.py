@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.llm.columns import indices, or_empty, packed, unpacked
-from tailback.llm.joins import lookup
+from tailback.llm.joins import matched
 from tailback.llm.urls import host_of, path_of, query_of
 from tailback.operators.joins import salted_join
 from tailback.operators.lineage import materialize, materialize_counted, materialize_measured
@@ -51,7 +51,7 @@ def _frequent_tokens(examples: DataFrame, min_count: int) -> DataFrame:
 def _transactions(examples: DataFrame, frequent: DataFrame) -> DataFrame:
     """Per example its `verdict`, its `own` frequent tokens, and the `disputed` ones among them."""
     occurrences = examples.select("example", "verdict", F.explode("own").alias("token"))
-    rated = lookup(occurrences, frequent, ["token"], "example").where(F.col("count").isNotNull())
+    rated = matched(occurrences, frequent, ["token"], "example")
     disputed = F.collect_list(F.when(F.col("disputed"), F.col("token"))).alias("disputed")
     gathered = rated.groupBy("example", "verdict")
     return gathered.agg(F.collect_list("token").alias("own"), disputed).drop("example")
@@ -96,12 +96,12 @@ def _candidates(examples: DataFrame, frequent: DataFrame, min_count: int, length
         found = found.union(part.where(F.size(tokens) < F.size("items")).select(tokens))
     members = found.where(F.size("tokens") <= length).withColumn("token", F.explode("tokens"))
     rarest = F.min(F.struct("count", "token"))["token"].alias("key")
-    return lookup(members, frequent, ["token"], "tokens").groupBy("tokens").agg(rarest)
+    return matched(members, frequent, ["token"], "tokens").groupBy("tokens").agg(rarest)
 
 
 def _satisfied(rows: DataFrame, index: DataFrame, spread_by: str) -> DataFrame:
     """Each row next to every entry of the inverted `index` whose `tokens` are among its `own`."""
-    probes = lookup(rows.withColumn("key", F.explode("own")), index, ["key"], spread_by)
+    probes = matched(rows.withColumn("key", F.explode("own")), index, ["key"], spread_by)
     return probes.where(F.size(F.array_except("tokens", "own")) == 0)
 
 
@@ -110,9 +110,9 @@ def _rated(candidates: DataFrame, examples: DataFrame) -> DataFrame:
     counts = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK))
     matches = _satisfied(examples, candidates, "example").groupBy("tokens", "key")
     return (
-        matches.agg(F.count("*").alias("matched"), *counts)
-        .unpivot(["tokens", "key", "matched"], [ALLOW, BLOCK], "verdict", "agree")
-        .withColumn("confidence", F.col("agree") / F.col("matched"))
+        matches.agg(F.count("*").alias("examples"), *counts)
+        .unpivot(["tokens", "key", "examples"], [ALLOW, BLOCK], "verdict", "agree")
+        .withColumn("confidence", F.col("agree") / F.col("examples"))
     )
 
 
@@ -173,7 +173,7 @@ def _listed_matches(urls: DataFrame, listed: DataFrame) -> DataFrame:
     )
     probes = urls.withColumn("host", host_of(F.col("url"))).withColumn("domain", F.explode(domains))
     fits = path_of(F.col("url")).startswith(F.col("rule.prefix"))
-    matches = lookup(probes, rules, ["domain"], "url").where(fits)
+    matches = matched(probes, rules, ["domain"], "url").where(fits)
     return matches.groupBy("url").agg(F.max("rule").alias("listed"))
 
 

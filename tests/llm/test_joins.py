@@ -17,6 +17,24 @@ def test_a_lookup_broadcasts_only_a_table_that_it_measured(spark, monkeypatch, l
     assert rows_of(joined, "id", "value") == expected
 
 
+@pytest.mark.parametrize("limit, words", [(1 << 20, 1), (0, 1), (0, 16), (0, 1 << 20)])
+def test_inner_and_anti_joins_are_exact_however_full_the_filter(spark, monkeypatch, limit, words):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = spark.range(2000).withColumn("key", F.nullif("id", F.lit(0)))
+    table = spark.range(0, 3000, 7).select(F.col("id").cast("int").alias("key"))
+    shared = {(n,) for n in range(7, 2000, 7)}
+    others = {(n,) for n in range(2000)} - shared
+    assert rows_of(joins.matched(rows, table, ["key"], "id"), "id") == sorted(shared)
+    assert rows_of(joins.unmatched(rows, table, ["key"]), "id") == sorted(others)
+
+
+def test_the_filter_holds_back_nine_in_ten_at_ten_keys_a_word(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1000)
+    doubtful, clear = joins._screen(spark.range(10_000, 30_000), spark.range(10_000), ["id"])
+    assert doubtful.count() == 20_000 - clear.count() < 2000
+
+
 @pytest.mark.parametrize(
     "query",
     [queries.page_main_texts, queries.quality_verdicts, queries.url_verdicts],
