@@ -145,7 +145,9 @@ class FolderTopic:
         with log.adding(batch_name) as folder:
             written = Observation()
             records.observe(written, F.array(*ends).alias("ends")).write.parquet(folder.address)
-            (folder / _NEXT_OFFSETS).touch(json.dumps(written.get["ends"]))
+            # Spark may drop an observation together with a plan that it finds to be empty.
+            following = starts if messages.isEmpty() else written.get["ends"]
+            (folder / _NEXT_OFFSETS).touch(json.dumps(following))
 
     def _last_offsets(self, spark: SparkSession) -> DataFrame:
         stored = read_table(spark, self.path, RECORD, **_ALL_FILES)
