@@ -1,8 +1,10 @@
 """Finding licences by the Dice coefficient over word bigrams, in built-in expressions.
 
 A text is compared with the templates as a whole, and by paragraph, line and sentence, since a
-licence may be a file of its own or one line of a long page. Two bounds skip comparisons that cannot
-reach the threshold t, and neither loses a match:
+licence may be a file of its own or one line of a long page. A long licence may also stand in
+running text, with no break around it. So wherever a text has the first or last words of a long
+template, the stretch of that template's length is compared too. Two bounds skip comparisons that
+cannot reach the threshold t, and neither loses a match:
 
 - Sets of a and b bigrams have a coefficient of at most 2 min(a, b) / (a + b). Each template thus
   has a range of sizes, and meets only the passages within it.
@@ -24,9 +26,12 @@ from tailback.llm.license_texts import TEMPLATES
 from tailback.sources.tables import small_table
 
 MIN_DICE = 0.8
+LONG_TEMPLATE_WORDS = 25
 
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"(?<=[.!?])\s")
 _TEMPLATE = "struct<license string, bigrams array<string>, smallest int, largest int>"
+_MARK = "struct<words array<string>, offset int, length int>"
+_MARK_WORDS = 3
 _ROUNDING = 1e-9
 
 
@@ -45,15 +50,17 @@ def _bigrams(words: Column) -> Column:
 def _prepared(spark: SparkSession, templates: Iterable[tuple[str, str]], t: float) -> list[dict]:
     """The templates' bigrams, by the very expression that the texts get, and their size ranges."""
     table = small_table(spark, templates, "license string, text string")
-    rows = table.select("license", let(normalised_words(or_empty("text")), _bigrams)).collect()
+    words = normalised_words(or_empty("text"))
+    rows = table.select("license", words, let(words, _bigrams)).collect()
     return [
         {
             "license": license,
+            "words": words,
             "bigrams": bigrams,
             "smallest": math.ceil(len(bigrams) * t / (2 - t) - _ROUNDING),
             "largest": math.floor(len(bigrams) * (2 - t) / t + _ROUNDING),
         }
-        for license, bigrams in rows
+        for license, words, bigrams in rows
         if bigrams
     ]
 
@@ -69,6 +76,34 @@ def _anchors(template: dict) -> set[str]:
     return anchors
 
 
+def _marks(templates: list[dict]) -> list[dict]:
+    """The first and the last `words` of each long template, with their `offset` in its `length`."""
+    marks = {
+        (tuple(words[offset : offset + _MARK_WORDS]), offset, len(words))
+        for words in (template["words"] for template in templates)
+        if len(words) >= LONG_TEMPLATE_WORDS
+        for offset in (0, len(words) - _MARK_WORDS)
+    }
+    return [dict(zip(("words", "offset", "length"), mark)) for mark in sorted(marks)]
+
+
+def _marked_stretches(words: Column, marks: list[dict]) -> Column:
+    """The `start` and `end` that a template would have in `words`, for each of its marks there."""
+    known = F.from_json(F.lit(json.dumps(marks)), f"array<{_MARK}>")
+    leads = sorted({mark["words"][0] for mark in marks})
+
+    def stretches_at(at: Column) -> Column:
+        def stretch(mark: Column) -> Column:
+            start, end = at - mark["offset"], at - mark["offset"] + mark["length"]
+            return F.struct(F.greatest(start, F.lit(0)).alias("start"), end.alias("end"))
+
+        present = F.filter(known, lambda mark: mark["words"] == F.slice(words, at + 1, _MARK_WORDS))
+        return F.transform(present, stretch)
+
+    places = F.filter(indices(F.size(words)), lambda at: words[at].isin(leads))
+    return F.flatten(F.transform(places, stretches_at))
+
+
 def _best_match(bigrams: Column, templates: Column) -> Column:
     """The closest template of a fitting size, as a struct that sorts closer matches first."""
     size = F.size(bigrams)
@@ -114,9 +149,21 @@ def scan_licenses(
     text = or_empty(F.col("row.text"))
     passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, at) for at in _BREAKS)))
     candidates = F.filter(F.transform(passages, normalised_words), is_anchored)
-    closest = F.transform(F.transform(candidates, _bigrams), lambda own: _best_match(own, known))
-    matches = F.sort_array(F.filter(closest, lambda match: -match["order"] >= min_dice))
-    found = F.when(is_anchored(normalised_words(text)), let(matches, _once_per_license))
+
+    def closest(words: Column) -> Column:
+        return let(_bigrams(words), lambda bigrams: _best_match(bigrams, known))
+
+    def licenses_in(words: Column) -> Column:
+        def closest_to(stretch: Column) -> Column:
+            start, end = stretch["start"], stretch["end"]
+            return let(F.slice(words, start + 1, end - start), closest)
+
+        embedded = F.transform(_marked_stretches(words, _marks(prepared)), closest_to)
+        compared = F.concat(F.transform(candidates, closest), embedded)
+        matches = F.sort_array(F.filter(compared, lambda match: -match["order"] >= min_dice))
+        return F.when(is_anchored(words), let(matches, _once_per_license))
+
+    found = let(normalised_words(text), licenses_in)
     rows = computed_once(packed(docs), F.struct(F.coalesce(found, F.array()).alias("licenses")))
     best = F.get("licenses", 0)
     return unpacked(rows, license=best["license"], dice=best["dice"], licenses=F.col("licenses"))

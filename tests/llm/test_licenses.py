@@ -5,24 +5,44 @@ from itertools import pairwise
 import pytest
 
 from tailback.llm import queries
-from tailback.llm.license_texts import APACHE_HEADER, MIT, TEMPLATES
-from tailback.llm.licenses import scan_licenses
+from tailback.llm.license_texts import APACHE_HEADER, ISC, MIT, TEMPLATES
+from tailback.llm.licenses import LONG_TEMPLATE_WORDS, scan_licenses
 from tests.llm.support import Prose, documents, runs_python, stored, with_clashes
 from tests.support import rows_of
 
 
+def words_of(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+
+
 def bigrams(text: str) -> set:
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+    return set(pairwise(words_of(text)))
 
 
 KNOWN = [(license, bigrams(text)) for license, text in TEMPLATES]
 ALL_KNOWN = set().union(*(known for _, known in KNOWN))
+LONG = [(name, words_of(text)) for name, text in TEMPLATES]
+LONG = [(name, words) for name, words in LONG if len(words) >= LONG_TEMPLATE_WORDS]
+
+
+def stretches(text: str) -> set[str]:
+    """Every run of a long template's length that begins or ends with the same three words."""
+    words = words_of(text)
+    return {
+        " ".join(words[max(start, 0) : start + len(known)])
+        for _, known in LONG
+        for at, word in enumerate(words)
+        if word in (known[0], known[-3])
+        for mark, start in ((known[:3], at), (known[-3:], at + 3 - len(known)))
+        if words[at : at + 3] == mark
+    }
 
 
 def plain_scan(text: str, min_dice: float) -> list[tuple[str, float]]:
     """Every passage against every template, with no bounds."""
     breaks = (r"\n(?:[^\w\n]|_)*\n", r"\n", r"(?<=[.!?])\s")
-    passages = map(bigrams, {text, *(part for at in breaks for part in re.split(at, text))})
+    parts = {text, *(part for at in breaks for part in re.split(at, text))}
+    passages = map(bigrams, parts | stretches(text))
     closest = [
         min((-2 * len(own & known) / (len(own) + len(known)), license) for license, known in KNOWN)
         for own in passages
@@ -55,6 +75,21 @@ def test_licences_are_found_as_files_comments_and_sentences(spark):
     assert rows_of(result, "doc_id", "license") == [(n, name) for n, (name, _) in enumerate(cases)]
 
 
+def test_long_licences_are_found_inside_running_text(spark):
+    prose = Prose(3)
+    texts = [" ".join([prose(300), *words, prose(300)]) for _, words in LONG]
+    expected = {n: [(license, 1.0)] for n, (license, _) in enumerate(LONG)}
+    assert found(scan_licenses(documents(spark, enumerate(texts)))) == expected
+
+
+def test_adjoining_and_damaged_licences_are_found(spark):
+    prose, mit, isc = Prose(4), words_of(MIT), words_of(ISC)
+    cases = [(mit + isc, {"MIT", "ISC"}), (isc[8:], {"ISC"}), (mit[:3] * 2000, set())]
+    texts = [" ".join([prose(300), *words, prose(300)]) for words, _ in cases]
+    result = found(scan_licenses(documents(spark, enumerate(texts))))
+    assert [set(dict(result[n])) for n in range(3)] == [names for _, names in cases]
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
 def test_the_bounds_lose_no_match(spark, min_dice):
     draw, prose = random.Random(1), Prose(2)
