@@ -1,5 +1,7 @@
 """Holding one page against the template of its host. This runs inside a task."""
 
+import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from itertools import accumulate
@@ -12,6 +14,13 @@ ROOT = 0
 _ARTICLE_BONUS = 4
 _UNKNOWN_SLOT_DISCOUNT = 4
 _STALE_RATIO = 4
+# Whole blocks that announce adverts, reader comments or lists of other pages.
+_CAPTION = re.compile(
+    r"""(?: advert(?:isement)? | sponsored(?:\ (?:content|links?))?
+        | (?:\d+\ |reader\ )?(?:comments|replies)(?:\ \(\d+\))? | 1\ (?:comment|reply)
+        | leave\ a\ (?:comment|reply) | related\ (?:articles|posts|stories) | share\ this ):?""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 class Member(NamedTuple):
@@ -113,6 +122,11 @@ def _whole_of(part: Element, blocks: list[Token], valid: Mapping[int, Member]) -
     return part
 
 
+def _last_of_slot(blocks: Mapping[int, Token], main: Element) -> int:
+    """Where the last block stands that lies directly in the main slot or in one of its like."""
+    return max(at for at, block in blocks.items() if block.element.container.role == main.role)
+
+
 def _appended_records(
     page: Page, blocks: Mapping[int, Token], main: Element, valid: Mapping[int, Member]
 ) -> set[Element]:
@@ -125,7 +139,7 @@ def _appended_records(
     while around:
         own_roles.add(around.role)
         around = around.parent
-    end = max(at for at, block in blocks.items() if block.element.container.role == main.role)
+    end = _last_of_slot(blocks, main)
     wordings = (valid[block.key] for block in blocks.values() if block.key in valid)
     worded = {member.class_id for member in wordings if member.repeats}
 
@@ -143,6 +157,55 @@ def _appended_records(
     return found
 
 
+def _without_captioned(blocks: dict[int, Token], main: Element) -> dict[int, Token]:
+    """The blocks less the boxes that open with a caption such as "Advertisement" or "3 comments".
+
+    Such a box has new text on every page, like the article. A caption without a box of its own
+    counts only after the main slot's text, and then stands for the rest of what holds it.
+    """
+    places, kept, resume = list(blocks), {}, 0
+    first = next(at for at, block in blocks.items() if block.element.container is main)
+    last = _last_of_slot(blocks, main)
+
+    def end_of_captioned(index: int, box: Element) -> int:
+        def held(element: Element) -> range:
+            span = element.span
+            return range(bisect_left(places, span.start), bisect_left(places, span.stop))
+
+        while box.parent and len(held(box)) == 1:
+            box = box.parent
+        opens_box = held(box).start == index and first not in box.span
+        follows_text = places[index] >= last and places[index] > first
+        return box.span.stop if opens_box or follows_text else 0
+
+    for index, (at, block) in enumerate(blocks.items()):
+        box = block.element.container
+        may_announce = at >= resume and block.element.tag != "h1" and box.tag not in TABLE_PARTS
+        if may_announce and _CAPTION.fullmatch(block.text):
+            resume = end_of_captioned(index, box)
+        if at >= resume:
+            kept[at] = block
+    return kept
+
+
+def _stale_containers(blocks: Iterable[Token], main: Element, template: Template) -> set[Element]:
+    """The slots that are filled with links, or from a small stock like that of adverts.
+
+    One that the template does not know is judged by its share of links on this page.
+    """
+    chars, unlinked = Counter(), Counter()
+    for block in blocks:
+        chars[block.element.container] += len(block.text)
+        unlinked[block.element.container] += block.unlinked
+
+    def novelty(container: Element) -> float:
+        slot = template.slots.get(container.place)
+        return slot["novelty"] if slot else unlinked[container] / chars[container]
+
+    needed = novelty(main) / _STALE_RATIO
+    return {each for each in chars if each.tag not in TABLE_PARTS and novelty(each) < needed}
+
+
 def main_text(page: Page, template: Template) -> str:
     """The blocks of the page's main slot and its headline, without the template's own text."""
     parents = template.nesting(token.key for token in page.tokens)
@@ -156,17 +219,13 @@ def main_text(page: Page, template: Template) -> str:
         return ""
     main = _main_slot(blocks, template, articles)
     region = articles.get(main) or _whole_of(main, blocks, valid)
-    slot = template.slots.get(main.place, {"new_chars": 0, "novelty": 0})
-
-    def is_stale(container: Element) -> bool:
-        """True for a slot that is filled with links, or from a small stock like that of adverts."""
-        own = template.slots.get(container.place, slot)
-        return container.tag not in TABLE_PARTS and own["novelty"] * _STALE_RATIO < slot["novelty"]
-
+    slot = template.slots.get(main.place, {"new_chars": 0})
+    stale = _stale_containers(blocks, main, template)
+    numbered = _without_captioned(numbered, main)
     records = _appended_records(page, numbered, main, valid)
     inside = [numbered[at] for at in region.span if at in numbered]
     inside = [block for block in inside if block.element not in records]
-    inside = [block for block in inside if not is_stale(block.element.container)]
+    inside = [block for block in inside if block.element.container not in stale]
     if not any(block.element.tag == "h1" for block in inside):
         before = (block for at, block in numbered.items() if at < region.span.start)
         inside = [block for block in before if block.element.tag == "h1"][-1:] + inside

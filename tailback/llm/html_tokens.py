@@ -6,6 +6,7 @@ of a layout is two tokens. Inline markup is dissolved, and missing end tags are
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -47,8 +48,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none")
-# A wrapper with the class "has-sidebar" is no sidebar.
-_LABEL_WORD = re.compile(r"(?:has|with|without|no)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
+# A wrapper with the class "has-sidebar" is no sidebar, and a post with "tag-ads" no advert.
+_NAME_PART = re.compile(r"(?:has|with|without|no|tag|category)[-_]\S*|([A-Za-z0-9]+)")
+_CAMEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# As in "sidebar2" or "ad300x250", unlike a generated name such as "3ad9f".
+_NUMBERED_NAME = re.compile(r"[A-Za-z]+\d+(?:x\d+)?")
 
 
 @dataclass(slots=True, eq=False)
@@ -79,13 +83,22 @@ def _hashed(text: str, seed: int) -> int:
     return xxh3_64_intdigest(text.encode(errors="replace"), seed) >> 1
 
 
+def _words(parts: Iterable[str]) -> list[str]:
+    return [word.lower() for word in _CAMEL_WORD.findall(" ".join(parts))]
+
+
 def _label(attributes: str) -> tuple[str, bool]:
-    """The words of an element's class, id and role, and whether they hide it or mark furniture."""
+    """The words of an element's class, id and role, and whether they hide it or mark furniture.
+
+    Parts with digits may change from page to page, so they are no part of the label.
+    """
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = [word.lower() for word in _LABEL_WORD.findall(naming) if word]
+    parts = _NAME_PART.findall(naming)
+    words = _words(filter(str.isalpha, parts))
+    numbered = _words(filter(_NUMBERED_NAME.fullmatch, parts))
     is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-    return " ".join(words), bool(is_hidden) or not FURNITURE_WORDS.isdisjoint(words)
+    return " ".join(words), bool(is_hidden) or not FURNITURE_WORDS.isdisjoint(words + numbered)
 
 
 class Page:

@@ -68,6 +68,14 @@ def template_of(*classes: tuple[list[int], int]) -> Template:
         ("<article><header><h1>T</h1>by me</header><p>a<footer>tags</footer></article>", "T a"),
         ("<div><a href=x>an unclosed link</div><div>text</div>", "text"),
         ("<ARTICLE><ul><li>a<li>b</ul></i></div><svg/>c", "a b c"),
+        ("<div class=css-3ad9f>text</div><div id=ad300x250>a longer advert</div>", "text"),
+        ("<article class='post tag-social category-ads'><p>text</article>", "text"),
+        ("<article><p>some text<div><a href=1>earlier</a> | <a href=2>later</a>", "some text"),
+        ("<article><p>some text<div><div>Sponsored</div><p>buy</div><p>more", "some text more"),
+        ("<article><p>some text<h2>2 Comments</h2><div>yes</div><div>no</div>", "some text"),
+        ("<article><p>the longer text<div><h2>Related work</h2>a", "the longer text Related work a"),
+        ("<article><p>the longest text<table><tr><th>Comments<td>3", "the longest text Comments 3"),
+        ("<article><h1>Comments</h1><p>text</article>", "Comments text"),
     ],
 )
 def test_a_single_page_is_read_by_its_markup(html, text):
@@ -126,6 +134,25 @@ def test_records_after_the_text_go_and_parts_of_the_article_stay(spark):
     assert rows_of(result, "url", "text") == sorted((url, text) for _, url, _, text in pages)
 
 
+def test_generated_names_and_captioned_boxes_with_ever_new_text(spark):
+    prose, pages = Prose(5), []
+
+    def box(content: str) -> str:
+        return f"<div class='css-{prose.random.getrandbits(28):07x}7'>{content}</div>"
+
+    for n in range(60):
+        title, before, after = prose(5), prose(60), prose(60)
+        advert = box(f"<p>Advertisement<p>{prose(20)}")
+        replies = "".join(box(prose(30)) for _ in range(n % 4))
+        comments = box(f"<h3>Comments ({n % 4})</h3>{replies}")
+        article = f"<h1>{title}</h1><p>{before}</p>{advert}<p>{after}<p>Thanks for reading."
+        html = box(prose(8)) + box(article + comments) + box("The same small print. " * 80)
+        pages.append((n, f"https://styled.test/{n}", html, f"{title} {before} {after}"))
+    table = small_table(spark, [page[:3] for page in pages], PAGES)
+    result = extract_main_text(table, deduce_templates(table))
+    assert rows_of(result, "page_id", "text") == [(n, text) for n, _, _, text in pages]
+
+
 def test_odd_pages_have_defined_results(spark):
     _, html, text = site("semantic", 1)[0]
     long = Prose(1)(100_000)
