@@ -20,7 +20,7 @@ TERMS = PADDING + 1
 _BYTES_AT_ONCE = 1 << 19
 _ROWS_IN_CACHE = 32
 _ASCII_PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
-_OTHER_PUNCTUATION = r"[^\x00-\x7f\pL\pN\pM]+"
+_IDEOGRAPH_OR_PUNCTUATION = r"(\p{Han}[\p{Hiragana}\pM]*)|[^\x00-\x7f\pL\pN\pM]+"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -33,8 +33,13 @@ class Passages(NamedTuple):
 
 
 def normalised(texts: pa.Array) -> list[bytes]:
-    """Each text in lower case, with spaces for all but letters and digits. Null is empty."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), _OTHER_PUNCTUATION, " ")
+    """Each text in lower case and one Unicode form, with spaces for all but letters and digits.
+
+    Chinese and Japanese have no spaces, so an ideograph with its kana ending is set off as a word.
+    Null is empty.
+    """
+    folded = pc.utf8_lower(pc.utf8_normalize(texts.fill_null(""), "NFKD"))
+    plain = pc.replace_substring_regex(folded, _IDEOGRAPH_OR_PUNCTUATION, r" \1 ")
     encoded = plain.cast(pa.large_binary()).to_pylist()
     return [text.translate(_ASCII_PUNCTUATION_TO_SPACE) for text in encoded]
 

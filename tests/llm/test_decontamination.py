@@ -1,6 +1,7 @@
 """The benchmark items here are made up for the tests."""
 
 import re
+import unicodedata
 from collections import Counter
 from functools import cache
 
@@ -128,6 +129,23 @@ def test_odd_rows_on_both_sides_over_several_blocks(spark, monkeypatch):
     assert clean.columns == docs.columns and rows_of(clean, "doc_id", "text") == rows[:3]
 
 
+def test_items_are_found_without_spaces_and_in_other_unicode_forms(spark):
+    prose = Prose(3)
+
+    def ideographs(count: int) -> str:
+        return "".join(chr(0x4E00 + int(3000 ** prose.random.random())) for _ in range(count))
+
+    unspaced, plain, accented = ideographs(40), prose(20), prose(20).replace(" ", "é ")
+    reworded = "".join(ideographs(1) if at % 5 == 2 else sign for at, sign in enumerate(unspaced))
+    full_width = plain.translate({code: code + 0xFEE0 for code in range(0x21, 0x7F)})
+    texts = [ideographs(200) + quote + ideographs(200) for quote in (unspaced, reworded, "")]
+    for quote in (full_width, unicodedata.normalize("NFD", accented), ""):
+        texts.append(f"{prose(200)} {quote} {prose(200)}")
+    items = small_table(spark, enumerate([unspaced, plain, accented]), "item_id long, text string")
+    found = leaked(contamination(documents(spark, enumerate(texts)), items))
+    assert found == {(0, 0), (1, 0), (3, 1), (4, 2)}
+
+
 def test_empty_tables_hold_no_leak(spark):
     nothing, one = (small_table(spark, rows, corpus.BENCHMARK) for rows in ([], [(1, "a", "b")]))
     assert contamination(documents(spark, []), one).isEmpty()
