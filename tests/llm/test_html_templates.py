@@ -73,7 +73,7 @@ def template_of(*classes: tuple[list[int], int]) -> Template:
         ("<article><p>some text<div><a href=1>earlier</a> | <a href=2>later</a>", "some text"),
         ("<article><p>some text<div><div>Sponsored</div><p>buy</div><p>more", "some text more"),
         ("<article><p>some text<h2>2 Comments</h2><div>yes</div><div>no</div>", "some text"),
-        ("<article><p>the longer text<div><h2>Related work</h2>a", "the longer text Related work a"),
+        ("<article><p>a lengthy text<div><h2>Related work</h2>a", "a lengthy text Related work a"),
         ("<article><p>the longest text<table><tr><th>Comments<td>3", "the longest text Comments 3"),
         ("<article><h1>Comments</h1><p>text</article>", "Comments text"),
     ],
