@@ -5,7 +5,9 @@
 2. A repeated run that is long enough is the union of its *windows*: the shortest long-enough runs
    that begin or end at one of its lines. There are at most two windows per line.
 3. All occurrences of a window form one LCP interval of the suffix array. Its earliest member stays.
-4. The other windows are merged into maximal runs, which are cut out of the texts.
+4. A shorter run is boilerplate if it has a few words and many documents have it. It is likewise the
+   union of the shortest runs with that many words. These are counted, and the earliest stays.
+5. The other windows are merged into maximal runs, which are cut out of the texts.
 
 Everything is built-in expressions. The texts are shuffled once, to meet the lines that they lose.
 """
@@ -14,17 +16,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.llm.columns import computed_once, document_key, indices, let, packed, unpacked
+from tailback.llm.joins import matched
 from tailback.llm.suffix_array import earliest_of_intervals, suffix_array
 from tailback.operators.lineage import materialize
 
 MIN_CHARS = 50
+MIN_WORDS = 2
+MIN_DOCS = 20
 
+_WORD = r"\p{IsIdeographic}|[\p{L}\p{N}][^\s\p{Z}\p{IsIdeographic}]*"
 
-def _recurring_lines(docs: DataFrame) -> DataFrame:
-    """The `doc`, `number`, `id` and `size` of each line that occurs more than once."""
+
+def _recurring_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """The `doc`, `number`, `id` and `size` of each line that recurs, and a short one's `words`."""
 
     def described(line: Column) -> Column:
-        return F.struct(F.xxhash64(line).alias("id"), (F.length(line) + 1).alias("size"))
+        size = F.length(line) + 1
+        words = F.when(size < min_chars, F.regexp_count(line, F.lit(_WORD)))
+        return F.struct(F.xxhash64(line).alias("id"), size.alias("size"), words.alias("words"))
 
     lines = F.transform(F.split("text", "\n"), described)
     outlines = docs.where(F.col("text").isNotNull()).select(document_key(), lines)
@@ -68,6 +77,9 @@ def _in_stretches(lines: DataFrame, min_chars: int) -> DataFrame:
         "position",
         "number",
         "id",
+        "words",
+        "start",
+        "end",
         F.when(has_room_ahead, F.count("*").over(ahead)).cast("int").alias("opening"),
         F.when(is_long_without_it, F.count("*").over(behind)).cast("int").alias("closing"),
     )
@@ -94,16 +106,58 @@ def _windows(lines: DataFrame) -> DataFrame:
     return lines.select("sequence", F.inline(both)).where(F.col("depth").isNotNull())
 
 
-def _later_copies(docs: DataFrame, min_chars: int) -> DataFrame:
+def _short_windows(lines: DataFrame, min_chars: int, min_words: int) -> DataFrame:
+    """The shortest runs of short lines with `min_words` that begin or end at a line with words.
+
+    Each has its `doc`, the `number` of its first line, its `depth`, and a hash of it as `run`.
+    """
+    stretch, words, after = Window.partitionBy("sequence"), F.col("words"), F.col("after")
+    short = lines.where(words.isNotNull())
+    short = short.withColumn("after", F.sum(words).over(stretch.orderBy("start")))
+    before = after - words
+    # No frame reaches across a long line, so the lines in a frame follow each other.
+    nearby = F.collect_list(F.struct("number", "id", before.alias("before"), after))
+    ahead = nearby.over(stretch.orderBy("start").rangeBetween(0, min_chars - 1))
+    behind = nearby.over(stretch.orderBy("end").rangeBetween(1 - min_chars, 0))
+    opening = F.filter(F.sort_array("ahead"), lambda line: line["before"] < before + min_words)
+    closing = F.filter(F.sort_array("behind"), lambda line: line["after"] > after - min_words)
+    first, last = F.get("window", 0), F.try_element_at("window", F.lit(-1))
+    return (
+        short.withColumns({"ahead": ahead, "behind": behind})
+        .where(words > 0)
+        .withColumn("window", F.explode(F.array_distinct(F.array(opening, closing))))
+        .where(last["after"] - first["before"] >= min_words)
+        .select("sequence.doc", first["number"], F.size("window"), F.xxhash64("window.id"))
+        .toDF("doc", "number", "depth", "run")
+    )
+
+
+def _later_boilerplate(windows: DataFrame, min_docs: int) -> DataFrame:
+    """All but the earliest of the `_short_windows` of each run that `min_docs` documents have."""
+    place = F.struct("doc", "number")
+    common = (
+        windows.groupBy("run", "doc")
+        .agg(F.min("number").alias("number"))
+        .groupBy("run")
+        .agg(F.count("*").alias("docs"), F.min(place).alias("earliest"))
+        .where(F.col("docs") >= min_docs)
+    )
+    return matched(windows, common, ["run"], "doc").where(place != F.col("earliest"))
+
+
+def _later_copies(docs: DataFrame, min_chars: int, min_words: int, min_docs: int) -> DataFrame:
     """Per `doc` that has any, the sorted numbers of its `copied` lines."""
-    lines = materialize(_in_stretches(_recurring_lines(docs), min_chars))
+    lines = materialize(_in_stretches(_recurring_lines(docs, min_chars), min_chars))
     windows = _windows(lines)
     entries = suffix_array(_distinct_stretches(lines)).join(windows, ["sequence", "position"])
     originals = earliest_of_intervals(entries)
+    boilerplate = _later_boilerplate(_short_windows(lines, min_chars, min_words), min_docs)
     numbers = F.sequence("number", F.col("number") + F.col("depth") - 1)
     return (
         windows.join(originals, originals.columns, "left_anti")
-        .select("sequence.doc", F.explode(numbers).alias("number"))
+        .select("sequence.doc", "number", "depth")
+        .union(boilerplate.select("doc", "number", "depth"))
+        .select("doc", F.explode(numbers).alias("number"))
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set("number")).alias("copied"))
     )
@@ -116,11 +170,11 @@ def _runs(numbers: Column) -> Column:
     return F.arrays_zip(firsts.alias("first_line"), lasts.alias("last_line"))
 
 
-def _shortened(docs: DataFrame, min_chars: int) -> DataFrame:
+def _shortened(docs: DataFrame, min_chars: int, min_words: int, min_docs: int) -> DataFrame:
     """The `packed` rows with their `copied` lines and the `text` that is left."""
-    if min_chars < 1:
-        raise ValueError("min_chars must be at least 1.")
-    copies = _later_copies(docs, min_chars).hint("shuffle_hash")
+    if min(min_chars, min_words, min_docs) < 1:
+        raise ValueError("min_chars, min_words and min_docs must be at least 1.")
+    copies = _later_copies(docs, min_chars, min_words, min_docs).hint("shuffle_hash")
     rows = packed(docs, doc=document_key()).join(copies, "doc", "left")
     text, copied = F.col("row.text"), F.col("copied")
 
@@ -133,23 +187,37 @@ def _shortened(docs: DataFrame, min_chars: int) -> DataFrame:
     return rows.withColumn("copied", F.coalesce(copied, F.array()))
 
 
-def cut_repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def cut_repeated_runs(
+    docs: DataFrame,
+    min_chars: int = MIN_CHARS,
+    min_words: int = MIN_WORDS,
+    min_docs: int = MIN_DOCS,
+) -> DataFrame:
     """Delete from `text` every run of lines with `min_chars` or more that occurred earlier.
 
+    Later copies of a shorter run go too if it begins and ends with a line that has words, has
+    `min_words` in all, and occurs in `min_docs` documents. Each ideograph counts as a word.
+
     Lines are split at line feeds, count one character for theirs, and compare by a 64-bit hash. A
-    run lies within one document; earlier means a lower `doc_id`, then a lower line. Short and blank
-    lines thus go only as part of a longer repeat, and every line's first occurrence stays.
+    run lies within one document; earlier means a lower `doc_id`, then a lower line. Other short
+    and blank lines go only as part of a longer repeat, and every line's first occurrence stays.
 
     Every row is returned, with `removed_lines` and `removed_runs`, which replace columns of the
     same name; lines count from 0. A null text stays null, and a text that loses all lines becomes
     empty. Null ids come last. Rows equal in id and text are one document and get the same result.
     """
     copied = F.col("copied")
-    rows = _shortened(docs, min_chars)
+    rows = _shortened(docs, min_chars, min_words, min_docs)
     return unpacked(rows, "text", removed_lines=F.size(copied), removed_runs=_runs(copied))
 
 
-def without_repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_repeated_runs(
+    docs: DataFrame,
+    min_chars: int = MIN_CHARS,
+    min_words: int = MIN_WORDS,
+    min_docs: int = MIN_DOCS,
+) -> DataFrame:
     """The columns of `docs` after `cut_repeated_runs`, less the rows that it left blank."""
     has_content = (F.size("copied") == 0) | F.col("text").rlike(r"\S")
-    return unpacked(_shortened(docs, min_chars).where(has_content), "text")
+    rows = _shortened(docs, min_chars, min_words, min_docs)
+    return unpacked(rows.where(has_content), "text")

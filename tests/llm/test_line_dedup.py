@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 from os.path import commonprefix
 
 import pytest
@@ -55,6 +56,42 @@ def test_dense_repeats_match_brute_force(spark):
     assert rows_of(result, "doc_id", "text") == plainly_deduplicated(docs, 10)
 
 
+def test_short_runs_go_if_many_documents_have_them(spark):
+    # Made-up boilerplate: the run, the number of its documents, and whether later copies stay.
+    cases = [("Sign up for our letter.", 20, False), ("Home\n\nContact", 20, False)]
+    cases += [("版权所有", 20, False), ("Yes.", 40, True), ("* * *", 40, True), ("", 40, True)]
+    cases += [("Not quite common enough.", 19, True), ("Said twice\nSaid twice", 10, True)]
+    rows, expected = [], []
+    for run, count, stays in cases:
+        for copy in range(count):
+            n = len(rows)
+            rows.append((n, f"before {n}\n{run}\nafter {n}"))
+            expected.append(rows[n] if stays or not copy else (n, f"before {n}\nafter {n}"))
+    docs = documents(spark, rows * 2)
+    assert rows_of(without_repeated_runs(docs)) == sorted(expected * 2)
+
+
+def test_short_and_long_runs_together_match_brute_force(spark):
+    draw = random.Random(3)
+    lines = ["", " ", "a", "b", "c d", "e f g", "h" * 20, *(f"rare {n}" for n in range(99))]
+    docs = [draw.choices(lines, [60] * 7 + [1] * 99, k=draw.randint(1, 9)) for _ in range(300)]
+    places, deleted = {}, set()
+    for n, doc in enumerate(docs):
+        for start, end in combinations(range(len(doc) + 1), 2):
+            places.setdefault(tuple(doc[start:end]), []).append((n, start))
+    for run, found in places.items():
+        has_words = run[0].strip() and run[-1].strip() and len(" ".join(run).split()) >= 3
+        if len("\n".join(run)) + 1 >= 16 or (has_words and len(dict(found)) >= 4):
+            deleted.update((n, start + at) for n, start in found[1:] for at in range(len(run)))
+    expected = [
+        (n, "\n".join(line for at, line in enumerate(doc) if (n, at) not in deleted))
+        for n, doc in enumerate(docs)
+    ]
+    table = documents(spark, enumerate(map("\n".join, docs)))
+    result = cut_repeated_runs(table, min_chars=16, min_words=3, min_docs=4)
+    assert rows_of(result, "doc_id", "text") == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     shared, other = "s" * 30 + "\n" + "t" * 30, "o" * 60
     long = "\n".join(f"line {n}" for n in range(30_000))
