@@ -98,6 +98,22 @@ def _articles(page: Page) -> dict[Element, Element]:
     return found
 
 
+def _blocks(page: Page, articles: Mapping) -> dict[int, Token]:
+    """The blocks of text outside furniture, by their number among the page's tokens."""
+    # An article may have a header of its own, of which only the headline belongs to its text.
+    furniture = {each for each in _furniture(page) if each.tag != "h1" or each not in articles}
+    return {at: t for at, t in enumerate(page.tokens) if t.text and t.element not in furniture}
+
+
+def block_weights(page: Page) -> dict[int, int]:
+    """How much each of the `_blocks` speaks for its container as the main slot."""
+    articles = _articles(page)
+    return {
+        at: _ARTICLE_BONUS if block.element.container in articles else 1
+        for at, block in _blocks(page, articles).items()
+    }
+
+
 def _main_slot(blocks: list[Token], template: Template, articles: Mapping) -> Element:
     """The container in which the host's pages have the most text of their own."""
     own_chars = Counter()
@@ -212,9 +228,7 @@ def main_text(page: Page, template: Template) -> str:
     members = ((token.key, template.members.get(token.key)) for token in page.tokens)
     valid = {key: each for key, each in members if each and parents[each.class_id] is not None}
     articles = _articles(page)
-    # An article may have a header of its own, of which only the headline belongs to its text.
-    furniture = {each for each in _furniture(page) if each.tag != "h1" or each not in articles}
-    numbered = {at: t for at, t in enumerate(page.tokens) if t.text and t.element not in furniture}
+    numbered = _blocks(page, articles)
     if not (blocks := list(numbered.values())):
         return ""
     main = _main_slot(blocks, template, articles)

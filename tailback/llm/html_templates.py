@@ -4,7 +4,8 @@ The tokens that one part of a template writes occur equally often on every page,
 *occurrence vector* (Arasu and Garcia-Molina, 2003). Spark groups the frequent tokens of a host by a
 digest of that vector. Classes that are ordered and nest inside each other on the pages make up the
 template. The text that is left lies in its slots, and the slot in which pages differ most is the
-article. Tags and class names that say "menu" or "advert" are heeded as well.
+article. Tags and class names that say "menu" or "advert" are heeded as well. Pages with the same
+text in their main slot count once, or an article under many addresses would pass for template.
 
 Everything that is gathered per host is a sum that tasks combine before the shuffle, or a list of
 frequent tokens, of which there are at most as many as `1 / min_support` average pages have.
@@ -21,9 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tailback.llm.columns import or_empty, packed, unpacked
-from tailback.llm.html_slots import Template, main_text
+from tailback.llm.html_slots import Template, block_weights, main_text
 from tailback.llm.html_tokens import Page
-from tailback.llm.joins import lookup
+from tailback.llm.joins import lookup, matched, unmatched
 from tailback.llm.urls import host_of
 from tailback.operators.lineage import materialize
 
@@ -32,7 +33,8 @@ MIN_PAGES = 2
 MIN_PAGES_FOR_TEXT = 4
 MAX_INVALID_SHARE = 0.05
 
-_OUTLINE = "array<struct<token long, count int, place long, opens boolean, chars int, free int>>"
+_OUTLINE = """array<struct<
+    token long, count int, place long, opens boolean, chars int, free int, weight int>>"""
 _NESTING = "array<struct<class_id long, parent long>>"
 
 
@@ -47,17 +49,18 @@ def _outline(html: Column) -> Column:
     """A page's tokens without their text, of whose `chars` those outside links are `free`.
 
     A token's `count` stands at its first occurrence, and the first text in a place `opens` it.
+    The `weight` is that of `block_weights`, and 0 for tags and furniture.
     """
     layout = to_arrow_type(DataType.fromDDL(_OUTLINE))
 
     def describe(page: Page) -> Iterator[tuple]:
         counts = Counter(token.key for token in page.tokens)
-        filled = set()
-        for key, element, text, unlinked in page.tokens:
+        filled, weights = set(), block_weights(page)
+        for at, (key, element, text, unlinked) in enumerate(page.tokens):
             place = element.container.place
             if opens := bool(text) and place not in filled:
                 filled.add(place)
-            yield key, counts.pop(key, 0), place, opens, len(text), unlinked
+            yield key, counts.pop(key, 0), place, opens, len(text), unlinked, weights.get(at, 0)
 
     @F.arrow_udf(_OUTLINE)
     def outline(pages: pa.Array) -> pa.Array:
@@ -133,8 +136,8 @@ def _valid_classes(classes: DataFrame, outlines: DataFrame) -> DataFrame:
     return classes.join(valid, ["host", "class_id"])
 
 
-def _slots(outlines: DataFrame, min_support: float) -> DataFrame:
-    """Per frequent `place` the `new_chars` on an average page, and their share as `novelty`.
+def _places(outlines: DataFrame) -> DataFrame:
+    """Per host and `place` the `pages` with text there, its `chars`, and those that are `new`.
 
     New characters are those outside links, and a text that many pages have counts only once.
     """
@@ -142,10 +145,39 @@ def _slots(outlines: DataFrame, min_support: float) -> DataFrame:
     values = blocks.groupBy("host", "place", "token").agg(
         F.count_if("opens").alias("uses"), F.sum("chars").alias("chars"), F.max("free").alias("new")
     )
-    places = values.groupBy("host", "place").agg(
+    return values.groupBy("host", "place").agg(
         F.sum("uses").alias("pages"), F.sum("chars").alias("chars"), F.sum("new").alias("new")
     )
-    frequent = _frequent(places, "place", outlines, min_support)
+
+
+def _contents(outlines: DataFrame) -> DataFrame:
+    """Per `page` its `main` place, where its host has most new text, and a digest of that text."""
+    blocks = outlines.select("host", "page", F.inline("outline")).where(F.col("weight") > 0)
+    filled = blocks.groupBy("host", "page", "place").agg(
+        F.xxhash64(F.sum(F.col("token").cast("decimal(20)"))).alias("content"),
+        F.sum("free").alias("free"),
+        F.max("weight").alias("weight"),
+    )
+    shared = _places(outlines).where(F.col("pages") >= MIN_PAGES)
+    rank = F.struct(F.coalesce("new", "free") * F.col("weight"), "place")
+    ranked = lookup(filled, shared, ["host", "place"], "page").groupBy("host", "page")
+    return ranked.agg(
+        F.max_by("place", rank).alias("main"),
+        F.max_by("content", rank).alias("content"),
+    )
+
+
+def _copies(contents: DataFrame) -> DataFrame:
+    """All but one `page` of each content of a host."""
+    groups = contents.groupBy("host", "content").agg(F.min("page"), F.count("*"))
+    groups = groups.toDF("host", "content", "first", "copies").where(F.col("copies") > 1)
+    grouped = matched(contents, groups, ["host", "content"], "page")
+    return grouped.where(F.col("page") != F.col("first")).select("page")
+
+
+def _slots(outlines: DataFrame, min_support: float) -> DataFrame:
+    """Per frequent `place` the `new_chars` on an average page, and their share as `novelty`."""
+    frequent = _frequent(_places(outlines), "place", outlines, min_support)
     return frequent.where(F.col("host_pages") >= MIN_PAGES).select(
         "host",
         "place",
@@ -157,12 +189,15 @@ def _slots(outlines: DataFrame, min_support: float) -> DataFrame:
 def deduce_templates(pages: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Per `host` the nested `classes` and the `slots` of its template, from all `url` and `html`.
 
-    A token takes part if a share of `min_support` of the host's pages has it. Repeated rows count
-    once, pages without a host form one host, and a host with a single page has no template.
+    A token takes part if a share of `min_support` of the host's pages has it. Repeated rows and
+    copies of an article count once, pages without a host form one host, and a host with a single
+    article has no template.
     """
     page = F.xxhash64("url", "html").alias("page")
     outlines = pages.select(host_of(F.col("url")), page, _outline(or_empty("html")))
     outlines = materialize(outlines.toDF("host", "page", "outline").dropDuplicates(["page"]))
+    contents = materialize(_contents(outlines))
+    outlines = unmatched(outlines, _copies(contents), ["page"])
     classes = _valid_classes(materialize(_equivalence_classes(outlines, min_support)), outlines)
     slots = _per_host(_slots(outlines, min_support), "slots")
     return _per_host(classes, "classes").join(slots, "host", "left")

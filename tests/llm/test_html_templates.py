@@ -153,6 +153,21 @@ def test_generated_names_and_captioned_boxes_with_ever_new_text(spark):
     assert rows_of(result, "page_id", "text") == [(n, text) for n, _, _, text in pages]
 
 
+def test_a_short_article_with_a_table_stays_on_all_its_copies(spark):
+    prose, pages = Prose(7), []
+    for layout in ("semantic", "opaque", "bare"):
+        pages += site(layout, 12)
+        _, html, text = pages[-12]
+        last = " ".join(text.split()[-10:])
+        html = html.replace(last, f"{last}<table><tr><td>one<td>two</table>")
+        for n in range(6):
+            own_menu = html.replace("</a>", f" {prose(3)}</a>", 1)
+            pages.append((f"https://{layout}.test/copy/{n}", own_menu, f"{text} one two"))
+    table = small_table(spark, [(n, *page[:2]) for n, page in enumerate(pages)], PAGES)
+    result = extract_main_text(table, deduce_templates(table))
+    assert rows_of(result, "url", "text") == sorted((url, text) for url, _, text in pages)
+
+
 def test_odd_pages_have_defined_results(spark):
     _, html, text = site("semantic", 1)[0]
     long = Prose(1)(100_000)
