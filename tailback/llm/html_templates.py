@@ -7,6 +7,9 @@ template. The text that is left lies in its slots, and the slot in which pages d
 article. Tags and class names that say "menu" or "advert" are heeded as well. Pages with the same
 text in their main slot count once, or an article under many addresses would pass for template.
 
+Pages whose main slot is that of less than `min_support` of their host's pages are grouped by
+layout. Each such layout counts as a host of its own, named "host#place".
+
 Everything that is gathered per host is a sum that tasks combine before the shuffle, or a list of
 frequent tokens, of which there are at most as many as `1 / min_support` average pages have.
 """
@@ -26,6 +29,7 @@ from tailback.llm.html_slots import Template, block_weights, main_text
 from tailback.llm.html_tokens import Page
 from tailback.llm.joins import lookup, matched, unmatched
 from tailback.llm.urls import host_of
+from tailback.operators.joins import salt
 from tailback.operators.lineage import materialize
 
 MIN_SUPPORT = 0.1
@@ -150,8 +154,11 @@ def _places(outlines: DataFrame) -> DataFrame:
     )
 
 
-def _contents(outlines: DataFrame) -> DataFrame:
-    """Per `page` its `main` place, where its host has most new text, and a digest of that text."""
+def _contents(outlines: DataFrame, min_support: float) -> DataFrame:
+    """Per `page` its `main` place, where its host has most new text, and a digest of that text.
+
+    Its `layout` is named after the best of its places that are rare on the host, or the main one.
+    """
     blocks = outlines.select("host", "page", F.inline("outline")).where(F.col("weight") > 0)
     filled = blocks.groupBy("host", "page", "place").agg(
         F.xxhash64(F.sum(F.col("token").cast("decimal(20)"))).alias("content"),
@@ -159,11 +166,15 @@ def _contents(outlines: DataFrame) -> DataFrame:
         F.max("weight").alias("weight"),
     )
     shared = _places(outlines).where(F.col("pages") >= MIN_PAGES)
+    hosts = outlines.groupBy("host").agg(F.count("*").alias("host_pages"))
+    shared = lookup(shared, hosts, ["host"], "place")
+    is_rare = F.col("pages") < min_support * F.col("host_pages")
     rank = F.struct(F.coalesce("new", "free") * F.col("weight"), "place")
     ranked = lookup(filled, shared, ["host", "place"], "page").groupBy("host", "page")
     return ranked.agg(
         F.max_by("place", rank).alias("main"),
         F.max_by("content", rank).alias("content"),
+        F.concat_ws("#", "host", F.max_by("place", F.struct(is_rare, rank))).alias("layout"),
     )
 
 
@@ -175,6 +186,17 @@ def _copies(contents: DataFrame) -> DataFrame:
     return grouped.where(F.col("page") != F.col("first")).select("page")
 
 
+def _minorities(contents: DataFrame, min_support: float) -> DataFrame:
+    """The `host` and `layout` of each `page` with a rare main slot, if it has enough like it."""
+    distinct = contents.select("host", "main", "content").distinct()
+    mains = distinct.groupBy("host", "main").agg(F.count("*").alias("pages"))
+    usual = _frequent(mains, "main", distinct, min_support)
+    others = lookup(contents, usual, ["host", "main"], "page").where(F.col("pages").isNull())
+    layouts = others.groupBy("layout").agg(F.count_distinct("content").alias("articles"))
+    layouts = layouts.where(F.col("articles") >= MIN_PAGES_FOR_TEXT)
+    return matched(others, layouts, ["layout"], "page").select("host", "layout", "page")
+
+
 def _slots(outlines: DataFrame, min_support: float) -> DataFrame:
     """Per frequent `place` the `new_chars` on an average page, and their share as `novelty`."""
     frequent = _frequent(_places(outlines), "place", outlines, min_support)
@@ -186,21 +208,48 @@ def _slots(outlines: DataFrame, min_support: float) -> DataFrame:
     )
 
 
+def _deduced(outlines: DataFrame, min_support: float) -> DataFrame:
+    classes = _valid_classes(materialize(_equivalence_classes(outlines, min_support)), outlines)
+    slots = _per_host(_slots(outlines, min_support), "slots")
+    return materialize(_per_host(classes, "classes").join(slots, "host", "left"))
+
+
+def _of_minorities(
+    minorities: DataFrame, outlines: DataFrame, templates: DataFrame, min_support: float
+) -> DataFrame:
+    """The layouts' templates with their `pages`, which are dealt over several rows.
+
+    A slot that the host's template has too comes last, so that its broader statistics prevail.
+    """
+    own = matched(outlines, minorities.drop("host"), ["page"], "page")
+    own = _deduced(own.withColumn("host", F.col("layout")), min_support)
+    members = minorities.groupBy("host", "layout", salt("page").alias("salt"))
+    members = members.agg(F.collect_list("page").alias("pages"))
+    general = templates.select("host", F.col("slots").alias("general"))
+    rows = lookup(members, general, ["host"], "layout")
+    rows = rows.join(own.withColumnRenamed("host", "layout"), "layout")
+    slots = F.flatten(F.array_compact(F.array("slots", "general")))
+    return rows.select(F.col("layout").alias("host"), "classes", slots.alias("slots"), "pages")
+
+
 def deduce_templates(pages: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Per `host` the nested `classes` and the `slots` of its template, from all `url` and `html`.
 
     A token takes part if a share of `min_support` of the host's pages has it. Repeated rows and
     copies of an article count once, pages without a host form one host, and a host with a single
-    article has no template.
+    article has no template. A rarer layout gets a template of its own, which applies to the
+    `pages` that it lists by a hash; a host's general template lists none.
     """
     page = F.xxhash64("url", "html").alias("page")
     outlines = pages.select(host_of(F.col("url")), page, _outline(or_empty("html")))
     outlines = materialize(outlines.toDF("host", "page", "outline").dropDuplicates(["page"]))
-    contents = materialize(_contents(outlines))
+    contents = materialize(_contents(outlines, min_support))
     outlines = unmatched(outlines, _copies(contents), ["page"])
-    classes = _valid_classes(materialize(_equivalence_classes(outlines, min_support)), outlines)
-    slots = _per_host(_slots(outlines, min_support), "slots")
-    return _per_host(classes, "classes").join(slots, "host", "left")
+    templates = _deduced(outlines, min_support).withColumn("pages", F.array().cast("array<long>"))
+    minorities = materialize(_minorities(contents, min_support))
+    if minorities.isEmpty():
+        return templates
+    return templates.union(_of_minorities(minorities, outlines, templates, min_support))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -217,6 +266,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
         return pa.array(map(main_text, parsed, _templates(descriptions)), pa.string())
 
     described = templates.select("host", F.to_json(F.struct("classes", "slots")).alias("template"))
-    rows = lookup(packed(pages, host=host_of(F.col("url"))), described, ["host"], "row.html")
+    layouts = templates.select(F.explode("pages").alias("page"), F.col("host").alias("layout"))
+    rows = packed(pages, host=host_of(F.col("url")), page=F.xxhash64("url", "html"))
+    rows = lookup(rows, layouts, ["page"], "page").withColumn("host", F.coalesce("layout", "host"))
+    rows = lookup(rows, described.distinct(), ["host"], "row.html")
     rows = rows.withColumn("text", article(or_empty("row.html"), "template"))
     return unpacked(rows, "text", n_chars=F.length("text").cast("long"))

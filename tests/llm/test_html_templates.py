@@ -168,6 +168,14 @@ def test_a_short_article_with_a_table_stays_on_all_its_copies(spark):
     assert rows_of(result, "url", "text") == sorted((url, text) for url, _, text in pages)
 
 
+def test_rare_layouts_of_a_host_get_templates_of_their_own(spark):
+    pages = site("semantic", 150) + site("opaque", 12) + site("bare", 12)
+    rows = [(n, f"https://mixed.test/{n}", html) for n, (_, html, _) in enumerate(pages)]
+    table = small_table(spark, rows, PAGES)
+    result = extract_main_text(table, deduce_templates(table))
+    assert rows_of(result, "page_id", "text") == [(n, page[2]) for n, page in enumerate(pages)]
+
+
 def test_odd_pages_have_defined_results(spark):
     _, html, text = site("semantic", 1)[0]
     long = Prose(1)(100_000)
