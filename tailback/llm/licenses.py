@@ -3,8 +3,9 @@
 A text is compared with the templates as a whole, and by paragraph, line and sentence, since a
 licence may be a file of its own or one line of a long page. A long licence may also stand in
 running text, with no break around it. So wherever a text has the first or last words of a long
-template, the stretch of that template's length is compared too. Two bounds skip comparisons that
-cannot reach the threshold t, and neither loses a match:
+template, the stretch of that template's length is compared too. A short template is compared with
+every stretch of its own length, and of overlapping matches the closest counts. Two bounds skip
+comparisons that cannot reach the threshold t, and neither loses a match:
 
 - Sets of a and b bigrams have a coefficient of at most 2 min(a, b) / (a + b). Each template thus
   has a range of sizes, and meets only the passages within it.
@@ -31,6 +32,7 @@ LONG_TEMPLATE_WORDS = 25
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"(?<=[.!?])\s")
 _TEMPLATE = "struct<license string, bigrams array<string>, smallest int, largest int>"
 _MARK = "struct<words array<string>, offset int, length int>"
+_NOTICE = "struct<license string, bigrams array<string>, smallest int, length int>"
 _MARK_WORDS = 3
 _ROUNDING = 1e-9
 
@@ -41,10 +43,13 @@ def normalised_words(text: Column) -> Column:
     return F.regexp_extract_all(one_spelling, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _bigrams(words: Column) -> Column:
+def _pairs(words: Column) -> Column:
     starts = indices(F.size(words) - 1)
-    pairs = F.transform(starts, lambda at: F.concat_ws(" ", words[at], words[at + 1]))
-    return F.array_distinct(pairs)
+    return F.transform(starts, lambda at: F.concat_ws(" ", words[at], words[at + 1]))
+
+
+def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_pairs(words))
 
 
 def _prepared(spark: SparkSession, templates: Iterable[tuple[str, str]], t: float) -> list[dict]:
@@ -104,6 +109,81 @@ def _marked_stretches(words: Column, marks: list[dict]) -> Column:
     return F.flatten(F.transform(places, stretches_at))
 
 
+def _unrivalled(matches: Column) -> Column:
+    """Of sorted matches the closest at each `start`, unless one of those overlaps and beats it."""
+    reach = LONG_TEMPLATE_WORDS
+
+    def rank(match: Column) -> Column:
+        return F.struct(match["order"].alias("order"), match["license"].alias("license"))
+
+    def is_first(match: Column, at: Column) -> Column:
+        return ~F.get(matches, at - 1)["start"].eqNullSafe(match["start"])
+
+    def winners(firsts: Column) -> Column:
+        def wins(match: Column, at: Column) -> Column:
+            def beats(other: Column) -> Column:
+                overlaps = (other["start"] < match["end"]) & (match["start"] < other["end"])
+                return overlaps & (rank(other) < rank(match))
+
+            nearby = F.slice(firsts, F.greatest(at - reach, F.lit(0)) + 1, 2 * reach)
+            return ~F.exists(nearby, beats)
+
+        return F.transform(F.filter(firsts, wins), rank)
+
+    return let(F.filter(matches, is_first), winners)
+
+
+def _notices(pairs: Column, templates: list[dict], min_dice: float) -> Column:
+    """The matches of short templates with stretches of their length among a text's `_pairs`."""
+    short = [each | {"length": len(each["words"])} for each in templates]
+    short = [each for each in short if each["length"] < LONG_TEMPLATE_WORDS]
+    known = F.from_json(F.lit(json.dumps(short)), f"array<{_NOTICE}>")
+    wanted = sorted({bigram for each in short for bigram in each["bigrams"]})
+
+    def matches_of(template: Column, hits: Column) -> Column:
+        bigrams, span, needed = template["bigrams"], template["length"] - 1, template["smallest"]
+
+        def starts_around(places: Column) -> Column:
+            """Where the stretches begin that hold `needed` of the places in a row."""
+
+            def starts(place: Column, at: Column) -> Column:
+                last = F.get(places, at + needed - 1)
+                low = F.greatest(last - span + 1, F.lit(0))
+                high = F.least(place, F.size(pairs) - span)
+                fits = last.isNotNull() & (low <= high)
+                return F.when(fits, F.sequence(low, high)).otherwise(F.array())
+
+            return F.array_distinct(F.flatten(F.transform(places, starts)))
+
+        def dice(own: Column) -> Column:
+            return 2 * F.size(F.array_intersect(own, bigrams)) / (F.size(own) + F.size(bigrams))
+
+        def compared(start: Column) -> Column:
+            return F.struct(
+                start.alias("start"),
+                (-let(F.array_distinct(F.slice(pairs, start + 1, span)), dice)).alias("order"),
+                template["license"].alias("license"),
+                (start + template["length"]).alias("end"),
+            )
+
+        places = F.filter(hits, lambda at: F.array_contains(bigrams, pairs[at]))
+        found = F.transform(let(places, starts_around), compared)
+        return F.filter(found, lambda match: -match["order"] >= min_dice)
+
+    def matches_at(hits: Column) -> Column:
+        def possible(present: Column) -> Column:
+            def has_enough(each: Column) -> Column:
+                return F.size(F.array_intersect(present, each["bigrams"])) >= each["smallest"]
+
+            return F.when(F.size(present) > 0, F.filter(known, has_enough)).otherwise(F.array())
+
+        fitting = let(F.array_distinct(F.transform(hits, lambda at: pairs[at])), possible)
+        return F.sort_array(F.flatten(F.transform(fitting, lambda each: matches_of(each, hits))))
+
+    hits = F.filter(indices(F.size(pairs)), lambda at: pairs[at].isin(wanted))
+    return let(let(hits, matches_at), _unrivalled)
+
+
 def _best_match(bigrams: Column, templates: Column) -> Column:
     """The closest template of a fitting size, as a struct that sorts closer matches first."""
     size = F.size(bigrams)
@@ -159,7 +239,8 @@ def scan_licenses(
             return let(F.slice(words, start + 1, end - start), closest)
 
         embedded = F.transform(_marked_stretches(words, _marks(prepared)), closest_to)
-        compared = F.concat(F.transform(candidates, closest), embedded)
+        notices = let(_pairs(words), lambda pairs: _notices(pairs, prepared, min_dice))
+        compared = F.concat(F.transform(candidates, closest), embedded, notices)
         matches = F.sort_array(F.filter(compared, lambda match: -match["order"] >= min_dice))
         return F.when(is_anchored(words), let(matches, _once_per_license))
 

@@ -22,6 +22,7 @@ def bigrams(text: str) -> set:
 KNOWN = [(license, bigrams(text)) for license, text in TEMPLATES]
 ALL_KNOWN = set().union(*(known for _, known in KNOWN))
 LONG = [(name, words_of(text)) for name, text in TEMPLATES]
+SHORT = [(name, words) for name, words in LONG if len(words) < LONG_TEMPLATE_WORDS]
 LONG = [(name, words) for name, words in LONG if len(words) >= LONG_TEMPLATE_WORDS]
 
 
@@ -38,6 +39,24 @@ def stretches(text: str) -> set[str]:
     }
 
 
+def notices(text: str, min_dice: float) -> list[tuple[float, str]]:
+    """Every run of a short template's length against it, less those that a closer one overlaps."""
+    pairs, best = list(pairwise(words_of(text))), {}
+    present = ALL_KNOWN.intersection(pairs)
+    for license, words in SHORT:
+        known, span = set(pairwise(words)), len(words) - 1
+        for start in range(len(pairs) - span + 1) if known & present else ():
+            own = set(pairs[start : start + span])
+            if (dice := 2 * len(own & known) / (len(own) + len(known))) >= min_dice:
+                match = ((-dice, license), start + len(words))
+                best[start] = min(match, best.get(start, match))
+    return [
+        rank
+        for start, (rank, end) in best.items()
+        if not any(at < end and start < to and other < rank for at, (other, to) in best.items())
+    ]
+
+
 def plain_scan(text: str, min_dice: float) -> list[tuple[str, float]]:
     """Every passage against every template, with no bounds."""
     breaks = (r"\n(?:[^\w\n]|_)*\n", r"\n", r"(?<=[.!?])\s")
@@ -49,7 +68,7 @@ def plain_scan(text: str, min_dice: float) -> list[tuple[str, float]]:
         if own & ALL_KNOWN
     ]
     best = {}
-    for order, license in sorted(closest):
+    for order, license in sorted(closest + notices(text, min_dice)):
         best.setdefault(license, -order)
     return [(license, dice) for license, dice in best.items() if dice >= min_dice]
 
@@ -82,6 +101,21 @@ def test_long_licences_are_found_inside_running_text(spark):
     assert found(scan_licenses(documents(spark, enumerate(texts)))) == expected
 
 
+def test_notices_are_found_inside_longer_sentences(spark):
+    prose, reserved = Prose(5), "LicenseRef-All-Rights-Reserved"
+    # The notices and their owner are made up for the test.
+    cases = [
+        ("This library is released under the MIT License.", ["MIT"]),
+        ("Copyright 2020 Acme Inc, all rights reserved", [reserved]),
+        ("all rights reserved released under the MIT License " * 500, [reserved, "MIT"]),
+        ("It is available under the terms of the contract we signed", []),
+    ]
+    cases += [(" ".join([prose(30), *words, prose(30)]), [name]) for name, words in SHORT]
+    result = scan_licenses(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    expected = {n: [(name, 1.0) for name in names] for n, (_, names) in enumerate(cases)}
+    assert found(result) == expected
+
+
 def test_adjoining_and_damaged_licences_are_found(spark):
     prose, mit, isc = Prose(4), words_of(MIT), words_of(ISC)
     cases = [(mit + isc, {"MIT", "ISC"}), (isc[8:], {"ISC"}), (mit[:3] * 2000, set())]
