@@ -6,14 +6,16 @@ inverted index files each rule under its rarest token, so a URL meets only rules
 satisfy. All of it runs in the JVM.
 
 FP-growth lists every subset of what examples share, which never ends for a long URL with many
-copies. Wide examples are therefore mined apart, by a pattern growth that stops at the length of a
+copies. Wide examples are therefore mined apart, level by level until nothing can grow into a
 rule. A combination that is frequent overall is frequent in one of the two parts (Savasere,
 Omiecinski and Navathe, 1995), so counting those of both parts over all examples loses no rule.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import count, islice
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,10 +51,11 @@ def _frequent_tokens(examples: DataFrame, min_count: int) -> DataFrame:
 
 
 def _transactions(examples: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Per example its `verdict`, its `own` frequent tokens, and the `disputed` ones among them."""
+    """Per example its `verdict`, its `own` frequent tokens, and the `disputed`, rarest first."""
     occurrences = examples.select("example", "verdict", F.explode("own").alias("token"))
     rated = matched(occurrences, frequent, ["token"], "example")
-    disputed = F.collect_list(F.when(F.col("disputed"), F.col("token"))).alias("disputed")
+    counted = F.collect_list(F.when(F.col("disputed"), F.struct("count", "token")))
+    disputed = F.sort_array(counted)["token"].alias("disputed")
     gathered = rated.groupBy("example", "verdict")
     return gathered.agg(F.collect_list("token").alias("own"), disputed).drop("example")
 
@@ -65,18 +68,47 @@ def _fp_growth(transactions: DataFrame, total: int, min_count: int) -> DataFrame
     return miner.fit(baskets).freqItemsets.select("items")
 
 
-def _bounded_growth(transactions: DataFrame, total: int, min_count: int, length: int) -> DataFrame:
-    """Like `_fp_growth`, for sets of up to `length` disputed tokens and a verdict.
+def _levels(
+    transactions: DataFrame, min_count: int, wide_count: int, length: int | None
+) -> Iterator[DataFrame]:
+    """For each size in turn, the `tokens` that may be a rule and that `wide_count` wide rows hold.
 
-    An undisputed token is a certain rule by itself, so any longer rule with it would be redundant.
+    A combination needs `min_count` examples of one verdict. It is redundant, as are all that hold
+    it, if with one token less it has the same examples, or examples of one verdict only.
     """
-    basket = F.array(F.array_append("disputed", F.col("verdict"))).alias("sequence")
-    miner = PrefixSpan(minSupport=(min_count - 0.5) / total, maxPatternLength=length + 1)
-    found = miner.findFrequentSequentialPatterns(transactions.select(basket))
-    return found.select(F.col("sequence")[0].alias("items"))
-
-
-def _candidates(examples: DataFrame, frequent: DataFrame, min_count: int, length: int) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("examples", "blocked", "wide")]
+    baskets = transactions.groupBy(F.col("disputed").alias("own")).agg(
+        F.count("*").alias("examples"),
+        F.count_if(F.col("verdict") == BLOCK).alias("blocked"),
+        F.count_if("is_wide").alias("wide"),
+    )
+    baskets, examples, blocked = materialize(baskets), F.col("examples"), F.col("blocked")
+    agree = F.greatest(blocked, examples - blocked)
+    shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    later = F.slice("own", F.array_position("own", F.element_at("tokens", -1)) + 1, F.size("own"))
+    holders = baskets.withColumns({"tokens": F.array().cast("array<string>"), "rest": F.col("own")})
+    parents = None
+    for _ in islice(count(), length):
+        grown = holders.withColumn("token", F.explode("rest"))
+        level = grown.groupBy(F.array_append("tokens", F.col("token")).alias("tokens")).agg(*sums)
+        level = level.where((agree >= min_count) & (F.col("wide") >= wide_count))
+        if parents is not None:
+            links = level.withColumn("parent", F.explode(shorter))
+            narrowing = matched(links, parents, ["parent"], "tokens").where("examples < broader")
+            level = narrowing.groupBy(*level.columns).count().where("count = size(tokens)")
+        level = materialize(level)
+        yield level.select(F.sort_array("tokens").alias("tokens"))
+        undecided = level.where(agree < examples)
+        if undecided.isEmpty():
+            return
+        parents = undecided.select("tokens", "examples").toDF("parent", "broader")
+        index = undecided.select("tokens", F.col("tokens")[0].alias("key"))
+        holders = _satisfied(baskets, index, "own").withColumn("rest", later)
+
+
+def _candidates(
+    examples: DataFrame, frequent: DataFrame, min_count: int, length: int | None
+) -> DataFrame:
     """The sorted `tokens` of every combination that may be a rule, with the rarest as its `key`."""
     is_wide = F.size("own") > NARROW_TOKENS
     transactions, sizes = materialize_measured(
@@ -85,16 +117,18 @@ def _candidates(examples: DataFrame, frequent: DataFrame, min_count: int, length
     # What stays below both of these counts occurs less than `min_count` times in all.
     wide_count = min(sizes["wide"], min_count // 2) + 1
     narrow_count = min_count - wide_count + 1
-    narrow, wide, parts = transactions.where(~is_wide), transactions.where(is_wide), []
+    found = frequent.select(F.array("token").alias("tokens"))
     if sizes["narrow"] >= narrow_count:
-        parts.append(_fp_growth(narrow, sizes["narrow"], narrow_count))
+        mined = _fp_growth(transactions.where(~is_wide), sizes["narrow"], narrow_count)
+        tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
+        found = found.union(mined.where(F.size(tokens) < F.size("items")).select(tokens))
     if sizes["wide"] >= wide_count:
-        parts.append(_bounded_growth(wide, sizes["wide"], wide_count, length))
-    found = frequent.select(F.array("token").alias("tokens"))
-    tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
-    for part in parts:
-        found = found.union(part.where(F.size(tokens) < F.size("items")).select(tokens))
-    members = found.where(F.size("tokens") <= length).withColumn("token", F.explode("tokens"))
+        flagged = transactions.withColumn("is_wide", is_wide).drop("own")
+        for level in _levels(flagged, min_count, wide_count, length):
+            found = found.union(level)
+    if length is not None:
+        found = found.where(F.size("tokens") <= length)
+    members = found.withColumn("token", F.explode("tokens"))
     rarest = F.min(F.struct("count", "token"))["token"].alias("key")
     return matched(members, frequent, ["token"], "tokens").groupBy("tokens").agg(rarest)
 
@@ -102,7 +136,7 @@ def _candidates(examples: DataFrame, frequent: DataFrame, min_count: int, length
 def _satisfied(rows: DataFrame, index: DataFrame, spread_by: str) -> DataFrame:
     """Each row next to every entry of the inverted `index` whose `tokens` are among its `own`."""
     probes = matched(rows.withColumn("key", F.explode("own")), index, ["key"], spread_by)
-    return probes.where(F.size(F.array_except("tokens", "own")) == 0)
+    return probes.where(F.forall("tokens", lambda token: F.array_contains("own", token)))
 
 
 def _rated(candidates: DataFrame, examples: DataFrame) -> DataFrame:
@@ -129,13 +163,14 @@ def mine_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.8,
     min_examples: int = 10,
-    max_length: int = 3,
+    max_length: int | None = None,
 ) -> DataFrame:
     """Rules of `tokens`, `verdict`, `confidence` and `support`, from each `url` and its `blocked`.
 
-    A rule has up to `max_length` tokens, of which the rarest is its `key`. It needs `min_examples`
-    labelled rows and a share of `min_support` among them. Every token of every row counts, however
-    long its URL is. Rows with a null `blocked` are ignored, and repeated rows count each time.
+    A rule has any number of tokens unless `max_length` is given, and the rarest is its `key`. It
+    needs `min_examples` labelled rows and a share of `min_support` among them. Every token of every
+    row counts, however long its URL is. Rows with a null `blocked` are ignored, and repeated rows
+    count each time.
     """
     verdict = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)
     examples, total = materialize_counted(

@@ -2,7 +2,6 @@
 
 import random
 import re
-from collections import Counter
 from itertools import combinations
 from string import ascii_lowercase
 
@@ -35,12 +34,19 @@ def tokens_of(url: str) -> list[str]:
 
 
 def plain_rules(rows: list[tuple[str, bool]]) -> dict:
-    seen, with_verdict = Counter(), Counter()
-    for url, blocked in rows:
-        for tokens in (part for size in (1, 2, 3) for part in combinations(tokens_of(url), size)):
-            seen[tokens] += 1
-            with_verdict[tokens, "block" if blocked else "allow"] += 1
-    confidence = {rule: n / seen[rule[0]] for rule, n in with_verdict.items() if n >= 10}
+    """The rules among all combinations of any length that ten rows with one verdict have."""
+    confidence, pending = {}, [((), [(set(tokens_of(url)), blocked) for url, blocked in rows])]
+    while pending:
+        tokens, holders = pending.pop()
+        for token in set().union(*(own for own, _ in holders)):
+            if tokens and token <= tokens[-1]:
+                continue
+            grown, left = (*tokens, token), [row for row in holders if token in row[0]]
+            blocked = sum(blocked for _, blocked in left)
+            counts = {"block": blocked, "allow": len(left) - blocked}
+            if rated := {(grown, each): n / len(left) for each, n in counts.items() if n >= 10}:
+                confidence |= rated
+                pending.append((grown, left))
     return {
         (tokens, verdict): value
         for (tokens, verdict), value in confidence.items()
@@ -93,6 +99,18 @@ def test_rules_that_need_both_short_and_long_urls_are_found(spark, wide):
     assert actual.keys() - plain_rules(rows[:400]).keys() - plain_rules(rows[400:]).keys()
 
 
+@pytest.mark.parametrize("padding", [0, 40])
+def test_a_rule_may_need_five_tokens(spark, padding):
+    filler = ["z" * size for size in range(1, padding + 1)]
+    paths = [path for size in range(6) for path in combinations("abcde", size)]
+    rows = [(f"http://five.test/{'/'.join([*path, *filler])}", len(path) == 5) for path in paths]
+    rules = mine_rules(small_table(spark, rows * 10, LABELLED))
+    urls = pages(spark, [url for url, _ in rows])
+    result = judge_urls(urls, small_table(spark, [], LISTED), rules)
+    expected = [(n, "block" if is_bad else "allow") for n, (_, is_bad) in enumerate(rows)]
+    assert rows_of(result, "page_id", "verdict") == expected
+
+
 def test_mined_rules_judge_unseen_urls_and_listed_rules_come_first(spark, mined):
     unseen = labelled_urls(2, 500)
     listed = small_table(spark, [("PILLS.test", "/advice", "allow"), (None, None, None)], LISTED)
