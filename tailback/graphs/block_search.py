@@ -8,6 +8,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SECONDS_PER_DAY = 86_400
 ALL_ORIGINS = -1
@@ -33,6 +34,25 @@ class _Fanout:
         return owner, self._by_tail[np.arange(len(owner)) + shift[owner]]
 
 
+def _levels(tails: np.ndarray, heads: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The nodes of an acyclic graph, each after all that lead to it, and the edges leaving them."""
+    leaving, waiting = _Fanout(tails, size), np.bincount(heads, minlength=size)
+    ready = np.unique(tails[waiting[tails] == 0])
+    while len(ready):
+        _, edge = leaving(ready)
+        yield ready, edge
+        reached = heads[edge]
+        np.subtract.at(waiting, reached, 1)
+        ready = np.sort(reached[waiting[reached] == 0])
+        ready = np.concatenate([ready[:1], ready[1:][ready[1:] != ready[:-1]]])
+
+
+def _pass_on(amounts: np.ndarray, tails: np.ndarray, heads: np.ndarray, ways: np.ndarray) -> None:
+    """Add to each node's amount those of the nodes before it, once for every way from them."""
+    for _, edge in _levels(tails, heads, len(amounts)):
+        np.add.at(amounts, heads[edge], amounts[tails[edge]] * ways[edge])
+
+
 def _accept(
     best: np.ndarray, total: np.ndarray, cell: np.ndarray, cost: np.ndarray, routes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +125,8 @@ class Block:
         while pending.any():
             cell, cost, routes = cell[pending], cost[pending], routes[pending]
             distance = cost - entered_at[cell // self.width]
-            due = distance <= np.median(distance)
+            middle = (len(distance) - 1) // 2
+            due = distance <= np.partition(distance, middle)[middle]
             changed, gained = _accept(best, total, cell[due], cost[due], routes[due])
 
             owner, edge = self.fanout(changed % self.width)
@@ -116,19 +137,19 @@ class Block:
             pending = cost <= np.minimum(best[cell], limit)
         return best, total
 
-    def pull_back(self, best: np.ndarray, own: np.ndarray, onward: np.ndarray) -> None:
-        """Add to `onward` what lies beyond each cell on least-cost routes, farthest cells first."""
+    def on_routes(self, best: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The edges of least-cost routes: the cells of their tails and heads, and `parallel`."""
         by_origin = np.where(np.isfinite(best), best, np.nan).reshape(-1, self.width)
         row, edge = np.nonzero(by_origin[:, self.src] + self.costs[:, 0] == by_origin[:, self.dst])
         tails, heads = row * self.width + self.src[edge], row * self.width + self.dst[edge]
-        into, waiting = _Fanout(heads, len(best)), np.bincount(tails, minlength=len(best))
-        ready = np.flatnonzero(waiting == 0)
-        while len(ready):
-            owner, step = into(ready)
-            beyond = (own[ready] + onward[ready])[owner]
-            np.add.at(onward, tails[step], beyond * self.parallel[edge[step]])
-            np.subtract.at(waiting, tails[step], 1)
-            ready = np.unique(tails[step][waiting[tails[step]] == 0])
+        return tails, heads, self.parallel[edge]
+
+    def pull_back(self, best: np.ndarray, own: np.ndarray, onward: np.ndarray) -> None:
+        """Add to `onward` what lies beyond each cell on least-cost routes, farthest cells first."""
+        tails, heads, parallel = self.on_routes(best)
+        for _, edge in _levels(heads, tails, len(best)):
+            beyond = heads[edge]
+            np.add.at(onward, tails[edge], (own[beyond] + onward[beyond]) * parallel[edge])
 
     def rows(self, origins: np.ndarray, cell: np.ndarray, **values: np.ndarray) -> pa.Table:
         """The given cells as a table of `origin`, `vertex` and their entries in `values`."""
@@ -147,6 +168,76 @@ def spread_labels(
         yield block.rows(origins, reached, cost=best, routes=routes)
 
 
+def outline_routes(block: Block, labels: pa.Table) -> Iterator[pa.Table]:
+    """Contract the least-cost routes from final labels to what other blocks need to know of them.
+
+    A *gate* is a vertex at which routes enter the block, or at which routes from different gates
+    meet. Any other vertex lies behind the one gate that all its routes pass. Gates and exits get a
+    row without `src` that has their `cost` and the number of vertices `behind` them, a gate itself
+    included. The other rows lead from a gate `src` to such a `vertex` by `parallel` routes.
+    """
+    for origins, cells, chunk in block.chunks(labels):
+        best, _ = block.search(len(origins), cells, chunk, np.inf)
+        tails, heads, parallel = block.on_routes(best)
+        is_entry = np.zeros(len(best), dtype=bool)
+        is_entry[cells[chunk["cost"].to_numpy() == best[cells]]] = True
+        gate, ways, into = np.arange(len(best)), np.ones(len(best)), _Fanout(heads, len(best))
+        for level, _ in _levels(tails, heads, len(best)):
+            level = level[~is_entry[level]]
+            owner, edge = into(level)
+            before, one_gate = tails[edge], np.empty_like(level)
+            one_gate[owner] = gate[before]
+            is_behind = np.bincount(owner, gate[before] != one_gate[owner]) == 0
+            gate[level[is_behind]] = one_gate[is_behind]
+            ways[level[is_behind]] = np.bincount(owner, ways[before] * parallel[edge])[is_behind]
+
+        reached = np.flatnonzero(np.isfinite(best))
+        behind = np.bincount(gate[reached], minlength=len(best))
+        exits = reached[block.is_exit[reached % block.width] & (behind[reached] == 0)]
+        kept = np.concatenate([np.flatnonzero(behind), exits])
+        nodes = block.rows(origins, kept, cost=best, behind=behind)
+        meeting = np.flatnonzero(behind[heads])
+        before = np.concatenate([tails[meeting], exits])
+        routes = ways[before] * np.concatenate([parallel[meeting], np.ones(len(exits))])
+        links = (
+            block.rows(origins, np.concatenate([heads[meeting], exits]))
+            .append_column("src", [block.vertices[gate[before] % block.width]])
+            .append_column("parallel", [routes])
+        )
+        yield pa.concat_tables([nodes, links], promote_options="default")
+
+
+def settle_borders(outline: pa.Table) -> pa.Table:
+    """Count routes and trips along the whole outlines of some origins, tied by links that `cross`.
+
+    Gives the `routes` that enter a block at a vertex, and the `demand` per route that leaves one
+    there, if one trip goes to every vertex.
+    """
+    nodes, links = (outline.filter(test(outline["src"])) for test in (pc.is_null, pc.is_valid))
+    nodes = nodes.sort_by([("origin", "ascending"), ("vertex", "ascending")])
+    origin, vertex = nodes["origin"].to_numpy(), nodes["vertex"].to_numpy()
+    origins, width = np.unique(origin), vertex.max() + 1
+
+    def cell(rows: pa.Table, name: str) -> np.ndarray:
+        return np.searchsorted(origins, rows["origin"].to_numpy()) * width + rows[name].to_numpy()
+
+    cells = cell(nodes, "vertex")
+    tails, heads = (np.searchsorted(cells, cell(links, name)) for name in ("src", "vertex"))
+    parallel, is_start = links["parallel"].to_numpy(), origin == vertex
+    routes = is_start.astype(float)
+    _pass_on(routes, tails, heads, parallel)
+    demand = nodes["behind"].to_numpy() / np.maximum(routes, 1)
+    _pass_on(demand, heads, tails, parallel)
+
+    cross = links["cross"].to_numpy()
+    tails, heads, parallel = tails[cross], heads[cross], parallel[cross]
+    entering, leaving = is_start.astype(float), np.zeros(len(nodes))
+    np.add.at(entering, heads, routes[tails] * parallel)
+    np.add.at(leaving, tails, demand[heads] * parallel)
+    labels = {"origin": origin, "vertex": vertex, "cost": nodes["cost"]}
+    return pa.table(labels | {"routes": entering, "demand": leaving}).filter(entering + leaving > 0)
+
+
 def spread_demand(block: Block, labels: pa.Table) -> Iterator[pa.Table]:
     """Follow trips back along their least-cost routes (Brandes, 2001).
 

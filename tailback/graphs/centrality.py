@@ -1,23 +1,28 @@
 """How central vertices are: PageRank and betweenness. Vertices are numbered from 0."""
 
 import math
-from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.graphs.block_search import ALL_ORIGINS, spread_demand
+from tailback.graphs.block_search import ALL_ORIGINS, outline_routes, settle_borders, spread_demand
 from tailback.graphs.components import connected_components
-from tailback.graphs.search import BlockGraph, separate_origins, unreached
+from tailback.graphs.search import ORIGINS_PER_LANE, BlockGraph, separate_origins
 from tailback.operators.groups import with_group_totals
 from tailback.operators.lineage import materialize, materialize_measured
 
 _STEPS_PER_CHECKPOINT = 5
 _HUB_DEGREE = 1_000_000
 _GOLDEN_RATIO = (1 + 5**0.5) / 2
-_DEMAND = pa.schema({"origin": "int64", "vertex": "int64", "demand": "double"})
+_OUTLINES_AT_ONCE = 16
+_CELL = {"origin": "int64", "vertex": "int64"}
+_DEMAND = pa.schema(_CELL | {"demand": "double"})
+_OUTLINE = pa.schema(
+    _CELL | {"cost": "double", "behind": "int64", "src": "int64", "parallel": "double"}
+)
+_BORDER = "origin long, vertex long, cost double, routes double, demand double"
 
 
 def _walks(vertices: DataFrame, links: DataFrame, steps: int, per_checkpoint: int) -> DataFrame:
@@ -94,34 +99,30 @@ def _sampled_origins(edges: DataFrame, samples: int) -> DataFrame:
     return chosen.select(F.col("vertex").alias("origin"), (1 / chance).alias("weight"))
 
 
-def _demand_waves(graph: BlockGraph, origins: DataFrame) -> Iterator[DataFrame]:
-    """What `spread_demand` reports as trips are traced back, one block further with each wave."""
-    entries = graph.entries(separate_origins(origins))
-    trips = entries.join(origins, "origin").withColumn("demand", F.lit(0.0))
-    wave = materialize(graph.per_block(trips, spread_demand, _DEMAND))
-    yield wave
-    ways_in = materialize(
-        graph.cross(graph.spread(entries, "exits"))
-        .join(entries, ["origin", "vertex", "cost"], "left_semi")
-        .select("origin", "vertex", "src", "parallel")
+def _border_labels(graph: BlockGraph, origins: DataFrame) -> DataFrame:
+    """What `settle_borders` reports for the least-cost routes from `origins`.
+
+    Only costs are searched for step by step. Routes and trips are then counted on the blocks'
+    outlines, which takes one pass however often a route crosses a border.
+    """
+    entries = graph.uncounted().entries(separate_origins(origins))
+    outline = materialize(graph.per_block(entries, outline_routes, _OUTLINE))
+    nodes = outline.where(F.isnull("src")).select("origin", "vertex", "cost")
+    crossings = (
+        graph.cross(nodes.withColumn("routes", F.lit(1.0)))
+        .join(nodes, nodes.columns, "left_semi")
+        .select("origin", "vertex", "src", "parallel", F.lit(True).alias("cross"))
+    )
+    groups = math.ceil(graph.lanes * ORIGINS_PER_LANE / _OUTLINES_AT_ONCE)
+    group = F.pmod(F.xxhash64("origin"), F.lit(groups)).cast("int")
+    return (
+        outline.withColumn("cross", F.lit(False))
+        .unionByName(crossings, allowMissingColumns=True)
+        .withColumn("group", group)
+        .repartitionById(graph.lanes, "group")
+        .groupBy("group")
+        .applyInArrow(settle_borders, _BORDER)
     )
-    while True:
-        at_exits, found = materialize_measured(
-            wave.join(ways_in, ["origin", "vertex"])
-            .groupBy("origin", F.col("src").alias("vertex"))
-            .agg(F.sum(F.col("demand") * F.col("parallel")).alias("demand")),
-            active=F.collect_set(graph.block_of("vertex")),
-        )
-        if not found["active"]:
-            return
-        labels = (
-            entries.where(graph.block_of("vertex").isin(found["active"]))
-            .withColumn("demand", F.lit(0.0))
-            .unionByName(at_exits.withColumns(unreached()))
-            .withColumn("weight", F.lit(0.0))
-        )
-        wave = materialize(graph.per_block(labels, spread_demand, _DEMAND, found["active"]))
-        yield wave
 
 
 def betweenness(graph: BlockGraph, samples: int) -> DataFrame:
@@ -131,7 +132,10 @@ def betweenness(graph: BlockGraph, samples: int) -> DataFrame:
     The graph must count parallel routes.
     """
     origins = _sampled_origins(graph.edges, samples)
-    demand = reduce(DataFrame.union, _demand_waves(graph, origins))
+    labels = _border_labels(graph, origins).join(F.broadcast(origins), "origin")
+    labels = labels.withColumn("demand", F.col("demand") * F.col("weight"))
+    demand = graph.per_block(labels, spread_demand, _DEMAND)
+    demand = materialize(demand.where(F.col("origin").isin(F.col("vertex"), ALL_ORIGINS)))
     # All demand comes back to its origin, the trip from there to itself included.
     returned = demand.where(F.col("origin") == F.col("vertex")).select("demand")
     trips = returned.union(origins.select(-F.col("weight"))).agg(F.sum("demand")).first()[0]

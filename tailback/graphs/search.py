@@ -101,6 +101,10 @@ class BlockGraph:
         rim_hops = 0 if found["counts_routes"] else RIM_HOPS
         return cls(edges, max(1, math.ceil(size / blocks)), blocks, lanes, limit, rim_hops)
 
+    def uncounted(self) -> "BlockGraph":
+        """The same blocks for a search that only needs costs, and can therefore use a rim."""
+        return replace(self, edges=self.edges.withColumn("parallel", F.lit(0.0)), rim_hops=RIM_HOPS)
+
     def costs_from(self, starts: DataFrame) -> DataFrame:
         """The least `cost` per `origin` and reachable `vertex`, from `starts` in those columns."""
         return materialize(self.spread(self.entries(starts), "all").drop("routes"))
@@ -245,11 +249,6 @@ class BlockGraph:
         return inside.unionByName(self._rim).unionByName(exits, allowMissingColumns=True)
 
 
-def unreached() -> dict[str, Column]:
-    """The figures of a label that only draws attention to its vertex."""
-    return {"cost": F.lit(math.inf), "routes": F.lit(0.0)}
-
-
 def _arrival(costs: Column, time: Column) -> Column:
     """When an edge is left that is entered at `time`; the same as `block_search.Block.arrival`."""
     knots = F.size(costs)

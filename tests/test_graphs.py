@@ -126,6 +126,18 @@ def test_betweenness_across_blocks_is_exact_from_all_origins(spark):
     assert shares == pytest.approx({vertex: share for vertex, share in exact.items() if share})
 
 
+def test_betweenness_takes_few_passes_however_often_routes_cross_a_border(spark):
+    street = [n // 2 + n % 2 * 16 for n in range(32)]
+    edges = [(*pair, 1) for pair in brute_force.undirected(zip(street, street[1:]))]
+    edges += edges[::5]
+    per_block = BlockGraph.per_block
+    with patch.object(BlockGraph, "per_block", autospec=True, side_effect=per_block) as passes:
+        shares = route_shares(spark, edges, 32, samples=32)
+    exact = brute_force.betweenness(edges, range(32))
+    assert shares == pytest.approx({vertex: share for vertex, share in exact.items() if share})
+    assert passes.call_count <= 6
+
+
 def test_betweenness_from_sampled_origins_is_close(spark):
     hamlets = [(v, v + 1, 1) for v in range(144, 300) if (v + 1) % 4]
     edges = grid(12, 12) + hamlets
