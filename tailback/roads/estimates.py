@@ -1,15 +1,24 @@
 """Estimating congestion on roads without readings from the roads around them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.times import HOUR, period_start
 from tailback.graphs.components import lower_end_first
 from tailback.operators.lineage import materialize, materialize_measured
+from tailback.sources.tables import small_table
 
 STEPS = 10
 
-_LINK_HOUR = ["src", "dst", "hour_start"]
+# A row holds a span of hours as arrays with one slot per hour, so its key moves once for them all.
+_HOURS_PER_SPAN = 24
+_LINK_SPAN = ["src", "dst", "span"]
+
+
+def _by_slot(value: Callable[[int], Column]) -> Column:
+    return F.array(*map(value, range(_HOURS_PER_SPAN)))
 
 
 def _averaged(links: DataFrame, step: int) -> DataFrame:
@@ -18,27 +27,64 @@ def _averaged(links: DataFrame, step: int) -> DataFrame:
     That is what is at one end plus what is at the other, less the link's own roads, which are at
     both. Roads are never paired, so a junction costs as much as it has links.
     """
-    estimate, is_loop = F.col("estimate"), F.col("src") == F.col("dst")
-    own = {"total": F.zeroifnull(estimate), "count": estimate.isNotNull().cast("long")}
-    on_link = {name: F.col(f"observed_{name}") + F.col("blanks") * own[name] for name in own}
+    names, is_loop = ("total", "count"), F.col("src") == F.col("dst")
+
+    def own(name: str, slot: Column) -> Column:
+        estimate = F.col("estimate")[slot]
+        return F.zeroifnull(estimate) if name == "total" else estimate.isNotNull().cast("long")
+
+    def on_link(name: str, slot: Column) -> Column:
+        blanks = F.col("roads") - F.zeroifnull(F.col("observed_count")[slot])
+        return F.zeroifnull(F.col(f"observed_{name}")[slot]) + blanks * own(name, slot)
+
+    def sent(name: str) -> Column:
+        return F.transform("estimate", lambda _, slot: on_link(name, slot))
+
+    def summed(name: str) -> Column:
+        return _by_slot(lambda slot: F.expr(f"sum({name}[{slot}])")).alias(name)
+
     at_junctions = (
-        links.where(on_link["count"] > 0)
+        links.where(F.isnotnull("observed_count") | F.isnotnull(F.array_max("estimate")))
+        .withColumns({name: sent(name) for name in names})
         .withColumn("junction", F.explode(F.array_distinct(F.array("src", "dst"))))
-        .groupBy("junction", "hour_start")
-        .agg(F.struct(*(F.sum(value).alias(name) for name, value in on_link.items())))
+        .groupBy("junction", "span")
+        .agg(F.struct(*map(summed, names)).alias("sums"))
     )
     joined = links
     for end in ("src", "dst"):
-        sums = at_junctions.toDF(end, "hour_start", f"at_{end}")
-        joined = joined.join(sums, [end, "hour_start"], "left")
+        joined = joined.join(at_junctions.toDF(end, "span", f"at_{end}"), [end, "span"], "left")
 
-    def around(name: str) -> Column:
-        at_src, at_dst = (F.zeroifnull(F.col(f"at_{end}")[name]) for end in ("src", "dst"))
-        return at_src - own[name] + F.when(is_loop, 0).otherwise(at_dst - on_link[name])
+    def around(name: str, slot: Column) -> Column:
+        at_src, at_dst = (F.zeroifnull(F.col(f"at_{end}")[name][slot]) for end in ("src", "dst"))
+        return at_src - own(name, slot) + F.when(is_loop, 0).otherwise(at_dst - on_link(name, slot))
 
-    mean = F.try_divide(around("total"), around("count"))
-    hops = F.coalesce("hops", F.when(mean.isNotNull(), step))
-    return joined.withColumns({"estimate": mean, "hops": hops}).select(*links.columns)
+    def mean(_: Column, slot: Column) -> Column:
+        return F.try_divide(around("total", slot), around("count", slot))
+
+    def first_step(hops: Column, estimate: Column) -> Column:
+        return F.coalesce(hops, F.when(estimate.isNotNull(), step))
+
+    return (
+        joined.withColumn("estimate", F.transform("estimate", mean))
+        .withColumn("hops", F.zip_with("hops", "estimate", first_step))
+        .select(*links.columns)
+    )
+
+
+def _links(cells: DataFrame) -> DataFrame:
+    """The roads between each two junctions as one row, since their blank ones are always alike."""
+
+    def observed(aggregate: Callable[[Column], Column]) -> Column:
+        by_slot = _by_slot(lambda slot: aggregate(F.col("own")[slot]["measured"]))
+        return F.when(F.count("own") > 0, by_slot)
+
+    return cells.groupBy(*_LINK_SPAN).agg(
+        F.count("*").alias("roads"),
+        observed(F.sum).alias("observed_total"),
+        observed(F.count).alias("observed_count"),
+        F.array_repeat(F.lit(None).cast("double"), _HOURS_PER_SPAN).alias("estimate"),
+        F.array_repeat(F.lit(None).cast("int"), _HOURS_PER_SPAN).alias("hops"),
+    )
 
 
 def hourly_congestion(readings: DataFrame, roads: DataFrame, steps: int = STEPS) -> DataFrame:
@@ -57,23 +103,28 @@ def hourly_congestion(readings: DataFrame, roads: DataFrame, steps: int = STEPS)
         .join(roads, "point"),
         hours=F.collect_set(F.unix_micros("hour_start")),
     )
-    starts = F.lit(sorted(found["hours"])).cast("array<long>")
-    each_hour = F.explode(F.transform(starts, lambda start: F.timestamp_micros(start)))
-    cells = roads.withColumn("hour_start", each_hour).join(observed, ["point", *_LINK_HOUR], "left")
-    # The blank roads between the same two junctions always have the same value.
-    links = cells.groupBy(*_LINK_HOUR).agg(
-        F.zeroifnull(F.sum("measured")).alias("observed_total"),
-        F.count("measured").alias("observed_count"),
-        F.count_if(F.isnull("measured")).alias("blanks"),
-        F.lit(None).cast("double").alias("estimate"),
-        F.lit(None).cast("int").alias("hops"),
-    )
+    starts = sorted(found["hours"])
+    places = [(start, *divmod(at, _HOURS_PER_SPAN)) for at, start in enumerate(starts)]
+    hours = small_table(roads.sparkSession, places, "hour_start long, span int, slot int")
+    hours = F.broadcast(hours.withColumn("hour_start", F.timestamp_micros("hour_start")))
+    own = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("readings", "measured"))))
+    by_span = observed.join(hours, "hour_start").groupBy("point", "span").agg(own.alias("own"))
+    spans = F.lit(sorted({span for _, span, _ in places})).cast("array<int>")
+    cells = roads.withColumn("span", F.explode(spans)).join(by_span, ["point", "span"], "left")
+    links = _links(cells)
     for step in range(1, steps + 1):
         links = _averaged(materialize(links), step)
-    return cells.join(links, _LINK_HOUR).select(
-        "point",
-        "hour_start",
-        F.zeroifnull("readings").alias("readings"),
-        F.coalesce("measured", "estimate").alias("congestion_ratio"),
-        F.when(F.isnotnull("measured"), 0).otherwise(F.col("hops")).alias("hops"),
+    each_hour = F.posexplode(F.arrays_zip("estimate", "hops")).alias("slot", "blank")
+    own, blank = F.col("own")[F.col("slot")], F.col("blank")
+    return (
+        cells.join(links, _LINK_SPAN)
+        .select("point", "span", "own", each_hour)
+        .join(hours, ["span", "slot"])
+        .select(
+            "point",
+            "hour_start",
+            F.zeroifnull(own["readings"]).alias("readings"),
+            F.coalesce(own["measured"], blank["estimate"]).alias("congestion_ratio"),
+            F.when(own["measured"].isNotNull(), 0).otherwise(blank["hops"]).alias("hops"),
+        )
     )

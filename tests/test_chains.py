@@ -3,15 +3,18 @@
 import math
 from collections import Counter, defaultdict
 from statistics import fmean
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 
 from tailback.plans.batch_jobs import graph_chain
+from tailback.roads import estimates
+from tailback.roads.queries import unobserved_road_estimates
 from tailback.schemas import DELAY_INPUTS, RESPONSE
 from tailback.settings import Settings
 from tailback.sources.dataset import responses_path
 from tailback.statements import statement
-from tests.samples import body, deliver, response
+from tests.samples import at, body, data_folder, deliver, message, record, response
 from tests.support import assert_same_rows, for_query, rows_of, run_sql
 from tests.test_network import roads_of
 from tests.test_publishing import expected_messages
@@ -99,3 +102,20 @@ def test_estimates_spread_from_observed_roads(data_dir, result):
         expected += [(a, hour, len(ratios.get(a, ())), values.get(a), hops.get(a)) for a in ends]
     assert any(hops for *_, hops in expected)
     assert_same_rows(result, expected)
+
+
+def test_estimates_keep_one_row_per_link_for_many_hours(spark, tmp_path):
+    street = [message(f"road {n}", [(1.0, 1.0 + n), (1.0, 2.0 + n)]) for n in range(12)]
+    hours = range(1, 60, 2)
+    seen = {hour: message("road 0", currentSpeed=hour, freeFlowSpeed=100) for hour in hours}
+    flow = [record(hour, 60 * hour + 5, reading) for hour, reading in seen.items()]
+    folder = data_folder(tmp_path, flow, [record(n, 0, road) for n, road in enumerate(street)])
+    with patch.object(estimates, "materialize", side_effect=estimates.materialize) as stored:
+        result = unobserved_road_estimates(spark, folder).toArrow()
+    expected = [
+        (f"road {n}", at(60 * hour), int(n == 0), *((hour / 100, n) if n <= 10 else (None, None)))
+        for n in range(12)
+        for hour in hours
+    ]
+    assert_same_rows(result, expected)
+    assert stored.call_args.args[0].count() == 2 * len(street)
