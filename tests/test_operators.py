@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tailback.operators import groups, ordered
 from tailback.operators.ordered import Ordered
-from tailback.sources.tables import small_table
+from tailback.sources.tables import repartition_by_size, small_table
 from tests.support import assert_same_table, rows_of
 
 ROWS = 2000
@@ -84,3 +84,9 @@ def test_numbers_follow_the_order_without_gaps(skewed):
     rows, count = ordered.numbered(skewed, ["key", "serial"], "number")
     assert count == skewed.count()
     assert [row[-1] for row in rows_of(rows, "key", "serial", "number")] == list(range(count))
+
+
+def test_rows_without_files_get_tasks_by_their_number(spark, skewed, monkeypatch):
+    monkeypatch.setattr("tailback.sources.tables.ROWS_PER_TASK", 10)
+    tasks = repartition_by_size(skewed, "serial").rdd.getNumPartitions()
+    assert ROWS / 10 < tasks <= ROWS / 10 + spark.sparkContext.defaultParallelism

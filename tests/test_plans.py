@@ -1,8 +1,12 @@
 """The physical plans have the properties on which their cost at scale depends."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tailback.plans.catalog import all_queries
+from tests.samples import data_folder, message, record
 
 
 @pytest.fixture
@@ -33,6 +37,19 @@ def test_a_scan_in_time_order_shuffles_the_readings_once(spark, small_dir, query
     assert "ReusedExchange" in plan and "ExistingRDD" not in plan
 
 
+def test_a_scan_in_time_order_gets_more_tasks_for_larger_files(spark, tmp_path, monkeypatch):
+    folder, tasks = tmp_path / "flow data", 3 * spark.sparkContext.defaultParallelism
+    folder.mkdir()
+    flow = [record(n, n, message(currentSpeed=float(n // 2))) for n in range(101)]
+    size = Path(data_folder(folder, flow * 2), "traffic_events.parquet").stat().st_size
+    monkeypatch.setattr("tailback.sources.tables.FILE_BYTES_PER_TASK", size // tasks + 1)
+    result = all_queries()["poll_redundancy"](spark, str(folder))
+    assert result.collect() == [("a", 101, 50, 0.5, 60, 120)]
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert re.findall(r"- Exchange hashpartitioning.* (\d+)\), REPARTITION", plan) == [str(tasks)]
+    assert "ReusedExchange" in plan
+
+
 @pytest.mark.parametrize("query", ["offset_audit", "late_arrivals", "busiest_points_approx"])
 def test_audits_of_the_envelope_do_not_read_the_messages(plan_of, query):
     assert "msg_value" not in plan_of(query)
