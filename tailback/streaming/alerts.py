@@ -9,13 +9,14 @@ from pyspark.sql.types import StructType
 
 from tailback.features.history import WEIGHT, speed_baselines
 from tailback.features.table import settled_windows
-from tailback.functions.times import hour_of_day, micros
+from tailback.functions.times import TEN_MINUTES, hour_of_day, micros, period_start
 from tailback.ingest.cleaning import to_readings
 from tailback.operators.joins import join_splitting
-from tailback.operators.lineage import materialize, materialize_measured
+from tailback.operators.lineage import materialize
 from tailback.readings.events import condition_changes
 from tailback.schemas import EVENT_ORDER, RECORD_ID
 from tailback.sources.batches import BatchLog, UpsertedTable
+from tailback.sources.tables import repartition_by_size
 from tailback.sources.topics import Topic
 from tailback.streaming.sinks import AVAILABLE_NOW, FinishingQuery, Sink
 from tailback.streaming.tables import latest_per_point
@@ -66,8 +67,8 @@ class _ConditionTracker:
         self._last = UpsertedTable(f"{sink.checkpoint}/last_conditions", schema, latest_per_point)
 
     def hold(self, batch: DataFrame, name: str) -> None:
-        """Keep a micro-batch's readings for a later release."""
-        self._held.add_once(name, batch.distinct())
+        """Keep a micro-batch's readings for a later release, which counts repeated ones once."""
+        self._held.add_once(name, batch)
 
     def release(self, wait: timedelta) -> None:
         """Judge the held readings that are at least `wait` older than the newest."""
@@ -75,15 +76,16 @@ class _ConditionTracker:
         name = str(len(names))
         # What a release leaves behind takes the place of all that was held before it.
         since = max((at for at, each in enumerate(names) if each.startswith(_REST)), default=0)
-        held, found = materialize_measured(
-            self._held.read(self._schema, folders[since:]), newest=F.max(F.unix_micros("msg_time"))
-        )
-        is_due = F.unix_micros("msg_time") <= (found["newest"] or 0) - micros(wait)
+        held = self._held.read(self._schema, folders[since:])
+        newest = held.agg(F.max(F.unix_micros("msg_time"))).first()[0]
+        is_due = F.unix_micros("msg_time") <= (newest or 0) - micros(wait)
         judged = materialize(condition_changes(held.where(is_due), self._last.read(self._spark)))
         too_late = F.col("too_late")
         self._alerts.add_once(f"{name}-{micros(wait)}", judged.where(~too_late).select(*_ALERT))
         self._late.add_once(name, judged.where(too_late).select(*self._schema.names))
-        self._last.upsert(held.where(is_due), name)
+        # Picking the last readings sorts a task's rows, of which a file split has too many.
+        period = period_start("msg_time", TEN_MINUTES)
+        self._last.upsert(repartition_by_size(held.where(is_due), "point", period), name)
         self._held.add_once(_REST + name, held.where(~is_due))
 
     def resume(self) -> None:

@@ -169,6 +169,19 @@ def test_the_last_condition_survives_restarts_and_no_reading_vanishes(feed):
     assert rows_of(feed.spark.read.parquet(f"{feed.sink.path}-late"), "msg_offset") == [(1,)]
 
 
+def test_a_large_backlog_is_released_in_as_many_tasks_as_its_size_asks(spark, feed, monkeypatch):
+    monkeypatch.setattr("tailback.sources.tables.FILE_BYTES_PER_TASK", 100)
+    backlog = [record(n, n, SLOW if n // 20 else FAST) for n in range(40)]
+    kind = type(spark.range(0))
+    with patch.object(kind, "repartition", autospec=True, side_effect=kind.repartition) as shuffles:
+        feed.run(alerts.start_condition_changes, *backlog, *backlog)
+    assert feed.written("msg_offset") == [(0,), (20,)]
+    held = Path(feed.sink.checkpoint).glob("held/batch=000000001-*/*.parquet")
+    needed = sum(file.stat().st_size for file in held) / 100
+    for_changes, for_last = (call.args[1] for call in shuffles.call_args_list)
+    assert for_changes == for_last and for_last >= needed > 8
+
+
 def test_a_running_stream_waits_for_late_readings(spark, feed):
     deliver(feed.source, [record(0, 0, FAST), record(1, 15, FAST)])
     sink = Sink(feed.sink.path, feed.sink.checkpoint)
