@@ -3,51 +3,75 @@
 The passage matrix A stays spread over the executors. Subspace iteration (Halko, Martinsson and
 Tropp, 2011) starts from a random basis Q and replaces it with an orthonormal basis of A'AQ. Every
 partition computes its own part of that product, and a shuffle sums the parts by block of terms.
+The singular vectors are read off the last product by the same paper's Nyström method.
 Only matrices of terms by rank, whose size is fixed, are ever collected or broadcast.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.llm.passages import (
     PADDING,
     TERMS,
     WIDTH,
+    add_transposed_times,
     first_occurrences,
     in_chunks,
     normalised,
     passages_of,
     tf_idf,
     times,
-    transposed_times,
 )
-from tailback.operators.lineage import materialize
 
 OVERSAMPLING = 16
 POWER_ITERATIONS = 1
-PASSAGES_PER_TASK = 25_000
+# A task sends on a whole matrix of terms by rank, which is small only next to this many passages.
+PASSAGES_PER_TASK = 1_000_000
 
+_PASSAGES_AT_ONCE = 1 << 15
+_ROWS_IN_CACHE = 512
+_SIGNS_PER_TERM = 3
 _TERMS_PER_BLOCK = 256
 _NOISE = 1e-10
+_ROUNDING = 1e-6
 
+_Projection = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def passage_rows(texts: DataFrame) -> DataFrame:
+    """Every passage of every `text`. A row holds the packed `terms` of a run of passages."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in in_chunks(batch):
+                terms = passages_of(normalised(chunk["text"])).terms.astype(np.uint16)
+                for first in range(0, len(terms), _PASSAGES_AT_ONCE):
+                    run = terms[first : first + _PASSAGES_AT_ONCE]
+                    yield pa.record_batch({"terms": [run.tobytes()]})
+
+    return texts.select("text").mapInArrow(cut, "terms binary")
 
-def _terms_by_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for chunk in in_chunks(batch):
-            yield passages_of(normalised(chunk["text"])).terms
+
+def _terms_of(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), np.uint16).reshape(-1, WIDTH).astype(np.int32)
 
 
 def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     """Each term's IDF over all passages of every `text`, and the number of these passages."""
+    return inverse_frequencies_in(passage_rows(texts))
+
+
+def inverse_frequencies_in(rows: DataFrame) -> tuple[np.ndarray, int]:
+    """The `inverse_frequencies` of texts that are already cut into `passage_rows`."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, passages = np.zeros(TERMS, dtype=np.int64), 0
-        for terms in _terms_by_chunk(batches):
+        for terms in (_terms_of(packed) for batch in batches for packed in batch["terms"]):
             counts += np.bincount(terms[first_occurrences(terms)], minlength=TERMS)
             passages += len(terms)
         # Padding has no frequency of its own, so its place carries the total.
@@ -55,7 +79,7 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"term": seen, "passages": counts[seen]})
 
-    partial = texts.select("text").mapInArrow(count, "term long, passages long")
+    partial = rows.mapInArrow(count, "term long, passages long")
     summed = partial.groupBy("term").agg(F.sum("passages").alias("passages")).toArrow()
     counts = np.zeros(TERMS)
     counts[summed["term"].to_numpy()] = summed["passages"].to_numpy()
@@ -64,31 +88,39 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return idf, int(counts[PADDING])
 
 
-def passage_rows(texts: DataFrame) -> DataFrame:
-    """The packed `terms` of every passage of every `text`."""
+def passage_count() -> Column:
+    """Aggregate: the number of passages in `passage_rows`."""
+    size = F.zeroifnull(F.sum(F.octet_length("terms")))
+    return (size / (WIDTH * np.uint16().nbytes)).cast("long")
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for terms in _terms_by_chunk(batches):
-            yield pa.record_batch({"terms": pa.array(map(bytes, terms), pa.binary())})
 
-    return texts.select("text").mapInArrow(cut, "terms binary")
+def _sparse_rows(
+    batches: Iterable[pa.RecordBatch], idf: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Portions of A as terms and weights, scaled so that a row counts `weight` times in A'A."""
+    terms, weights = [], []
+    for batch in batches:
+        for packed, weight in zip(batch["terms"], batch["weight"].to_pylist()):
+            terms.append(_terms_of(packed))
+            weights.append(tf_idf(terms[-1], idf) * math.sqrt(weight))
+            if sum(map(len, terms)) >= _PASSAGES_AT_ONCE:
+                yield np.concatenate(terms), np.concatenate(weights)
+                terms, weights = [], []
+    if terms:
+        yield np.concatenate(terms), np.concatenate(weights)
 
 
 def _unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
-def _gram_times(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'AQ, where each row of A counts `weight` times."""
-    shared = rows.sparkSession.sparkContext.broadcast(basis)
+def _gram_times(rows: DataFrame, idf: np.ndarray, project: _Projection, width: int) -> np.ndarray:
+    """A'AQ, where `project` multiplies by a Q of `width` columns."""
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = np.zeros_like(shared.value)
-        for batch in batches:
-            terms = _unpacked(batch["terms"], np.int32).reshape(-1, WIDTH)
-            weights = tf_idf(terms, idf)
-            projected = times(terms, weights, shared.value) * batch["weight"].to_numpy()[:, None]
-            part += transposed_times(terms, weights, projected)
+        part = np.zeros((TERMS, width), dtype=np.float32)
+        for terms, weights in _sparse_rows(batches, idf):
+            add_transposed_times(part, terms, weights, project(terms, weights))
         for first in range(0, TERMS, _TERMS_PER_BLOCK):
             if (block := part[first : first + _TERMS_PER_BLOCK]).any():
                 yield pa.record_batch({"first": [first], "block": [block.tobytes()]})
@@ -99,35 +131,78 @@ def _gram_times(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarr
 
     columns = "first long, block binary"
     sums = rows.mapInArrow(multiply, columns).groupBy("first").applyInArrow(add, columns)
-    product = np.zeros_like(basis)
+    product = np.zeros((TERMS, width), dtype=np.float32)
     for first, block in zip(*sums.toArrow().columns):
-        values = np.frombuffer(block.as_buffer(), np.float32).reshape(-1, basis.shape[1])
+        values = np.frombuffer(block.as_buffer(), np.float32).reshape(-1, width)
         product[first.as_py() :][: len(values)] = values
-    shared.destroy()
     return product
 
 
+def _random_projection(width: int, seed: int) -> _Projection:
+    """The product with a sparse matrix of random signs (Martinsson and Tropp, 2020)."""
+    dice = np.random.default_rng(seed)
+    zones = np.array_split(np.arange(width), _SIGNS_PER_TERM)
+    layers = [(dice.choice(zone, TERMS), dice.choice(np.float32([-1, 1]), TERMS)) for zone in zones]
+
+    def project(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        product = np.zeros((len(terms), width), dtype=np.float32)
+        for first in range(0, len(terms), _ROWS_IN_CACHE):
+            rows = slice(first, first + _ROWS_IN_CACHE)
+            own, flat = terms[rows].astype(np.intp), product[rows].ravel()
+            starts = np.arange(len(own))[:, None] * width
+            for columns, signs in layers:
+                places, values = starts + columns.take(own), weights[rows] * signs.take(own)
+                np.add.at(flat, places.ravel(), values.ravel())
+        return product
+
+    return project
+
+
+def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Those of the columns of two tall matrices, in double precision but without copying them."""
+    products = np.zeros((left.shape[1], right.shape[1]))
+    for first in range(0, len(left), _TERMS_PER_BLOCK):
+        block = slice(first, first + _TERMS_PER_BLOCK)
+        products += left[block].T.astype(np.float64) @ right[block].astype(np.float64)
+    return products
+
+
+def _inverse_root(gram: np.ndarray, noise: float) -> np.ndarray:
+    """The eigenvectors over the roots of their values, strongest last; zeros for mere `noise`."""
+    values, vectors = np.linalg.eigh(gram)
+    lengths = np.sqrt(np.where(values > values[-1] * noise, values, np.inf))
+    return (vectors / lengths).astype(np.float32)
+
+
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the columns' span, filled up with zeros if they are dependent.
+    """The left singular vectors, strongest last, filled up with zeros if columns are dependent.
 
     Unlike a QR decomposition, going through the small Gram matrix needs no copies of the tall one.
     """
-    gram = np.zeros((columns.shape[1],) * 2)
-    for first in range(0, len(columns), _TERMS_PER_BLOCK):
-        block = columns[first : first + _TERMS_PER_BLOCK].astype(np.float64)
-        gram += block.T @ block
-    values, vectors = np.linalg.eigh(gram)
-    lengths = np.sqrt(np.where(values > values[-1] * _NOISE, values, np.inf))
-    return columns @ (vectors / lengths).astype(np.float32)
+    return columns @ _inverse_root(_inner_products(columns, columns), _NOISE)
+
+
+def _iterated(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """A'AQ for the dense Q in `basis`."""
+    shared = rows.sparkSession.sparkContext.broadcast(basis)
+    product = _gram_times(rows, idf, lambda *sparse: times(*sparse, shared.value), basis.shape[1])
+    shared.destroy()
+    return product
 
 
 def right_singular_vectors(
     rows: DataFrame, count: int, idf: np.ndarray, rank: int, seed: int = 0
 ) -> np.ndarray:
-    """The leading `rank` vectors, as columns, of `count` `passage_rows` that have a `weight`."""
-    rows = materialize(rows.repartition(max(1, math.ceil(count / PASSAGES_PER_TASK))))
-    basis = np.random.default_rng(seed).standard_normal((TERMS, rank + OVERSAMPLING), np.float32)
-    for _ in range(1 + POWER_ITERATIONS):
-        basis = _orthonormal(_gram_times(rows, idf, basis))
-    rotation = np.linalg.eigh(basis.T @ _gram_times(rows, idf, basis)).eigenvectors
-    return basis @ rotation[:, ::-1][:, :rank].copy()
+    """The leading `rank` vectors, as columns, of `passage_rows` with `count` passages in all.
+
+    The rows need a `weight`. They are read several times, so they should be stored.
+    """
+    cores, width = rows.sparkSession.sparkContext.defaultParallelism, rank + OVERSAMPLING
+    tasks = cores * math.ceil(count / (cores * PASSAGES_PER_TASK))
+    rows = rows.coalesce(max(1, min(tasks, count // _PASSAGES_AT_ONCE)))
+    product = _gram_times(rows, idf, _random_projection(width, seed), width)
+    for _ in range(POWER_ITERATIONS):
+        basis = _orthonormal(product)
+        product = _iterated(rows, idf, basis)
+    vectors = _orthonormal(product @ _inverse_root(_inner_products(basis, product), _ROUNDING))
+    return vectors[:, ::-1][:, :rank].copy()

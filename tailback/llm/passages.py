@@ -18,7 +18,8 @@ PADDING = 1 << TERM_BITS
 TERMS = PADDING + 1
 
 _BYTES_AT_ONCE = 1 << 19
-_ROWS_IN_CACHE = 32
+_ENTRIES_IN_CACHE = 512
+_DENSE_TERMS = 96
 _ASCII_PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _IDEOGRAPH_OR_PUNCTUATION = r"(\p{Han}[\p{Hiragana}\pM]*)|[^\x00-\x7f\pL\pN\pM]+"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -101,14 +102,42 @@ def tf_idf(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
 def times(terms: np.ndarray, weights: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """The sparse rows times a dense matrix that has one row per term."""
     product = np.empty((len(terms), 1, matrix.shape[1]), dtype=np.float32)
-    for first in range(0, len(terms), _ROWS_IN_CACHE):
-        rows = slice(first, first + _ROWS_IN_CACHE)
-        np.matmul(weights[rows, None], matrix.take(terms[rows], axis=0), out=product[rows])
+    step = max(1, _ENTRIES_IN_CACHE // terms.shape[1])
+    terms, weights = terms.astype(np.intp, copy=False), weights[:, None]
+    for first in range(0, len(terms), step):
+        rows = slice(first, first + step)
+        np.matmul(weights[rows], matrix.take(terms[rows], axis=0), out=product[rows])
     return product[:, 0]
 
 
-def transposed_times(terms: np.ndarray, weights: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The transpose of the sparse rows times a dense matrix that has one row per passage."""
-    flat = terms.ravel().astype(np.intp)
-    columns = (np.bincount(flat, (weights * column[:, None]).ravel(), TERMS) for column in matrix.T)
-    return np.fromiter(columns, np.dtype((np.float32, TERMS)), matrix.shape[1]).T
+def add_transposed_times(
+    total: np.ndarray, terms: np.ndarray, weights: np.ndarray, matrix: np.ndarray
+) -> None:
+    """Add to `total` the sparse rows' transpose times a dense matrix with one row per passage.
+
+    The most frequent terms are multiplied as dense columns. Of the others, those that are in
+    equally many passages form rows of equal length, as `times` needs them.
+    """
+    entries = np.flatnonzero(weights != 0)
+    own = terms.take(entries).astype(np.intp)
+    counts = np.bincount(own, minlength=TERMS)
+    by_count, key = np.argsort(counts), np.empty(TERMS, dtype=np.int64)
+    # With the term's place in the high half, a plain sort does the work of a slower argsort.
+    key[by_count] = np.arange(TERMS) << 32
+    entries |= key.take(own)
+    entries.sort()
+    entries &= 0xFFFFFFFF
+    rows, factors = entries // terms.shape[1], weights.take(entries)
+    rare, frequent = np.split(by_count, [-_DENSE_TERMS])
+
+    (sizes, firsts), done = np.unique(counts[rare], return_index=True), 0
+    for size, alike in zip(sizes, np.split(rare, firsts[1:])):
+        if size:
+            run, shape = slice(done, done + len(alike) * size), (-1, size)
+            total[alike] += times(rows[run].reshape(shape), factors[run].reshape(shape), matrix)
+            done = run.stop
+
+    dense = np.zeros(len(frequent) * len(terms), dtype=np.float32)
+    starts = np.repeat(np.arange(len(frequent)) * len(terms), counts[frequent])
+    np.add.at(dense, starts + rows[done:], factors[done:])
+    total[frequent] += dense.reshape(len(frequent), len(terms)) @ matrix

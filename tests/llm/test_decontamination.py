@@ -67,6 +67,27 @@ def test_the_distributed_svd_is_as_good_as_the_exact_one(spark):
     assert (projected**2).sum() > 0.9 * np.linalg.eigvalsh(matrix @ matrix.T)[-6:].sum()
 
 
+def test_the_transposed_product_equals_the_dense_one_for_rare_and_frequent_terms():
+    dice = np.random.default_rng(0)
+    terms = np.minimum(dice.zipf(1.3, (700, passages.WIDTH)), passages.PADDING).astype(np.int32)
+    weights = dice.integers(0, 3, terms.shape).astype(np.float32)
+    matrix = dice.integers(-5, 5, (700, 3)).astype(np.float32)
+    expected = np.zeros((passages.TERMS, 3))
+    np.add.at(expected, terms, weights[:, :, None] * matrix[:, None])
+    total = np.ones(expected.shape, dtype=np.float32)
+    passages.add_transposed_times(total, terms, weights, matrix)
+    assert (total == expected + 1).all()
+
+
+def test_every_document_of_a_large_corpus_shapes_the_latent_space(spark):
+    words = [f"w{n}" for n in range(40)]
+    docs = documents(spark, enumerate(f"{word} " * 48_000 for word in words))
+    benchmark = small_table(spark, [(1, "quixotic zebra jumps")], "item_id long, text string")
+    (index,) = decontamination.latent_indexes(docs, benchmark)
+    terms = passages.passages_of(passages.normalised(pa.array(words))).terms[:, 0]
+    assert np.linalg.norm(index.basis[terms], axis=1) == pytest.approx([1] * 40, abs=1e-3)
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer():
     words = [b"w%d" % n for n in range(20)]
     item, loose = Item(1, words, [b"forty", b"two"]), words[::2]
