@@ -1,12 +1,14 @@
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tailback.llm import corpus, joins
+from tailback.llm import corpus, decontamination, joins
 from tailback.sources.tables import small_table
-from tests.llm.support import Prose, with_clashes
+from tests.llm.support import Prose, documents, with_clashes
 from tests.llm.test_packing import ids_of
 from tests.support import rows_of
 
@@ -118,3 +120,11 @@ def test_each_stage_removes_its_own_kind_and_clean_documents_are_packed(spark, t
         packed.setdefault(doc_id, []).extend(np.frombuffer(ids, "<u4").tolist())
     survivors = [*clean, *[None] * len(junk), *planted.values()]
     assert packed == {n: ids_of(text) for n, text in enumerate(survivors) if text}
+
+
+def test_leaks_are_sought_in_a_space_fitted_to_all_passages(spark, small_dir):
+    docs = documents(spark, [(n, f"w{n} " * 48_016) for n in range(40)])
+    fit = decontamination.right_singular_vectors
+    with patch.object(decontamination, "right_singular_vectors", side_effect=fit) as fitted:
+        assert corpus_pipeline.remove_benchmark_leaks(spark, docs, small_dir).count() == 40
+    assert fitted.call_args.args[1] > 40 * 3000
