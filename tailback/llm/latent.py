@@ -20,9 +20,10 @@ from tailback.llm.passages import (
     TERMS,
     WIDTH,
     add_transposed_times,
+    aligned,
+    empty_matrix,
     first_occurrences,
-    in_chunks,
-    normalised,
+    normalised_chunks,
     passages_of,
     tf_idf,
     times,
@@ -40,7 +41,8 @@ _TERMS_PER_BLOCK = 256
 _NOISE = 1e-10
 _ROUNDING = 1e-6
 
-_Projection = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Takes terms, weights and the matrix that receives the product.
+_Projection = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def passage_rows(texts: DataFrame) -> DataFrame:
@@ -48,8 +50,8 @@ def passage_rows(texts: DataFrame) -> DataFrame:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in in_chunks(batch):
-                terms = passages_of(normalised(chunk["text"])).terms.astype(np.uint16)
+            for _, plain in normalised_chunks(batch):
+                terms = passages_of(plain).terms.astype(np.uint16)
                 for first in range(0, len(terms), _PASSAGES_AT_ONCE):
                     run = terms[first : first + _PASSAGES_AT_ONCE]
                     yield pa.record_batch({"terms": [run.tobytes()]})
@@ -58,7 +60,7 @@ def passage_rows(texts: DataFrame) -> DataFrame:
 
 
 def _terms_of(packed: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(packed.as_buffer(), np.uint16).reshape(-1, WIDTH).astype(np.int32)
+    return np.frombuffer(packed.as_buffer(), np.uint16).reshape(-1, WIDTH)
 
 
 def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -114,13 +116,17 @@ def _unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
-def _gram_times(rows: DataFrame, idf: np.ndarray, project: _Projection, width: int) -> np.ndarray:
-    """A'AQ, where `project` multiplies by a Q of `width` columns."""
+def _gram_times(
+    rows: DataFrame, idf: np.ndarray, projection: Callable[[], _Projection], width: int
+) -> np.ndarray:
+    """A'AQ, where `projection` gives each task its product with a Q of `width` columns."""
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = np.zeros((TERMS, width), dtype=np.float32)
+        part, project = np.zeros((TERMS, width), dtype=np.float32), projection()
+        # A portion is filled up with a whole run of passages, so it can be nearly twice as long.
+        space = empty_matrix(2 * _PASSAGES_AT_ONCE, width)
         for terms, weights in _sparse_rows(batches, idf):
-            add_transposed_times(part, terms, weights, project(terms, weights))
+            add_transposed_times(part, terms, weights, project(terms, weights, space[: len(terms)]))
         for first in range(0, TERMS, _TERMS_PER_BLOCK):
             if (block := part[first : first + _TERMS_PER_BLOCK]).any():
                 yield pa.record_batch({"first": [first], "block": [block.tobytes()]})
@@ -142,17 +148,19 @@ def _random_projection(width: int, seed: int) -> _Projection:
     """The product with a sparse matrix of random signs (Martinsson and Tropp, 2020)."""
     dice = np.random.default_rng(seed)
     zones = np.array_split(np.arange(width), _SIGNS_PER_TERM)
-    layers = [(dice.choice(zone, TERMS), dice.choice(np.float32([-1, 1]), TERMS)) for zone in zones]
+    # Positive and negative entries are summed in two halves, so one lookup gives column and sign.
+    half = _ROWS_IN_CACHE * width
+    layers = [dice.choice(zone, TERMS) + dice.choice([half, 0], TERMS) for zone in zones]
+    starts = np.repeat(np.arange(0, half, width), WIDTH)
 
-    def project(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        product = np.zeros((len(terms), width), dtype=np.float32)
+    def project(terms: np.ndarray, weights: np.ndarray, product: np.ndarray) -> np.ndarray:
         for first in range(0, len(terms), _ROWS_IN_CACHE):
             rows = slice(first, first + _ROWS_IN_CACHE)
-            own, flat = terms[rows].astype(np.intp), product[rows].ravel()
-            starts = np.arange(len(own))[:, None] * width
-            for columns, signs in layers:
-                places, values = starts + columns.take(own), weights[rows] * signs.take(own)
-                np.add.at(flat, places.ravel(), values.ravel())
+            own, values = terms[rows].astype(np.intp).ravel(), weights[rows].ravel()
+            sums = np.zeros((2, _ROWS_IN_CACHE, width), dtype=np.float32)
+            for places in layers:
+                np.add.at(sums.ravel(), starts[: len(own)] + places.take(own), values)
+            np.subtract(*sums[:, : len(terms) - first], out=product[rows])
         return product
 
     return project
@@ -185,7 +193,12 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
 def _iterated(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """A'AQ for the dense Q in `basis`."""
     shared = rows.sparkSession.sparkContext.broadcast(basis)
-    product = _gram_times(rows, idf, lambda *sparse: times(*sparse, shared.value), basis.shape[1])
+
+    def projection() -> _Projection:
+        own = aligned(shared.value)
+        return lambda terms, weights, product: times(terms, weights, own, product)
+
+    product = _gram_times(rows, idf, projection, basis.shape[1])
     shared.destroy()
     return product
 
@@ -200,7 +213,7 @@ def right_singular_vectors(
     cores, width = rows.sparkSession.sparkContext.defaultParallelism, rank + OVERSAMPLING
     tasks = cores * math.ceil(count / (cores * PASSAGES_PER_TASK))
     rows = rows.coalesce(max(1, min(tasks, count // _PASSAGES_AT_ONCE)))
-    product = _gram_times(rows, idf, _random_projection(width, seed), width)
+    product = _gram_times(rows, idf, lambda: _random_projection(width, seed), width)
     for _ in range(POWER_ITERATIONS):
         basis = _orthonormal(product)
         product = _iterated(rows, idf, basis)

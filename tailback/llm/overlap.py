@@ -12,13 +12,17 @@ def _occurrences(item: Sequence[Hashable], text: Sequence[Hashable]) -> list[int
     return [positions.get(word, 0) for word in text]
 
 
-def common_subsequence(item: Sequence[Hashable], text: Sequence[Hashable]) -> int:
-    """The length of the longest common subsequence, with one row of the table as bits."""
-    unmatched = everything = (1 << len(item)) - 1
-    for matches in filter(None, _occurrences(item, text)):
+def _subsequence(size: int, occurrences: list[int]) -> int:
+    unmatched = everything = (1 << size) - 1
+    for matches in filter(None, occurrences):
         gained = unmatched & matches
         unmatched = ((unmatched + gained) | (unmatched - gained)) & everything
-    return len(item) - unmatched.bit_count()
+    return size - unmatched.bit_count()
+
+
+def common_subsequence(item: Sequence[Hashable], text: Sequence[Hashable]) -> int:
+    """The length of the longest common subsequence, with one row of the table as bits."""
+    return _subsequence(len(item), _occurrences(item, text))
 
 
 def compact_subsequence(item: Sequence[Hashable], text: Sequence[Hashable]) -> int:
@@ -28,15 +32,21 @@ def compact_subsequence(item: Sequence[Hashable], text: Sequence[Hashable]) -> i
     """
     width, step = 2 * len(item), len(item) // 4 + 1
     starts = range(0, max(len(text) - width, 0) + step, step)
-    return max(common_subsequence(item, text[start : start + width]) for start in starts)
+    occurrences = _occurrences(item, text)
+    return max(_subsequence(len(item), occurrences[start : start + width]) for start in starts)
 
 
 def common_run(item: Sequence[Hashable], text: Sequence[Hashable]) -> int:
-    """The length of the longest run of words that both hold without a gap."""
+    """The length of the longest run of words that both hold without a gap.
+
+    Two common runs that touch or overlap make a longer one, so the length can double in a step.
+    """
     ends = {at: bits for at, bits in enumerate(_occurrences(item, text)) if bits}
-    length = 0
-    while ends:
-        length += 1
-        longer = ((at, bits & ends.get(at - 1, 0) << 1) for at, bits in ends.items())
-        ends = {at: bits for at, bits in longer if bits}
+    length = step = 1 if ends else 0
+    while step:
+        joined = ((at, bits & ends.get(at - step, 0) << step) for at, bits in ends.items())
+        if longer := {at: bits for at, bits in joined if bits}:
+            ends, length, step = longer, length + step, 2 * step
+        else:
+            step //= 2
     return length

@@ -5,6 +5,7 @@ a row of `WIDTH` terms, which makes a sparse matrix two dense arrays of equal sh
 """
 
 from collections.abc import Iterator
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,11 +19,17 @@ PADDING = 1 << TERM_BITS
 TERMS = PADDING + 1
 
 _BYTES_AT_ONCE = 1 << 19
+_BYTES_PER_PATTERN = 1 << 22
 _ENTRIES_IN_CACHE = 512
+_CACHE_LINE = 64
 _DENSE_TERMS = 96
-_ASCII_PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+# For a term in fewer of the passages, a dense column costs more than picking their rows.
+_DENSE_SHARE = 1 / 8
+_FOLDED_ASCII = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 _IDEOGRAPH_OR_PUNCTUATION = r"(\p{Han}[\p{Hiragana}\pM]*)|[^\x00-\x7f\pL\pN\pM]+"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_ENTRY = np.dtype([("weight", "<f4"), ("row", "<u2"), ("place", "<u2")])
+_ROWS_PER_SORT = 1 << 16
 
 
 class Passages(NamedTuple):
@@ -33,38 +40,83 @@ class Passages(NamedTuple):
     terms: np.ndarray
 
 
-def normalised(texts: pa.Array) -> list[bytes]:
+def _folded(texts: pa.Array) -> pa.Array:
+    lower = pc.utf8_lower(pc.utf8_normalize(texts, "NFKD"))
+    return pc.replace_substring_regex(lower, _IDEOGRAPH_OR_PUNCTUATION, r" \1 ")
+
+
+def _bytes_of(texts: pa.LargeStringArray) -> tuple[pa.Buffer, np.ndarray]:
+    """The texts laid end to end, and the borders between them, both ends included."""
+    _, offsets, data = texts.buffers()
+    borders = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return data[borders[0] : borders[-1]], borders - borders[0]
+
+
+def normalised(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """Each text in lower case and one Unicode form, with spaces for all but letters and digits.
 
     Chinese and Japanese have no spaces, so an ideograph with its kana ending is set off as a word.
     Null is empty.
-    """
-    folded = pc.utf8_lower(pc.utf8_normalize(texts.fill_null(""), "NFKD"))
-    plain = pc.replace_substring_regex(folded, _IDEOGRAPH_OR_PUNCTUATION, r" \1 ")
-    encoded = plain.cast(pa.large_binary()).to_pylist()
-    return [text.translate(_ASCII_PUNCTUATION_TO_SPACE) for text in encoded]
 
-
-def in_chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    No Unicode rule reaches across an ASCII character. So these slow rules are applied only to the
+    runs of other characters, and to equal runs only once.
+    """
+    if not len(texts):
+        return []
+    if isinstance(texts, pa.ChunkedArray):
+        return [text for chunk in texts.chunks for text in normalised(chunk)]
+    data, borders = _bytes_of(texts.cast(pa.large_string()).fill_null(""))
+    is_unicode = np.concatenate([[False], np.frombuffer(data, np.uint8) > 127, [False]])
+    is_cut = is_unicode[1:] != is_unicode[:-1]
+    is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut)
+    runs = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    unicode = np.flatnonzero(is_unicode[1:].take(cuts))
+    distinct = runs.take(unicode).dictionary_encode()
+    sources = np.arange(len(runs))
+    sources[unicode] = len(runs) + distinct.indices.to_numpy()
+    data, ends = _bytes_of(pa.concat_arrays([runs, _folded(distinct.dictionary)]).take(sources))
+    plain = data.to_pybytes().translate(_FOLDED_ASCII)
+    return [plain[start:end] for start, end in pairwise(ends[cuts.searchsorted(borders)].tolist())]
+
+
+def in_chunks(batch: pa.RecordBatch, text_bytes: int = _BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """Runs of rows whose `text` is small enough for the work on it to stay in the cache."""
-    chunk = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // _BYTES_AT_ONCE
+    chunk = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // text_bytes
     _, firsts, sizes = np.unique(chunk, return_index=True, return_counts=True)
     return (batch.slice(first, size) for first, size in zip(firsts, sizes))
 
 
+def normalised_chunks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The rows `in_chunks`, each with its `normalised` texts.
+
+    Arrow compiles a pattern anew for every call, so several chunks are normalised together.
+    """
+    for part in in_chunks(batch, _BYTES_PER_PATTERN):
+        texts = iter(normalised(part["text"]))
+        for chunk in in_chunks(part, _BYTES_AT_ONCE):
+            yield chunk, list(islice(texts, len(chunk)))
+
+
 def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The term of each word, from its first and last eight bytes, and each text's first word."""
     data = b" ".join([b"", *texts, b" " * 8])
     is_letter = np.frombuffer(data, np.uint8) != 32
-    borders = np.flatnonzero(is_letter[1:] != is_letter[:-1]) + 1
-    starts, ends = borders[::2], borders[1::2]
-    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
-    foreign_bits = (8 * np.maximum(8 - (ends - starts), 0)).astype(np.uint64)
-    mixed = (eight_bytes[starts] << foreign_bits >> foreign_bits) * _MULTIPLIER
-    mixed += eight_bytes[np.maximum(starts, ends - 8)] << foreign_bits
-    terms = (mixed ^ (mixed >> 32)) * _MULTIPLIER >> (64 - TERM_BITS)
+    borders = np.flatnonzero(is_letter[1:] != is_letter[:-1])
+    starts, sizes = borders[::2] + 1, borders[1::2] - borders[::2]
+    # Raw bytes are picked faster than numbers that are not aligned.
+    eight_bytes = np.ndarray(len(data) - 7, "V8", data, strides=1)
+    foreign_bits = (64 - 8 * np.minimum(sizes, 8)).view(np.uint64)
+    last = eight_bytes[starts].view("<u8") << foreign_bits
+    mixed = (last >> foreign_bits) * _MULTIPLIER
+    long = np.flatnonzero(sizes > 8)
+    last[long] = eight_bytes[starts[long] + sizes[long] - 8].view("<u8")
+    mixed += last
+    mixed ^= mixed >> 32
+    mixed *= _MULTIPLIER
+    mixed >>= 64 - TERM_BITS
     offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    return terms.astype(np.int32), np.searchsorted(starts, offsets)
+    return mixed.astype(np.int32), np.searchsorted(starts, offsets)
 
 
 def passages_of(texts: list[bytes]) -> Passages:
@@ -78,13 +130,18 @@ def passages_of(texts: list[bytes]) -> Passages:
     start = np.minimum(ordinal * STRIDE, last_start[text])
     windows = np.lib.stride_tricks.sliding_window_view(np.pad(terms, (0, WIDTH)), WIDTH)
     rows = windows[firsts[text] + start]
-    rows[np.arange(WIDTH) >= sizes[text, None]] = PADDING
-    return Passages(text, start, np.sort(rows, axis=1))
+    short = np.flatnonzero(sizes[text] < WIDTH)
+    rows[short] = np.where(np.arange(WIDTH) < sizes[text[short], None], rows[short], PADDING)
+    rows.sort(axis=1)
+    return Passages(text, start, rows)
 
 
 def first_occurrences(terms: np.ndarray) -> np.ndarray:
     """Which entries of sorted rows differ from the one before."""
-    return np.diff(terms, axis=1, prepend=np.int32(-1)) != 0
+    is_first, flat = np.empty(terms.shape, dtype=bool), terms.ravel()
+    np.not_equal(flat[1:], flat[:-1], out=is_first.ravel()[1:])
+    is_first[:, 0] = True
+    return is_first
 
 
 def tf_idf(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -92,21 +149,42 @@ def tf_idf(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
     A term counts by the root of its frequency, so one repeated word cannot drown out the others.
     """
-    firsts = np.flatnonzero(first_occurrences(terms))
-    frequency = np.zeros(terms.size, dtype=np.float32)
-    frequency[firsts] = np.diff(firsts, append=terms.size)
-    weights = idf.take(terms) * np.sqrt(frequency).reshape(terms.shape)
-    return weights / np.sqrt(np.einsum("ij,ij->i", weights, weights))[:, None]
-
-
-def times(terms: np.ndarray, weights: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The sparse rows times a dense matrix that has one row per term."""
-    product = np.empty((len(terms), 1, matrix.shape[1]), dtype=np.float32)
+    is_first = first_occurrences(terms)
+    weights = idf.take(terms) * is_first
+    borders = np.flatnonzero(np.diff(is_first.ravel(), append=True))
+    repeated, frequency = borders[::2], borders[1::2] - borders[::2] + 1
+    weights.ravel()[repeated] *= np.sqrt(frequency, dtype=np.float32)
+    weights /= np.sqrt(np.einsum("ij,ij->i", weights, weights))[:, None]
+    return weights
+
+
+def empty_matrix(rows: int, columns: int) -> np.ndarray:
+    """A matrix that starts on a cache line, so that picking a row reads as few lines as it can."""
+    size = rows * columns * np.float32().nbytes
+    space = np.empty(size + _CACHE_LINE, dtype=np.uint8)
+    return np.ndarray((rows, columns), np.float32, space, -space.ctypes.data % _CACHE_LINE)
+
+
+def aligned(matrix: np.ndarray) -> np.ndarray:
+    """A copy in an `empty_matrix`."""
+    copy = empty_matrix(*matrix.shape)
+    copy[:] = matrix
+    return copy
+
+
+def times(
+    terms: np.ndarray, weights: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None
+) -> np.ndarray:
+    """The sparse rows times a dense matrix that has one row per term, in `out` if that is given."""
+    product = (empty_matrix(len(terms), matrix.shape[1]) if out is None else out)[:, None]
     step = max(1, _ENTRIES_IN_CACHE // terms.shape[1])
+    picked = empty_matrix(step * terms.shape[1], matrix.shape[1]).reshape(step, terms.shape[1], -1)
     terms, weights = terms.astype(np.intp, copy=False), weights[:, None]
     for first in range(0, len(terms), step):
         rows = slice(first, first + step)
-        np.matmul(weights[rows], matrix.take(terms[rows], axis=0), out=product[rows])
+        # All terms are in range. In its default mode, `take` would go through a further copy.
+        own = matrix.take(terms[rows], axis=0, out=picked[: len(terms) - first], mode="clip")
+        np.matmul(weights[rows], own, out=product[rows])
     return product[:, 0]
 
 
@@ -118,26 +196,37 @@ def add_transposed_times(
     The most frequent terms are multiplied as dense columns. Of the others, those that are in
     equally many passages form rows of equal length, as `times` needs them.
     """
-    entries = np.flatnonzero(weights != 0)
-    own = terms.take(entries).astype(np.intp)
-    counts = np.bincount(own, minlength=TERMS)
-    by_count, key = np.argsort(counts), np.empty(TERMS, dtype=np.int64)
-    # With the term's place in the high half, a plain sort does the work of a slower argsort.
-    key[by_count] = np.arange(TERMS) << 32
-    entries |= key.take(own)
-    entries.sort()
-    entries &= 0xFFFFFFFF
-    rows, factors = entries // terms.shape[1], weights.take(entries)
-    rare, frequent = np.split(by_count, [-_DENSE_TERMS])
+    for first in range(0, len(terms), _ROWS_PER_SORT):
+        rows = slice(first, first + _ROWS_PER_SORT)
+        _add_by_term(total, terms[rows], weights[rows], matrix[rows])
+
+
+def _add_by_term(
+    total: np.ndarray, terms: np.ndarray, weights: np.ndarray, matrix: np.ndarray
+) -> None:
+    # Entries without weight get a term of their own, which is sorted last and left out.
+    own = np.maximum(terms, (weights == 0) * np.uint16(TERMS))
+    counts = np.bincount(own.ravel(), minlength=TERMS)[:TERMS]
+    by_count, place = np.argsort(counts), np.full(TERMS + 1, TERMS, dtype=np.uint16)
+    place[by_count] = np.arange(TERMS)
+    # An entry fills one integer, so a plain sort does the work of an argsort and its lookups.
+    places, entries = place.take(own), np.empty(terms.shape, _ENTRY)
+    entries["place"], entries["weight"] = places, weights
+    entries["row"] = np.arange(len(terms), dtype=np.uint16)[:, None]
+    entries.ravel().view("<u8").sort()
+    entries = entries.ravel()[: counts.sum()]
+    columns = min(np.count_nonzero(counts >= _DENSE_SHARE * len(terms)), _DENSE_TERMS)
+    rare, frequent = np.split(by_count, [TERMS - columns])
 
     (sizes, firsts), done = np.unique(counts[rare], return_index=True), 0
     for size, alike in zip(sizes, np.split(rare, firsts[1:])):
         if size:
-            run, shape = slice(done, done + len(alike) * size), (-1, size)
-            total[alike] += times(rows[run].reshape(shape), factors[run].reshape(shape), matrix)
-            done = run.stop
+            run = entries[done : done + len(alike) * size].reshape(-1, size)
+            sums = times(run["row"], run["weight"].copy(), matrix)
+            sums += total.take(alike, axis=0)
+            total[alike], done = sums, done + run.size
 
     dense = np.zeros(len(frequent) * len(terms), dtype=np.float32)
     starts = np.repeat(np.arange(len(frequent)) * len(terms), counts[frequent])
-    np.add.at(dense, starts + rows[done:], factors[done:])
+    np.add.at(dense, starts + entries["row"][done:], entries["weight"][done:])
     total[frequent] += dense.reshape(len(frequent), len(terms)) @ matrix

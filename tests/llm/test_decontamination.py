@@ -1,12 +1,15 @@
 """The benchmark items here are made up for the tests."""
 
 import re
+import time
+import timeit
 import unicodedata
 from collections import Counter
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from tailback.llm import corpus, decontamination, latent, passages, queries
 from tailback.llm.decontamination import Item, Settings, contamination, decontaminate, evidence
 from tailback.llm.overlap import common_run, common_subsequence
+from tailback.session import changed_settings
 from tailback.sources.tables import small_table
 from tests.llm.support import Prose, documents, stored, with_clashes
 from tests.support import rows_of
@@ -44,6 +48,53 @@ def test_overlaps_equal_their_definitions(item, text):
     assert common_run(item, text) == max(len(run) for run in runs if run in text)
 
 
+def test_the_run_of_a_long_quote_does_not_take_a_pass_per_word():
+    item = list(range(3000))
+    text = [-1, *item[100:], -1]
+
+    def seconds(measure) -> float:
+        return min(timeit.repeat(lambda: measure(item, text), timer=time.thread_time, number=1))
+
+    assert common_run(item, text) == 2900
+    assert seconds(common_run) < 50 * seconds(common_subsequence)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.none() | st.text() | st.text("aZ 7.\0éİΣ“—ﬁＡ½漢がな한😀\u0301\u0323\xa0")))
+def test_normalising_by_runs_equals_normalising_whole_texts(texts):
+    def whole(text: str) -> bytes:
+        lower = pc.utf8_lower(pc.utf8_normalize(text, "NFKD"))
+        spaced = pc.replace_substring_regex(lower, passages._IDEOGRAPH_OR_PUNCTUATION, r" \1 ")
+        return re.sub(rb"[^a-z0-9\x80-\xff]", b" ", spaced.as_py().encode())
+
+    column = pa.array(["é", *texts, "é"])[1:-1]
+    expected = [whole(text or "") for text in texts]
+    assert passages.normalised(column) == expected
+    assert passages.normalised(pa.chunked_array([column[:2], column[2:]])) == expected
+
+
+def test_unicode_rules_are_spared_ascii_and_repeated_runs(monkeypatch):
+    seen, normalize = [], pc.utf8_normalize
+
+    def recording(texts: pa.Array, form: str) -> pa.Array:
+        seen.extend(texts.to_pylist())
+        return normalize(texts, form)
+
+    monkeypatch.setattr(pc, "utf8_normalize", recording)
+    plain = passages.normalised(pa.array([f"Café No. {n} isn’t open" for n in range(100)]))
+    assert plain[7].decode().split() == ["cafe\u0301", "no", "7", "isn", "t", "open"]
+    assert seen == ["é", "’"]
+
+
+def test_chunks_keep_every_row_with_its_own_text(monkeypatch):
+    monkeypatch.setattr(passages, "_BYTES_AT_ONCE", 100)
+    monkeypatch.setattr(passages, "_BYTES_PER_PATTERN", 450)
+    batch = pa.record_batch({"text": [f"É{n} " * (n % 30) or None for n in range(100)]})
+    chunks, texts = zip(*passages.normalised_chunks(batch))
+    assert len(chunks) > 20 and pa.concat_batches(chunks) == batch
+    assert list(texts) == [passages.normalised(chunk["text"]) for chunk in chunks]
+
+
 def test_passages_cover_every_word_and_ignore_case_and_punctuation():
     texts = ["École — “extraordinarily” big!", None, "école extraordinarily BIG", "", "w " * 70]
     cut = passages.passages_of(passages.normalised(pa.array(texts)))
@@ -79,6 +130,17 @@ def test_the_transposed_product_equals_the_dense_one_for_rare_and_frequent_terms
     assert (total == expected + 1).all()
 
 
+def test_the_transposed_product_takes_any_number_of_rows_without_frequent_terms():
+    dice = np.random.default_rng(0)
+    terms = dice.integers(0, passages.TERMS, (70_000, 2), dtype=np.int32)
+    weights = dice.integers(-2, 3, terms.shape).astype(np.float32)
+    matrix = dice.integers(-5, 5, (len(terms), 3)).astype(np.float32)
+    expected, total = np.zeros((2, passages.TERMS, 3), dtype=np.float32)
+    np.add.at(expected, terms, weights[:, :, None] * matrix[:, None])
+    passages.add_transposed_times(total, terms, weights, matrix)
+    assert (total == expected).all()
+
+
 def test_every_document_of_a_large_corpus_shapes_the_latent_space(spark):
     words = [f"w{n}" for n in range(40)]
     docs = documents(spark, enumerate(f"{word} " * 48_000 for word in words))
@@ -167,6 +229,15 @@ def test_items_are_found_without_spaces_and_in_other_unicode_forms(spark):
     assert found == {(0, 0), (1, 0), (3, 1), (4, 2)}
 
 
+@pytest.mark.parametrize("chosen", [None, "1000"])
+def test_the_search_leaves_the_batch_size_of_the_session_as_it_was(spark, chosen):
+    setting, item = "spark.sql.execution.arrow.maxBytesPerBatch", "quixotic zebra jumps"
+    benchmark = small_table(spark, [(7, item, None)], corpus.BENCHMARK)
+    with changed_settings(spark, {setting: chosen} if chosen else {}):
+        assert leaked(contamination(documents(spark, [(1, item)]), benchmark)) == {(1, 7)}
+        assert spark.conf.get(setting, None) == chosen
+
+
 def test_empty_tables_hold_no_leak(spark):
     nothing, one = (small_table(spark, rows, corpus.BENCHMARK) for rows in ([], [(1, "a", "b")]))
     assert contamination(documents(spark, []), one).isEmpty()
