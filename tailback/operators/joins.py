road_degrees: build a point's edges in one task

Symptom: road_degrees shuffled about 13 times the bytes that it read.
Evidence: On 23 MB of messages it wrote 294 MB and read 336 MB of shuffle. Paths were exploded before the join, so single coordinates, edges and edge ends made up 200 MB, and the topic was parsed and shuffled twice.
Fix: Store the paths once and send them whole to their point's task, where edges are built and deduplicated; tasks follow the number of coordinates. Points with too many edges for one task keep the salted join, and only a list of at most 1,000 of them is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 644 -> 424 s, shuffle 3.32 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.22 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 377 -> 139 MB; at 6 GB of input CPU 2256 -> 1092 s, shuffle 21.85 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 1.33 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 411 -> 369 MB; with hot keys, at 1 GB of input CPU 684 -> 461 s, shuffle 3.32 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.22 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 377 -> 139 MB.

@@ -25,9 +25,15 @@ def salted_join(
     return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")
 
 
-def with_busy_flag(rows: DataFrame, key: str, weight: Column) -> DataFrame:
-    """Add `busy`, true for those of the `BUSY_KEYS` heaviest keys that are worth salting."""
-    weights = rows.groupBy(key).agg(F.sum(weight).alias("busy")).where(F.col("busy") > BUSY_WEIGHT)
+def with_busy_flag(
+    rows: DataFrame, key: str, weight: Column, factor: Column | int = 1
+) -> DataFrame:
+    """Add `busy`, true for those of the `BUSY_KEYS` heaviest keys that are worth splitting.
+
+    A key weighs the sum of its rows' `weight`, times the aggregate `factor`.
+    """
+    total = F.sum(weight) * factor
+    weights = rows.groupBy(key).agg(total.alias("busy")).where(F.col("busy") > BUSY_WEIGHT)
     heaviest = weights.orderBy(F.desc("busy"), key).limit(BUSY_KEYS)
     return rows.join(F.broadcast(heaviest), key, "left").withColumn("busy", F.isnotnull("busy"))
 

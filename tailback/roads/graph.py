@@ -6,15 +6,17 @@ as they are, and a missing coordinate or figure counts as 0.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.functions import geo
 from tailback.functions.metrics import congestion_ratio, delay_seconds
 from tailback.operators.groups import first_per_key
 from tailback.operators.joins import join_splitting, salted_join, with_busy_flag
+from tailback.operators.lineage import materialize_measured
 from tailback.operators.ordered import numbered
 from tailback.schemas import EVENT_ORDER, RECORD_ID
+from tailback.sources.tables import repartition_for_chain
 
 # Messages that agree in these columns are the same observation.
 OBSERVATION = ("point", "currentSpeed", "freeFlowSpeed", "currentTravelTime", "freeFlowTravelTime")
@@ -93,22 +95,49 @@ def lowest_edges(observed: DataFrame) -> DataFrame:
     return _edges_of_messages(observed, F.array_min)
 
 
-def edges_by_position(observed: DataFrame) -> DataFrame:
-    """Distinct edges from position i of a message to position i + 1 of any message of its point.
+def _edges_of_small_points(paths: DataFrame, coordinate_count: int) -> DataFrame:
+    """A point's paths travel whole to one task, and meet its different geometries there.
+
+    No coordinate or edge is shuffled by itself, and parallel edges come out in the same task.
+    """
+    geometries = F.collect_set("coordinates").over(Window.partitionBy("point"))
+    placed = repartition_for_chain(paths, coordinate_count, "point")
+    pairs = placed.withColumn("other", geometries).withColumn("other", F.explode("other"))
+    entries = pairs.select("*", F.posexplode("coordinates").alias("idx", "at"))
+    following = F.col("idx") + 1
+    ends = *_vertex(F.col("at"), SOURCE), *_vertex(F.get("other", following), TARGET)
+    return entries.where(following < F.size("other")).select("point", *ends, *FIGURES).distinct()
+
+
+def _edges_of_large_points(paths: DataFrame) -> DataFrame:
+    """A join by position, which spreads the edges of one point over many tasks.
 
-    The targets are reduced to distinct places first, so the join grows with the number of a point's
-    different geometries, and not with the square of the number of its messages. The sources of a
-    busy point are divided by their figures. Missing figures become 0 last, so an edge with a
-    missing figure stays apart from one that measured 0.
+    The targets are reduced to distinct places first. The sources of a busy point are divided by
+    their figures.
     """
-    paths = with_busy_flag(_weighted_paths(observed), "point", F.size("coordinates"))
+    paths = with_busy_flag(paths, "point", F.size("coordinates"))
     entries = paths.select("*", F.posexplode("coordinates").alias("idx", "at"))
     key = ["point", "busy", "idx"]
     sources = entries.select(*key, *_vertex(F.col("at"), SOURCE), *FIGURES)
     later = entries.where(F.col("idx") > 0).withColumn("idx", F.col("idx") - 1)
     targets = later.select(*key, *_vertex(F.col("at"), TARGET)).distinct()
     edges = join_splitting(sources, targets, key, F.col("busy"), F.struct(*FIGURES))
-    return _with_zeros(edges.select(*EDGE).distinct())
+    return edges.select(*EDGE).distinct()
+
+
+def edges_by_position(observed: DataFrame) -> DataFrame:
+    """Distinct edges from position i of a message to position i + 1 of any message of its point.
+
+    A point's edges grow with the number of its different geometries, and not with the square of the
+    number of its messages. Only points with too many for one task are split. Missing figures become
+    0 last, so an edge with a missing figure stays apart from one that measured 0.
+    """
+    length, geometries = F.size("coordinates"), F.count_distinct(F.xxhash64("coordinates"))
+    paths, found = materialize_measured(_weighted_paths(observed), coordinates=F.sum(length))
+    paths, is_large = with_busy_flag(paths, "point", length, factor=geometries), F.col("busy")
+    small = _edges_of_small_points(paths.where(~is_large), found["coordinates"] or 0)
+    large = _edges_of_large_points(paths.where(is_large).drop("busy"))
+    return _with_zeros(small.unionByName(large))
 
 
 def with_end_degrees(edges: DataFrame, vertex_degrees: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from tailback.sources.files import StoredPath
 # Compressed rows take some thirty times their size while a task groups and sorts them.
 FILE_BYTES_PER_TASK = 8 << 20
 ROWS_PER_TASK = 400_000
+# A task that does several groupings and sorts without a shuffle holds its rows once for each.
+ROWS_PER_CHAINED_TASK = ROWS_PER_TASK // 4
 
 _ROWS_PER_RUN = 1000
 
@@ -69,6 +71,17 @@ def repartition_by_size(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return rows.repartition(waves * cores, *columns) if waves > 1 else rows.repartition(*columns)
 
 
+def repartition_for_chain(rows: DataFrame, count: int, *columns: str) -> DataFrame:
+    """Hash rows once for a chain of groupings and sorts that work on `count` rows in all.
+
+    The number of tasks follows `count`. Spark would go by the shuffled bytes, and so merge tasks
+    whose rows multiply only after the shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(count / (cores * ROWS_PER_CHAINED_TASK))
+    return rows.repartition(max(waves, 1) * cores, *columns)
+
+
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append the rows whose keys the table does not hold yet, so that a rerun doubles nothing."""
     spark = rows.sparkSession

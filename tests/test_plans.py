@@ -18,6 +18,14 @@ def plan_of(spark, small_dir, capsys):
     return explained
 
 
+def shuffle_keys(result) -> list[list[str]]:
+    """Run a query. For each hash shuffle of its last plan, the columns and the number of tasks."""
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    shuffles = re.findall(r"- Exchange hashpartitioning\((.*)\),", re.sub(r"#\d+L?", "", plan))
+    return [shuffle.split(", ") for shuffle in shuffles]
+
+
 @pytest.mark.parametrize(
     "query", ["clean_readings", "clean_messages", "window_features", "current_roads"]
 )
@@ -50,6 +58,26 @@ def test_a_scan_in_time_order_gets_more_tasks_for_larger_files(spark, tmp_path,
     assert "ReusedExchange" in plan
 
 
+def test_paths_are_shuffled_whole_to_tasks_that_follow_their_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tailback.sources.tables.ROWS_PER_CHAINED_TASK", 10, raising=False)
+    path, tasks = [(float(n), 0.0) for n in range(10)], 3 * spark.sparkContext.defaultParallelism
+    geometry = [record(n, n, message("ab"[n % 2], path, currentSpeed=n)) for n in range(tasks)]
+    result = all_queries()["road_degrees"](spark, data_folder(tmp_path, geometry=geometry))
+    assert [keys for keys in shuffle_keys(result) if "point" in keys] == [["point", str(tasks)]]
+
+
+@pytest.mark.parametrize("geometries, is_split", [(1, False), (20, True)])
+def test_a_point_is_split_if_its_geometries_multiply_its_edges(
+    spark, tmp_path, monkeypatch, geometries, is_split
+):
+    monkeypatch.setattr("tailback.operators.joins.BUSY_WEIGHT", 100)
+    paths = [[(float(n % geometries), 0.0), (float(n % geometries), 1.0)] for n in range(20)]
+    geometry = [record(n, n, message("a", path, currentSpeed=n)) for n, path in enumerate(paths)]
+    result = all_queries()["road_edges"](spark, data_folder(tmp_path, geometry=geometry))
+    assert any("src_latitude" in keys for keys in shuffle_keys(result)) == is_split
+    assert result.count() == 20 * geometries
+
+
 @pytest.mark.parametrize("query", ["offset_audit", "late_arrivals", "busiest_points_approx"])
 def test_audits_of_the_envelope_do_not_read_the_messages(plan_of, query):
     assert "msg_value" not in plan_of(query)

@@ -11,7 +11,7 @@ from tailback.roads import graph, matching, queries
 from tailback.roads.geometry import parse_geometry
 from tailback.sources.tables import small_table
 from tailback.statements import statement
-from tests.samples import message, records_of
+from tests.samples import data_folder, message, record, records_of
 from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql
 
 METRE = 180 / math.pi / 6_371_000
@@ -38,6 +38,37 @@ def test_splitting_busy_points_changes_no_edge(spark, awkward_dir, monkeypatch):
     assert_same_table(edges, run_sql(statement("road_edges"), awkward_dir))
 
 
+@pytest.mark.parametrize("weight, keys", [(1000, 1000), (0, 1000), (0, 1)])
+def test_odd_messages_give_the_same_graph_whichever_points_are_split(
+    spark, tmp_path, monkeypatch, weight, keys
+):
+    monkeypatch.setattr("tailback.operators.joins.BUSY_WEIGHT", weight)
+    monkeypatch.setattr("tailback.operators.joins.BUSY_KEYS", keys)
+    a, b, c = (1.0, 0.0), (2.0, 0.0), (3.0, 0.0)
+    # These faulty messages are made up for the test.
+    messages = [
+        message("back and forth", [a, b, a, b, b]),
+        message("back and forth", [b, a], currentSpeed=15.0, freeFlowSpeed=20.0),
+        message("back and forth", [a, b, c], currentSpeed=None),
+        message("", [a, None, (None, 4.0), (-0.0, 0.0)], currentTravelTime=None),
+        message("", [a, (0.0, 0.0)], currentTravelTime=60),
+        message(None, [a, c]),
+        message("short", [c]),
+        message("short", []),
+        None,
+    ]
+    records = [record(n, n, text) for n, text in enumerate(messages)]
+    folder = data_folder(tmp_path, geometry=records * 2)
+    for query in (queries.road_edges, queries.road_degrees):
+        expected = run_sql(statement(query.__name__), folder)
+        assert_same_table(query(spark, folder).toArrow(), expected)
+
+
+@pytest.mark.parametrize("records", [[], [record(0, 0, message(None, [(1.0, 0.0), (2.0, 0.0)]))]])
+def test_a_topic_without_usable_paths_has_no_degrees(spark, tmp_path, records):
+    assert queries.road_degrees(spark, data_folder(tmp_path, geometry=records)).isEmpty()
+
+
 def test_only_edges_by_position_link_two_geometries_of_a_point(spark):
     old = message(path=[(1.0, 0.0), (2.0, 0.0)])
     new = message(path=[(3.0, 0.0), (4.0, 0.0)], currentSpeed=10.0)
