sudden_slowdowns: shuffle each reading once

Symptom: sudden_slowdowns shuffled over six times the bytes that it read.
Evidence: On 45 MB of messages it wrote and read 286 MB of shuffle. All readings moved four times: to drop repeats (48 MB), to group by instant (41 MB), doubled for the look-back (144 MB) and to join the result back (52 MB).
Fix: Partition readings once by point and two-hour stretch, repeating the last ten minutes in the next stretch, then drop repeats and look back inside the task; tasks follow the number of readings. Stretches too full for one task keep the split plan, and only a list of at most 1,000 of them is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 820 -> 789 s, shuffle 3.16 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 537 -> 201 MB; at 6 GB of input CPU 3418 -> 2872 s, shuffle 19.34 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.51 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 851 -> 842 s, shuffle 3.16 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 537 -> 201 MB.

@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from tailback.functions.times import TEN_MINUTES, period_start, seconds_between, shifted
 from tailback.ingest.cleaning import each_once
-from tailback.operators.lineage import materialize
+from tailback.operators.joins import with_busy_flag
+from tailback.operators.lineage import materialize_counted
 from tailback.operators.ordered import Ordered, following, previous, running_count, total
 from tailback.schemas import EVENT_ORDER, RECORD_ID
+from tailback.sources.tables import repartition_for_chain
+
+# Longer stretches repeat fewer readings; shorter ones spread a busy point over more tasks.
+_SPANS_PER_STRETCH = 12
+_STRETCH = ("point", "stretch")
+# A look-back sorts each reading and its echo.
+_ROWS_PER_READING = 2
 
 
 def _timelines(readings: DataFrame, value: Column) -> Ordered:
@@ -36,25 +44,41 @@ def closures(readings: DataFrame) -> DataFrame:
     )
 
 
+def _stretch_of(time: Column | str, span: timedelta) -> Column:
+    return period_start(time, span * _SPANS_PER_STRETCH)
+
+
+def _in_stretches(readings: DataFrame, span: timedelta) -> DataFrame:
+    """Cut each point's time into stretches that hold all that their readings look back on.
+
+    The last `span` of a stretch is repeated in the next. One too full for a task is `busy`.
+    """
+    own, reached = _stretch_of("msg_time", span), _stretch_of(shifted("msg_time", span), span)
+    cut = readings.withColumn("stretch", F.explode(F.array_distinct(F.array(own, reached))))
+    keyed = cut.withColumn("key", F.xxhash64(*_STRETCH))
+    return with_busy_flag(keyed, "key", F.lit(_ROWS_PER_READING)).drop("key")
+
+
 def _looking_back(instants: DataFrame, span: timedelta) -> DataFrame:
-    """For each point and instant, the top speed and the number of readings in the `span` before.
+    """For each row of a stretch, the top speed and the number of readings in the `span` before.
+
+    A row stands for `count` readings at one instant, with their `top_speed`. Rows may share a time.
+    Those that are repeated from the stretch before are looked back on, but not returned.
 
     A sliding frame would be scanned anew for every row, which is quadratic for a busy point. Time
     is cut into periods of `span` instead, so a look-back is the start of its own period plus the
     end of the period before. Each instant is echoed one period later: the real rows before an
     instant and the echoes from it on are then exactly its look-back, and both are running
-    aggregates. A group is bounded by the clock's ticks in two periods, however many readings
-    share them.
+    aggregates.
     """
     is_echo, speed, count = F.col("is_echo"), F.col("top_speed"), F.col("count")
-    doubled = (
-        instants.withColumn("is_echo", F.explode(F.lit([False, True])))
-        .withColumn("at", F.when(is_echo, shifted("msg_time", span)).otherwise(F.col("msg_time")))
-        .withColumn("period", period_start("at", span))
+    at = F.when(is_echo, shifted("msg_time", span)).otherwise(F.col("msg_time"))
+    doubled = instants.withColumn("is_echo", F.explode(F.lit([False, True]))).withColumns(
+        {"at": F.unix_micros(at), "period": period_start(at, span)}
     )
-    others = Window.partitionBy("point", "period").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = others.orderBy("at", "is_echo")
-    later = others.orderBy(F.desc("at"), F.desc("is_echo"))
+    others = Window.partitionBy(*_STRETCH, "period")
+    earlier = others.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    later = others.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     top_speed = F.greatest(
         F.max(F.when(~is_echo, speed)).over(earlier), F.max(F.when(is_echo, speed)).over(later)
     )
@@ -62,25 +86,44 @@ def _looking_back(instants: DataFrame, span: timedelta) -> DataFrame:
     in_period_before = F.zeroifnull(F.sum(F.when(is_echo, count)).over(later))
     return doubled.withColumns(
         {"recent_max_speed": top_speed, "recent_readings": in_own_period + in_period_before}
-    ).where(~is_echo)
+    ).where(~is_echo & (F.col("stretch") == _stretch_of("period", span)))
 
 
-def slowdowns(readings: DataFrame, span: timedelta = TEN_MINUTES, drop: float = 0.5) -> DataFrame:
-    """Readings slower than `drop` times their point's top speed in the `span` before them."""
+def _slowdowns_by_reading(stretches: DataFrame, span: timedelta, limit: Column) -> DataFrame:
+    """Every step groups by stretch, so this needs no shuffle if each lies in one task."""
     speed = F.col("currentSpeed")
-    moving = materialize(each_once(readings.where(speed > 0), "point", "currentSpeed"))
-    instants = moving.groupBy("point", "msg_time").agg(
+    distinct = each_once(stretches, *_STRETCH, speed)
+    instants = distinct.withColumns({"count": F.lit(1), "top_speed": speed})
+    return _looking_back(instants, span).where(speed < limit)
+
+
+def _slowdowns_by_instant(stretches: DataFrame, span: timedelta, limit: Column) -> DataFrame:
+    """A group is bounded by the clock's ticks in two periods, however many readings share them."""
+    speed = F.col("currentSpeed")
+    distinct = each_once(stretches, *_STRETCH, speed)
+    instants = distinct.groupBy(*_STRETCH, "msg_time").agg(
         F.count("*").alias("count"),
         F.max(speed).alias("top_speed"),
         F.min(speed).alias("low_speed"),
     )
-    limit = F.col("recent_max_speed") * drop
     suspects = _looking_back(instants, span).where(F.col("low_speed") < limit)
-    return (
-        moving.join(suspects, ["point", "msg_time"])
-        .where(speed < limit)
-        .select(*RECORD_ID, "point", "msg_time", speed, "recent_max_speed", "recent_readings")
-    )
+    return distinct.join(suspects, [*_STRETCH, "msg_time"]).where(speed < limit)
+
+
+def slowdowns(readings: DataFrame, span: timedelta = TEN_MINUTES, drop: float = 0.5) -> DataFrame:
+    """Readings slower than `drop` times their point's top speed in the `span` before them.
+
+    Readings are shuffled once, by point and stretch of time. Only busy stretches are split further.
+    """
+    speed, limit, busy = F.col("currentSpeed"), F.col("recent_max_speed") * drop, F.col("busy")
+    usable = readings.where((speed > 0) & F.isnotnull("point") & F.isnotnull("msg_time"))
+    moving, count = materialize_counted(usable.select(*RECORD_ID, "point", "msg_time", speed))
+    stretches = _in_stretches(moving, span)
+    placed = repartition_for_chain(stretches.where(~busy), count * _ROWS_PER_READING, *_STRETCH)
+    columns = [*moving.columns, "recent_max_speed", "recent_readings"]
+    in_quiet = _slowdowns_by_reading(placed, span, limit).select(columns)
+    in_busy = _slowdowns_by_instant(stretches.where(busy), span, limit).select(columns)
+    return in_quiet.unionByName(in_busy)
 
 
 def outages(readings: DataFrame, tolerance: timedelta = TEN_MINUTES) -> DataFrame:

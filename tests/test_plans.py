@@ -78,6 +78,25 @@ def test_a_point_is_split_if_its_geometries_multiply_its_edges(
     assert result.count() == 20 * geometries
 
 
+def test_slowdowns_shuffle_readings_once_to_tasks_that_follow_their_number(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tailback.sources.tables.ROWS_PER_CHAINED_TASK", 10, raising=False)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    flow = [record(n, n, message(currentSpeed=(50.0, 5.0)[n % 2])) for n in range(5 * tasks)]
+    result = all_queries()["sudden_slowdowns"](spark, data_folder(tmp_path, flow))
+    by_point = [keys for keys in shuffle_keys(result) if "point" in keys]
+    assert by_point == [["point", "stretch", str(tasks)]]
+
+
+def test_a_flood_of_readings_at_one_instant_is_spread_by_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tailback.operators.joins.BUSY_WEIGHT", 20)
+    flow = [record(n, min(n, 1), message(currentSpeed=5.0 if n else 50.0)) for n in range(50)]
+    result = all_queries()["sudden_slowdowns"](spark, data_folder(tmp_path, flow))
+    assert sum("msg_offset" in keys for keys in shuffle_keys(result)) == 1
+    assert result.count() == 49
+
+
 @pytest.mark.parametrize("query", ["offset_audit", "late_arrivals", "busiest_points_approx"])
 def test_audits_of_the_envelope_do_not_read_the_messages(plan_of, query):
     assert "msg_value" not in plan_of(query)
