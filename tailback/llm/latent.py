@@ -33,6 +33,8 @@ OVERSAMPLING = 16
 POWER_ITERATIONS = 1
 # A task sends on a whole matrix of terms by rank, which is small only next to this many passages.
 PASSAGES_PER_TASK = 1_000_000
+# Passages are streamed, so this bounds only the work that is lost with a task, not its memory.
+MAX_PASSAGES_PER_TASK = 4_000_000
 
 _PASSAGES_AT_ONCE = 1 << 15
 _ROWS_IN_CACHE = 512
@@ -96,6 +98,17 @@ def passage_count() -> Column:
     return (size / (WIDTH * np.uint16().nbytes)).cast("long")
 
 
+def in_long_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """Merge the partitions of stored `passage_rows` with `count` passages, for a sum by term.
+
+    A task shuffles a value for every term, however little it has read. So there are only as many
+    tasks as the passages fill, and more than the cores only once each has reached its limit.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(count / (cores * MAX_PASSAGES_PER_TASK))
+    return rows.coalesce(max(1, min(waves * cores, math.ceil(count / PASSAGES_PER_TASK))))
+
+
 def _sparse_rows(
     batches: Iterable[pa.RecordBatch], idf: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -210,9 +223,7 @@ def right_singular_vectors(
 
     The rows need a `weight`. They are read several times, so they should be stored.
     """
-    cores, width = rows.sparkSession.sparkContext.defaultParallelism, rank + OVERSAMPLING
-    tasks = cores * math.ceil(count / (cores * PASSAGES_PER_TASK))
-    rows = rows.coalesce(max(1, min(tasks, count // _PASSAGES_AT_ONCE)))
+    rows, width = in_long_tasks(rows, count), rank + OVERSAMPLING
     product = _gram_times(rows, idf, lambda: _random_projection(width, seed), width)
     for _ in range(POWER_ITERATIONS):
         basis = _orthonormal(product)

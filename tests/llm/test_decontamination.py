@@ -150,6 +150,46 @@ def test_every_document_of_a_large_corpus_shapes_the_latent_space(spark):
     assert np.linalg.norm(index.basis[terms], axis=1) == pytest.approx([1] * 40, abs=1e-3)
 
 
+def test_a_small_corpus_sends_one_partial_sum_however_it_is_partitioned(spark, monkeypatch):
+    tasks = []
+
+    def recording(function):
+        def call(rows, *arguments):
+            tasks.append(rows.rdd.getNumPartitions())
+            return function(rows, *arguments)
+
+        return call
+
+    for module, name in ((decontamination, "inverse_frequencies_in"), (latent, "_gram_times")):
+        monkeypatch.setattr(module, name, recording(getattr(module, name)))
+    docs = documents(spark, ((n, f"w{n} " * 48_000) for n in range(40))).repartition(8)
+    benchmark = small_table(spark, [(1, "quixotic zebra jumps", None)], corpus.BENCHMARK)
+    assert len(list(decontamination.latent_indexes(docs, benchmark))) == 1
+    assert tasks == [1, 1, 1]
+
+
+def test_tasks_fill_the_cores_and_then_grow_only_to_their_limit(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1000, numPartitions=20 * cores)
+    filled, full = cores * latent.PASSAGES_PER_TASK, cores * latent.MAX_PASSAGES_PER_TASK
+    counts = 0, filled, full, full + 1, 10 * full
+    tasks = [latent.in_long_tasks(rows, count).rdd.getNumPartitions() for count in counts]
+    assert tasks == [1, cores, cores, 2 * cores, 10 * cores]
+
+
+def test_leaks_of_odd_rows_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    prose = Prose(4)
+    items = [prose(30) for _ in range(20)]
+    rows = [(n % 15 or None, f"{prose(200)} {item}") for n, item in enumerate(items)]
+    rows += [rows[1], (20, None), (21, ""), (22, prose(500))]
+    docs = documents(spark, rows).repartition(4)
+    benchmark = small_table(spark, enumerate(items), "item_id long, text string")
+    in_one_task = sorted(contamination(docs, benchmark).collect(), key=repr)
+    monkeypatch.setattr(latent, "PASSAGES_PER_TASK", 50)
+    assert sorted(contamination(docs, benchmark).collect(), key=repr) == in_one_task
+    assert Counter(row.contaminated for row in in_one_task) == {True: 21, False: 3}
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer():
     words = [b"w%d" % n for n in range(20)]
     item, loose = Item(1, words, [b"forty", b"two"]), words[::2]
