road_degrees: shuffle each pair of vertices once

Symptom: road_degrees still shuffled over four times the bytes that it read.
Evidence: Edges were split into their two ends before being counted by neighbour, so every pair of vertices moved twice: 661,258 rows and 22 of the 101 MB shuffled on 23 MB of messages.
Fix: Count the edges of each pair in both directions first, and split the pair into its ends only after that shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 644 -> 424 s, shuffle 3.32 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.22 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 377 -> 139 MB; at 6 GB of input CPU 2256 -> 1092 s, shuffle 21.85 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 1.33 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 411 -> 369 MB; with hot keys, at 1 GB of input CPU 684 -> 461 s, shuffle 3.32 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.22 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 377 -> 139 MB.

@@ -148,27 +148,37 @@ def with_end_degrees(edges: DataFrame, vertex_degrees: DataFrame) -> DataFrame:
     return edges.select(*EDGE, "src_degree", "dst_degree")
 
 
-def edge_ends(edges: DataFrame) -> DataFrame:
+def edge_ends(edges: DataFrame, *carried: str) -> DataFrame:
     """Two rows per edge: each end's vertex, the `other` end, and whether the edge `leaves` it."""
 
     def end(own: str, other: str) -> Column:
         leaves = F.lit(own == "src_").alias("leaves")
         return F.struct(geo.place_of(own).alias("own"), geo.place_of(other).alias("other"), leaves)
 
-    ends = edges.select(F.inline(F.array(end("src_", "dst_"), end("dst_", "src_"))))
-    return ends.select("own.*", *geo.place_columns("other", "other_"), "leaves")
+    ends = edges.select(F.inline(F.array(end("src_", "dst_"), end("dst_", "src_"))), *carried)
+    return ends.select("own.*", *geo.place_columns("other", "other_"), "leaves", *carried)
 
 
-def degrees(edges: DataFrame) -> DataFrame:
-    """Edges into and out of every vertex that has any, and its number of distinct neighbours."""
-    per_neighbour = (
-        edge_ends(edges)
-        .groupBy(*VERTEX, "other_latitude", "other_longitude")
-        .agg(F.count("*").alias("edges"), F.count_if("leaves").alias("leaving"))
+def _links(edges: DataFrame) -> DataFrame:
+    """Each pair of joined vertices, the lower as source, with its edges `forward` and `back`."""
+    src, dst = geo.place_of("src_"), geo.place_of("dst_")
+    pairs = edges.withColumns({"lower": F.least(src, dst), "higher": F.greatest(src, dst)})
+    ends = *geo.place_columns("lower", "src_"), *geo.place_columns("higher", "dst_")
+    return pairs.groupBy(*ends).agg(
+        F.count_if(src <= dst).alias("forward"), F.count_if(src > dst).alias("back")
     )
+
+
+def degrees(edges: DataFrame) -> DataFrame:
+    """Edges into and out of every vertex that has any, and its number of distinct neighbours.
+
+    Edges are counted by pair of vertices first, so a pair is shuffled once and not for each end.
+    """
+    leaves, forward, back = F.col("leaves"), F.col("forward"), F.col("back")
+    per_neighbour = edge_ends(_links(edges), "forward", "back")
     return per_neighbour.groupBy(*VERTEX).agg(
-        F.sum(F.col("edges") - F.col("leaving")).alias("in_degree"),
-        F.sum("leaving").alias("out_degree"),
-        F.sum("edges").alias("degree"),
+        F.sum(F.when(leaves, back).otherwise(forward)).alias("in_degree"),
+        F.sum(F.when(leaves, forward).otherwise(back)).alias("out_degree"),
+        F.sum(forward + back).alias("degree"),
         F.count_if(geo.place_of() != geo.place_of("other_")).alias("neighbours"),
     )

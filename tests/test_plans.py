@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tailback.plans.catalog import all_queries
+from tailback.roads import graph
 from tests.samples import data_folder, message, record
 
 
@@ -26,6 +27,17 @@ def shuffle_keys(result) -> list[list[str]]:
     return [shuffle.split(", ") for shuffle in shuffles]
 
 
+def shuffled_rows(result) -> list[int]:
+    """Run a query without joins or unions. The rows that each shuffle wrote, from first to last."""
+    result.collect()
+    node, counts = result._jdf.queryExecution().executedPlan().executedPlan(), []
+    while (is_stage := node.nodeName().endswith("QueryStage")) or node.children().nonEmpty():
+        if node.nodeName() == "Exchange":
+            counts.insert(0, node.metrics().apply("shuffleRecordsWritten").value())
+        node = node.plan() if is_stage else node.children().head()
+    return counts
+
+
 @pytest.mark.parametrize(
     "query", ["clean_readings", "clean_messages", "window_features", "current_roads"]
 )
@@ -78,6 +90,12 @@ def test_a_point_is_split_if_its_geometries_multiply_its_edges(
     assert result.count() == 20 * geometries
 
 
+def test_degrees_shuffle_a_pair_of_vertices_once_for_both_ends(spark):
+    steps = spark.range(50, numPartitions=2).selectExpr("id + 0D", "0D", "id + 1D", "0D")
+    by_pair, _ = shuffled_rows(graph.degrees(steps.toDF(*graph.SOURCE, *graph.TARGET)))
+    assert by_pair == 50
+
+
 def test_slowdowns_shuffle_readings_once_to_tasks_that_follow_their_number(
     spark, tmp_path, monkeypatch
 ):

@@ -69,6 +69,16 @@ def test_a_topic_without_usable_paths_has_no_degrees(spark, tmp_path, records):
     assert queries.road_degrees(spark, data_folder(tmp_path, geometry=records)).isEmpty()
 
 
+def test_degrees_of_loops_parallel_and_opposite_edges_and_odd_vertices(spark):
+    a, b, unknown, endless = (1.0, 0.0), (1.0, 2.0), (None, 3.0), (math.nan, 4.0)
+    steps = [(a, b), (a, b), (b, (1.0, -0.0)), (a, a), (unknown, a), (a, unknown), (b, unknown)]
+    steps += [(unknown, unknown), (endless, b), (endless, endless)]
+    columns = ", ".join(f"{name} double" for name in (*graph.SOURCE, *graph.TARGET))
+    found = graph.degrees(small_table(spark, [src + dst for src, dst in steps], columns))
+    expected = [(0.0, 3, 4, 7, 2), (2.0, 3, 2, 5, 3), (3.0, 3, 2, 5, 2), (4.0, 1, 2, 3, 1)]
+    assert rows_of(found.drop("latitude")) == expected
+
+
 def test_only_edges_by_position_link_two_geometries_of_a_point(spark):
     old = message(path=[(1.0, 0.0), (2.0, 0.0)])
     new = message(path=[(3.0, 0.0), (4.0, 0.0)], currentSpeed=10.0)
